@@ -28,13 +28,15 @@ def split_record(line: str) -> Column:
 
     Outer quotes are removed. Inner ones stay doubled until ``cell_text`` picks the cell.
     """
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_TEXT), 1)
-    return F.when(F.col(line).rlike(_RECORD), cells)
+    text = F.col(line)
+    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_TEXT), 1)
+    return F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), quoted_cells)
 
 
-def cell_text(cells: str, position: str) -> Column:
-    """The text of the cell at a position from 1; null if it is empty or the position is null."""
-    return F.expr(f"""nullif(replace(get({cells}, {position} - 1), '""', '"'), '')""")
+def cell_text(cells: str, position: Column) -> Column:
+    """The text of the cell at a position from 1; null if there is no such cell."""
+    return F.replace(F.get(cells, position - 1), F.lit('""'), F.lit('"'))
 
 
 def ends_in_quotes(line: str, *, starts_in_quotes: bool) -> Column:
@@ -56,6 +58,4 @@ def parse_cell(cell: str, kind: str) -> Column:
 
 def parse_criterion(cell: str) -> Column:
     """1 for a broken rule, 0 for one that was kept or does not apply, else null."""
-    return F.expr(
-        f"CASE WHEN {cell} IN ('0', '0.0', '-') THEN 0 WHEN {cell} IN ('1', '1.0') THEN 1 END"
-    )
+    return F.expr(f"map('0', 0, '1', 1, '-', 0, '0.0', 0, '1.0', 1)[{cell}]")

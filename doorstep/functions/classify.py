@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ def first_match(text: Column, token_rules: Sequence[TokenRule], default: Column)
     """The label of the first rule with a token in ``text``, else ``default``."""
     label = default
     for rule in reversed(token_rules):
-        if len(rule.tokens) == 1:
-            label = F.when(text.contains(rule.tokens[0]), rule.label).otherwise(label)
-        elif rule.tokens:
-            any_token = "|".join(map(re.escape, rule.tokens))
-            label = F.when(text.rlike(any_token), rule.label).otherwise(label)
+        found = reduce(or_, (text.contains(token) for token in rule.tokens), F.lit(False))
+        label = F.when(found, rule.label).otherwise(label)
     return label
 
 
 def classify_driver(name: str, rules: Rules = DEFAULT_RULES) -> Column:
     """The contract type that reports give a name, whatever its case."""
-    return first_match(F.upper(name), rules.driver_types, F.lit(OTHER_DRIVER))
+    # Upper-casing accented names is slow. Bound by a lambda, it runs once and not once per token.
+    labels = F.transform(
+        F.array(F.upper(name)),
+        lambda upper: first_match(upper, rules.driver_types, F.lit(OTHER_DRIVER)),
+    )
+    return labels[0]
 
 
 def classify_driver_sampling(name: str, rules: Rules = DEFAULT_RULES) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ def clean_reason(reason: str) -> Column:
 
     Semicolons go last, so the space in ``"phrase ;"`` stays and makes it an unknown reason.
     """
-    trimmed = F.btrim(F.coalesce(reason, F.lit(MISSING_REASON)), F.lit(WHITE_SPACE))
-    return F.replace(F.regexp_replace(trimmed, "  +", " "), F.lit(";"))
+    squeezed = F.expr(f"IF(contains({reason}, '  '), regexp_replace({reason}, ' +', ' '), {reason})")
+    trimmed = F.btrim(F.coalesce(squeezed, F.lit(MISSING_REASON)), F.lit(WHITE_SPACE))
+    return F.replace(trimmed, F.lit(";"))
 
 
 def fold_text(text: str) -> Column:
@@ -38,3 +41,8 @@ def fold_text(text: str) -> Column:
 def sql_string(text: str) -> str:
     """A Spark SQL literal for the text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def sql_strings(texts: Iterable[str]) -> str:
+    """A Spark SQL literal for an array of texts."""
+    return f"array({', '.join(map(sql_string, texts))})"

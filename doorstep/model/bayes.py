@@ -25,9 +25,8 @@ from doorstep.model.features import (
     encode_reason,
 )
 from doorstep.runtime.frames import no_rows
-from doorstep.runtime.scratch import cached
 from doorstep.schemas import CRITERIA, Schema, ddl
-from doorstep.sources.tables import Table
+from doorstep.sources.tables import NoRowsError, Table
 
 log = logging.getLogger(__name__)
 
@@ -177,15 +176,15 @@ def fit_models(patterns: DataFrame, by: str, models: int) -> dict[Hashable, Gaus
 
 def fit_and_save(patterns: DataFrame, location: Table) -> bool:
     """Save the model of counted patterns. If they give none, say so and keep the earlier one."""
-    with cached(fit_parameters(patterns)) as parameters:
-        if parameters.isEmpty():
-            log.warning(
-                "No model can be trained: the training rows must hold both labels and differ in "
-                "at least one feature. %s is left as it was.",
-                location.root.path,
-            )
-            return False
-        location.replace(parameters)
+    try:
+        location.replace(fit_parameters(patterns), allow_empty=False)
+    except NoRowsError:
+        log.warning(
+            "No model can be trained: the training rows must hold both labels and differ in at "
+            "least one feature. %s is left as it was.",
+            location.root.path,
+        )
+        return False
     return True
 
 

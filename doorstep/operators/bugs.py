@@ -40,15 +40,11 @@ def accepted_routes(bug_reports: DataFrame) -> DataFrame:
     return distinct_keys(explode_routes(bug_reports.where(_IS_ACCEPTED)), "route_id")
 
 
-def _seen_outside_outages(claims: DataFrame, attempts: DataFrame, key: str) -> DataFrame:
-    return claims.join(distinct_keys(attempts.where("in_outage = 0"), key), key, "left_semi")
-
-
-def parcel_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
-    """The parcels that a report covers, and by which form. The attempts need ``in_outage``."""
+def accepted_parcels(bug_reports: DataFrame) -> DataFrame:
+    """The parcels that have an accepted report, flagged ``by_form_1`` and ``by_parcel``."""
     first_answer = "min(IF(form_no = 1, row_seq, NULL))"
     first_accepted = f"min(IF(form_no = 1 AND {_IS_ACCEPTED}, row_seq, NULL))"
-    accepted = (
+    return (
         parcel_reports(bug_reports)
         .groupBy("tracking_id")
         .agg(
@@ -57,7 +53,15 @@ def parcel_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
         )
         .where("by_form_1 = 1 OR by_parcel = 1")
     )
-    return _seen_outside_outages(accepted, attempts, "tracking_id")
+
+
+def _seen_outside_outages(claims: DataFrame, attempts: DataFrame, key: str) -> DataFrame:
+    return claims.join(distinct_keys(attempts.where("in_outage = 0"), key), key, "left_semi")
+
+
+def parcel_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
+    """The parcels that a report covers, and by which form. The attempts need ``in_outage``."""
+    return _seen_outside_outages(accepted_parcels(bug_reports), attempts, "tracking_id")
 
 
 def route_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:

@@ -82,9 +82,8 @@ def flag_disputes(
     return mark(attempts, dispute_marks(disputes, rules), "waypoint_id", DISPUTE_FLAGS)
 
 
-def flag_claims(
-    attempts: DataFrame, reviews: DataFrame, disputes: DataFrame, rules: Rules = DEFAULT_RULES
+def waypoint_marks(
+    reviews: DataFrame, disputes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the flags of both reviews and disputes, at the cost of one join of the attempts."""
-    marks = review_marks(reviews).join(dispute_marks(disputes, rules), "waypoint_id", "full")
-    return mark(attempts, marks, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS)
+    """The marks of reviews and disputes in one table, so that the attempts are joined once."""
+    return review_marks(reviews).join(dispute_marks(disputes, rules), "waypoint_id", "full")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.cells import parse_criterion
@@ -66,10 +66,12 @@ def count_incomplete(attempts: DataFrame, period: Period = ALL_DATES) -> int:
     return filter_date_range(attempts, period).where(f"NOT ({IS_COMPLETE})").count()
 
 
-def parcel_days(attempts: DataFrame) -> DataFrame:
-    """The ``first_attempt_date`` and the ``last_date`` of each parcel."""
+def parcel_days(attempts: DataFrame, *also: Column) -> DataFrame:
+    """The ``first_attempt_date`` and ``last_date`` of each parcel, and any further aggregates."""
     return attempts.groupBy("tracking_id").agg(
-        F.min("attempt_date").alias("first_attempt_date"), F.max("attempt_date").alias("last_date")
+        F.min("attempt_date").alias("first_attempt_date"),
+        F.max("attempt_date").alias("last_date"),
+        *also,
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.cells import cell_text, parse_cell, split_record
-from doorstep.functions.text import sql_string
+from doorstep.functions.text import sql_strings
 from doorstep.operators.keyed import keep_first, keep_last, lookup
 from doorstep.rules import DEFAULT_RULES, NO_PHOTO, Rules
 from doorstep.runtime.scratch import materialize
@@ -34,12 +34,6 @@ def _file_layouts(lines: DataFrame, headers: Headers) -> DataFrame:
 
     It is written out so that Spark knows how small it is and need not shuffle the records.
     """
-
-    def position(names: tuple[str, ...]) -> str:
-        spellings = (sql_string(name.replace('"', '""')) for name in names)
-        found = (f"nullif(array_position(header_cells, {name}), 0)" for name in spellings)
-        return f"int(coalesce({', '.join(found)}))"
-
     first_lines = keep_first(lines, ["file_name"], ["line_no"]).withColumn(
         "line", F.regexp_replace("line", "\\A\ufeff", "")
     )
@@ -48,7 +42,9 @@ def _file_layouts(lines: DataFrame, headers: Headers) -> DataFrame:
         F.col("line_no").alias("header_no"),
         split_record("line").alias("header_cells"),
     )
-    positions = F.expr(f"array({', '.join(map(position, headers.values()))})")
+    wanted = ", ".join(map(sql_strings, headers.values()))
+    found = """transform(names, name -> array_position(header_cells, replace(name, '"', '""')))"""
+    positions = F.expr(f"transform(array({wanted}), names -> int(get(array_remove({found}, 0), 0)))")
     return materialize(layouts.withColumn("positions", positions))
 
 
@@ -59,12 +55,15 @@ def _split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
              WHEN array_max(cells) = '' THEN 'blank'
              ELSE 'ok' END
     """
+    # Parsing costs far more than reading, so a handful of files must not limit it to a few tasks.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if len(lines.inputFiles()) < cores:
+        lines = lines.hint("rebalance")
     return (
         lookup(lines, layouts, ["file_name"], "inner")
         .where("line_no != header_no")
         .withColumn("cells", split_record("line"))
         .withColumn("state", F.expr(state))
-        .withColumn("cells", F.expr("IF(state = 'ok', cells, NULL)"))
     )
 
 
@@ -76,18 +75,20 @@ def bind_cells(lines: DataFrame, headers: Headers = FEED_HEADERS) -> DataFrame:
     empty cell, or one whose header the file lacks, is null.
     """
     records = _split_records(lines, _file_layouts(lines, headers))
-    cells = {name: cell_text("cells", f"positions[{at}]") for at, name in enumerate(headers)}
-    return records.withColumns(cells).selectExpr("file_name", "line_no", "line", "state", *cells)
+    picked = F.transform("positions", lambda at: F.nullif(cell_text("cells", at), F.lit("")))
+    columns = (f"get(picked, {index}) AS {name}" for index, name in enumerate(headers))
+    return records.withColumn("picked", F.when(F.col("state") == "ok", picked)).selectExpr(
+        "file_name", "line_no", "line", "state", *columns
+    )
 
 
 def feed_layouts(lines: DataFrame, headers: Headers = FEED_HEADERS) -> DataFrame:
     """Schema drift per file: each wanted column and each unused header, with its filled cells."""
     layouts = _file_layouts(lines, headers)
-    names = f"array({', '.join(map(sql_string, headers))})"
     wanted = layouts.selectExpr(
         "file_name",
         "header_cells",
-        f"inline(arrays_zip({names}, positions)) AS (column_name, position)",
+        f"inline(arrays_zip({sql_strings(headers)}, positions)) AS (column_name, position)",
     )
     unused = layouts.where("header_cells IS NOT NULL").selectExpr(
         "file_name",
@@ -97,7 +98,7 @@ def feed_layouts(lines: DataFrame, headers: Headers = FEED_HEADERS) -> DataFrame
     )
     filled = (
         _split_records(lines, layouts)
-        .selectExpr("file_name", "posexplode_outer(cells) AS (index, cell)")
+        .selectExpr("file_name", "posexplode(IF(state = 'ok', cells, NULL)) AS (index, cell)")
         .where("cell != ''")
         .groupBy("file_name", F.expr("index + 1 AS position"))
         .count()
@@ -112,9 +113,7 @@ def feed_layouts(lines: DataFrame, headers: Headers = FEED_HEADERS) -> DataFrame
         "file_name",
         "column_name",
         "position",
-        F.when(
-            F.isnotnull("position"), F.coalesce(cell_text("header_cells", "position"), F.lit(""))
-        ).alias("header"),
+        cell_text("header_cells", F.col("position")).alias("header"),
         F.expr("coalesce(count, 0) AS filled_cells"),
         F.expr(state),
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from doorstep.functions.classify import carrier_prefix
 from doorstep.operators.keyed import distinct_keys, lookup
 from doorstep.rules import DEFAULT_RULES, Outage, Rules
 
-# Up to this many windows are tested inline, row by row. A longer list is joined.
-INLINE_WINDOWS = 64
+# Windows that touch at most this many days in all are tested row by row. More are joined.
+INLINE_WINDOW_DAYS = 128
 
 # Where the carrier prefix starts: recipients' numbers are national, drivers' have a country code.
 CALLEE_PREFIX_AT = 1
@@ -32,14 +33,18 @@ def _entered_windows(outages: DataFrame) -> DataFrame:
     return usable.selectExpr("starts_at", "ends_at", "carrier_only IS TRUE AS carrier_only")
 
 
+def _window_sql(window: Outage) -> str:
+    return (
+        f"(TIMESTAMP_NTZ '{window.starts_at}' AS starts_at,"
+        f" TIMESTAMP_NTZ '{window.ends_at}' AS ends_at, {window.carrier_only} AS carrier_only)"
+    )
+
+
 def outage_windows(outages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The standing and the entered windows, each once, without unfinished or reversed ones."""
     windows = _entered_windows(outages)
     if rules.standing_outages:
-        standing = ", ".join(
-            f"(TIMESTAMP_NTZ '{start}', TIMESTAMP_NTZ '{end}', {carrier_only})"
-            for start, end, carrier_only in rules.standing_outages
-        )
+        standing = ", ".join(map(_window_sql, rules.standing_outages))
         windows = windows.union(outages.sparkSession.sql(f"VALUES {standing}"))
     return windows.distinct()
 
@@ -54,12 +59,30 @@ def join_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
     return rows.join(days, F.expr(inside)).drop("_day")
 
 
-def _inside_any(windows: Iterable[Outage]) -> str:
-    tests = [
-        f"attempt_datetime >= TIMESTAMP_NTZ '{start}' AND attempt_datetime <= TIMESTAMP_NTZ '{end}'"
-        for start, end, _ in sorted(windows)
-    ]
-    return f"({' OR '.join(tests) or 'false'})"
+def _days_of(window: Outage) -> range:
+    return range(window.starts_at.toordinal(), window.ends_at.toordinal() + 1)
+
+
+def _excused_by_any(windows: Sequence[Outage]) -> Column:
+    """Rule out most rows by their day, and test the others against a constant array.
+
+    Spelling the windows out as comparisons would make the generated code of a stage too long
+    for the JVM to compile.
+    """
+    days = sorted({date.fromordinal(day) for window in windows for day in _days_of(window)})
+    if not days:
+        return F.lit(0)
+    on_such_day = ", ".join(f"DATE '{day}'" for day in days)
+    listed = ", ".join(map(_window_sql, windows))
+    return F.expr(
+        f"""
+        IF(date(attempt_datetime) IN ({on_such_day})
+           AND exists(array({listed}), w ->
+                      attempt_datetime >= w.starts_at AND attempt_datetime <= w.ends_at
+                      AND (on_carrier = 1 OR NOT w.carrier_only)),
+           1, 0)
+        """
+    )
 
 
 def flag_outages(
@@ -72,18 +95,11 @@ def flag_outages(
     predicate, so the attempts are neither joined nor shuffled.
     """
     attempts = attempts.withColumn("on_carrier", on_carrier(rules))
-    entered = (
-        _entered_windows(outages)
-        .selectExpr("string(starts_at)", "string(ends_at)", "carrier_only")
-        .take(INLINE_WINDOWS + 1)
-    )
-    if len(entered) + len(rules.standing_outages) > INLINE_WINDOWS:
+    entered = _entered_windows(outages).take(INLINE_WINDOW_DAYS + 1)
+    windows = [*rules.standing_outages, *(Outage(*row) for row in entered)]
+    if sum(len(_days_of(window)) for window in windows) > INLINE_WINDOW_DAYS:
         return _flag_by_join(attempts, outage_windows(outages, rules))
-    windows = {*rules.standing_outages, *(Outage(*row) for row in entered)}
-    system = _inside_any(window for window in windows if not window.carrier_only)
-    carrier = _inside_any(window for window in windows if window.carrier_only)
-    excused = F.expr(f"IF({system} OR ({carrier} AND on_carrier = 1), 1, 0)")
-    return attempts.withColumn("in_outage", excused)
+    return attempts.withColumn("in_outage", _excused_by_any(windows))
 
 
 def flag_carrier_outages(

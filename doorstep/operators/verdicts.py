@@ -7,11 +7,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.bugs import apply_bug_marks, parcel_marks, route_marks
-from doorstep.operators.claims import flag_claims
-from doorstep.operators.cleaning import IS_FAKE_FAIL, fill_first_date, retried_parcels
+from doorstep.operators.bugs import (
+    PARCEL_FLAGS,
+    accepted_parcels,
+    apply_bug_marks,
+    parcel_marks,
+    route_marks,
+)
+from doorstep.operators.claims import DISPUTE_FLAGS, REVIEW_FLAGS, waypoint_marks
+from doorstep.operators.cleaning import IS_FAKE_FAIL, fill_first_date, parcel_days
+from doorstep.operators.keyed import mark
 from doorstep.operators.outages import flag_outages
 from doorstep.rules import DEFAULT_RULES, Rules
+from doorstep.runtime.concurrent import run_together
+from doorstep.runtime.scratch import materialize
 from doorstep.schemas import VERDICT_FLAGS
 
 EXCUSES = ("dispute_upheld", "in_outage", "bug_reported")
@@ -43,6 +52,17 @@ def final_pod_verdict(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("final_pod_result", confirmed)
 
 
+def _parcel_marks_and_dates(flagged: DataFrame, bug_reports: DataFrame) -> DataFrame:
+    """``parcel_marks`` and ``retried_parcels`` in one table, from one aggregate of the attempts."""
+    parcels = parcel_days(flagged, F.expr("1 - min(in_outage) AS seen_outside"))
+    return (
+        parcels.join(accepted_parcels(bug_reports), "tracking_id", "left")
+        .where("first_attempt_date < last_date OR by_parcel IS NOT NULL")
+        .withColumns({flag: F.expr(f"{flag} * seen_outside") for flag in PARCEL_FLAGS})
+        .drop("last_date", "seen_outside")
+    )
+
+
 def weigh_evidence(
     cleaned: DataFrame,
     evidence: Evidence,
@@ -52,17 +72,22 @@ def weigh_evidence(
 ) -> DataFrame:
     """Cleaned attempts with every flag that evidence sets, including those of single forms.
 
-    All evidence is first reduced to one row per waypoint, parcel or route, from narrow scans.
-    The full rows then pass through three joins, one per key, and their number never changes.
+    The evidence is first reduced, from narrow scans, to three sparse tables of marks: by waypoint,
+    by parcel and by route. Storing them tells Spark which are small enough to broadcast before
+    it has shuffled any full row. The attempts then pass through one join per table, and their
+    number never changes.
     """
     flagged = flag_outages(cleaned, evidence.outages, rules)
-    parcels = parcel_marks(flagged, evidence.bug_reports)
-    routes = route_marks(flagged, evidence.bug_reports)
-    claimed = flag_claims(flagged, evidence.reviews, evidence.disputes, rules)
-    if not first_dates:
-        return apply_bug_marks(claimed, parcels, routes)
-    parcels = parcels.join(retried_parcels(cleaned), "tracking_id", "full")
-    return fill_first_date(apply_bug_marks(claimed, parcels, routes))
+    mark_parcels = _parcel_marks_and_dates if first_dates else parcel_marks
+    waypoints, parcels, routes = run_together(
+        cleaned.sparkSession,
+        lambda: materialize(waypoint_marks(evidence.reviews, evidence.disputes, rules)),
+        lambda: materialize(mark_parcels(flagged, evidence.bug_reports)),
+        lambda: materialize(route_marks(flagged, evidence.bug_reports)),
+    )
+    claimed = mark(flagged, waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS)
+    marked = apply_bug_marks(claimed, parcels, routes)
+    return fill_first_date(marked) if first_dates else marked
 
 
 def adjudicate(
@@ -74,8 +99,8 @@ def adjudicate(
 ) -> DataFrame:
     """Decide cleaned attempts: add ``first_attempt_date`` and the eight verdict flags.
 
-    A caller that has no use for the first attempt date saves an aggregate over all parcels
-    with ``first_dates=False``.
+    A caller that has no use for the first attempt date keeps the table of parcels far
+    smaller with ``first_dates=False``.
     """
     flagged = weigh_evidence(cleaned, evidence, rules, first_dates=first_dates)
     added = ("first_attempt_date", *VERDICT_FLAGS) if first_dates else VERDICT_FLAGS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doorstep.operators import scorecards
 from doorstep.operators.profile import run_profile
 from doorstep.operators.shaping import filter_date_range, union_by_name
-from doorstep.operators.volume import slice_volume, upsert_volume, volume_gap
+from doorstep.operators.volume import latest_channel_volume, slice_volume, upsert_volume, volume_gap
 from doorstep.period import ALL_DATES, Period
 from doorstep.plans.decide import decide_period
 from doorstep.plans.workspace import Workspace
@@ -57,6 +57,16 @@ def publish_report(stored: DataFrame, subject: str, day: str, exports: Exports)
     return dict(zip((report, dashboard), published))
 
 
+def run_channel_report(
+    decided: DataFrame, inputs: Inputs, exports: Exports, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish and return the report per sales channel, which needs a volume extract of its own."""
+    volume = latest_channel_volume(inputs["channel_volume"], rules)
+    report = materialize(scorecards.channel_report(decided, volume, inputs["hubs"]))
+    publish_report(report, "channel", "first_attempt_date", exports)
+    return report
+
+
 def run_report(
     inputs: Inputs,
     workspace: Workspace,

@@ -138,9 +138,7 @@ def reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report per hub and sales channel, exported together with its dashboard copy."""
     inputs = Inputs(spark, data_dir)
-    channel_volume = volume.latest_channel_volume(inputs["channel_volume"])
-    rows = scorecards.channel_report(decided(inputs), channel_volume, inputs["hubs"])
-    return _published(rows, "channel", _FIRST_DAY)
+    return report.run_channel_report(decided(inputs), inputs, Workspace.temporary(spark).exports)
 
 
 def channel_fake_fails(spark: SparkSession, data_dir: str) -> DataFrame:

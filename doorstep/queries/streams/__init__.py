@@ -10,20 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.model.bayes import saved_parameters
 from doorstep.model.features import TRAINING_COLUMNS
 from doorstep.operators.risk import driver_fail_rate
+from doorstep.operators.sessions import MARK_COLUMNS
 from doorstep.operators.volume import VERSION_ORDER, VOLUME_KEY
 from doorstep.plans.ingest import seed_store
 from doorstep.plans.workspace import Workspace
 from doorstep.queries.common import decided, latest_volume, trained_workspace
 from doorstep.runtime.scratch import materialize, scratch_folder
-from doorstep.schemas import ATTEMPT_FIELDS, PHOTO_KEY, ddl
+from doorstep.schemas import ATTEMPT_FIELDS, PHOTO_KEY, REQUIRED_FIELDS, ddl
 from doorstep.sources.inputs import Inputs
 from doorstep.sources.tables import KeyedTable
 from doorstep.streaming import bursts, hubs, ingest, model, verdicts
 from doorstep.streaming.runs import replay
 
+# What it takes to keep an attempt and to resolve its result.
+_RESULT_FIELDS = (*REQUIRED_FIELDS, "driver_name", "result", "fully_driver_result")
 
-def _attempts(inputs: Inputs) -> tuple[DataFrame, list[str]]:
-    return inputs["attempts"], ["row_id"]
+
+def _attempts(inputs: Inputs, *used: str) -> tuple[DataFrame, list[str]]:
+    """All attempts, for a replay that copies only the cells that its job looks at."""
+    cells = (
+        name if name in used else f"cast(NULL AS {kind}) AS {name}"
+        for name, kind in ATTEMPT_FIELDS.items()
+    )
+    return inputs["attempts"].selectExpr("row_id", *cells), ["row_id"]
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +47,8 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every photo row and how many versions of it have come."""
     table = KeyedTable(spark, scratch_folder(spark), PHOTO_KEY)
-    replay(lambda rows: ingest.keep_latest_attempts(rows, table), _attempts(Inputs(spark, data_dir)))
+    attempts = _attempts(Inputs(spark, data_dir), *ATTEMPT_FIELDS)
+    replay(lambda rows: ingest.keep_latest_attempts(rows, table), attempts)
     return table.read().selectExpr(*ATTEMPT_FIELDS, "row_id", "versions")
 
 
@@ -54,7 +64,8 @@ def stream_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every attempt, after late attempts have revised the earlier ones."""
     inputs = Inputs(spark, data_dir)
     live = verdicts.LiveVerdicts(spark, scratch_folder(spark), inputs.evidence())
-    replay(live.follow, _attempts(inputs))
+    excuse_fields = ("route_id", "attempt_datetime", "driver_contact", "callee")
+    replay(live.follow, _attempts(inputs, *_RESULT_FIELDS, *excuse_fields))
     return live.read()
 
 
@@ -64,7 +75,7 @@ def stream_dispute_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, scratch_folder(spark), ["waypoint_id"])
     replay(
         lambda *streams: verdicts.keep_dispute_matches(*streams, inputs["sheet_manifest"], table),
-        _attempts(inputs),
+        _attempts(inputs, *_RESULT_FIELDS),
         (inputs["disputes"], ["sheet_url", "row_seq"]),
     )
     return table.read()
@@ -74,21 +85,22 @@ def stream_hub_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub-day's fake-fail index before excuses, with retries moved to their first day."""
     inputs = Inputs(spark, data_dir)
     live = hubs.LiveHubIndex(spark, scratch_folder(spark), materialize(latest_volume(inputs)))
-    replay(live.follow, _attempts(inputs))
+    replay(live.follow, _attempts(inputs, *_RESULT_FIELDS))
     return live.read()
 
 
 def stream_hub_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed attempts, fake fails, undecided attempts and active drivers per hub and hour."""
     table = KeyedTable(spark, scratch_folder(spark), hubs.HUB_HOUR)
-    replay(lambda rows: hubs.keep_hub_hours(rows, table), _attempts(Inputs(spark, data_dir)))
+    attempts = _attempts(Inputs(spark, data_dir), *_RESULT_FIELDS, "attempt_datetime", "driver_id")
+    replay(lambda rows: hubs.keep_hub_hours(rows, table), attempts)
     return table.read()
 
 
 def stream_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more fails marked at most two minutes apart, however late they arrive."""
     live = bursts.LiveBursts(spark, scratch_folder(spark))
-    replay(live.follow, _attempts(Inputs(spark, data_dir)))
+    replay(live.follow, _attempts(Inputs(spark, data_dir), *MARK_COLUMNS))
     return live.read()
 
 
@@ -99,7 +111,7 @@ def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     fail_rates = materialize(driver_fail_rate(inputs["route_stats"]))
     replay(
         lambda rows: model.queue_suspects(rows, inputs["reason_codes"], fail_rates, location, queue),
-        _attempts(inputs),
+        _attempts(inputs, *_RESULT_FIELDS, *TRAINING_COLUMNS, "driver_id"),
     )
     return spark.read.schema(ddl(model.QUEUE)).parquet(queue)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 # Upstream verdicts that the audit acts on.
@@ -59,8 +59,8 @@ class TokenRule(NamedTuple):
 class Outage(NamedTuple):
     """A window of local time, both ends included, in which failed attempts are excused."""
 
-    starts_at: str
-    ends_at: str
+    starts_at: datetime
+    ends_at: datetime
     carrier_only: bool = False
 
 
@@ -101,10 +101,10 @@ class Rules:
 
     # Outages that apply besides those in the outages table.
     standing_outages: tuple[Outage, ...] = (
-        Outage("2022-09-28 12:00:00", "2022-09-29 23:59:00"),
-        Outage("2022-10-05 16:30:00", "2022-10-05 23:59:00"),
-        Outage("2022-10-24 06:00:00", "2022-10-24 23:59:00", carrier_only=True),
-        Outage("2023-01-04 15:00:00", "2023-01-04 23:59:00", carrier_only=True),
+        Outage(datetime(2022, 9, 28, 12, 0), datetime(2022, 9, 29, 23, 59)),
+        Outage(datetime(2022, 10, 5, 16, 30), datetime(2022, 10, 5, 23, 59)),
+        Outage(datetime(2022, 10, 24, 6, 0), datetime(2022, 10, 24, 23, 59), carrier_only=True),
+        Outage(datetime(2023, 1, 4, 15, 0), datetime(2023, 1, 4, 23, 59), carrier_only=True),
     )
 
     # The channel volume extract counts every parcel this many times.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,13 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions at once, in the caller's job group, and return their results in order."""
+    """Run the actions at once and return their results in order.
+
+    They stay in the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -33,16 +35,13 @@ class Folder:
         entries = self._fs.listStatus(self._locate(subfolder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._locate("")).getLength()
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._locate(name))
 
-    def make_temporary(self, name: str) -> None:
-        """Make a new subfolder that goes away when the application ends."""
-        if self.has(name):
-            raise FileExistsError(self / name)
-        self.make(name)
-        self._fs.deleteOnExit(self._locate(name))
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:
@@ -64,3 +63,19 @@ class Folder:
             raise FileExistsError(self / new_name)
         if not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"Could not rename {self / name} to {self / new_name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder made here under a fresh name. It is removed when the application ends at the latest.
+
+    This is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/doorstep-{uuid4().hex}")
+        self.make("")
+        self._fs.deleteOnExit(self._locate(""))
+
+    def remove(self) -> None:
+        self._fs.delete(self._locate(""), True)
+        self._fs.cancelDeleteOnExit(self._locate(""))

@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.runtime.files import Folder
+from doorstep.runtime.files import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster offers for checkpoints.
@@ -29,11 +32,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    root = Folder(spark, shared_root(spark))
-    name = f"doorstep-{uuid4().hex}"
-    root.make_temporary(name)
-    return root / name
+    """A new, empty folder on shared storage.
+
+    It lasts as long as the enclosing ``scratch_scope`` or, without one, the application.
+    """
+    scope = _scope.get()
+    if scope is None:
+        return TemporaryFolder(spark, shared_root(spark)).path
+    name = uuid4().hex
+    scope.make(name)
+    return scope / name
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of a block at its end, as a stream that never ends must."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,18 +66,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors for the length of a block, leaving no files behind.
-
-    This suits the batches of a stream that never ends. The lineage stays, so the partitions of
-    a lost executor are computed again.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from doorstep.operators.shaping import period_label, project_columns, sort_by_time
+from doorstep.runtime.files import Folder
 from doorstep.sources.csv import read_csv, write_csv
 from doorstep.sources.versions import VersionedFolder
 
@@ -66,6 +67,12 @@ class Exports:
         path = folder.root / version.parts[_title(name, label)]
         return Export(self.spark, label, path, StructType.fromJson(version.facts["schema"]))
 
+    def paths(self) -> list[str]:
+        """The folders of all current exports."""
+        names = Folder(self.spark, self.root).names()
+        folders = (VersionedFolder(self.spark, f"{self.root}/{name}") for name in names)
+        return [folder.root / part for folder in folders for part in folder.current().parts.values()]
+
 
 def _title(name: str, label: str | None) -> str:
     return f"{name}_{label}.csv" if label else f"{name}.csv"
@@ -87,7 +94,7 @@ def export_report(report: DataFrame, name: str, day: str, exports: Exports) -> E
 
 
 def export_dashboard(report: DataFrame, name: str, day: str, exports: Exports) -> Export:
-    """Publish a report like ``export_report``, but without its evidence lists."""
+    """Publish a stored report like ``export_report``, but without its evidence lists."""
     lists = [field.name for field in report.schema if isinstance(field.dataType, ArrayType)]
     return export_report(project_columns(report, drop=lists), name, day, exports)
 

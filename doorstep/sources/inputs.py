@@ -16,33 +16,41 @@ from doorstep.operators.claims import (
     number_sheets,
 )
 from doorstep.operators.feeds import bind_cells, type_cells
+from doorstep.operators.shaping import union_by_name
 from doorstep.operators.verdicts import Evidence
 from doorstep.rules import STANDARD_REASONS
 from doorstep.runtime.files import Folder
 from doorstep.runtime.frames import no_rows
+from doorstep.runtime.scratch import materialize
 from doorstep.schemas import SHEET_HEADERS, TABLES, ddl
 from doorstep.sources.lines import read_lines
 
 _SHEET_KINDS = {"pod_reviews": REVIEW_KIND, "disputes": DISPUTE_KIND}
+_POSITIONS = ("row_id", "row_seq", "entry_no")
+_BUG_FORMS = (1, 2)
 _SCHEME = r"^[^:/]+:/+"
 
 
 def _csv_rows(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """The well-formed rows of exported sheets, with the URI of their file as ``file_name``."""
+    """The rows of exported sheets, with the URI of their file as ``file_name``.
+
+    A damaged record stops the job, since skipping evidence would silently change verdicts.
+    """
     schema, aliases = TABLES[table], SHEET_HEADERS.get(table, {})
     headers = {name: (name, *aliases.get(name, ())) for name in schema}
-    records = bind_cells(read_lines(spark, paths), headers).where("state = 'ok'")
-    rows = type_cells(records, schema)
-    if "row_seq" in schema:
-        rows = rows.withColumn("row_seq", F.coalesce("row_seq", "line_no"))
-    return rows.selectExpr("file_name", *schema)
+    records = bind_cells(read_lines(spark, paths).where("line != ''"), headers)
+    positions = {name: F.coalesce(name, "line_no") for name in _POSITIONS if name in schema}
+    rows = materialize(type_cells(records, schema).withColumns(positions).drop("line"))
+    if damaged := rows.where("state = 'malformed'").first():
+        raise ValueError(f"Record {damaged['line_no']} of {damaged['file_name']} is malformed")
+    return rows.where("state = 'ok'").selectExpr("file_name", *schema)
 
 
 def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the tables of ``schemas.TABLES`` from Parquet, or from CSV if named ``.csv``.
 
     Columns are found by name, in CSV also under their sheet headers; others are ignored and
-    missing ones are null. A CSV file without ``row_seq`` gets its record numbers.
+    missing ones are null. Record numbers stand in for a missing position column.
     """
     if path.endswith(".csv"):
         return _csv_rows(spark, [path], table).drop("file_name")
@@ -67,8 +75,9 @@ class Inputs:
     """The tables of a data folder, as ``inputs["attempts"]``.
 
     A table is ``<name>.parquet`` or else ``<name>.csv``. Keyword arguments stand in for stored
-    tables. Four tables are optional: reviews and disputes can come from the sheets that the
-    manifest links, there need be no entered outages, and reason codes have a standard list.
+    tables. Some tables have a fallback: reviews and disputes can come from the sheets that the
+    manifest links, bug reports from ``bug_form_1.csv`` and ``bug_form_2.csv``, there need be no
+    entered outages, and reason codes have a standard list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
@@ -97,6 +106,8 @@ class Inputs:
             return scan_table(self.spark, path, table)
         if table in _SHEET_KINDS:
             return scan_sheets(self["sheet_manifest"], table)
+        if table == "bug_reports":
+            return union_by_name([self._bug_form(number) for number in _BUG_FORMS])
         if table == "outages":
             return no_rows(self.spark, ddl(TABLES[table]))
         if table == "reason_codes":
@@ -104,6 +115,10 @@ class Inputs:
             return self.spark.sql(f"VALUES {', '.join(rows)}").toDF(*TABLES[table])
         raise FileNotFoundError(f"{self._folder.path} has no table {table}")
 
+    def _bug_form(self, number: int) -> DataFrame:
+        answers = scan_table(self.spark, self._folder / f"bug_form_{number}.csv", "bug_reports")
+        return answers.withColumn("form_no", F.lit(number))
+
     def evidence(self) -> Evidence:
         """The reviews and disputes of listed sheets, the bug reports and the outages."""
         manifest = self["sheet_manifest"]

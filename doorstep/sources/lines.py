@@ -79,7 +79,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         (F.sum(records).over(in_file) - records).alias("records_before"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
-    return (
+    return materialize(
         lookup(lines, materialize(starts), ["file_name", "block"], "inner")
         .groupBy("file_name", (F.col("records_before") + records).alias("line_no"))
         .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), "\r\\z", "").alias("line"))

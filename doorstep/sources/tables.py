@@ -15,6 +15,10 @@ from doorstep.runtime.frames import no_rows
 from doorstep.sources.versions import Version, VersionedFolder
 
 
+class NoRowsError(ValueError):
+    """A table that must not be emptied was left as it was."""
+
+
 class _ParquetTable(VersionedFolder):
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, so that it can be read before the first write."""
@@ -41,12 +45,15 @@ class Table(_ParquetTable):
         version = self.published()
         return self._scan(version.parts.values(), self._schema(version))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, *, allow_empty: bool = True) -> DataFrame:
         """Store the rows, which may derive from this table, and return them as stored."""
         base, part = self.current(), self.new_part()
         rows.write.parquet(self.root / part)
+        stored = self._scan([part], rows.schema)
+        if not allow_empty and stored.isEmpty():
+            raise NoRowsError(f"There are no rows to replace {self.root.path} with")
         self.publish(base, {"rows": part}, schema=rows.schema.jsonValue())
-        return self._scan([part], rows.schema)
+        return stored
 
 
 class DayTable(_ParquetTable):

@@ -17,8 +17,9 @@ from doorstep.operators.sessions import (
     fail_marks,
     find_sessions,
 )
-from doorstep.runtime.scratch import cached
+from doorstep.runtime.scratch import materialize
 from doorstep.sources.tables import KeyedTable
+from doorstep.streaming.runs import each_batch
 
 _SESSION = ("driver_id", "first_time")
 _SLOT = ("driver_id", "slot")
@@ -44,7 +45,7 @@ class LiveBursts:
         self.sessions.create_if_missing(StructType.fromDDL(_SESSIONS))
 
     def follow(self, attempts: DataFrame) -> DataStreamWriter:
-        return fail_marks(attempts).writeStream.foreachBatch(lambda batch, _: self.add(batch))
+        return each_batch(fail_marks(attempts), self.add)
 
     def read(self, attempts: int = BURST_ATTEMPTS) -> DataFrame:
         """The sessions with at least that many distinct waypoints."""
@@ -54,14 +55,14 @@ class LiveBursts:
         # The marks are stored first, so the marks of a stored session are never missing.
         self.marks.upsert(marks.distinct())
         new_slots = self._slotted(marks).select(*_SLOT).distinct()
-        with cached(self._sessions_near(new_slots)) as reopened:
-            slots = self._spread(reopened, margin=0).select(*_SLOT).union(new_slots).distinct()
-            nearby = self.marks.read(
-                lambda rows: lookup(self._slotted(rows), slots, _SLOT, "left_semi")
-            )
-            found = find_sessions(nearby, self.gap_seconds)
-            changes = found.join(reopened.select(*_SESSION), list(_SESSION), "full")
-            self.sessions.upsert(changes, removed="attempts IS NULL")
+        reopened = materialize(self._sessions_near(new_slots))
+        slots = self._spread(reopened, margin=0).select(*_SLOT).union(new_slots).distinct()
+        nearby = self.marks.read(
+            lambda rows: lookup(self._slotted(rows), slots, _SLOT, "left_semi")
+        )
+        found = find_sessions(nearby, self.gap_seconds)
+        changes = found.join(reopened.select(*_SESSION), list(_SESSION), "full")
+        self.sessions.upsert(changes, removed="attempts IS NULL")
 
     def _slotted(self, marks: DataFrame) -> DataFrame:
         return marks.withColumn("slot", time_slot("attempt_datetime", self.gap_seconds))

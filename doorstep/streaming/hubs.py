@@ -16,9 +16,9 @@ from doorstep.operators.keyed import distinct_keys, lookup
 from doorstep.operators.shaping import union_by_name
 from doorstep.operators.volume import join_volume
 from doorstep.rules import DEFAULT_RULES, UNDECIDED, Rules
-from doorstep.runtime.scratch import cached
+from doorstep.runtime.scratch import materialize
 from doorstep.sources.tables import KeyedTable
-from doorstep.streaming.runs import upsert_into
+from doorstep.streaming.runs import each_batch, upsert_into
 
 HUB_HOUR = ("hub_id", "hour_start")
 
@@ -87,7 +87,7 @@ class LiveHubIndex:
         self.hub_days.create_if_missing(StructType.fromDDL(_HUB_DAYS))
 
     def follow(self, attempts: DataFrame) -> DataStreamWriter:
-        return self.orders_of(attempts).writeStream.foreachBatch(lambda batch, _: self.add(batch))
+        return each_batch(self.orders_of(attempts), self.add)
 
     def read(self) -> DataFrame:
         return self.hub_days.read()
@@ -101,11 +101,11 @@ class LiveHubIndex:
     def add(self, new: DataFrame) -> None:
         # The hub-days are written first. If the job stops in between, the orders still show
         # the days that the parcels came from, and the repeated batch recounts the same ones.
-        with cached(self._orders_of_parcels(new)) as orders:
-            self.hub_days.upsert(self._recount(orders), removed="total_orders = 0")
-            places = "stack(2, first_attempt_date, false, left_day, true)"
-            moves = orders.selectExpr(*_ORDER, "fake_fail", f"{places} AS (first_attempt_date, gone)")
-            self.orders.upsert(moves.where("first_attempt_date IS NOT NULL"), removed="gone")
+        orders = materialize(self._orders_of_parcels(new))
+        self.hub_days.upsert(self._recount(orders), removed="total_orders = 0")
+        places = "stack(2, first_attempt_date, false, left_day, true)"
+        moves = orders.selectExpr(*_ORDER, "fake_fail", f"{places} AS (first_attempt_date, gone)")
+        self.orders.upsert(moves.where("first_attempt_date IS NOT NULL"), removed="gone")
 
     def _orders_of_parcels(self, new: DataFrame) -> DataFrame:
         """All orders of the batch's parcels as they are now, and the ``left_day`` of moved ones."""

@@ -14,10 +14,10 @@ from doorstep.operators.keyed import distinct_keys, mark
 from doorstep.operators.shaping import union_by_name
 from doorstep.operators.verdicts import Evidence, final_pod_verdict, final_verdict, weigh_evidence
 from doorstep.rules import DEFAULT_RULES, Rules
-from doorstep.runtime.scratch import cached
+from doorstep.runtime.scratch import materialize
 from doorstep.schemas import VERDICT_COLUMNS, VERDICT_FLAGS, ddl
 from doorstep.sources.tables import KeyedTable
-from doorstep.streaming.runs import upsert_into
+from doorstep.streaming.runs import each_batch, upsert_into
 
 # What other rows of a parcel or route can change about a row.
 _SHARED = ("first_attempt_date", *PARCEL_FLAGS, *ROUTE_FLAGS)
@@ -55,7 +55,7 @@ class LiveVerdicts:
         self.table.create_if_missing(StructType.fromDDL(ddl(_STORED)))
 
     def follow(self, attempts: DataFrame) -> DataStreamWriter:
-        return attempts.writeStream.foreachBatch(lambda batch, _: self.add(batch))
+        return each_batch(attempts, self.add)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*VERDICT_COLUMNS)
@@ -64,15 +64,15 @@ class LiveVerdicts:
         cleaned = clean_attempts(attempts, rules=self.rules)
         new = _with_verdicts(weigh_evidence(cleaned, self.evidence, self.rules))
         stored = self._related_to(cleaned).withColumn("was", F.struct(*_SHARED))
-        with cached(union_by_name([stored, new])) as rows:
-            parcels = rows.groupBy("tracking_id").agg(
-                F.min("first_attempt_date").alias("first_attempt_date"),
-                *(F.max(flag).alias(flag) for flag in PARCEL_FLAGS),
-            )
-            routes = rows.where("by_route = 1").select("route_id", "by_route").distinct()
-            revised = apply_bug_marks(rows.drop("first_attempt_date"), parcels, routes)
-            changed = revised.where(~F.col("was").eqNullSafe(F.struct(*_SHARED)))
-            self.table.upsert(_with_verdicts(changed).distinct())
+        rows = materialize(union_by_name([stored, new]))
+        parcels = rows.groupBy("tracking_id").agg(
+            F.min("first_attempt_date").alias("first_attempt_date"),
+            *(F.max(flag).alias(flag) for flag in PARCEL_FLAGS),
+        )
+        routes = rows.where("by_route = 1").select("route_id", "by_route").distinct()
+        revised = apply_bug_marks(rows.drop("first_attempt_date"), parcels, routes)
+        changed = revised.where(~F.col("was").eqNullSafe(F.struct(*_SHARED)))
+        self.table.upsert(_with_verdicts(changed).distinct())
 
     def _related_to(self, cleaned: DataFrame) -> DataFrame:
         """The stored rows that share a parcel or a reported route with these attempts."""
