@@ -23,7 +23,7 @@ _DAYS = [
 ]
 _REASONS = [
     *PHRASES[:3] * 6,
-    *(" Hẹn  lại;\t", "Hẹn lại ;", "hẹn LẠI", "Sai s", "Khng nghe my", "", " ", ";"),
+    *("\u2003Hẹn  lại;\t", "Hẹn lại ;", "hẹn LẠI", "Sai s", "Khng nghe my", "", " ", ";"),
     unicodedata.normalize("NFD", PHRASES[0]),
     *('said "no", left\\', "two\nlines", "two\r\nlines", "return\ronly", "# 🚚", "long, " * 900),
 ]
