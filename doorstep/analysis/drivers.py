@@ -66,9 +66,9 @@ def top_drivers_per_hub(decided: DataFrame, places: int = 5) -> DataFrame:
 def driver_streaks(decided: DataFrame, min_days: int = 2) -> DataFrame:
     """Runs of consecutive days on each of which a driver had a confirmed fake fail."""
     confirmed = materialize(
-        decided.where(f"{IS_CONFIRMED} AND driver_id IS NOT NULL").select(
-            "driver_id", "attempt_date", "waypoint_id"
-        )
+        decided.where(f"{IS_CONFIRMED} AND driver_id IS NOT NULL")
+        .select("driver_id", "attempt_date", "waypoint_id")
+        .distinct()
     )
     # Along a run, the date and the number of the day both grow by one.
     day_no = F.row_number().over(Window.partitionBy("driver_id").orderBy("attempt_date"))
@@ -101,7 +101,8 @@ def driver_identity_groups(cleaned: DataFrame) -> DataFrame:
     members = lookup(distinct_keys(phones, "driver_id"), tied, ["driver_id"]).selectExpr(
         "driver_id", "coalesce(component, driver_id) AS group_id"
     )
-    fake_fails = lookup(accounts.where(IS_FAKE_FAIL), tied, ["driver_id"]).selectExpr(
+    faked = accounts.where(IS_FAKE_FAIL).select("driver_id", "waypoint_id").distinct()
+    fake_fails = lookup(faked, tied, ["driver_id"]).selectExpr(
         "waypoint_id", "coalesce(component, driver_id) AS group_id"
     )
     groups = distinct_counts(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import clean_reason, fold_text
-from doorstep.model.features import known_phrases
+from doorstep.model.features import match_phrases
 from doorstep.operators.components import connected_components
 from doorstep.operators.distinct import Distinct, distinct_counts
 from doorstep.operators.keyed import keep_first, lookup
@@ -24,17 +24,15 @@ _HASHES_PER_BAND = 2
 
 
 def _unknown_mentions(cleaned: DataFrame, reason_codes: DataFrame) -> DataFrame:
-    """(``clean_reason``, ``waypoint_id``) of every row whose reason equals no known phrase."""
-    mentions = cleaned.where("reason IS NOT NULL").select(
-        clean_reason("reason").alias("clean_reason"), "waypoint_id"
-    )
-    return lookup(mentions, known_phrases(reason_codes), ["clean_reason"], "left_anti")
+    """The distinct (``clean_reason``, ``waypoint_id``) whose reason equals no known phrase."""
+    matched = match_phrases(cleaned.where("reason IS NOT NULL"), reason_codes)
+    return matched.where("reason_code IS NULL").select("clean_reason", "waypoint_id").distinct()
 
 
 def _nearest_phrases(mentions: DataFrame, reason_codes: DataFrame, max_typos: int) -> DataFrame:
     texts = materialize(
         mentions.groupBy("clean_reason")
-        .agg(F.count_distinct("waypoint_id").alias("attempts"))
+        .agg(F.count("*").alias("attempts"))
         .withColumn("folded", fold_text("clean_reason"))
     )
     # Each typo changes the length by at most one, so only phrases of similar length can match.

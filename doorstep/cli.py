@@ -15,7 +15,7 @@ from doorstep.plans.audit import draw_audit_sample
 from doorstep.plans.daily import STAGES, DailyRun
 from doorstep.plans.decide import decide_period
 from doorstep.plans.ingest import ingest_files, seed_store
-from doorstep.plans.report import describe_outputs, run_channel_report, run_report
+from doorstep.plans.report import describe_outputs, run_report
 from doorstep.plans.training import train_model
 from doorstep.plans.workspace import Workspace
 from doorstep.queries.catalog import all_queries
@@ -76,9 +76,8 @@ class _Commands:
         inputs, workspace = self._inputs.using(attempts=self._attempts()), self._workspace
         path = self._options.volume_extract
         extract = scan_table(self._spark, path, "hub_volume") if path else None
-        outputs = run_report(inputs, workspace, self._read, self._write_back, extract)
-        if self._options.by_channel:
-            run_channel_report(outputs["adjudicate_attempts"].rows, inputs, workspace.exports)
+        layout = {"by_channel": self._options.by_channel, "lists": not self._options.evidence_rows}
+        outputs = run_report(inputs, workspace, self._read, self._write_back, extract, **layout)
         describe_outputs(outputs).show(truncate=False)
         workspace.volume_gap.read().show()
 
@@ -121,6 +120,11 @@ class _Commands:
         for path in self._workspace.exports.paths():
             print(path)
 
+    def superseded(self) -> None:
+        """List the folders that later writes have replaced, for a retention policy."""
+        for path in self._workspace.superseded():
+            print(path)
+
     def query(self) -> None:
         """Run a ready-made query and show its first rows, or write all to a new folder."""
         result = all_queries()[self._options.name](self._spark, self._options.data)
@@ -158,6 +162,7 @@ def _parser() -> ArgumentParser:
     report = command("report", data, workspace, read, write_back)
     report.add_argument("--volume-extract", help="hub volumes to merge, if not those in --data")
     report.add_argument("--by-channel", action="store_true", help="add the channel report")
+    report.add_argument("--evidence-rows", action="store_true", help="export ids one per row")
     command("rerun", data, workspace, read, write_back)
     train = command("train", data, workspace, read, model)
     train.add_argument("--train-rows", type=int, help="hold out all but the earliest rows")
@@ -167,6 +172,7 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--feeds", nargs="+", help="CSV feeds, if not feed_lines in --data")
     daily.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     command("exports", workspace)
+    command("superseded", workspace)
     query = command("query", data)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet")

@@ -22,6 +22,8 @@ PATTERN = ("reason_code", *CRITERIA, "region")
 # What training reads of a decided attempt.
 TRAINING_COLUMNS = ("result", "final_result", "reason", *CRITERIA, "region")
 
+INLINE_PHRASES = 128
+
 # A vector has a place per region, so a region column full of free text is refused.
 MAX_FEATURES = 100_000
 
@@ -71,16 +73,25 @@ def with_label(decided: DataFrame) -> DataFrame:
     return decided.withColumn("label", F.expr(f"IF({_IS_TRAINING}, final_result, NULL)"))
 
 
-def known_phrases(reason_codes: DataFrame) -> DataFrame:
-    """Each phrase once, as ``clean_reason``, with the least of its codes."""
-    phrases = reason_codes.groupBy(F.col("phrase").alias("clean_reason"))
-    return phrases.agg(F.min("reason_code").alias("reason_code"))
+def match_phrases(attempts: DataFrame, reason_codes: DataFrame) -> DataFrame:
+    """Add ``clean_reason`` and the least ``reason_code`` of the phrases that it equals, or null.
+
+    A few phrases account for most attempts, so the usual short list is inlined and not joined.
+    """
+    cleaned = attempts.withColumn("clean_reason", clean_reason("reason"))
+    listed = reason_codes.select("phrase", "reason_code").take(INLINE_PHRASES + 1)
+    if not 0 < len(listed) <= INLINE_PHRASES:
+        phrases = reason_codes.groupBy(F.col("phrase").alias("clean_reason"))
+        codes = phrases.agg(F.min("reason_code").alias("reason_code"))
+        return lookup(cleaned, codes, ["clean_reason"])
+    least_codes = dict(sorted(listed, reverse=True))
+    entries = ", ".join(f"{sql_string(phrase)}, {code}L" for phrase, code in least_codes.items())
+    return cleaned.withColumn("reason_code", F.expr(f"map({entries})[clean_reason]"))
 
 
 def encode_reason(attempts: DataFrame, reason_codes: DataFrame) -> DataFrame:
     """Add ``reason_code``: that of the phrase which the cleaned reason equals, or the catch-all."""
-    cleaned = attempts.withColumn("clean_reason", clean_reason("reason"))
-    coded = lookup(cleaned, known_phrases(reason_codes), ["clean_reason"]).drop("clean_reason")
+    coded = match_phrases(attempts, reason_codes).drop("clean_reason")
     return coded.withColumn("reason_code", F.expr(f"coalesce(reason_code, {OTHER_REASON_CODE})"))
 
 

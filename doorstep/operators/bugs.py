@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import distinct_keys, mark
+from doorstep.operators.keyed import HotKeys, distinct_keys, find_hot_keys, mark, mark_attempts
 from doorstep.rules import ACCEPTED, PARCEL_SCOPE, ROUTE_SCOPE
 
 PARCEL_FLAGS = ("by_form_1", "by_parcel")
@@ -70,10 +70,12 @@ def route_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     return covered.withColumn("by_route", F.lit(1))
 
 
-def apply_bug_marks(attempts: DataFrame, parcels: DataFrame, routes: DataFrame) -> DataFrame:
+def apply_bug_marks(
+    attempts: DataFrame, parcels: DataFrame, routes: DataFrame, hot: HotKeys
+) -> DataFrame:
     """Add the flags of ``parcel_marks`` and ``route_marks``, and ``bug_reported`` for any."""
-    marked = mark(attempts, parcels, "tracking_id", PARCEL_FLAGS)
-    return with_bug_reported(mark(marked, routes, "route_id", ROUTE_FLAGS))
+    marked = mark(attempts, parcels, "tracking_id", PARCEL_FLAGS, hot)
+    return with_bug_reported(mark(marked, routes, "route_id", ROUTE_FLAGS, hot))
 
 
 def with_bug_reported(attempts: DataFrame) -> DataFrame:
@@ -84,21 +86,22 @@ def with_bug_reported(attempts: DataFrame) -> DataFrame:
 def flag_bug_reports(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     """Add ``by_form_1``, ``by_parcel``, ``by_route`` and ``bug_reported``."""
     parcels, routes = parcel_marks(attempts, bug_reports), route_marks(attempts, bug_reports)
-    return apply_bug_marks(attempts, parcels, routes)
+    hot = find_hot_keys(attempts, "tracking_id", "route_id")
+    return apply_bug_marks(attempts, parcels, routes, hot)
 
 
 def flag_first_bug_report(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     """Add ``by_form_1`` alone."""
     marks = parcel_marks(attempts, bug_reports.where("form_no = 1")).drop("by_parcel")
-    return mark(attempts, marks, "tracking_id", ["by_form_1"])
+    return mark_attempts(attempts, marks, "tracking_id", ["by_form_1"])
 
 
 def flag_parcel_bugs(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     """Add ``by_parcel`` alone."""
     marks = parcel_marks(attempts, bug_reports.where("form_no = 2")).drop("by_form_1")
-    return mark(attempts, marks, "tracking_id", ["by_parcel"])
+    return mark_attempts(attempts, marks, "tracking_id", ["by_parcel"])
 
 
 def flag_route_bugs(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     """Add ``by_route`` alone."""
-    return mark(attempts, route_marks(attempts, bug_reports), "route_id", ROUTE_FLAGS)
+    return mark_attempts(attempts, route_marks(attempts, bug_reports), "route_id", ROUTE_FLAGS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import keep_first, lookup, mark
+from doorstep.operators.keyed import keep_first, lookup, mark_attempts
 from doorstep.operators.shaping import drop_empty_rows
 from doorstep.rules import DEFAULT_RULES, UNQUALIFIED, Rules
 
@@ -72,14 +72,14 @@ def dispute_marks(disputes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def flag_pod_reviews(attempts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add ``pod_sampled`` and ``pod_unqualified`` from listed reviews."""
-    return mark(attempts, review_marks(reviews), "waypoint_id", REVIEW_FLAGS)
+    return mark_attempts(attempts, review_marks(reviews), "waypoint_id", REVIEW_FLAGS)
 
 
 def flag_disputes(
     attempts: DataFrame, disputes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add ``disputed`` and ``dispute_upheld`` from listed disputes."""
-    return mark(attempts, dispute_marks(disputes, rules), "waypoint_id", DISPUTE_FLAGS)
+    return mark_attempts(attempts, dispute_marks(disputes, rules), "waypoint_id", DISPUTE_FLAGS)
 
 
 def waypoint_marks(

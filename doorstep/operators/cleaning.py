@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.cells import parse_criterion
 from doorstep.functions.classify import classify_channel, classify_driver
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import find_hot_keys, lookup
 from doorstep.operators.shaping import filter_date_range
 from doorstep.period import ALL_DATES, Period
 from doorstep.rules import DEFAULT_RULES, FAKE_FAIL, THIRD_PARTY, UNDECIDED, Rules
+from doorstep.runtime.concurrent import run_together
+from doorstep.runtime.scratch import materialize
 from doorstep.schemas import CRITERIA, REQUIRED_FIELDS
 
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
@@ -92,7 +94,12 @@ def fill_first_date(attempts: DataFrame) -> DataFrame:
 def first_attempt_date(attempts: DataFrame) -> DataFrame:
     """Add the earliest date of each row's parcel among these rows, replacing an older value."""
     attempts = attempts.drop("first_attempt_date")
-    return fill_first_date(lookup(attempts, retried_parcels(attempts), ["tracking_id"]))
+    retried, hot = run_together(
+        attempts.sparkSession,
+        lambda: materialize(retried_parcels(attempts)),
+        lambda: find_hot_keys(attempts, "tracking_id"),
+    )
+    return fill_first_date(lookup(attempts, retried, ["tracking_id"], hot=hot))
 
 
 def prepare_attempts(

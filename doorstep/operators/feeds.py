@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.cells import cell_text, parse_cell, split_record
 from doorstep.functions.text import sql_strings
-from doorstep.operators.keyed import keep_first, keep_last, lookup
+from doorstep.operators.keyed import find_hot_keys, keep_first, keep_last, lookup
 from doorstep.rules import DEFAULT_RULES, NO_PHOTO, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import (
@@ -55,12 +55,13 @@ def _split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
              WHEN array_max(cells) = '' THEN 'blank'
              ELSE 'ok' END
     """
+    long_files = find_hot_keys(lines, "file_name")
     # Parsing costs far more than reading, so a handful of files must not limit it to a few tasks.
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if len(lines.inputFiles()) < cores:
         lines = lines.hint("rebalance")
     return (
-        lookup(lines, layouts, ["file_name"], "inner")
+        lookup(lines, layouts, ["file_name"], "inner", long_files, spread_by="line_no")
         .where("line_no != header_no")
         .withColumn("cells", split_record("line"))
         .withColumn("state", F.expr(state))

@@ -2,32 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.runtime.session import SHUFFLE_PARTITIONS
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+HotKeys = Collection[int]
+"""The hashes of key values that own many rows."""
+
+# A key is hot if it is among the commonest of a sample and occurs in it often enough.
+_SAMPLED_SHARE = 0.01
+_HOT_KEYS_PER_COLUMN = 100
+_MIN_SAMPLED_ROWS = 50
+
+
+def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """Look for hot values in each of the key columns, in one pass.
+
+    The answer only steers where ``lookup`` sends rows, so a sample is enough: a key that is
+    missed or wrongly named changes no result. A stream has no known hot keys.
+    """
+    if rows.isStreaming:
+        return ()
+    hashes = ", ".join(f"xxhash64({key})" for key in keys)
+    sampled = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"explode(array({hashes})) AS hash")
+    common = sampled.groupBy("hash").count().where(f"count >= {_MIN_SAMPLED_ROWS}")
+    commonest = common.orderBy(F.desc("count")).take(_HOT_KEYS_PER_COLUMN * len(keys))
+    return [row["hash"] for row in commonest]
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of hot keys over ``_salt`` values, and copy their table rows to each value."""
+    salts = 4 * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    kind = rows.schema[key].dataType.simpleString()
+    is_hot = f"xxhash64(cast({key} AS {kind})) IN ({', '.join(f'{value}L' for value in hot)})"
+    return (
+        rows.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0)")),
+        table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")),
+    )
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys = (),
+    spread_by: str = "row_id",
+) -> DataFrame:
     """Join ``rows`` to a table with at most one row per key. Null keys equal each other.
 
-    Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the
-    partitions of hot keys, which it only does when both sides come straight from a shuffle
-    and nothing downstream relies on that shuffle. A plain join to an aggregate fails the first
-    condition and a following ``groupBy`` the second; null-safe keys hash differently from
-    plain ones, so this join meets both.
+    Spark broadcasts the table if it finds it small. Otherwise two things keep a hot key from
+    landing in one task:
+
+    * Adaptive execution splits large partitions, but only if both sides come straight from a
+      shuffle that nothing downstream relies on. A plain join to an aggregate, or one followed by
+      a ``groupBy``, fails that test. Null-safe keys hash differently, so this join passes it.
+    * That goes by compressed size and so misses copies of one row. The ``hot`` values of the
+      first key, from ``find_hot_keys``, are therefore salted with the column ``spread_by``.
     """
+    if hot:
+        salted = _salted(rows, table, keys[0], hot, spread_by)
+        return lookup(*salted, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def mark(rows: DataFrame, marks: DataFrame, key: str, flags: Sequence[str]) -> DataFrame:
+def mark(
+    rows: DataFrame, marks: DataFrame, key: str, flags: Sequence[str], hot: HotKeys = ()
+) -> DataFrame:
     """Copy 0/1 flags from a table with one row per key, with 0 where the key is missing."""
-    marked = lookup(rows.drop(*flags), marks.where(f"{key} IS NOT NULL"), [key])
+    marked = lookup(rows.drop(*flags), marks.where(f"{key} IS NOT NULL"), [key], hot=hot)
     return marked.withColumns({flag: F.expr(f"coalesce({flag}, 0)") for flag in flags})
 
 
+def mark_attempts(
+    attempts: DataFrame, marks: DataFrame, key: str, flags: Sequence[str]
+) -> DataFrame:
+    """``mark`` for a single join of attempts, whose hot keys are looked for first."""
+    return mark(attempts, marks, key, flags, find_hot_keys(attempts, key))
+
+
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:

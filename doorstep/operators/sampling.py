@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import lookup, mark
+from doorstep.operators.keyed import find_hot_keys, lookup, mark
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import PHOTO_KEY
@@ -105,7 +105,8 @@ def cap_per_driver(
         .groupBy("driver_id")
         .agg(F.max("place").alias("_last_place"))
     )
-    marked = lookup(rows, lookup(drivers, last_places, ["driver_id"]), ["driver_id"])
+    drivers = lookup(drivers, last_places, ["driver_id"])
+    marked = lookup(rows, drivers, ["driver_id"], hot=find_hot_keys(rows, "driver_id"))
     kept = F.coalesce(order <= F.col("_last_place"), F.lit(False))
     return marked.withColumn("kept", kept).drop("_last_place")
 

@@ -101,6 +101,16 @@ def evidence_lists(decided: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distinct_counts(_reportable(decided, keys), keys, EVIDENCE_LISTS)
 
 
+def evidence_rows(decided: DataFrame) -> DataFrame:
+    """Each fake fail with the keys of every report that lists it, and its final verdict.
+
+    This holds the same as the evidence lists without gathering any group in one task.
+    """
+    keys = dict.fromkeys((*DRIVER_KEYS, *HUB_KEYS, *CHANNEL_KEYS))
+    fake_fails = decided.where(IS_FAKE_FAIL)
+    return fake_fails.select(*keys, "waypoint_id", "tracking_id", "final_result").distinct()
+
+
 def hub_metrics(decided: DataFrame, *, lists: bool = True) -> DataFrame:
     """The scorecard per hub and day. Retries count toward the first day of their parcel."""
     return scorecard(decided, HUB_KEYS, lists=lists)

@@ -16,7 +16,7 @@ from doorstep.operators.bugs import (
 )
 from doorstep.operators.claims import DISPUTE_FLAGS, REVIEW_FLAGS, waypoint_marks
 from doorstep.operators.cleaning import IS_FAKE_FAIL, fill_first_date, parcel_days
-from doorstep.operators.keyed import mark
+from doorstep.operators.keyed import find_hot_keys, mark
 from doorstep.operators.outages import flag_outages
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.concurrent import run_together
@@ -79,14 +79,15 @@ def weigh_evidence(
     """
     flagged = flag_outages(cleaned, evidence.outages, rules)
     mark_parcels = _parcel_marks_and_dates if first_dates else parcel_marks
-    waypoints, parcels, routes = run_together(
+    waypoints, parcels, routes, hot = run_together(
         cleaned.sparkSession,
         lambda: materialize(waypoint_marks(evidence.reviews, evidence.disputes, rules)),
         lambda: materialize(mark_parcels(flagged, evidence.bug_reports)),
         lambda: materialize(route_marks(flagged, evidence.bug_reports)),
+        lambda: find_hot_keys(cleaned, "waypoint_id", "tracking_id", "route_id"),
     )
-    claimed = mark(flagged, waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS)
-    marked = apply_bug_marks(claimed, parcels, routes)
+    claimed = mark(flagged, waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS, hot)
+    marked = apply_bug_marks(claimed, parcels, routes, hot)
     return fill_first_date(marked) if first_dates else marked
 
 

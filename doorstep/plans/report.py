@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,13 @@ _TOTAL_COLUMNS = ("final_result", "confirmed_attempts", "parcels", "volume")
 _DATE_COLUMNS = ("attempt_date", "first_attempt_date", "volume_date")
 
 
+class Published(NamedTuple):
+    """A computed table and its exports by name."""
+
+    rows: DataFrame
+    exports: dict[str, Export]
+
+
 class Output(NamedTuple):
     """Something that a run wrote, as read back, with the label that an export is named by."""
 
@@ -34,6 +42,10 @@ class Output(NamedTuple):
     label: str | None = None
 
 
+def _first_of(columns: Sequence[str], rows: DataFrame) -> str:
+    return next(column for column in columns if column in rows.columns)
+
+
 def merge_volume(extract: DataFrame, history: Table) -> DataFrame:
     """Merge extracts into the saved volume history and return the new history.
 
@@ -46,25 +58,18 @@ def merge_volume(extract: DataFrame, history: Table) -> DataFrame:
     return history.replace(upsert_volume(saved, numbered))
 
 
-def publish_report(stored: DataFrame, subject: str, day: str, exports: Exports) -> dict[str, Export]:
-    """Export a stored report as ``<subject>_report`` and ``<subject>_dashboard``."""
-    report, dashboard = f"{subject}_report", f"{subject}_dashboard"
-    published = run_together(
-        stored.sparkSession,
-        lambda: export_report(stored, report, day, exports),
-        lambda: export_dashboard(stored, dashboard, day, exports),
-    )
-    return dict(zip((report, dashboard), published))
+def publish_report(report: DataFrame, subject: str, exports: Exports) -> Published:
+    """Compute a report once and export it as ``<subject>_report`` and ``<subject>_dashboard``."""
+    stored, day = materialize(report), _first_of(_DATE_COLUMNS, report)
+    writers = {f"{subject}_report": export_report, f"{subject}_dashboard": export_dashboard}
+    writes = (partial(write, stored, name, day, exports) for name, write in writers.items())
+    return Published(stored, dict(zip(writers, run_together(report.sparkSession, *writes))))
 
 
-def run_channel_report(
-    decided: DataFrame, inputs: Inputs, exports: Exports, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Publish and return the report per sales channel, which needs a volume extract of its own."""
-    volume = latest_channel_volume(inputs["channel_volume"], rules)
-    report = materialize(scorecards.channel_report(decided, volume, inputs["hubs"]))
-    publish_report(report, "channel", "first_attempt_date", exports)
-    return report
+def publish_span(rows: DataFrame, name: str, exports: Exports) -> Published:
+    """Compute a table once and export it under the span of its months."""
+    stored, day = materialize(rows), _first_of(_DATE_COLUMNS, rows)
+    return Published(stored, {name: export_span(stored, name, day, exports)})
 
 
 def run_report(
@@ -74,12 +79,18 @@ def run_report(
     write_back: Period = ALL_DATES,
     volume_extract: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
+    *,
+    by_channel: bool = False,
+    lists: bool = True,
 ) -> dict[str, Output]:
     """Decide a period, update the volume history and publish all reports on it.
 
     The attempts are decided and stored once; the reports then read only the columns they need.
     The volume extract defaults to the ``hub_volume`` input. The profile and the volume gap are
     recorded in the workspace. A rerun replaces every output.
+
+    ``by_channel`` adds the report per sales channel. Without ``lists``, the ids behind the fake
+    fails are exported one per row, for hubs that have too many of them for a cell.
     """
     spark, exports = workspace.spark, workspace.exports
     attempts, hubs, evidence = inputs["attempts"], inputs["hubs"], inputs.evidence()
@@ -96,45 +107,41 @@ def run_report(
         volume_and_profile,
     )
 
-    def on_hubs() -> dict[str, Export]:
-        report, period_volume = run_together(
-            spark,
-            lambda: materialize(scorecards.hub_report(decided, volume, hubs)),
-            lambda: materialize(slice_volume(volume, decided)),
-        )
-        published, sliced, _ = run_together(
-            spark,
-            lambda: publish_report(report, "hub", "first_attempt_date", exports),
-            lambda: export_span(period_volume, "slice_volume", "volume_date", exports),
-            lambda: workspace.volume_gap.replace(volume_gap(period_volume, report)),
-        )
-        return {**published, "slice_volume": sliced}
-
-    def on_drivers() -> dict[str, Export]:
-        report = materialize(scorecards.driver_report(decided, volume, hubs))
-        return publish_report(report, "driver", "attempt_date", exports)
-
-    def on_reasons() -> dict[str, Export]:
-        report = materialize(scorecards.reason_metrics(decided))
-        return publish_report(report, "reason", "attempt_date", exports)
-
-    def on_channels() -> dict[str, Export]:
-        name, counts = "channel_fake_fails", materialize(scorecards.channel_fake_fails(decided))
-        return {name: export_span(counts, name, "first_attempt_date", exports)}
-
-    outputs = {"adjudicate_attempts": Output(decided), "upsert_volume": Output(volume)}
-    for published in run_together(spark, on_hubs, on_drivers, on_reasons, on_channels):
-        outputs |= {name: Output(export.read(), export.label) for name, export in published.items()}
-    return outputs
+    reports = {
+        "driver": scorecards.driver_report(decided, volume, hubs, lists=lists),
+        "hub": scorecards.hub_report(decided, volume, hubs, lists=lists),
+        "reason": scorecards.reason_metrics(decided),
+    }
+    spans = {
+        "slice_volume": slice_volume(volume, decided),
+        "channel_fake_fails": scorecards.channel_fake_fails(decided),
+    }
+    if by_channel:
+        channel_volume = latest_channel_volume(inputs["channel_volume"], rules)
+        reports["channel"] = scorecards.channel_report(decided, channel_volume, hubs, lists=lists)
+    if not lists:
+        spans["evidence"] = scorecards.evidence_rows(decided)
+    results = run_together(
+        spark,
+        *(partial(publish_report, rows, subject, exports) for subject, rows in reports.items()),
+        *(partial(publish_span, rows, name, exports) for name, rows in spans.items()),
+    )
+    published = dict(zip([*reports, *spans], results))
+    workspace.volume_gap.replace(volume_gap(published["slice_volume"].rows, published["hub"].rows))
+
+    exported = {name: export for result in results for name, export in result.exports.items()}
+    return {
+        "adjudicate_attempts": Output(filter_date_range(decided, write_back)),
+        "upsert_volume": Output(volume),
+        **{name: Output(export.read(), export.label) for name, export in exported.items()},
+    }
 
 
 def describe_outputs(outputs: Mapping[str, Output]) -> DataFrame:
     """One line per output: its rows, its headline total, the days it spans and its label."""
 
     def describe(name: str, output: Output) -> DataFrame:
-        columns = output.rows.columns
-        total = next(column for column in _TOTAL_COLUMNS if column in columns)
-        day = next(column for column in _DATE_COLUMNS if column in columns)
+        total, day = _first_of(_TOTAL_COLUMNS, output.rows), _first_of(_DATE_COLUMNS, output.rows)
         return output.rows.selectExpr(
             f"'{name}' AS output",
             "count(*) AS row_count",

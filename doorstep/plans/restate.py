@@ -16,6 +16,7 @@ FIGURES = ("disputed_orders", "upheld_orders", "confirmed_orders")
 
 # What the figures read of a decided attempt.
 RESTATED_FROM = (
+    "row_id",
     *HUB_DAY,
     "order_id",
     "waypoint_id",

@@ -8,7 +8,7 @@ from doorstep.runtime.files import Folder
 from doorstep.runtime.scratch import scratch_folder
 from doorstep.sources.exports import Exports
 from doorstep.sources.tables import DayTable, KeyedTable, Table
-from doorstep.sources.versions import VersionedFolder
+from doorstep.sources.versions import VersionedFolder, find_outputs
 
 
 class Workspace:
@@ -81,3 +81,8 @@ class Workspace:
     def exports(self) -> Exports:
         """Reports, dashboard copies and the audit sample, as CSV."""
         return Exports(self.spark, self.root / "exports")
+
+    def superseded(self) -> list[str]:
+        """The folders of all outputs that later writes have replaced. Nothing here deletes them."""
+        outputs = find_outputs(self.spark, self.root.path)
+        return [path for output in outputs for path in output.superseded()]

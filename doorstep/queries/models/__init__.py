@@ -100,8 +100,9 @@ def hold_out_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log odds and prediction of the saved classifier for every audit candidate."""
     inputs = Inputs(spark, data_dir)
-    workspace = trained_workspace(inputs, _labelled(inputs))
-    scored = deliver_scores(decided(inputs), inputs["reason_codes"], workspace.model, workspace)
+    attempts = decided(inputs)
+    workspace = trained_workspace(inputs, attempts)
+    scored = deliver_scores(attempts, inputs["reason_codes"], workspace.model, workspace)
     return scored.select("row_id", "waypoint_id", "driver_id", "log_odds", "prediction")
 
 

@@ -19,10 +19,8 @@ from doorstep.sources.inputs import Inputs
 _FIRST_DAY = "first_attempt_date"
 
 
-def _published(rows: DataFrame, subject: str, day: str) -> DataFrame:
-    stored = materialize(rows)
-    report.publish_report(stored, subject, day, Workspace.temporary(rows.sparkSession).exports)
-    return stored
+def _published(rows: DataFrame, subject: str) -> DataFrame:
+    return report.publish_report(rows, subject, Workspace.temporary(rows.sparkSession).exports).rows
 
 
 def _period_volume(inputs: Inputs) -> DataFrame:
@@ -37,20 +35,19 @@ def upsert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume of the period that the attempts cover, with the label of its export."""
-    rows = materialize(_period_volume(Inputs(spark, data_dir)))
-    files = Workspace.temporary(spark).exports
-    label = exports.export_span(rows, "slice_volume", "volume_date", files).label
-    return rows.withColumn("label", F.lit(label).cast("string"))
+    period, files = _period_volume(Inputs(spark, data_dir)), Workspace.temporary(spark).exports
+    rows, exported = report.publish_span(period, "slice_volume", files)
+    return rows.withColumn("label", F.lit(exported["slice_volume"].label).cast("string"))
 
 
 def write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved volume history and the CSV of its slice for the period, both as read back."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
     history = report.merge_volume(inputs["hub_volume"], workspace.volume)
-    period = materialize(volume.slice_volume(history, parcel_days(cleaned(inputs))))
-    exported = exports.export_span(period, "slice_volume", "volume_date", workspace.exports).read()
-    saved = history.selectExpr("'history' AS output", *exported.columns)
-    return saved.union(exported.selectExpr("'period'", "*"))
+    period = volume.slice_volume(history, parcel_days(cleaned(inputs)))
+    _, exported = report.publish_span(period, "slice_volume", workspace.exports)
+    saved = history.selectExpr("'history' AS output", *period.columns)
+    return saved.union(exported["slice_volume"].read().selectExpr("'period'", "*"))
 
 
 def hub_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +75,11 @@ def evidence_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.evidence_lists(decided(Inputs(spark, data_dir)), scorecards.HUB_KEYS)
 
 
+def evidence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content of all evidence lists with one id per row, for groups too large for a list."""
+    return scorecards.evidence_rows(decided(Inputs(spark, data_dir)))
+
+
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard per month for every hub, every region and the whole network."""
     return scorecards.monthly_rollup(decided(Inputs(spark, data_dir)))
@@ -122,30 +124,32 @@ def _driver_report(inputs: Inputs) -> DataFrame:
 
 def hub_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily hub report, exported together with its dashboard copy."""
-    return _published(_hub_report(Inputs(spark, data_dir)), "hub", _FIRST_DAY)
+    return _published(_hub_report(Inputs(spark, data_dir)), "hub")
 
 
 def driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report on drivers, exported together with its dashboard copy."""
-    return _published(_driver_report(Inputs(spark, data_dir)), "driver", "attempt_date")
+    return _published(_driver_report(Inputs(spark, data_dir)), "driver")
 
 
 def reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report on failure reasons, exported together with its dashboard copy."""
-    return _published(reason_metrics(spark, data_dir), "reason", "attempt_date")
+    return _published(reason_metrics(spark, data_dir), "reason")
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report per hub and sales channel, exported together with its dashboard copy."""
     inputs = Inputs(spark, data_dir)
-    return report.run_channel_report(decided(inputs), inputs, Workspace.temporary(spark).exports)
+    channel_volume = volume.latest_channel_volume(inputs["channel_volume"])
+    rows = scorecards.channel_report(decided(inputs), channel_volume, inputs["hubs"])
+    return _published(rows, "channel")
 
 
 def channel_fake_fails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels with a fake fail per first day, region and channel, exported under a month span."""
-    counts = materialize(scorecards.channel_fake_fails(prepared(Inputs(spark, data_dir))))
-    exports.export_span(counts, "channel_fake_fails", _FIRST_DAY, Workspace.temporary(spark).exports)
-    return counts
+    counts = scorecards.channel_fake_fails(prepared(Inputs(spark, data_dir)))
+    files = Workspace.temporary(spark).exports
+    return report.publish_span(counts, "channel_fake_fails", files).rows
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,10 @@ def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _draw(inputs: Inputs) -> tuple[DataFrame, Workspace]:
-    workspace = trained_workspace(inputs, decided(inputs, first_dates=False))
+    attempts = decided(inputs)
+    workspace = trained_workspace(inputs, attempts)
     marked = audit.draw_audit_sample(
-        decided(inputs), inputs["reason_codes"], inputs["route_stats"], workspace.model, workspace
+        attempts, inputs["reason_codes"], inputs["route_stats"], workspace.model, workspace
     )
     return marked, workspace
 

@@ -28,12 +28,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
+    def names(self, subfolder: str = "", *, folders_only: bool = False) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.has(subfolder):
             return []
         entries = self._fs.listStatus(self._locate(subfolder))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in wanted)
 
     def size(self) -> int:
         """The bytes in all files below the folder."""

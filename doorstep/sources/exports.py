@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from doorstep.operators.shaping import period_label, project_columns, sort_by_time
-from doorstep.runtime.files import Folder
 from doorstep.sources.csv import read_csv, write_csv
-from doorstep.sources.versions import VersionedFolder
+from doorstep.sources.versions import VersionedFolder, find_outputs
 
 SAMPLE_EXPORT = "audit_sample"
 
@@ -69,9 +68,8 @@ class Exports:
 
     def paths(self) -> list[str]:
         """The folders of all current exports."""
-        names = Folder(self.spark, self.root).names()
-        folders = (VersionedFolder(self.spark, f"{self.root}/{name}") for name in names)
-        return [folder.root / part for folder in folders for part in folder.current().parts.values()]
+        outputs = find_outputs(self.spark, self.root)
+        return [out.root / part for out in outputs for part in out.current().parts.values()]
 
 
 def _title(name: str, label: str | None) -> str:

@@ -22,7 +22,6 @@ from pyspark.sql import SparkSession
 from doorstep.runtime.files import Folder
 
 _NOTES = "_versions"
-_WRITE_PREFIX = "write="
 
 
 @dataclass(frozen=True)
@@ -43,10 +42,8 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest version; number 0, without parts, before anything is published."""
-        notes = [name for name in self.root.names(_NOTES) if name.endswith(".json")]
-        if not notes:
-            return Version()
-        return Version(**json.loads(self.root.read_text(f"{_NOTES}/{notes[-1]}")))
+        notes = self._notes()
+        return self._read(notes[-1]) if notes else Version()
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -60,7 +57,7 @@ class VersionedFolder:
 
     def new_part(self) -> str:
         """An unused path below the root to write to."""
-        return f"{_WRITE_PREFIX}w{uuid4().hex}"
+        return f"write=w{uuid4().hex}"
 
     def publish(self, base: Version, parts: Mapping[str, str], **facts: Any) -> None:
         """Make ``parts`` the content. Fails if another writer has already followed ``base``."""
@@ -70,7 +67,25 @@ class VersionedFolder:
         self.root.rename(draft, f"{_NOTES}/{version.number:010}.json")
 
     def superseded(self) -> list[str]:
-        """The written folders that the newest version does not use, for a retention policy."""
-        used = {path.split("/")[0] for path in self.current().parts.values()}
-        written = (name for name in self.root.names() if name.startswith(_WRITE_PREFIX))
-        return [self.root / name for name in written if name not in used]
+        """The parts that older versions used and the newest does not, for a retention policy.
+
+        A write in progress is in no version yet and is therefore never listed.
+        """
+        used = [self._read(note).parts.values() for note in self._notes()]
+        replaced = {part for parts in used[:-1] for part in parts if part not in used[-1]}
+        return [self.root / part for part in sorted(replaced) if self.root.has(part)]
+
+    def _notes(self) -> list[str]:
+        return [name for name in self.root.names(_NOTES) if name.endswith(".json")]
+
+    def _read(self, note: str) -> Version:
+        return Version(**json.loads(self.root.read_text(f"{_NOTES}/{note}")))
+
+
+def find_outputs(spark: SparkSession, root: str) -> list[VersionedFolder]:
+    """All outputs at or below a folder that have been published at least once."""
+    folder = Folder(spark, root)
+    if folder.has(_NOTES):
+        return [VersionedFolder(spark, root)]
+    below = (folder / name for name in folder.names(folders_only=True))
+    return [output for path in below for output in find_outputs(spark, path)]

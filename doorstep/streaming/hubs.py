@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,6 +42,21 @@ _HUB_DAYS = (
 )
 
 
+def _thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, before any shuffle.
+
+    On a stream, ``dropDuplicates`` does no such first step and would send every copy of a row
+    to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def hub_hours(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct attempts, fake fails, undecided attempts and drivers per hub and clock hour.
 
@@ -56,6 +74,7 @@ def hub_hours(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .withColumn("hour_start", hour_start("attempt_datetime"))
         .selectExpr(*HUB_HOUR, f"stack({len(_HOURLY)}, {members}) AS (measure, member)")
         .where("member IS NOT NULL")
+        .transform(_thin_repeats)
         .dropDuplicates()
         .groupBy(*HUB_HOUR)
         .agg(*(F.expr(f"count_if(measure = {n}) AS {name}") for n, name in enumerate(_HOURLY)))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from doorstep.operators.bugs import PARCEL_FLAGS, ROUTE_FLAGS, accepted_routes, apply_bug_marks
 from doorstep.operators.claims import DISPUTE_ORDER, is_upheld, listed_disputes
 from doorstep.operators.cleaning import IS_FAKE_FAIL, clean_attempts
-from doorstep.operators.keyed import distinct_keys, mark
+from doorstep.operators.keyed import distinct_keys, find_hot_keys, mark
 from doorstep.operators.shaping import union_by_name
 from doorstep.operators.verdicts import Evidence, final_pod_verdict, final_verdict, weigh_evidence
 from doorstep.rules import DEFAULT_RULES, Rules
@@ -70,7 +70,8 @@ class LiveVerdicts:
             *(F.max(flag).alias(flag) for flag in PARCEL_FLAGS),
         )
         routes = rows.where("by_route = 1").select("route_id", "by_route").distinct()
-        revised = apply_bug_marks(rows.drop("first_attempt_date"), parcels, routes)
+        hot = find_hot_keys(rows, "tracking_id", "route_id")
+        revised = apply_bug_marks(rows.drop("first_attempt_date"), parcels, routes, hot)
         changed = revised.where(~F.col("was").eqNullSafe(F.struct(*_SHARED)))
         self.table.upsert(_with_verdicts(changed).distinct())
 
@@ -84,8 +85,9 @@ class LiveVerdicts:
         )
 
         def related(stored: DataFrame) -> DataFrame:
-            stored = mark(stored, parcels, "tracking_id", ["same_parcel"])
-            stored = mark(stored, routes, "route_id", ["same_route"])
+            hot = find_hot_keys(stored, "tracking_id", "route_id")
+            stored = mark(stored, parcels, "tracking_id", ["same_parcel"], hot)
+            stored = mark(stored, routes, "route_id", ["same_route"], hot)
             return stored.where("same_parcel + same_route > 0").drop("same_parcel", "same_route")
 
         return self.table.read(only=related)

@@ -5,15 +5,20 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.model.bayes import load_model, score_candidates
-from doorstep.operators.cleaning import first_attempt_date
+from doorstep.operators.cleaning import retried_parcels
 from doorstep.operators.feeds import validate_records
+from doorstep.operators.keyed import lookup
 from doorstep.operators.sampling import cap_per_driver
 from doorstep.operators.scorecards import hub_metrics
 from doorstep.queries.common import decided, outage_flagged, trained_workspace
+from doorstep.queries.statements import statement
 from doorstep.sources.inputs import Inputs
-from tests.rows import unordered
+from tests.awkward import awkward_tables
+from tests.comparison import assert_matches_sql
+from tests.rows import attempt, unordered, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,7 +63,7 @@ def test_results_do_not_depend_on_broadcasts(attempts, configure):
     assert unordered(shuffled) == broadcast
 
 
-def test_a_parcel_with_a_third_of_all_rows_is_split_over_tasks(spark, configure):
+def test_adaptive_execution_can_split_a_hot_key_of_a_lookup(spark, configure):
     configure(
         {
             **NO_BROADCASTS,
@@ -72,12 +77,24 @@ def test_a_parcel_with_a_third_of_all_rows_is_split_over_tasks(spark, configure)
         "date_add('2022-12-01', int(id % 7)) AS attempt_date",
         "md5(string(id)) AS reason",
     )
-    per_parcel = first_attempt_date(rows).groupBy("tracking_id", "first_attempt_date")
-    summary = per_parcel.agg({"reason": "max"})
+    dated = lookup(rows, retried_parcels(rows), ["tracking_id"])
+    summary = dated.groupBy("tracking_id", "first_attempt_date").agg({"reason": "max"})
     assert len(summary.collect()) == 40_001
     assert "SortMergeJoin(skew=true)" in plan_of(summary, "simple")
 
 
+def test_copies_of_one_attempt_are_decided_on_all_tasks(spark, data_dir, configure):
+    tables = awkward_tables()
+    copies = [attempt(5, row_id=10_000 + n, tracking_id="SPE", route_id=None) for n in range(12_000)]
+    folder = data_dir(**tables | {"attempts": [*tables["attempts"], *copies]})
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    verdicts = decided(Inputs(spark, folder))
+    rows_per_task = values(verdicts.groupBy(F.spark_partition_id()).count(), "count", by="count")
+    assert rows_per_task[-1] < len(copies) / 3
+    assert len(re.findall("Exchange hashpartitioning.*_salt", plan_of(verdicts, "simple"))) == 6
+    assert_matches_sql(verdicts, statement("adjudicate"), folder)
+
+
 def test_the_cap_thins_each_account_before_the_shuffle(spark):
     rows = spark.range(20_000).selectExpr("id AS row_id", "id % 3 AS driver_id")
     assert re.search("WindowGroupLimit.*Partial", plan_of(cap_per_driver(rows), "simple"))

@@ -44,8 +44,8 @@ def test_a_csv_extract_overrides_the_history_even_without_a_volume(spark, given,
 
 
 def test_exports_are_sorted_named_by_month_and_copied_without_lists(spark, awkward_dir, workspace):
-    report = workspace.profile.replace(hub_metrics(decided(Inputs(spark, awkward_dir))))
-    published = publish_report(report, "hub", "first_attempt_date", workspace.exports)
+    metrics = hub_metrics(decided(Inputs(spark, awkward_dir)))
+    report, published = publish_report(metrics, "hub", workspace.exports)
     assert [Path(export.path).name for export in published.values()] == [
         "hub_report_2023_01.csv",
         "hub_dashboard_2023_01.csv",
