@@ -36,7 +36,7 @@ def _cells(decided: DataFrame, penalty: float) -> DataFrame:
 
 
 def _absorbed_by_drivers(cells: DataFrame, amounts: DataFrame, amount: str) -> DataFrame:
-    """Add ``absorbed``: the part of its driver's summed amount that a cell's driver effect takes."""
+    """Add ``absorbed``: how much of its driver's summed amount that effect explains in a cell."""
     totals = amounts.groupBy("driver_id").agg(F.expr(f"sum({amount}) AS driver_total"))
     joined = lookup(cells, totals, ["driver_id"], "inner")
     return joined.withColumn("absorbed", F.expr("attempts * shrink * driver_total"))

@@ -47,7 +47,8 @@ def criteria_patterns(decided: DataFrame) -> DataFrame:
     patterns = waypoints.groupBy("pattern").agg(
         F.count("*").alias("attempts"), *(F.count_if(name).alias(name) for name in outcomes)
     )
-    return patterns.withColumn("overturn_rate", F.try_divide("upheld_attempts", "fake_fail_attempts"))
+    overturn_rate = F.try_divide("upheld_attempts", "fake_fail_attempts")
+    return patterns.withColumn("overturn_rate", overturn_rate)
 
 
 def pod_review_yield(reviewed: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def pod_review_yield(reviewed: DataFrame) -> DataFrame:
 
 
 def dispute_reversals(disputes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The waypoints whose last listed dispute contradicts the first, which is the one that counts."""
+    """The waypoints whose last listed dispute contradicts the first, which alone counts."""
     order = F.struct(*DISPUTE_ORDER)
     upheld_last = is_upheld("last_status", rules)
     return (
@@ -83,7 +84,9 @@ def dispute_reversals(disputes: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def outage_impact(decided: DataFrame, outages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def outage_impact(
+    decided: DataFrame, outages: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per outage window: what it covers, and the fake fails that nothing else would excuse."""
     windows = outage_windows(outages, rules)
     applies = ~F.col("carrier_only") | (on_carrier(rules) == 1)

@@ -36,7 +36,9 @@ def parcel_histories(decided: DataFrame) -> DataFrame:
         "waypoint_id",
         "driver_id",
     ).agg(
-        F.min("attempt_date").alias("day"), F.min("attempt_datetime").alias("time"), F.expr(_OUTCOME)
+        F.min("attempt_date").alias("day"),
+        F.min("attempt_datetime").alias("time"),
+        F.expr(_OUTCOME),
     )
     attempt = "struct(day, time IS NULL AS untimed, time, waypoint_id, outcome)"
     parcels = parts.groupBy("tracking_id").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.text import clean_reason, fold_text
+from doorstep.functions.text import fold_text
 from doorstep.model.features import match_phrases
 from doorstep.operators.components import connected_components
 from doorstep.operators.distinct import Distinct, distinct_counts
@@ -42,7 +42,7 @@ def _nearest_phrases(mentions: DataFrame, reason_codes: DataFrame, max_typos: in
     )
     near = (
         texts.join(phrases, F.length("folded") == F.col("length"))
-        .select("clean_reason", "suggested_code", F.levenshtein("folded", "phrase").alias("distance"))
+        .selectExpr("clean_reason", "suggested_code", "levenshtein(folded, phrase) AS distance")
         .where(F.col("distance") <= max_typos)
     )
     nearest = keep_first(near, ["clean_reason"], ["distance", "suggested_code"])
@@ -110,7 +110,7 @@ def discover_reason_groups(
     """
     mentions = materialize(_unknown_mentions(cleaned, reason_codes))
     words = r"concat(' ', trim(regexp_replace(folded, r'[^\p{L}\p{M}\p{N}]+', ' ')), ' ')"
-    pieces = f"regexp_extract_all(words, '(?=(.{{{_PIECE_LENGTH}}})).', 1)"
+    pieces = f"array_distinct(regexp_extract_all(words, '(?=(.{{{_PIECE_LENGTH}}})).', 1))"
     texts = materialize(
         _nearest_phrases(mentions, reason_codes, MAX_TYPOS)
         .where("suggested_code IS NULL")
@@ -119,7 +119,7 @@ def discover_reason_groups(
             "clean_reason",
             "attempts",
             "md5(clean_reason) AS text_id",
-            f"IF(length(words) < {_PIECE_LENGTH}, array(words), array_distinct({pieces})) AS pieces",
+            f"IF(length(words) < {_PIECE_LENGTH}, array(words), {pieces}) AS pieces",
         )
     )
     joined = connected_components(_similar_texts(texts, min_similarity), "text_id", "other_id")

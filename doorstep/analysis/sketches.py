@@ -31,7 +31,10 @@ _CALLEE_BUCKETS = 1 << 16
 def daily_summaries(cleaned: DataFrame) -> DataFrame:
     """Mergeable sketches of the attempts, orders and drivers of each day and hub."""
     return cleaned.groupBy("attempt_date", "hub_id").agg(
-        *(F.hll_sketch_agg(F.expr(ids), _SKETCH_BITS).alias(name) for name, ids in _SKETCHED.items())
+        *(
+            F.hll_sketch_agg(F.expr(ids), _SKETCH_BITS).alias(name)
+            for name, ids in _SKETCHED.items()
+        )
     )
 
 

@@ -61,8 +61,8 @@ class _Commands:
 
     def ingest(self) -> None:
         """Bring CSV feeds into the raw store, replacing their days."""
-        if self._options.start_from:
-            seed_store(scan_table(self._spark, self._options.start_from, "attempts"), self._workspace)
+        if path := self._options.start_from:
+            seed_store(scan_table(self._spark, path, "attempts"), self._workspace)
         ingest_files(self._options.feeds, self._workspace)
         self._workspace.quarantine.read().groupBy("rejection").count().show()
 

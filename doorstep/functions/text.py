@@ -23,7 +23,8 @@ def clean_reason(reason: str) -> Column:
 
     Semicolons go last, so the space in ``"phrase ;"`` stays and makes it an unknown reason.
     """
-    squeezed = F.expr(f"IF(contains({reason}, '  '), regexp_replace({reason}, ' +', ' '), {reason})")
+    text = F.col(reason)
+    squeezed = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
     trimmed = F.btrim(F.coalesce(squeezed, F.lit(MISSING_REASON)), F.lit(WHITE_SPACE))
     return F.replace(trimmed, F.lit(";"))
 

@@ -42,6 +42,8 @@ PARAMETERS: Schema = {
     "variance": "double",
 }
 
+_MOMENTS = {"rows": "1", "sum": "value", "squares": "value * value"}
+
 
 def _variance(rows: str, total: str, squares: str) -> str:
     return f"greatest(try_divide({squares}, {rows}) - pow(try_divide({total}, {rows}), 2), 0D)"
@@ -70,9 +72,9 @@ def fit_parameters(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     weighted = values.selectExpr("*", "stack(2, label, rows, 1 - label, 0L) AS (class, own_rows)")
     sums = weighted.groupBy(*by, "class", "feature", "source", "category").agg(
         *(
-            F.expr(f"sum({weight}{factor}) AS {scope}_{moment}")
+            F.expr(f"sum({weight} * {factor}) AS {scope}_{moment}")
             for scope, weight in (("class", "own_rows"), ("all", "rows"))
-            for moment, factor in (("rows", ""), ("sum", " * value"), ("squares", " * value * value"))
+            for moment, factor in _MOMENTS.items()
         )
     )
     # The numeric features occur in every row, so the largest count is the number of rows.
@@ -144,16 +146,20 @@ class GaussianModel:
         )
         return f"CASE {cases} ELSE {none_set}D END" if cases else "0D"
 
+    def _flag_sql(self, column: str) -> str:
+        kept, broken = (self._evidence(Feature(column), value) for value in (0, 1))
+        return f"IF({column} = 1, {broken}D, {kept}D)"
+
+    def _number_sql(self, column: str) -> str:
+        normals = self.normals[Feature(column)]
+        return f"({normals[1].log_density_sql(column)} - {normals[0].log_density_sql(column)})"
+
     def log_odds(self) -> Column:
         """The log odds of label 1, for rows with a ``reason_code``, the criteria and a region."""
-        code = self.normals[Feature("reason_code")]
         terms = [
             f"{math.log(self.priors[1]) - math.log(self.priors[0])}D",
-            f"({code[1].log_density_sql('reason_code')} - {code[0].log_density_sql('reason_code')})",
-            *(
-                f"IF({feature.column} = 1, {self._evidence(feature, 1)}D, {self._evidence(feature, 0)}D)"
-                for feature in map(Feature, CRITERIA)
-            ),
+            self._number_sql("reason_code"),
+            *map(self._flag_sql, CRITERIA),
             self._indicators_sql("region"),
             self._indicators_sql("reason_code"),
         ]

@@ -61,8 +61,8 @@ class Classifier:
     def save(self, location: VersionedFolder) -> None:
         base, part = location.current(), location.new_part()
         self.model.save(location.root / part)
-        kind = type(self.model).__name__
-        location.publish(base, {"model": part}, kind=kind, features=self.features, scaling=self.scaling)
+        inputs = {"features": self.features, "scaling": self.scaling}
+        location.publish(base, {"model": part}, kind=type(self.model).__name__, **inputs)
 
     @classmethod
     def load(cls, location: VersionedFolder) -> Classifier:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators.keyed import keep_first, lookup, mark_attempts
-from doorstep.operators.shaping import drop_empty_rows
+from doorstep.operators.shaping import drop_empty_rows, union_by_name
 from doorstep.rules import DEFAULT_RULES, UNQUALIFIED, Rules
 
 # The kinds of sheet that a manifest lists.
@@ -48,6 +48,15 @@ def listed_disputes(disputes: DataFrame, manifest: DataFrame) -> DataFrame:
     return _listed(disputes, manifest, DISPUTE_KIND, "status")
 
 
+def sheet_entries(reviews: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Listed reviews and disputes in one table, with the verdict or status as ``outcome``."""
+    both = [
+        reviews.selectExpr("*", f"'{REVIEW_KIND}' AS kind", "verdict AS outcome"),
+        disputes.selectExpr("*", f"'{DISPUTE_KIND}' AS kind", "status AS outcome"),
+    ]
+    return union_by_name(both).select("kind", "sheet_no", "row_seq", "waypoint_id", "outcome")
+
+
 def is_upheld(status: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a dispute status clears the attempt. A missing status does not."""
     return F.coalesce(F.col(status).isin(*rules.upheld_statuses), F.lit(False))

@@ -44,8 +44,8 @@ def _file_layouts(lines: DataFrame, headers: Headers) -> DataFrame:
     )
     wanted = ", ".join(map(sql_strings, headers.values()))
     found = """transform(names, name -> array_position(header_cells, replace(name, '"', '""')))"""
-    positions = F.expr(f"transform(array({wanted}), names -> int(get(array_remove({found}, 0), 0)))")
-    return materialize(layouts.withColumn("positions", positions))
+    positions = f"transform(array({wanted}), names -> int(get(array_remove({found}, 0), 0)))"
+    return materialize(layouts.withColumn("positions", F.expr(positions)))
 
 
 def _split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -133,9 +133,10 @@ def migrate_legacy(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "no_pod_photo": f"pod_photo = '{NO_PHOTO}'",
     }
     legacy = f"attempt_date <= DATE '{rules.legacy_until}'"
-    return records.withColumns(
-        {name: F.expr(f"IF({legacy}, IF({test}, '1', '0'), {name})") for name, test in broken.items()}
-    )
+    derived = {
+        name: F.expr(f"IF({legacy}, IF({test}, '1', '0'), {name})") for name, test in broken.items()
+    }
+    return records.withColumns(derived)
 
 
 def validate_records(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import find_hot_keys, lookup, mark
+from doorstep.operators.keyed import find_hot_keys, lookup, mark, row_identity
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import PHOTO_KEY
@@ -27,11 +27,6 @@ TIME_ORDER = ("attempt_date", "attempt_datetime", *PHOTO_KEY)
 _BUCKET_BITS = 14
 
 
-def row_identity(rows: DataFrame) -> list[str]:
-    """The columns that tell rows apart: ``row_id``, within its ``origin`` for ingested rows."""
-    return ["origin", "row_id"] if "origin" in rows.columns else ["row_id"]
-
-
 def _random_order(rows: DataFrame, seed: int, purpose: str) -> Column:
     """The purpose keeps two draws with one seed independent of each other."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *row_identity(rows))
@@ -128,9 +123,8 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     numbering for good. One count per partition then gives each its offset.
     """
     in_order = rows.orderBy(*map(F.asc_nulls_last, order))
-    placed = materialize(
-        in_order.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(places))
     parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)
     first_positions = accumulate((count for _, count, _ in parts), initial=1)
@@ -153,9 +147,8 @@ def review_quotas(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     it: riskiest ``tier`` first, then the longest backlog.
     """
     budget = rules.review_budget
-    backlogs = materialize(
-        candidates.groupBy("driver_id", "tier").agg(F.count_distinct("waypoint_id").alias("undecided"))
-    )
+    undecided = F.count_distinct("waypoint_id").alias("undecided")
+    backlogs = materialize(candidates.groupBy("driver_id", "tier").agg(undecided))
     # All backlogs beyond the budget act alike, so this histogram has at most budget + 1 rows.
     histogram = backlogs.groupBy(F.least("undecided", F.lit(budget + 1))).count().collect()
     waiting, left = sum(drivers for _, drivers in histogram), budget

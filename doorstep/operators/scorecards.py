@@ -37,7 +37,7 @@ HUB_ATTRIBUTES = ("province", "hub_type")
 IS_CONFIRMED = "final_result = 1"
 
 
-def _attempts_and_orders(stem: str, where: str, orders_where: str | None = None):
+def _attempts_and_orders(stem: str, where: str, orders_where: str = "") -> dict[str, Distinct]:
     return {
         f"{stem}_attempts": Distinct("waypoint_id", where),
         f"{stem}_orders": Distinct("order_id", orders_where or where),
@@ -154,7 +154,8 @@ def monthly_rollup(decided: DataFrame) -> DataFrame:
         .withColumn("month", month_start("first_attempt_date"))
         .selectExpr("*", levels)
     )
-    totals = distinct_counts(rows, ["level", "month", "level_region", "level_hub"], SCORECARD_COUNTS)
+    keys = ["level", "month", "level_region", "level_hub"]
+    totals = distinct_counts(rows, keys, SCORECARD_COUNTS)
     return totals.withColumnsRenamed({"level_region": "region", "level_hub": "hub_id"})
 
 

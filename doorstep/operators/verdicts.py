@@ -16,15 +16,17 @@ from doorstep.operators.bugs import (
 )
 from doorstep.operators.claims import DISPUTE_FLAGS, REVIEW_FLAGS, waypoint_marks
 from doorstep.operators.cleaning import IS_FAKE_FAIL, fill_first_date, parcel_days
-from doorstep.operators.keyed import find_hot_keys, mark
+from doorstep.operators.keyed import find_hot_keys, mark, row_identity
 from doorstep.operators.outages import flag_outages
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.concurrent import run_together
+from doorstep.runtime.frames import fits_broadcast
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import VERDICT_FLAGS
 
 EXCUSES = ("dispute_upheld", "in_outage", "bug_reported")
 
+_MARKED_KEYS = ("waypoint_id", "tracking_id", "route_id")
 _NOT_EXCUSED = " AND ".join(f"{excuse} = 0" for excuse in EXCUSES)
 
 
@@ -72,10 +74,10 @@ def weigh_evidence(
 ) -> DataFrame:
     """Cleaned attempts with every flag that evidence sets, including those of single forms.
 
-    The evidence is first reduced, from narrow scans, to three sparse tables of marks: by waypoint,
-    by parcel and by route. Storing them tells Spark which are small enough to broadcast before
-    it has shuffled any full row. The attempts then pass through one join per table, and their
-    number never changes.
+    The evidence is first reduced, from narrow scans, to three sparse, stored tables of marks: by
+    waypoint, by parcel and by route. While these are small they are broadcast. Beyond that, only
+    the keys of the attempts go through the three joins, and the flags are joined back by row.
+    Either way the full rows are shuffled at most once, and their number never changes.
     """
     flagged = flag_outages(cleaned, evidence.outages, rules)
     mark_parcels = _parcel_marks_and_dates if first_dates else parcel_marks
@@ -84,10 +86,20 @@ def weigh_evidence(
         lambda: materialize(waypoint_marks(evidence.reviews, evidence.disputes, rules)),
         lambda: materialize(mark_parcels(flagged, evidence.bug_reports)),
         lambda: materialize(route_marks(flagged, evidence.bug_reports)),
-        lambda: find_hot_keys(cleaned, "waypoint_id", "tracking_id", "route_id"),
+        lambda: find_hot_keys(cleaned, *_MARKED_KEYS),
     )
-    claimed = mark(flagged, waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS, hot)
-    marked = apply_bug_marks(claimed, parcels, routes, hot)
+
+    def apply_marks(rows: DataFrame) -> DataFrame:
+        claimed = mark(rows, waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS, hot)
+        return apply_bug_marks(claimed, parcels, routes, hot)
+
+    shuffling_joins = sum(not fits_broadcast(marks) for marks in (waypoints, parcels, routes))
+    if shuffling_joins <= 1:
+        marked = apply_marks(flagged)
+    else:
+        identity = row_identity(flagged)
+        flags = apply_marks(flagged.select(*identity, *_MARKED_KEYS)).drop(*_MARKED_KEYS)
+        marked = flagged.join(flags, identity)
     return fill_first_date(marked) if first_dates else marked
 
 
@@ -100,9 +112,10 @@ def adjudicate(
 ) -> DataFrame:
     """Decide cleaned attempts: add ``first_attempt_date`` and the eight verdict flags.
 
-    A caller that has no use for the first attempt date keeps the table of parcels far
-    smaller with ``first_dates=False``.
+    Values from an earlier decision are replaced. A caller that has no use for the first attempt
+    date keeps the table of parcels far smaller with ``first_dates=False``.
     """
+    cleaned = cleaned.drop("first_attempt_date", *VERDICT_FLAGS)
     flagged = weigh_evidence(cleaned, evidence, rules, first_dates=first_dates)
     added = ("first_attempt_date", *VERDICT_FLAGS) if first_dates else VERDICT_FLAGS
     return final_pod_verdict(final_verdict(flagged)).selectExpr(*cleaned.columns, *added)

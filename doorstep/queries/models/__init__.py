@@ -19,7 +19,8 @@ def _labelled(inputs: Inputs) -> DataFrame:
 
 
 def _encoded_candidates(inputs: Inputs) -> DataFrame:
-    return features.encode_reason(features.audit_candidates(cleaned(inputs)), inputs["reason_codes"])
+    candidates = features.audit_candidates(cleaned(inputs))
+    return features.encode_reason(candidates, inputs["reason_codes"])
 
 
 def _stored_patterns(inputs: Inputs) -> DataFrame:

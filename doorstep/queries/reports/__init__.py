@@ -109,8 +109,8 @@ def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def fake_fail_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figure: each hub-day's fake-fail orders per parcel, before and after excuses."""
     inputs = Inputs(spark, data_dir)
-    hub_days = hub_day_counts(decided(inputs), "total_orders", "fake_fail_orders", "confirmed_orders")
-    return scorecards.fake_fail_index(volume.join_volume(hub_days, latest_volume(inputs), _FIRST_DAY))
+    counts = hub_day_counts(decided(inputs), "total_orders", "fake_fail_orders", "confirmed_orders")
+    return scorecards.fake_fail_index(volume.join_volume(counts, latest_volume(inputs), _FIRST_DAY))
 
 
 def _hub_report(inputs: Inputs) -> DataFrame:
@@ -154,7 +154,8 @@ def channel_fake_fails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub report as read back from its CSV export, evidence lists included."""
-    rows, files = materialize(_hub_report(Inputs(spark, data_dir))), Workspace.temporary(spark).exports
+    rows = materialize(_hub_report(Inputs(spark, data_dir)))
+    files = Workspace.temporary(spark).exports
     return exports.export_report(rows, "hub_report", _FIRST_DAY, files).read()
 
 

@@ -33,7 +33,8 @@ def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_driver_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit candidates of drivers with a known fail rate, with that rate and its tier."""
     candidates = audit_candidates(cleaned(Inputs(spark, data_dir)))
-    return risk.join_driver_risk(candidates, driver_fail_rate(spark, data_dir)).select(*_RISK_COLUMNS)
+    fail_rates = driver_fail_rate(spark, data_dir)
+    return risk.join_driver_risk(candidates, fail_rates).select(*_RISK_COLUMNS)
 
 
 def sample_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def _draw(inputs: Inputs) -> tuple[DataFrame, Workspace]:
 
 
 def draw_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every suspect with a risk tier, marked if it was drawn and if it is in the exported sample."""
+    """Every suspect with a risk tier, marked if it was drawn and if it was exported."""
     marked, _ = _draw(Inputs(spark, data_dir))
     return marked.select(*_RISK_COLUMNS, "drawn", "sampled")
 

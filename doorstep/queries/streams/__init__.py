@@ -109,8 +109,9 @@ def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, queue = Inputs(spark, data_dir), scratch_folder(spark)
     location = trained_workspace(inputs, decided(inputs, first_dates=False)).model
     fail_rates = materialize(driver_fail_rate(inputs["route_stats"]))
+    codes = inputs["reason_codes"]
     replay(
-        lambda rows: model.queue_suspects(rows, inputs["reason_codes"], fail_rates, location, queue),
+        lambda rows: model.queue_suspects(rows, codes, fail_rates, location, queue),
         _attempts(inputs, *_RESULT_FIELDS, *TRAINING_COLUMNS, "driver_id"),
     )
     return spark.read.schema(ddl(model.QUEUE)).parquet(queue)
@@ -120,5 +121,6 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of the classifier after it has been refreshed from each delivery."""
     inputs, location = Inputs(spark, data_dir), Workspace.temporary(spark).model
     attempts = decided(inputs, first_dates=False).selectExpr("row_id", *TRAINING_COLUMNS)
-    replay(lambda rows: model.refresh_model(rows, inputs["reason_codes"], location), (attempts, ["row_id"]))
+    codes = inputs["reason_codes"]
+    replay(lambda rows: model.refresh_model(rows, codes, location), (attempts, ["row_id"]))
     return saved_parameters(location)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import bugs, claims, keyed, outages
-from doorstep.operators.shaping import union_by_name
 from doorstep.operators.verdicts import EXCUSES
 from doorstep.plans.decide import decide_period
 from doorstep.plans.workspace import Workspace
@@ -18,13 +17,7 @@ _ATTEMPT = ("row_id", "waypoint_id")
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews and disputes of the sheets that the manifest lists, each sheet once."""
     evidence = Inputs(spark, data_dir).evidence()
-    rows = union_by_name(
-        [
-            evidence.reviews.selectExpr("*", f"'{claims.REVIEW_KIND}' AS kind", "verdict AS outcome"),
-            evidence.disputes.selectExpr("*", f"'{claims.DISPUTE_KIND}' AS kind", "status AS outcome"),
-        ]
-    )
-    return rows.select("kind", "sheet_no", "row_seq", "waypoint_id", "outcome")
+    return claims.sheet_entries(evidence.reviews, evidence.disputes)
 
 
 def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

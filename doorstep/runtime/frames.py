@@ -1,4 +1,4 @@
-"""Small DataFrames made on the JVM, which need no Python workers to be read."""
+"""DataFrame helpers that PySpark lacks."""
 
 from __future__ import annotations
 
@@ -11,3 +11,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
     return spark.range(1).selectExpr(*nulls).where("false")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast a stored table, going by its size and the session's limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -29,7 +29,9 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "doorstep", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

@@ -86,5 +86,6 @@ def scan_date_range(
     if not entries:
         return no_rows(spark, schema).withColumn("file_date", F.lit(None).cast("date"))
     rows = read_csv(spark, entries, schema, keep_empty_text=False)
-    day = F.regexp_extract(rows.metadataColumn("_metadata")["file_path"], f"/{_DAY_NAME}(/[^/]*)?$", 1)
+    file_path = rows.metadataColumn("_metadata")["file_path"]
+    day = F.regexp_extract(file_path, f"/{_DAY_NAME}(/[^/]*)?$", 1)
     return rows.withColumn("file_date", day.cast("date"))

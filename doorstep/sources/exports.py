@@ -55,7 +55,8 @@ class Exports:
         base, title = folder.current(), _title(name, label)
         part = f"{folder.new_part()}/{title}"
         write_csv(rows, folder.root / part)
-        folder.publish(base, {**base.parts, title: part}, label=label, schema=rows.schema.jsonValue())
+        parts = {**base.parts, title: part}
+        folder.publish(base, parts, label=label, schema=rows.schema.jsonValue())
         return Export(self.spark, label, folder.root / part, rows.schema)
 
     def find(self, name: str, label: str | None = None) -> Export:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.text import sql_string
+from doorstep.functions.text import sql_string, sql_strings
 from doorstep.operators.claims import (
     DISPUTE_KIND,
     REVIEW_KIND,
@@ -111,8 +111,8 @@ class Inputs:
         if table == "outages":
             return no_rows(self.spark, ddl(TABLES[table]))
         if table == "reason_codes":
-            rows = (f"({code}L, {sql_string(text)})" for code, text in enumerate(STANDARD_REASONS, 1))
-            return self.spark.sql(f"VALUES {', '.join(rows)}").toDF(*TABLES[table])
+            phrases = self.spark.sql(f"SELECT posexplode({sql_strings(STANDARD_REASONS)})")
+            return phrases.selectExpr("pos + 1L AS reason_code", "col AS phrase")
         raise FileNotFoundError(f"{self._folder.path} has no table {table}")
 
     def _bug_form(self, number: int) -> DataFrame:

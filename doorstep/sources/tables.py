@@ -149,7 +149,8 @@ class KeyedTable(_ParquetTable):
         removed: str,
     ) -> None:
         number, part = base.number + 1, self.new_part()
-        rows = rows.selectExpr(*columns, f"{number}L AS _version", f"({removed}) IS TRUE AS _removed")
+        stamps = f"{number}L AS _version", f"({removed}) IS TRUE AS _removed"
+        rows = rows.selectExpr(*columns, *stamps)
         rows.write.parquet(self.root / part)
         schema = rows.schema[: len(columns)]
         self.publish(base, {**kept, str(number): part}, schema=schema.jsonValue())

@@ -4,14 +4,15 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 
 from doorstep.model import bayes, rivals
-from doorstep.model.features import training_patterns
+from doorstep.model.features import INLINE_PHRASES, training_patterns
 from doorstep.plans.training import train_model
 from doorstep.queries import models as queries
 from doorstep.queries.common import decided
 from doorstep.queries.statements import statement
 from doorstep.runtime.scratch import materialize
 from doorstep.sources.inputs import Inputs
-from tests.comparison import connect
+from tests.awkward import awkward_tables
+from tests.comparison import assert_matches_sql, connect
 from tests.rows import attempt, unordered, values
 
 
@@ -58,6 +59,13 @@ def test_rows_that_give_no_model_keep_the_earlier_one(inputs, attempts, given, w
     assert bayes.load_model(workspace.model) == earlier
 
 
+def test_a_long_list_of_phrases_gives_the_same_codes(spark, data_dir):
+    tables = awkward_tables()
+    more = [{"reason_code": 100 + n, "phrase": " " * n} for n in range(INLINE_PHRASES)]
+    folder = data_dir(attempts=tables["attempts"], reason_codes=[*tables["reason_codes"], *more])
+    assert_matches_sql(queries.encode_reason(spark, folder), statement("encode_reason"), folder)
+
+
 def test_later_rows_can_be_held_out_of_training(inputs, attempts, workspace):
     train_model(attempts, inputs["reason_codes"], workspace.model, train_rows=200)
     class_rows = dict(workspace.model.read().select("label", "class_rows").collect())
@@ -65,7 +73,8 @@ def test_later_rows_can_be_held_out_of_training(inputs, attempts, workspace):
 
 
 def test_the_hold_out_is_a_fifth_of_each_label_and_mostly_predicted_rightly(spark, sample_dir):
-    cells = {(label, guess): rows for label, guess, rows in queries.hold_out_matrix(spark, sample_dir).collect()}
+    matrix = queries.hold_out_matrix(spark, sample_dir).collect()
+    cells = {(label, guess): rows for label, guess, rows in matrix}
     labels = f"SELECT label, count(*) FROM ({statement('training_rows')}) GROUP BY label"
     for label, rows in connect(sample_dir).sql(labels).fetchall():
         assert cells[label, 0] + cells[label, 1] == round(rows / 5)

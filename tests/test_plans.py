@@ -55,10 +55,10 @@ def test_a_short_outage_list_needs_no_join(inputs):
     assert not re.search("Join|Exchange", plan_of(outage_flagged(inputs)))
 
 
-def test_results_do_not_depend_on_broadcasts(attempts, configure):
+def test_results_do_not_depend_on_broadcasts(inputs, attempts, configure):
     broadcast = unordered(hub_metrics(attempts))
     configure(NO_BROADCASTS)
-    shuffled = hub_metrics(attempts)
+    shuffled = hub_metrics(decided(inputs))
     assert "Broadcast" not in plan_of(shuffled)
     assert unordered(shuffled) == broadcast
 
@@ -92,6 +92,7 @@ def test_copies_of_one_attempt_are_decided_on_all_tasks(spark, data_dir, configu
     rows_per_task = values(verdicts.groupBy(F.spark_partition_id()).count(), "count", by="count")
     assert rows_per_task[-1] < len(copies) / 3
     assert len(re.findall("Exchange hashpartitioning.*_salt", plan_of(verdicts, "simple"))) == 6
+    assert len(re.findall(r"\) Exchange\nInput.*shipper_name", plan_of(verdicts))) == 1
     assert_matches_sql(verdicts, statement("adjudicate"), folder)
 
 

@@ -3,7 +3,7 @@ from datetime import date
 from pathlib import Path
 
 from doorstep.operators.scorecards import EVIDENCE_LISTS, hub_metrics
-from doorstep.plans.report import merge_volume, publish_report
+from doorstep.plans.report import describe_outputs, merge_volume, publish_report, run_report
 from doorstep.plans.restate import publish_hub_figures, restate_hub_figures
 from doorstep.queries.common import decided
 from doorstep.sources.exports import export_report
@@ -64,6 +64,19 @@ def test_publishing_replaces_its_month_and_keeps_the_others(spark, workspace):
     assert [Path(path).name for path in workspace.exports.paths()] == ["r_2022_11.csv", "r_2022_12.csv"]
 
 
+def test_evidence_can_be_exported_in_rows_and_a_rerun_doubles_nothing(given, workspace):
+    inputs = given(attempts=[attempt(n, sales_channel="Direct") for n in (1, 1, 2)])
+    runs = [run_report(inputs, workspace, by_channel=True, lists=False) for _ in range(2)]
+    assert unordered(describe_outputs(runs[0])) == unordered(describe_outputs(runs[1]))
+    assert values(runs[1]["evidence"].rows, "waypoint_id", by="waypoint_id") == [1, 2]
+    assert not EVIDENCE_LISTS.keys() & runs[1]["channel_report"].rows.columns
+    assert workspace.decided.read().count() == 3
+
+    current, superseded = workspace.exports.paths(), workspace.superseded()
+    assert len(current) == 11 and len(superseded) == len(current) + 4
+    assert not set(current) & set(superseded)
+
+
 def test_restated_figures_equal_a_recount_also_after_merging_twice(spark, awkward_dir, workspace):
     inputs = Inputs(spark, awkward_dir)
     disputes, table = inputs.evidence().disputes, workspace.hub_figures
