@@ -25,10 +25,9 @@ def classify_driver(name: str, rules: Rules = DEFAULT_RULES) -> Column:
     """The contract type that reports give a name, whatever its case."""
     # Upper-casing accented names is slow. Bound by a lambda, it runs once and not once per token.
     labels = F.transform(
-        F.array(F.upper(name)),
-        lambda upper: first_match(upper, rules.driver_types, F.lit(OTHER_DRIVER)),
+        F.array(F.upper(name)), lambda upper: first_match(upper, rules.driver_types, F.lit(None))
     )
-    return labels[0]
+    return F.coalesce(labels[0], F.lit(OTHER_DRIVER))
 
 
 def classify_driver_sampling(name: str, rules: Rules = DEFAULT_RULES) -> Column:

@@ -135,34 +135,40 @@ class GaussianModel:
         normals = self.normals[feature]
         return normals[1].log_density(value) - normals[0].log_density(value)
 
-    def _indicators_sql(self, column: str) -> str:
-        """The summed evidence of all indicators of a column, of which at most one is set."""
+    def _category_evidence(self, column: str) -> tuple[dict[str, float], float]:
+        """The summed evidence of a column's indicators for each known value, and for any other."""
         indicators = [f for f in self.normals if f.column == column and f.category is not None]
         none_set = math.fsum(self._evidence(feature, 0) for feature in indicators)
-        cases = "".join(
-            f"WHEN {feature.sql} = 1 "
-            f"THEN {none_set + (self._evidence(feature, 1) - self._evidence(feature, 0))}D "
+        one_set = {
+            feature.category: none_set + (self._evidence(feature, 1) - self._evidence(feature, 0))
             for feature in indicators
-        )
-        return f"CASE {cases} ELSE {none_set}D END" if cases else "0D"
+        }
+        return one_set, none_set
 
-    def _flag_sql(self, column: str) -> str:
+    def _criterion_sql(self, column: str) -> str:
         kept, broken = (self._evidence(Feature(column), value) for value in (0, 1))
         return f"IF({column} = 1, {broken}D, {kept}D)"
 
-    def _number_sql(self, column: str) -> str:
-        normals = self.normals[Feature(column)]
-        return f"({normals[1].log_density_sql(column)} - {normals[0].log_density_sql(column)})"
+    def _region_sql(self) -> str:
+        known, other = self._category_evidence("region")
+        entries = ", ".join(f"{sql_string(region)}, {weight}D" for region, weight in known.items())
+        return f"coalesce(map({entries})[region], {other}D)" if known else "0D"
+
+    def _reason_sql(self) -> str:
+        """The code counts as a number and as a category. For known codes that is one lookup, which
+        matters because a filter on the score cleans the reason again at every mention."""
+        number = Feature("reason_code")
+        known, other = self._category_evidence(number.column)
+        entries = ", ".join(
+            f"{code}L, {weight + self._evidence(number, int(code))}D" for code, weight in known.items()
+        )
+        zero, one = (self.normals[number][label].log_density_sql(number.column) for label in (0, 1))
+        return f"coalesce(map({entries})[reason_code], {other}D + ({one} - {zero}))"
 
     def log_odds(self) -> Column:
         """The log odds of label 1, for rows with a ``reason_code``, the criteria and a region."""
-        terms = [
-            f"{math.log(self.priors[1]) - math.log(self.priors[0])}D",
-            self._number_sql("reason_code"),
-            *map(self._flag_sql, CRITERIA),
-            self._indicators_sql("region"),
-            self._indicators_sql("reason_code"),
-        ]
+        prior = f"{math.log(self.priors[1]) - math.log(self.priors[0])}D"
+        terms = [prior, *map(self._criterion_sql, CRITERIA), self._region_sql(), self._reason_sql()]
         return F.expr(" + ".join(terms))
 
 

@@ -36,6 +36,13 @@ class Folder:
         wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
         return sorted(entry.getPath().getName() for entry in wanted)
 
+    def matches(self) -> list[str]:
+        """The paths that exist if this one is read as a glob pattern. There must be some."""
+        found = self._fs.globStatus(self._locate(""))
+        if not found:
+            raise FileNotFoundError(f"Nothing matches {self.path}")
+        return [entry.getPath().toString() for entry in found]
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._fs.getContentSummary(self._locate("")).getLength()

@@ -87,10 +87,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of feed files. A feed is known by its file name, wherever it lies."""
-    names = Counter(uri.rsplit("/", 1)[-1] for uri in spark.read.text(list(paths)).inputFiles())
+    """The records of the feeds in files, folders or glob patterns.
+
+    A feed is known by its file name, wherever it lies.
+    """
+    paths = sorted({path for pattern in paths for path in Folder(spark, pattern).matches()})
+    names = Counter(uri.rsplit("/", 1)[-1] for uri in spark.read.text(paths).inputFiles())
     repeated = sorted(name for name, files in names.items() if files > 1)
     if repeated:
         raise ValueError(f"Different feed files have the same name: {', '.join(repeated)}")
     name = "url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B'))"
-    return read_lines(spark, list(dict.fromkeys(paths))).withColumn("file_name", F.expr(name))
+    return read_lines(spark, paths).withColumn("file_name", F.expr(name))
