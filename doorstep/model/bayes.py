@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.text import sql_string
 from doorstep.model.features import (
     MAX_FEATURES,
     Feature,
@@ -160,7 +161,8 @@ class GaussianModel:
         number = Feature("reason_code")
         known, other = self._category_evidence(number.column)
         entries = ", ".join(
-            f"{code}L, {weight + self._evidence(number, int(code))}D" for code, weight in known.items()
+            f"{code}L, {weight + self._evidence(number, int(code))}D"
+            for code, weight in known.items()
         )
         zero, one = (self.normals[number][label].log_density_sql(number.column) for label in (0, 1))
         return f"coalesce(map({entries})[reason_code], {other}D + ({one} - {zero}))"
