@@ -20,8 +20,10 @@ _MAX_STEPS = 500
 
 
 def _cells(decided: DataFrame, penalty: float) -> DataFrame:
-    """Per driver and hub: observations, fake fails, their excess over the mean, and the
-    factor by which the driver's effect follows from a sum of residuals."""
+    """Per driver and hub: observations, fake fails and their ``excess`` over the mean.
+
+    ``shrink`` turns the summed residuals of a driver into that driver's effect.
+    """
     counts = materialize(
         decided.where(f"driver_id IS NOT NULL AND NOT driver_result <=> '{UNDECIDED}'")
         .groupBy("driver_id", "hub_id", "waypoint_id")

@@ -22,7 +22,6 @@ from doorstep.queries.catalog import all_queries
 from doorstep.runtime.session import build_session
 from doorstep.sources.exports import SAMPLE_EXPORT
 from doorstep.sources.inputs import Inputs, scan_table
-from doorstep.sources.lines import read_feed_files
 from doorstep.sources.tables import Table
 from doorstep.streaming.ingest import ingest_landing_folder
 from doorstep.streaming.runs import drain
@@ -107,11 +106,15 @@ class _Commands:
 
     def daily(self) -> None:
         """Run ingest, report, train and sample, resuming a run that was stopped."""
-        options, inputs = self._options, self._inputs
-        if options.feeds:
-            inputs = inputs.using(feed_lines=read_feed_files(self._spark, options.feeds))
+        options = self._options
         run = DailyRun(
-            inputs, self._workspace, options.run_id, self._read, self._write_back, options.seed
+            self._inputs,
+            self._workspace,
+            options.run_id,
+            self._read,
+            self._write_back,
+            seed=options.seed,
+            feeds=options.feeds or (),
         )
         print("Stages run:", ", ".join(run.resume(options.stop_after)) or "none")
 

@@ -56,12 +56,19 @@ def accepted_parcels(bug_reports: DataFrame) -> DataFrame:
 
 
 def _seen_outside_outages(claims: DataFrame, attempts: DataFrame, key: str) -> DataFrame:
-    return claims.join(distinct_keys(attempts.where("in_outage = 0"), key), key, "left_semi")
+    """The claimed keys that have an attempt outside all outages.
+
+    Spark filters the attempts first if it can broadcast the claims, and aggregates them first
+    if it cannot.
+    """
+    return distinct_keys(attempts.where("in_outage = 0"), key).join(claims, key, "left_semi")
 
 
 def parcel_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     """The parcels that a report covers, and by which form. The attempts need ``in_outage``."""
-    return _seen_outside_outages(accepted_parcels(bug_reports), attempts, "tracking_id")
+    accepted = accepted_parcels(bug_reports)
+    seen = _seen_outside_outages(accepted, attempts, "tracking_id")
+    return accepted.join(seen, "tracking_id", "left_semi")
 
 
 def route_marks(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from doorstep.runtime.concurrent import run_together
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import CRITERIA, REQUIRED_FIELDS
 
+RESULT_FIELDS = (*REQUIRED_FIELDS, "driver_name", "result", "fully_driver_result")
+
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
 IS_FAKE_FAIL = f"driver_result = '{FAKE_FAIL}'"
 
@@ -39,6 +41,13 @@ def resolve_driver_result(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("driver_result", F.expr(resolved))
 
 
+def resolve_attempts(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The complete attempts with ``driver_type`` and ``driver_result``, from ``RESULT_FIELDS``."""
+    complete = attempts.where(IS_COMPLETE)
+    typed = complete.withColumn("driver_type", classify_driver("driver_name", rules))
+    return resolve_driver_result(typed)
+
+
 def attribute_channel(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace ``sales_channel`` with the marketplace that the parcel is known to come from."""
     channel = classify_channel("tracking_id", "sales_channel", rules)
@@ -54,12 +63,10 @@ def clean_attempts(
     """
     return (
         filter_date_range(attempts, period)
-        .where(IS_COMPLETE)
+        .transform(resolve_attempts, rules)
         .transform(coerce_types)
         .transform(fill_call_count)
         .transform(attribute_channel, rules)
-        .withColumn("driver_type", classify_driver("driver_name", rules))
-        .transform(resolve_driver_result)
     )
 
 

@@ -59,7 +59,7 @@ def _split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     # Parsing costs far more than reading, so a handful of files must not limit it to a few tasks.
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if len(lines.inputFiles()) < cores:
-        lines = lines.hint("rebalance")
+        lines = lines.repartition(cores, "file_name", "line_no")
     return (
         lookup(lines, layouts, ["file_name"], "inner", long_files, spread_by="line_no")
         .where("line_no != header_no")

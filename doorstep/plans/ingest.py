@@ -39,16 +39,16 @@ def ingest_lines(
     workspace: Workspace,
     rules: Rules = DEFAULT_RULES,
     *,
-    seed: DataFrame | None = None,
+    start_from: DataFrame | None = None,
 ) -> None:
     """Replace every day that has an accepted record with the records fed for it.
 
     All days change at once or none does, and ingesting the same feeds again gives the same
-    store. ``seed`` holds the attempts that a store which does not exist yet starts from.
+    store. ``start_from`` holds the first attempts of a store that does not exist yet.
     """
     steps = [lambda: validate_feeds(lines, workspace, rules)]
-    if seed is not None:
-        steps.append(lambda: seed_store(seed, workspace))
+    if start_from is not None:
+        steps.append(lambda: seed_store(start_from, workspace))
     validated, *_ = run_together(workspace.spark, *steps)
     workspace.attempts.replace_days(fed_attempts(validated))
 

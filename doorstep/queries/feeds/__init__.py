@@ -41,13 +41,15 @@ def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """All attempts after a round trip through a store that is partitioned by day."""
-    return Workspace.temporary(spark).attempts.replace_days(Inputs(spark, data_dir)["attempts"])
+    store = Workspace.temporary(spark).attempts
+    store.replace_days(Inputs(spark, data_dir)["attempts"])
+    return store.read()
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after the feeds have replaced their days, with the origin of each row."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
-    ingest.ingest_lines(inputs["feed_lines"], workspace, seed=inputs["attempts"])
+    ingest.ingest_lines(inputs["feed_lines"], workspace, start_from=inputs["attempts"])
     return workspace.attempts.read().withColumnRenamed("row_id", "origin_row")
 
 

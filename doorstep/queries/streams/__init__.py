@@ -5,10 +5,13 @@ The rows arrive out of order in several deliveries, and the job is restarted bet
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.model.bayes import saved_parameters
 from doorstep.model.features import TRAINING_COLUMNS
+from doorstep.operators.cleaning import RESULT_FIELDS
 from doorstep.operators.risk import driver_fail_rate
 from doorstep.operators.sessions import MARK_COLUMNS
 from doorstep.operators.volume import VERSION_ORDER, VOLUME_KEY
@@ -16,30 +19,23 @@ from doorstep.plans.ingest import seed_store
 from doorstep.plans.workspace import Workspace
 from doorstep.queries.common import decided, latest_volume, trained_workspace
 from doorstep.runtime.scratch import materialize, scratch_folder
-from doorstep.schemas import ATTEMPT_FIELDS, PHOTO_KEY, REQUIRED_FIELDS, ddl
+from doorstep.schemas import ATTEMPT_FIELDS, PHOTO_KEY, ddl
 from doorstep.sources.inputs import Inputs
 from doorstep.sources.tables import KeyedTable
 from doorstep.streaming import bursts, hubs, ingest, model, verdicts
-from doorstep.streaming.runs import replay
-
-# What it takes to keep an attempt and to resolve its result.
-_RESULT_FIELDS = (*REQUIRED_FIELDS, "driver_name", "result", "fully_driver_result")
+from doorstep.streaming.runs import Replayed, replay
 
 
-def _attempts(inputs: Inputs, *used: str) -> tuple[DataFrame, list[str]]:
-    """All attempts, for a replay that copies only the cells that its job looks at."""
-    cells = (
-        name if name in used else f"cast(NULL AS {kind}) AS {name}"
-        for name, kind in ATTEMPT_FIELDS.items()
-    )
-    return inputs["attempts"].selectExpr("row_id", *cells), ["row_id"]
+def _attempts(inputs: Inputs, fields: Iterable[str]) -> Replayed:
+    """All attempts, one by one, with the columns that a job reads."""
+    return Replayed(inputs["attempts"].selectExpr("row_id", *fields), ["row_id"])
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after the feed files have landed and been ingested a few at a time."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
     seed_store(inputs["attempts"], workspace)
-    whole_files = inputs["feed_lines"], ["file_name"]
+    whole_files = Replayed(inputs["feed_lines"], ["file_name"])
     replay(lambda lines: ingest.ingest_feed_lines(lines, workspace), whole_files)
     return workspace.attempts.read().withColumnRenamed("row_id", "origin_row")
 
@@ -47,7 +43,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every photo row and how many versions of it have come."""
     table = KeyedTable(spark, scratch_folder(spark), PHOTO_KEY)
-    attempts = _attempts(Inputs(spark, data_dir), *ATTEMPT_FIELDS)
+    attempts = _attempts(Inputs(spark, data_dir), ATTEMPT_FIELDS)
     replay(lambda rows: ingest.keep_latest_attempts(rows, table), attempts)
     return table.read().selectExpr(*ATTEMPT_FIELDS, "row_id", "versions")
 
@@ -55,7 +51,7 @@ def stream_latest_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume history after all versions of all hub-days have arrived in no order."""
     table = KeyedTable(spark, scratch_folder(spark), VOLUME_KEY)
-    versions = Inputs(spark, data_dir)["hub_volume"], VERSION_ORDER
+    versions = Replayed(Inputs(spark, data_dir)["hub_volume"], VERSION_ORDER)
     replay(lambda rows: ingest.keep_volume_history(rows, table), versions)
     return table.read().drop("row_seq")
 
@@ -64,8 +60,7 @@ def stream_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every attempt, after late attempts have revised the earlier ones."""
     inputs = Inputs(spark, data_dir)
     live = verdicts.LiveVerdicts(spark, scratch_folder(spark), inputs.evidence())
-    excuse_fields = ("route_id", "attempt_datetime", "driver_contact", "callee")
-    replay(live.follow, _attempts(inputs, *_RESULT_FIELDS, *excuse_fields))
+    replay(live.follow, _attempts(inputs, verdicts.VERDICT_FIELDS))
     return live.read()
 
 
@@ -75,8 +70,8 @@ def stream_dispute_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, scratch_folder(spark), ["waypoint_id"])
     replay(
         lambda *streams: verdicts.keep_dispute_matches(*streams, inputs["sheet_manifest"], table),
-        _attempts(inputs, *_RESULT_FIELDS),
-        (inputs["disputes"], ["sheet_url", "row_seq"]),
+        _attempts(inputs, RESULT_FIELDS),
+        Replayed(inputs["disputes"], ["sheet_url", "row_seq"]),
     )
     return table.read()
 
@@ -85,14 +80,14 @@ def stream_hub_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub-day's fake-fail index before excuses, with retries moved to their first day."""
     inputs = Inputs(spark, data_dir)
     live = hubs.LiveHubIndex(spark, scratch_folder(spark), materialize(latest_volume(inputs)))
-    replay(live.follow, _attempts(inputs, *_RESULT_FIELDS))
+    replay(live.follow, _attempts(inputs, RESULT_FIELDS))
     return live.read()
 
 
 def stream_hub_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed attempts, fake fails, undecided attempts and active drivers per hub and hour."""
     table = KeyedTable(spark, scratch_folder(spark), hubs.HUB_HOUR)
-    attempts = _attempts(Inputs(spark, data_dir), *_RESULT_FIELDS, "attempt_datetime", "driver_id")
+    attempts = _attempts(Inputs(spark, data_dir), hubs.HOURLY_FIELDS)
     replay(lambda rows: hubs.keep_hub_hours(rows, table), attempts)
     return table.read()
 
@@ -100,7 +95,7 @@ def stream_hub_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more fails marked at most two minutes apart, however late they arrive."""
     live = bursts.LiveBursts(spark, scratch_folder(spark))
-    replay(live.follow, _attempts(Inputs(spark, data_dir), *MARK_COLUMNS))
+    replay(live.follow, _attempts(Inputs(spark, data_dir), MARK_COLUMNS))
     return live.read()
 
 
@@ -112,7 +107,7 @@ def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = inputs["reason_codes"]
     replay(
         lambda rows: model.queue_suspects(rows, codes, fail_rates, location, queue),
-        _attempts(inputs, *_RESULT_FIELDS, *TRAINING_COLUMNS, "driver_id"),
+        _attempts(inputs, model.SCORED_FIELDS),
     )
     return spark.read.schema(ddl(model.QUEUE)).parquet(queue)
 
@@ -121,6 +116,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of the classifier after it has been refreshed from each delivery."""
     inputs, location = Inputs(spark, data_dir), Workspace.temporary(spark).model
     attempts = decided(inputs, first_dates=False).selectExpr("row_id", *TRAINING_COLUMNS)
-    codes = inputs["reason_codes"]
-    replay(lambda rows: model.refresh_model(rows, codes, location), (attempts, ["row_id"]))
+    replay(
+        lambda rows: model.refresh_model(rows, inputs["reason_codes"], location),
+        Replayed(attempts, ["row_id"]),
+    )
     return saved_parameters(location)

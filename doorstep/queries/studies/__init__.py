@@ -69,8 +69,9 @@ def approx_fail_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct attempts, orders and drivers by month and hub, from stored sketches."""
-    summaries = sketches.daily_summaries(cleaned(Inputs(spark, data_dir)))
-    return sketches.roll_up_summaries(Workspace.temporary(spark).summaries.replace_days(summaries))
+    summaries = Workspace.temporary(spark).summaries
+    summaries.replace_days(sketches.daily_summaries(cleaned(Inputs(spark, data_dir))))
+    return sketches.roll_up_summaries(summaries.read())
 
 
 def hub_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:

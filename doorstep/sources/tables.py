@@ -67,14 +67,14 @@ class DayTable(_ParquetTable):
         parts = [part for day, part in version.parts.items() if _may_lie_in(day, period)]
         return filter_date_range(self._scan(parts, self._schema(version)), period, self.DAY)
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
+    def read_days(self, days: Iterable[date | str]) -> DataFrame:
         """The rows of single days."""
         version = self.published()
         parts = [version.parts[str(day)] for day in days if str(day) in version.parts]
         return self._scan(parts, self._schema(version))
 
-    def replace_days(self, rows: DataFrame) -> DataFrame:
-        """Replace every day that has rows here, all at once, and return these rows as stored.
+    def replace_days(self, rows: DataFrame) -> list[str]:
+        """Replace every day that has rows here, all at once, and return these days.
 
         Rebalancing gives a quiet day one file and splits a busy one over many tasks.
         """
@@ -84,7 +84,7 @@ class DayTable(_ParquetTable):
         folders = (name for name in self.root.names(part) if name.startswith(prefix))
         written = {name.removeprefix(prefix): f"{part}/{name}" for name in folders}
         self.publish(base, {**base.parts, **written}, schema=rows.schema.jsonValue())
-        return self._scan(written.values(), rows.schema)
+        return list(written)
 
 
 def _may_lie_in(day: str, period: Period) -> bool:

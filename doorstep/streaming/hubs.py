@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from doorstep.analysis.hubs import HUB_DAY
 from doorstep.functions.ratios import safe_ratio
 from doorstep.functions.times import hour_start
-from doorstep.operators.cleaning import IS_FAKE_FAIL, clean_attempts
+from doorstep.operators.cleaning import IS_FAKE_FAIL, RESULT_FIELDS, resolve_attempts
 from doorstep.operators.distinct import Distinct, distinct_counts
 from doorstep.operators.keyed import distinct_keys, lookup
 from doorstep.operators.shaping import union_by_name
@@ -25,6 +25,9 @@ from doorstep.streaming.runs import each_batch, upsert_into
 
 HUB_HOUR = ("hub_id", "hour_start")
 
+# What the hourly figures read of an attempt.
+HOURLY_FIELDS = (*RESULT_FIELDS, "attempt_datetime", "driver_id")
+
 _HOURLY = {
     "attempts": Distinct("waypoint_id"),
     "fake_fail_attempts": Distinct("waypoint_id", IS_FAKE_FAIL),
@@ -69,7 +72,7 @@ def hub_hours(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         for number, measure in enumerate(_HOURLY.values())
     )
     return (
-        clean_attempts(attempts, rules=rules)
+        resolve_attempts(attempts, rules)
         .where("attempt_datetime IS NOT NULL")
         .withColumn("hour_start", hour_start("attempt_datetime"))
         .selectExpr(*HUB_HOUR, f"stack({len(_HOURLY)}, {members}) AS (measure, member)")
@@ -113,7 +116,7 @@ class LiveHubIndex:
 
     def orders_of(self, attempts: DataFrame) -> DataFrame:
         """What ``add`` needs to know of each attempt."""
-        return clean_attempts(attempts, rules=self.rules).selectExpr(
+        return resolve_attempts(attempts, self.rules).selectExpr(
             *_ORDER, "attempt_date AS first_attempt_date", f"({IS_FAKE_FAIL}) IS TRUE AS fake_fail"
         )
 

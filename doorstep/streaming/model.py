@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.model.bayes import load_model, score_candidates, suspects_among
+from doorstep.model.bayes import fit_and_save, load_model, score_candidates, suspects_among
 from doorstep.model.features import training_patterns
-from doorstep.operators.cleaning import clean_attempts
+from doorstep.operators.cleaning import RESULT_FIELDS, coerce_types, resolve_attempts
 from doorstep.operators.risk import join_driver_risk
-from doorstep.plans.training import fit_and_save
 from doorstep.rules import DEFAULT_RULES, Rules
-from doorstep.schemas import Schema
+from doorstep.schemas import CRITERIA, Schema
 from doorstep.sources.tables import Table
 
+# What scoring reads of an attempt besides its row id.
+SCORED_FIELDS = (*RESULT_FIELDS, "driver_id", "reason", *CRITERIA, "region")
+
 QUEUE: Schema = {
     "row_id": "bigint",
     "waypoint_id": "bigint",
@@ -37,7 +39,7 @@ def queue_suspects(
     A score depends on its own row alone, so this job has no state. Spark's file sink logs the
     files of each batch, which makes the queue exactly-once.
     """
-    cleaned = clean_attempts(attempts, rules=rules)
+    cleaned = coerce_types(resolve_attempts(attempts, rules))
     scored = score_candidates(cleaned, reason_codes, load_model(model_location))
     suspects = join_driver_risk(suspects_among(scored), fail_rates)
     return suspects.select(*QUEUE).writeStream.format("parquet").option("path", queue)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.operators.bugs import PARCEL_FLAGS, ROUTE_FLAGS, accepted_routes, apply_bug_marks
 from doorstep.operators.claims import DISPUTE_ORDER, is_upheld, listed_disputes
-from doorstep.operators.cleaning import IS_FAKE_FAIL, clean_attempts
+from doorstep.operators.cleaning import IS_FAKE_FAIL, RESULT_FIELDS, resolve_attempts
 from doorstep.operators.keyed import distinct_keys, find_hot_keys, mark
 from doorstep.operators.shaping import union_by_name
 from doorstep.operators.verdicts import Evidence, final_pod_verdict, final_verdict, weigh_evidence
@@ -19,6 +19,9 @@ from doorstep.schemas import VERDICT_COLUMNS, VERDICT_FLAGS, ddl
 from doorstep.sources.tables import KeyedTable
 from doorstep.streaming.runs import each_batch, upsert_into
 
+# What a verdict reads of an attempt besides its row id.
+VERDICT_FIELDS = (*RESULT_FIELDS, "route_id", "attempt_datetime", "driver_contact", "callee")
+
 # What other rows of a parcel or route can change about a row.
 _SHARED = ("first_attempt_date", *PARCEL_FLAGS, *ROUTE_FLAGS)
 
@@ -61,7 +64,7 @@ class LiveVerdicts:
         return self.table.read().selectExpr(*VERDICT_COLUMNS)
 
     def add(self, attempts: DataFrame) -> None:
-        cleaned = clean_attempts(attempts, rules=self.rules)
+        cleaned = resolve_attempts(attempts, self.rules)
         new = _with_verdicts(weigh_evidence(cleaned, self.evidence, self.rules))
         stored = self._related_to(cleaned).withColumn("was", F.struct(*_SHARED))
         rows = materialize(union_by_name([stored, new]))
@@ -101,7 +104,7 @@ def dispute_matches(
     The two sides are united and aggregated rather than joined. On streams this holds one row of
     state per waypoint, whichever side comes first, and photo rows never multiply disputes.
     """
-    fake_fails = clean_attempts(attempts, rules=rules).where(IS_FAKE_FAIL)
+    fake_fails = resolve_attempts(attempts, rules).where(IS_FAKE_FAIL)
     entries = listed_disputes(disputes, manifest).where("waypoint_id IS NOT NULL")
     both = union_by_name(
         [

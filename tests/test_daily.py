@@ -10,6 +10,8 @@ from doorstep.sources.inputs import Inputs
 from tests.comparison import assert_matches_sql
 from tests.rows import unordered
 
+FEED_HEADER = "order_id,waypoint_id,hub_id,tracking_id,attempt_date"
+
 TOTALS_AFTER_INGEST = """
 WITH ingested AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY origin, origin_row) AS row_id, * EXCLUDE (origin, origin_row)
@@ -50,7 +52,7 @@ def test_a_run_ends_the_same_wherever_it_was_stopped(spark, awkward_dir, workspa
 
 def test_the_command_line_leads_from_feeds_to_a_sample(awkward_dir, workspace, tmp_path, capsys):
     feed = tmp_path / "feed.csv"
-    feed.write_text("order_id,waypoint_id,hub_id,tracking_id,attempt_date\n1,1,1,P1,2022-10-07\n")
+    feed.write_text(f"{FEED_HEADER}\n1,1,1,P1,2022-10-07\n")
     places = ["--workspace", workspace.root.path, "--data", awkward_dir]
     assert main(["ingest", str(feed), "--start-from", f"{awkward_dir}/attempts.parquet", *places[:2]]) == 0
     assert main(["report", *places, "--to", "2022-10-31", "--write-to", "2022-10-07"]) == 0
@@ -66,3 +68,20 @@ def test_the_command_line_leads_from_feeds_to_a_sample(awkward_dir, workspace, t
     main(["exports", *places[:2]])
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == 9 and any(path.endswith("/hub_report_2022_10.csv") for path in listed)
+
+
+def test_the_other_commands_work_on_a_store_that_starts_empty(data_dir, workspace, tmp_path, capsys):
+    for waypoint, desk in enumerate(("north", "south")):
+        (tmp_path / desk).mkdir()
+        (tmp_path / desk / f"{desk}.csv").write_text(f"{FEED_HEADER}\n1,{waypoint},1,P1,2022-10-07\n")
+    places = ["--workspace", workspace.root.path, "--data", data_dir()]
+    main(["daily", *places, "--run-id", "1", "--feeds", f"{tmp_path}/north/*.csv", "--stop-after", "ingest"])
+    main(["watch", str(tmp_path / "south"), *places[:2]])
+    main(["rerun", *places])
+    assert unordered(workspace.decided.read().select("waypoint_id")) == [(0,), (1,)]
+
+    capsys.readouterr()
+    main(["superseded", *places[:2]])
+    assert capsys.readouterr().out.count("attempt_date=2022-10-07\n") == 1
+    main(["query", "period_label", *places[2:]])
+    assert "month_span" in capsys.readouterr().out
