@@ -93,7 +93,7 @@ def with_bug_reported(attempts: DataFrame) -> DataFrame:
 def flag_bug_reports(attempts: DataFrame, bug_reports: DataFrame) -> DataFrame:
     """Add ``by_form_1``, ``by_parcel``, ``by_route`` and ``bug_reported``."""
     parcels, routes = parcel_marks(attempts, bug_reports), route_marks(attempts, bug_reports)
-    hot = find_hot_keys(attempts, "tracking_id", "route_id")
+    hot = find_hot_keys(attempts, tracking_id=parcels, route_id=routes)
     return apply_bug_marks(attempts, parcels, routes, hot)
 
 

@@ -11,7 +11,6 @@ from doorstep.operators.keyed import find_hot_keys, lookup
 from doorstep.operators.shaping import filter_date_range
 from doorstep.period import ALL_DATES, Period
 from doorstep.rules import DEFAULT_RULES, FAKE_FAIL, THIRD_PARTY, UNDECIDED, Rules
-from doorstep.runtime.concurrent import run_together
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import CRITERIA, REQUIRED_FIELDS
 
@@ -101,11 +100,8 @@ def fill_first_date(attempts: DataFrame) -> DataFrame:
 def first_attempt_date(attempts: DataFrame) -> DataFrame:
     """Add the earliest date of each row's parcel among these rows, replacing an older value."""
     attempts = attempts.drop("first_attempt_date")
-    retried, hot = run_together(
-        attempts.sparkSession,
-        lambda: materialize(retried_parcels(attempts)),
-        lambda: find_hot_keys(attempts, "tracking_id"),
-    )
+    retried = materialize(retried_parcels(attempts))
+    hot = find_hot_keys(attempts, tracking_id=retried)
     return fill_first_date(lookup(attempts, retried, ["tracking_id"], hot=hot))
 
 

@@ -50,12 +50,12 @@ def _file_layouts(lines: DataFrame, headers: Headers) -> DataFrame:
 
 def _split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     state = """
-        CASE WHEN cells IS NULL OR header_cells IS NULL OR size(cells) != size(header_cells)
-             THEN 'malformed'
+        CASE WHEN cells IS NULL OR NOT array_size(cells) <=> width THEN 'malformed'
              WHEN array_max(cells) = '' THEN 'blank'
              ELSE 'ok' END
     """
-    long_files = find_hot_keys(lines, "file_name")
+    layouts = layouts.withColumn("width", F.array_size("header_cells")).drop("header_cells")
+    long_files = find_hot_keys(lines, file_name=layouts)
     # Parsing costs far more than reading, so a handful of files must not limit it to a few tasks.
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if len(lines.inputFiles()) < cores:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.runtime.frames import fits_broadcast
 from doorstep.runtime.session import SHUFFLE_PARTITIONS
 
 HotKeys = Collection[int]
@@ -17,19 +18,23 @@ _SAMPLED_SHARE = 0.01
 _HOT_KEYS_PER_COLUMN = 100
 _MIN_SAMPLED_ROWS = 50
 
+_MAX_SALTS = 4096
+
 
 def row_identity(rows: DataFrame) -> list[str]:
     """The columns that tell rows apart: ``row_id``, within its ``origin`` for ingested rows."""
     return ["origin", "row_id"] if "origin" in rows.columns else ["row_id"]
 
 
-def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """Look for hot values in each of the key columns, in one pass.
+def find_hot_keys(rows: DataFrame, **tables: DataFrame) -> HotKeys:
+    """Look in one pass for hot values of the key columns by which rows will meet these tables.
 
     The answer only steers where ``lookup`` sends rows, so a sample is enough: a key that is
-    missed or wrongly named changes no result. A stream has no known hot keys.
+    missed or wrongly named changes no result. The key of a table that will be broadcast is left
+    out, as salting would only inflate that table. A stream has no known hot keys.
     """
-    if rows.isStreaming:
+    keys = [key for key, table in tables.items() if not fits_broadcast(table)]
+    if rows.isStreaming or not keys:
         return ()
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
     sampled = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"explode(array({hashes})) AS hash")
@@ -42,7 +47,7 @@ def _salted(
     rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys over ``_salt`` values, and copy their table rows to each value."""
-    salts = 4 * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salts = min(4 * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _MAX_SALTS)
     kind = rows.schema[key].dataType.simpleString()
     is_hot = f"xxhash64(cast({key} AS {kind})) IN ({', '.join(f'{value}L' for value in hot)})"
     return (
@@ -90,7 +95,7 @@ def mark_attempts(
     attempts: DataFrame, marks: DataFrame, key: str, flags: Sequence[str]
 ) -> DataFrame:
     """``mark`` for a single join of attempts, whose hot keys are looked for first."""
-    return mark(attempts, marks, key, flags, find_hot_keys(attempts, key))
+    return mark(attempts, marks, key, flags, find_hot_keys(attempts, **{key: marks}))
 
 
 def keep_last(

@@ -101,7 +101,7 @@ def cap_per_driver(
         .agg(F.max("place").alias("_last_place"))
     )
     drivers = lookup(drivers, last_places, ["driver_id"])
-    marked = lookup(rows, drivers, ["driver_id"], hot=find_hot_keys(rows, "driver_id"))
+    marked = lookup(rows, drivers, ["driver_id"], hot=find_hot_keys(rows, driver_id=drivers))
     kept = F.coalesce(order <= F.col("_last_place"), F.lit(False))
     return marked.withColumn("kept", kept).drop("_last_place")
 

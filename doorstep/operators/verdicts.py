@@ -26,7 +26,6 @@ from doorstep.schemas import VERDICT_FLAGS
 
 EXCUSES = ("dispute_upheld", "in_outage", "bug_reported")
 
-_MARKED_KEYS = ("waypoint_id", "tracking_id", "route_id")
 _NOT_EXCUSED = " AND ".join(f"{excuse} = 0" for excuse in EXCUSES)
 
 
@@ -81,24 +80,25 @@ def weigh_evidence(
     """
     flagged = flag_outages(cleaned, evidence.outages, rules)
     mark_parcels = _parcel_marks_and_dates if first_dates else parcel_marks
-    waypoints, parcels, routes, hot = run_together(
+    waypoints, parcels, routes = run_together(
         cleaned.sparkSession,
         lambda: materialize(waypoint_marks(evidence.reviews, evidence.disputes, rules)),
         lambda: materialize(mark_parcels(flagged, evidence.bug_reports)),
         lambda: materialize(route_marks(flagged, evidence.bug_reports)),
-        lambda: find_hot_keys(cleaned, *_MARKED_KEYS),
     )
+    marks_by_key = {"waypoint_id": waypoints, "tracking_id": parcels, "route_id": routes}
+    hot = find_hot_keys(cleaned, **marks_by_key)
 
     def apply_marks(rows: DataFrame) -> DataFrame:
         claimed = mark(rows, waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS, hot)
         return apply_bug_marks(claimed, parcels, routes, hot)
 
-    shuffling_joins = sum(not fits_broadcast(marks) for marks in (waypoints, parcels, routes))
+    shuffling_joins = sum(not fits_broadcast(marks) for marks in marks_by_key.values())
     if shuffling_joins <= 1:
         marked = apply_marks(flagged)
     else:
         identity = row_identity(flagged)
-        flags = apply_marks(flagged.select(*identity, *_MARKED_KEYS)).drop(*_MARKED_KEYS)
+        flags = apply_marks(flagged.select(*identity, *marks_by_key)).drop(*marks_by_key)
         marked = flagged.join(flags, identity)
     return fill_first_date(marked) if first_dates else marked
 

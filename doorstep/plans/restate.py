@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.analysis.hubs import HUB_DAY, hub_day_counts
 from doorstep.operators.claims import flag_disputes
-from doorstep.operators.keyed import distinct_keys, lookup
+from doorstep.operators.keyed import distinct_keys, find_hot_keys, lookup
 from doorstep.operators.verdicts import EXCUSES, final_verdict
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.scratch import materialize
@@ -47,8 +47,9 @@ def restate_hub_figures(
     nothing to change.
     """
     arrived = distinct_keys(disputes.where(f"sheet_no > {known_sheets}"), "waypoint_id")
+    hot = find_hot_keys(decided, waypoint_id=arrived)
     touched = materialize(
-        lookup(decided, arrived, ["waypoint_id"], "left_semi").select(*HUB_DAY).distinct()
+        lookup(decided, arrived, ["waypoint_id"], "left_semi", hot).select(*HUB_DAY).distinct()
     )
     redecided = flag_disputes(lookup(decided, touched, HUB_DAY, "left_semi"), disputes, rules)
     new = hub_day_counts(final_verdict(redecided), *FIGURES)

@@ -14,6 +14,6 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast a stored table, going by its size and the session's limit."""
+    """Whether Spark will broadcast a table, by the size that it knows and the session's limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

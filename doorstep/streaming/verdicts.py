@@ -73,7 +73,7 @@ class LiveVerdicts:
             *(F.max(flag).alias(flag) for flag in PARCEL_FLAGS),
         )
         routes = rows.where("by_route = 1").select("route_id", "by_route").distinct()
-        hot = find_hot_keys(rows, "tracking_id", "route_id")
+        hot = find_hot_keys(rows, tracking_id=parcels, route_id=routes)
         revised = apply_bug_marks(rows.drop("first_attempt_date"), parcels, routes, hot)
         changed = revised.where(~F.col("was").eqNullSafe(F.struct(*_SHARED)))
         self.table.upsert(_with_verdicts(changed).distinct())
@@ -88,7 +88,7 @@ class LiveVerdicts:
         )
 
         def related(stored: DataFrame) -> DataFrame:
-            hot = find_hot_keys(stored, "tracking_id", "route_id")
+            hot = find_hot_keys(stored, tracking_id=parcels, route_id=routes)
             stored = mark(stored, parcels, "tracking_id", ["same_parcel"], hot)
             stored = mark(stored, routes, "route_id", ["same_route"], hot)
             return stored.where("same_parcel + same_route > 0").drop("same_parcel", "same_route")

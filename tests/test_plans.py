@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorstep.model.bayes import load_model, score_candidates
 from doorstep.operators.cleaning import retried_parcels
 from doorstep.operators.feeds import validate_records
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import find_hot_keys, lookup
 from doorstep.operators.sampling import cap_per_driver
 from doorstep.operators.scorecards import hub_metrics
 from doorstep.queries.common import decided, outage_flagged, trained_workspace
@@ -96,6 +96,22 @@ def test_copies_of_one_attempt_are_decided_on_all_tasks(spark, data_dir, configu
     assert_matches_sql(verdicts, statement("adjudicate"), folder)
 
 
+def test_a_table_that_is_broadcast_is_not_salted(spark, configure):
+    rows, table = spark.range(50_000).selectExpr("id % 2 AS id"), spark.range(2)
+    assert not find_hot_keys(rows, id=table)
+    configure(NO_BROADCASTS)
+    assert len(find_hot_keys(rows, id=table)) == 2
+
+
+def test_one_long_feed_is_parsed_on_all_tasks(given, configure):
+    lines = [{"file_name": "long.csv", "line": line} for line in ["order_id", *["1"] * 12_000]]
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    records = validate_records(given(feed_lines=lines)["feed_lines"])
+    per_task = records.groupBy(F.spark_partition_id()).agg(F.count("order_id").alias("parsed"))
+    parsed = values(per_task, "parsed", by="parsed")
+    assert sum(parsed) == 12_000 and parsed[-1] < 12_000 / 3
+
+
 def test_the_cap_thins_each_account_before_the_shuffle(spark):
     rows = spark.range(20_000).selectExpr("id AS row_id", "id % 3 AS driver_id")
     assert re.search("WindowGroupLimit.*Partial", plan_of(cap_per_driver(rows), "simple"))
