@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.keyed import lookup
 from doorstep.rules import UNDECIDED
-from doorstep.runtime.scratch import materialize
+from doorstep.runtime.scratch import Succession, materialize
 
 _MAX_STEPS = 500
 
@@ -57,6 +57,7 @@ def _hub_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFram
         )
         .selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
     )
+    steps = Succession(cells.sparkSession)
     for _ in range(_MAX_STEPS):
         # The system is diagonally dominant with no positive entry off the diagonal, so the
         # largest residual per row sum bounds the error of every hub and driver effect.
@@ -69,7 +70,7 @@ def _hub_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFram
             .agg(F.sum("absorbed").alias("absorbed"))
         )
         response = F.expr(f"(attempts + {penalty}D) * direction - absorbed")
-        hubs = materialize(
+        hubs = steps.materialize(
             lookup(hubs, absorbed, ["hub_id"]).withColumn("response", response).drop("absorbed")
         )
         size, curvature, overlap, response_size = hubs.selectExpr(

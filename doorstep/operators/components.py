@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.keyed import lookup
-from doorstep.runtime.scratch import materialize
+from doorstep.runtime.scratch import Succession
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -43,11 +43,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     A component is named for its smallest node, which itself gets no row.
     """
-    links = materialize(
+    steps = Succession(edges.sparkSession)
+    links = steps.materialize(
         edges.where(f"{left} != {right}")
         .selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent")
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = steps.materialize(_small_star(_large_star(links)).distinct())
     return links.withColumnRenamed("parent", "component")

@@ -11,12 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions at once and return their results in order.
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
+    """Run the actions, up to ``at_once`` at a time, and return their results in order.
 
     They stay in the caller's job group and scratch scope.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, which would take brackets and stars for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder addressed through Hadoop, so with the same credentials as Spark's own reads."""
 
@@ -43,10 +49,6 @@ class Folder:
             raise FileNotFoundError(f"Nothing matches {self.path}")
         return [entry.getPath().toString() for entry in found]
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._locate("")).getLength()
-
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._locate(name))
 

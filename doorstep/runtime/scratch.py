@@ -62,7 +62,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the table also lets each reader
     prune columns, and it tells Spark its true size when a join strategy is chosen.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Succession:
+    """The scratch tables of a loop in which each step reads only the step before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._parent = spark, scratch_folder(spark)
+        self._latest: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the rows of the next step, and then remove those of the last."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        stored = _stored(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored

@@ -136,6 +136,7 @@ TABLES: Mapping[str, Schema] = {
         "fail_waypoints_on_route": "bigint",
         "success_waypoints_on_route": "bigint",
     },
+    "reason_remarks": {"remark_id": "bigint", "waypoint_id": "bigint", "reason": "string"},
     "hubs": {
         "hub_id": "bigint",
         "hub_name": "string",

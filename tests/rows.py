@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -88,3 +90,9 @@ def values(rows: DataFrame, *columns: str, by: str = "row_id") -> list:
 def unordered(rows: DataFrame) -> list[tuple]:
     """All rows in a fixed order, for comparing two results."""
     return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
