@@ -163,14 +163,23 @@ def rejected_records(validated: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", "rejection", "line")
 
 
-def fed_attempts(validated: DataFrame) -> DataFrame:
-    """Accepted records as rows of the store: the last version of each photo row in each file."""
-    accepted = validated.where("rejection IS NULL").selectExpr(
+def accepted_records(validated: DataFrame) -> DataFrame:
+    """All accepted records as attempts, with their file as ``origin`` and their number as ``row_id``."""
+    return validated.where("rejection IS NULL").selectExpr(
         f"concat('{FEED_ORIGIN}', file_name) AS origin", "line_no AS row_id", *ATTEMPT_FIELDS
     )
-    return keep_last(accepted, [*PHOTO_KEY, "origin"], ["row_id"])
+
+
+def fed_attempts(validated: DataFrame) -> DataFrame:
+    """Accepted records as rows of the store: the last version of each photo row in each file."""
+    return keep_last(accepted_records(validated), [*PHOTO_KEY, "origin"], ["row_id"])
 
 
 def stored_attempts(attempts: DataFrame) -> DataFrame:
-    """An attempts table as rows of the store, where ``origin`` and ``row_id`` identify a row."""
-    return attempts.selectExpr(f"'{STORE_ORIGIN}' AS origin", "row_id", *ATTEMPT_FIELDS)
+    """An attempts table as rows of the store."""
+    return with_origin(attempts).selectExpr("origin", "row_id", *ATTEMPT_FIELDS)
+
+
+def with_origin(attempts: DataFrame) -> DataFrame:
+    """Rows that do not name the file that they came from count as the first of the store."""
+    return attempts if "origin" in attempts.columns else attempts.withColumn("origin", F.lit(STORE_ORIGIN))

@@ -22,8 +22,18 @@ _MAX_SALTS = 4096
 
 
 def row_identity(rows: DataFrame) -> list[str]:
-    """The columns that tell rows apart: ``row_id``, within its ``origin`` for ingested rows."""
-    return ["origin", "row_id"] if "origin" in rows.columns else ["row_id"]
+    """The columns that tell rows apart.
+
+    A row from a file has its record number as ``row_id``. Weekly feeds reuse their names, so that
+    is unique only together with its ``origin`` and its day.
+    """
+    return ["attempt_date", "origin", "row_id"] if "origin" in rows.columns else ["row_id"]
+
+
+def require_row_ids(rows: DataFrame) -> DataFrame:
+    """The same rows, for a step that must tell them apart: it fails on one without a ``row_id``."""
+    missing = F.raise_error("Every attempt needs a row_id for this step, but one has none")
+    return rows.withColumn("row_id", F.coalesce("row_id", missing))
 
 
 def find_hot_keys(rows: DataFrame, **tables: DataFrame) -> HotKeys:

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import find_hot_keys, lookup, mark, row_identity
+from doorstep.operators.keyed import find_hot_keys, lookup, mark, require_row_ids, row_identity
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import PHOTO_KEY
@@ -70,14 +70,14 @@ def sample_by_tier(
 ) -> DataFrame:
     """Add ``drawn``: true for exactly its share of the rows of each risk ``tier``."""
     order = _random_order(suspects, seed, "tier")
-    drawn = _exact_shares(suspects, "tier", dict(enumerate(rules.tier_shares)), order)
+    drawn = _exact_shares(require_row_ids(suspects), "tier", dict(enumerate(rules.tier_shares)), order)
     return suspects.withColumn("drawn", drawn)
 
 
 def split_stratified(labelled: DataFrame, test_share: float = 0.2, seed: int = 1) -> DataFrame:
     """Add ``split``: ``test`` for exactly that share of each 0/1 ``label``, else ``train``."""
     order = _random_order(labelled, seed, "split")
-    held_out = _exact_shares(labelled, "label", {0: test_share, 1: test_share}, order)
+    held_out = _exact_shares(require_row_ids(labelled), "label", {0: test_share, 1: test_share}, order)
     return labelled.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
@@ -94,7 +94,8 @@ def cap_per_driver(
     order = _random_order(rows, seed, "cap")
     # Spark applies a limit on row_number in every task before the shuffle, too.
     last_places = (
-        rows.select("driver_id", order.alias("place"))
+        require_row_ids(rows)
+        .select("driver_id", order.alias("place"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("driver_id").orderBy("place")))
         .where(F.col("rank") <= rules.rows_per_driver)
         .groupBy("driver_id")
@@ -136,7 +137,7 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def split_by_position(rows: DataFrame, train_rows: int = 500_000) -> DataFrame:
     """Add ``position`` in time order, and ``split``: ``train`` for the earliest, then ``test``."""
-    numbered = number_rows(rows, [*TIME_ORDER, *row_identity(rows)])
+    numbered = number_rows(require_row_ids(rows), [*dict.fromkeys((*TIME_ORDER, *row_identity(rows)))])
     return numbered.withColumn("split", F.expr(f"IF(position <= {train_rows}, 'train', 'test')"))
 
 

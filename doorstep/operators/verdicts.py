@@ -16,7 +16,7 @@ from doorstep.operators.bugs import (
 )
 from doorstep.operators.claims import DISPUTE_FLAGS, REVIEW_FLAGS, waypoint_marks
 from doorstep.operators.cleaning import IS_FAKE_FAIL, fill_first_date, parcel_days
-from doorstep.operators.keyed import find_hot_keys, mark, row_identity
+from doorstep.operators.keyed import find_hot_keys, lookup, mark
 from doorstep.operators.outages import flag_outages
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.concurrent import run_together
@@ -75,8 +75,8 @@ def weigh_evidence(
 
     The evidence is first reduced, from narrow scans, to three sparse, stored tables of marks: by
     waypoint, by parcel and by route. While these are small they are broadcast. Beyond that, only
-    the keys of the attempts go through the three joins, and the flags are joined back by row.
-    Either way the full rows are shuffled at most once, and their number never changes.
+    the distinct keys of the attempts go through the three joins, and the flags are joined back by
+    those keys. Either way the full rows are shuffled at most once, and their number never changes.
     """
     flagged = flag_outages(cleaned, evidence.outages, rules)
     mark_parcels = _parcel_marks_and_dates if first_dates else parcel_marks
@@ -97,9 +97,8 @@ def weigh_evidence(
     if shuffling_joins <= 1:
         marked = apply_marks(flagged)
     else:
-        identity = row_identity(flagged)
-        flags = apply_marks(flagged.select(*identity, *marks_by_key)).drop(*marks_by_key)
-        marked = flagged.join(flags, identity)
+        keys = cleaned.groupBy(*marks_by_key).agg(F.min("row_id").alias("row_id"))
+        marked = lookup(flagged, apply_marks(keys).drop("row_id"), list(marks_by_key), hot=hot)
     return fill_first_date(marked) if first_dates else marked
 
 

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.cells import parse_cell
 from doorstep.functions.text import sql_string, sql_strings
 from doorstep.operators.claims import (
     DISPUTE_KIND,
@@ -28,21 +29,29 @@ from doorstep.sources.lines import read_lines
 _SHEET_KINDS = {"pod_reviews": REVIEW_KIND, "disputes": DISPUTE_KIND}
 _POSITIONS = ("row_id", "row_seq", "entry_no")
 _BUG_FORMS = (1, 2)
+_REPORTED_RECORDS = 20
 _SCHEME = r"^[^:/]+:/+"
 
 
 def _csv_rows(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
     """The rows of exported sheets, with the URI of their file as ``file_name``.
 
-    A damaged record stops the job, since skipping evidence would silently change verdicts.
+    A damaged record or a cell that does not fit its type stops the job, since skipping evidence or
+    a volume would silently change verdicts and indexes.
     """
     schema, aliases = TABLES[table], SHEET_HEADERS.get(table, {})
     headers = {name: (name, *aliases.get(name, ())) for name in schema}
-    records = bind_cells(read_lines(spark, paths).where("line != ''"), headers)
+    misfits = (
+        F.when(parse_cell(name, kind).isNull(), F.concat(F.lit(f"has no {kind} as {name}: "), name))
+        for name, kind in schema.items()
+        if kind != "string"
+    )
+    damage = F.coalesce(F.when(F.col("state") == "malformed", "is malformed"), *misfits)
+    records = bind_cells(read_lines(spark, paths).where("line != ''"), headers).withColumn("damage", damage)
     positions = {name: F.coalesce(name, "line_no") for name in _POSITIONS if name in schema}
     rows = materialize(type_cells(records, schema).withColumns(positions).drop("line"))
-    if damaged := rows.where("state = 'malformed'").first():
-        raise ValueError(f"Record {damaged['line_no']} of {damaged['file_name']} is malformed")
+    if damaged := rows.where("damage IS NOT NULL").orderBy("file_name", "line_no").take(_REPORTED_RECORDS):
+        raise ValueError("\n".join(f"Record {row.line_no} of {row.file_name} {row.damage}" for row in damaged))
     return rows.where("state = 'ok'").selectExpr("file_name", *schema)
 
 
@@ -50,11 +59,13 @@ def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the tables of ``schemas.TABLES`` from Parquet, or from CSV if named ``.csv``.
 
     Columns are found by name, in CSV also under their sheet headers; others are ignored and
-    missing ones are null. Record numbers stand in for a missing position column.
+    missing ones are null. In CSV, record numbers stand in for a missing position column. They
+    start anew in each file of a folder, so attempts also get their file as ``origin``.
     """
-    if path.endswith(".csv"):
-        return _csv_rows(spark, [path], table).drop("file_name")
-    return spark.read.schema(ddl(TABLES[table])).parquet(path)
+    if not path.endswith(".csv"):
+        return spark.read.schema(ddl(TABLES[table])).parquet(path)
+    rows = _csv_rows(spark, [path], table)
+    return rows.withColumnRenamed("file_name", "origin") if table == "attempts" else rows.drop("file_name")
 
 
 def scan_sheets(manifest: DataFrame, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from doorstep.model.bayes import fit_and_save, load_model, score_candidates, suspects_among
 from doorstep.model.features import training_patterns
 from doorstep.operators.cleaning import RESULT_FIELDS, coerce_types, resolve_attempts
+from doorstep.operators.feeds import with_origin
 from doorstep.operators.risk import join_driver_risk
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.schemas import CRITERIA, Schema
@@ -17,6 +18,7 @@ from doorstep.sources.tables import Table
 SCORED_FIELDS = (*RESULT_FIELDS, "driver_id", "reason", *CRITERIA, "region")
 
 QUEUE: Schema = {
+    "origin": "string",
     "row_id": "bigint",
     "waypoint_id": "bigint",
     "driver_id": "bigint",
@@ -39,7 +41,7 @@ def queue_suspects(
     A score depends on its own row alone, so this job has no state. Spark's file sink logs the
     files of each batch, which makes the queue exactly-once.
     """
-    cleaned = coerce_types(resolve_attempts(attempts, rules))
+    cleaned = coerce_types(resolve_attempts(with_origin(attempts), rules))
     scored = score_candidates(cleaned, reason_codes, load_model(model_location))
     suspects = join_driver_risk(suspects_among(scored), fail_rates)
     return suspects.select(*QUEUE).writeStream.format("parquet").option("path", queue)

@@ -1,8 +1,6 @@
 """The physical plans keep the properties that let the jobs scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from doorstep.queries.statements import statement
 from doorstep.sources.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import attempt, unordered, values
+from tests.rows import attempt, plan_of, unordered, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,12 +34,6 @@ def attempts(inputs):
     return decided(inputs)
 
 
-def plan_of(rows, mode="formatted"):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def test_the_scorecard_is_one_pruned_scan_and_two_shuffles(attempts):
     plan = plan_of(hub_metrics(attempts))
     assert plan.count("attempts.parquet") == 1
@@ -91,7 +83,7 @@ def test_copies_of_one_attempt_are_decided_on_all_tasks(spark, data_dir, configu
     verdicts = decided(Inputs(spark, folder))
     rows_per_task = values(verdicts.groupBy(F.spark_partition_id()).count(), "count", by="count")
     assert rows_per_task[-1] < len(copies) / 3
-    assert len(re.findall("Exchange hashpartitioning.*_salt", plan_of(verdicts, "simple"))) == 6
+    assert len(re.findall("Exchange hashpartitioning.*_salt", plan_of(verdicts, "simple"))) == 8
     assert len(re.findall(r"\) Exchange\nInput.*shipper_name", plan_of(verdicts))) == 1
     assert_matches_sql(verdicts, statement("adjudicate"), folder)
 
