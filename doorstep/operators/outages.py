@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.classify import carrier_prefix
-from doorstep.operators.keyed import distinct_keys, lookup
 from doorstep.rules import DEFAULT_RULES, Outage, Rules
 
-# Windows that touch at most this many days in all are tested row by row. More are joined.
-INLINE_WINDOW_DAYS = 128
+# Whom the windows excuse at some moment.
+_NOBODY, _CARRIER, _EVERYONE = range(3)
 
 # Where the carrier prefix starts: recipients' numbers are national, drivers' have a country code.
 CALLEE_PREFIX_AT = 1
@@ -52,37 +52,46 @@ def outage_windows(outages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def join_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Pair each row with every window that its ``attempt_datetime`` lies in.
 
-    Windows are cut into days, which turns the range test into an equi-join.
+    Windows are cut into the days that the rows span, which turns the range test into an equi-join.
     """
-    days = windows.selectExpr("*", "explode(sequence(date(starts_at), date(ends_at))) AS _day")
+    span = rows.selectExpr("struct(min(attempt_datetime) AS first, max(attempt_datetime) AS last)").scalar()
+    clipped = "sequence(date(greatest(starts_at, _span.first)), date(least(ends_at, _span.last)))"
+    days = (
+        windows.withColumn("_span", span)
+        .where("starts_at <= _span.last AND ends_at >= _span.first")
+        .selectExpr(*windows.columns, f"explode({clipped}) AS _day")
+    )
     inside = "date(attempt_datetime) = _day AND attempt_datetime BETWEEN starts_at AND ends_at"
     return rows.join(days, F.expr(inside)).drop("_day")
 
 
-def _days_of(window: Outage) -> range:
-    return range(window.starts_at.toordinal(), window.ends_at.toordinal() + 1)
+def _timeline(windows: Sequence[Outage]) -> dict[datetime, int]:
+    """The windows merged: each moment at which it changes who is excused, in order."""
+    changes: dict[datetime, Counter[int]] = defaultdict(Counter)
+    for window in windows:
+        excused = _CARRIER if window.carrier_only else _EVERYONE
+        changes[window.starts_at][excused] += 1
+        if window.ends_at < datetime.max:
+            changes[window.ends_at + datetime.resolution][excused] -= 1
+    timeline, running = {datetime.min: _NOBODY}, Counter()
+    for moment in sorted(changes):
+        before = max(running, default=_NOBODY)
+        running += changes[moment]
+        if (excused := max(running, default=_NOBODY)) != before:
+            timeline[moment] = excused
+    return timeline
 
 
 def _excused_by_any(windows: Sequence[Outage]) -> Column:
-    """Rule out most rows by their day, and test the others against a constant array.
-
-    Spelling the windows out as comparisons would make the generated code of a stage too long
-    for the JVM to compile.
-    """
-    days = sorted({date.fromordinal(day) for window in windows for day in _days_of(window)})
-    if not days:
-        return F.lit(0)
-    on_such_day = ", ".join(f"DATE '{day}'" for day in days)
-    listed = ", ".join(map(_window_sql, windows))
-    return F.expr(
-        f"""
-        IF(date(attempt_datetime) IN ({on_such_day})
-           AND exists(array({listed}), w ->
-                      attempt_datetime >= w.starts_at AND attempt_datetime <= w.ends_at
-                      AND (on_carrier = 1 OR NOT w.carrier_only)),
-           1, 0)
-        """
-    )
+    """A binary search of each attempt's time in the timeline, which is a constant of the plan."""
+    timeline = _timeline(windows)
+    moments = ", ".join(f"TIMESTAMP_NTZ '{moment}'" for moment in timeline)
+    steps = ", ".join(str(1 << power) for power in reversed(range(len(timeline).bit_length())))
+    place = f"""aggregate(
+        array({steps}), 0, (at, step) -> IF(get(array({moments}), at + step) <= attempt_datetime, at + step, at)
+    )"""
+    excused = f"array({', '.join(map(str, timeline.values()))})[{place}]"
+    return F.expr(f"IF({excused} >= IF(on_carrier = 1, {_CARRIER}, {_EVERYONE}), 1, 0)")
 
 
 def flag_outages(
@@ -91,14 +100,11 @@ def flag_outages(
     """Add ``on_carrier`` and ``in_outage``.
 
     An attempt is in an outage if it lies in a window for everyone, or in a carrier-only window
-    while one of its phones is with that carrier. The usual short list of windows becomes a
-    predicate, so the attempts are neither joined nor shuffled.
+    while one of its phones is with that carrier. The windows are a list kept by hand. However many
+    and long they are, they become one expression, so the attempts are neither joined nor shuffled.
     """
     attempts = attempts.withColumn("on_carrier", on_carrier(rules))
-    entered = _entered_windows(outages).take(INLINE_WINDOW_DAYS + 1)
-    windows = [*rules.standing_outages, *(Outage(*row) for row in entered)]
-    if sum(len(_days_of(window)) for window in windows) > INLINE_WINDOW_DAYS:
-        return _flag_by_join(attempts, outage_windows(outages, rules))
+    windows = [*rules.standing_outages, *(Outage(*row) for row in _entered_windows(outages).collect())]
     return attempts.withColumn("in_outage", _excused_by_any(windows))
 
 
@@ -109,14 +115,3 @@ def flag_carrier_outages(
     standing = tuple(window for window in rules.standing_outages if window.carrier_only)
     carrier_rules = replace(rules, standing_outages=standing)
     return flag_outages(attempts, outages.where("carrier_only"), carrier_rules)
-
-
-def _flag_by_join(attempts: DataFrame, windows: DataFrame) -> DataFrame:
-    covered = (
-        join_windows(distinct_keys(attempts, "attempt_datetime"), windows)
-        .groupBy("attempt_datetime")
-        .agg(F.bool_and("carrier_only").alias("_carrier_only"))
-    )
-    excused = F.expr("CASE _carrier_only WHEN false THEN 1 WHEN true THEN on_carrier ELSE 0 END")
-    flagged = lookup(attempts, covered, ["attempt_datetime"]).withColumn("in_outage", excused)
-    return flagged.drop("_carrier_only")

@@ -1,8 +1,9 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from doorstep.operators.bugs import explode_routes, flag_bug_reports
-from doorstep.operators.outages import INLINE_WINDOW_DAYS, flag_outages
+from doorstep.operators.outages import flag_outages
 from doorstep.period import Period
 from doorstep.plans.decide import decide_period
 from doorstep.queries import verdicts as queries
@@ -11,7 +12,7 @@ from doorstep.queries.statements import statement
 from doorstep.rules import DEFAULT_RULES
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import IN_OUTAGE, MANIFEST, attempt, unordered, values
+from tests.rows import IN_OUTAGE, MANIFEST, attempt, plan_of, unordered, values
 
 
 def dispute(waypoint, status, sheet="disputes"):
@@ -68,14 +69,17 @@ def test_standing_outages_can_be_switched_off(given):
     assert values(flag_outages(inputs["attempts"], inputs["outages"], rules), "in_outage") == [0]
 
 
-def test_a_long_list_of_outages_gives_the_same_flags(spark, data_dir):
-    starts = [datetime(2022, 9, 26) + timedelta(minutes=97 * n) for n in range(2 * INLINE_WINDOW_DAYS)]
+def test_many_and_endless_outages_give_the_right_flags_without_a_shuffle(spark, data_dir):
+    starts = [datetime(2022, 9, 26) + timedelta(minutes=97 * n) for n in range(1000)]
     outages = [
         {"starts_at": start, "ends_at": start + timedelta(minutes=n % 120), "carrier_only": n % 3 > 0}
         for n, start in enumerate(starts)
     ]
+    outages.append({"starts_at": datetime(2022, 10, 4), "ends_at": datetime.max, "carrier_only": True})
     folder = data_dir(attempts=awkward_tables()["attempts"], outages=outages)
-    assert_matches_sql(queries.flag_outages(spark, folder), statement("flag_outages"), folder)
+    flagged = queries.flag_outages(spark, folder)
+    assert not re.search("Join|Exchange|Generate", plan_of(flagged))
+    assert_matches_sql(flagged, statement("flag_outages"), folder)
 
 
 def test_form_1_goes_by_the_first_answer_and_form_2_by_any(given):
