@@ -12,6 +12,7 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _CELL_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|),)*+"{_QUOTED_TEXT}\z'
+_CONTINUES_QUOTES = rf'\A{_QUOTED_TEXT}(?:"(?:,{_CELL})*+(?:(?<=,)"{_QUOTED_TEXT}|\r?))?\z'
 
 # What a cell must look like to be of a type. The first group is the part that is cast.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -39,14 +40,21 @@ def cell_text(cells: str, position: Column) -> Column:
     return F.replace(F.get(cells, position - 1), F.lit('""'), F.lit('"'))
 
 
+def continues_quotes(line: str) -> Column:
+    """Whether a physical line is valid CSV if it starts inside a quoted cell."""
+    return F.col(line).rlike(_CONTINUES_QUOTES)
+
+
 def ends_in_quotes(line: str, *, starts_in_quotes: bool) -> Column:
     """Whether a physical line leaves a quoted cell open, so that its record goes on.
 
-    Only a quote at the start of a cell opens one. A stray quote thus spoils its own record
-    and not the rest of the file.
+    Only a quote at the start of a cell opens one, and a line that cannot continue an open cell
+    is read afresh. A stray quote thus spoils its own record and not the rest of the file.
     """
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else F.col(line)
-    return text.rlike(_ENDS_IN_QUOTES)
+    afresh = F.col(line).rlike(_ENDS_IN_QUOTES)
+    if not starts_in_quotes:
+        return afresh
+    return F.when(continues_quotes(line), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).otherwise(afresh)
 
 
 def parse_cell(cell: str, kind: str) -> Column:

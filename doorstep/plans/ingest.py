@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doorstep.operators.feeds import (
+    accepted_records,
     fed_attempts,
     rejected_records,
     stored_attempts,
     validate_records,
 )
+from doorstep.operators.keyed import distinct_keys, lookup
+from doorstep.operators.shaping import filter_date_range, union_by_name
+from doorstep.period import ALL_DATES, Period
 from doorstep.plans.workspace import Workspace
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.concurrent import run_together
 from doorstep.runtime.scratch import materialize
-from doorstep.sources.lines import read_feed_files
+from doorstep.sources.lines import read_daily_files, read_feed_files
 
 
 def seed_store(attempts: DataFrame, workspace: Workspace) -> None:
@@ -28,9 +32,18 @@ def seed_store(attempts: DataFrame, workspace: Workspace) -> None:
 def validate_feeds(
     lines: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Type all feed records and put the rejected ones in quarantine. No bad cell stops this."""
-    validated = materialize(validate_records(lines, rules))
-    workspace.quarantine.upsert(rejected_records(validated))
+    """Type all feed records and put the rejected ones in quarantine. No bad cell stops this.
+
+    They take the place of those rejected from an earlier delivery of the same file.
+    """
+    validated, quarantine = materialize(validate_records(lines, rules)), workspace.quarantine
+    changes = rejected = rejected_records(validated)
+    if quarantine.exists():
+        delivered = distinct_keys(lines, "file_name")
+        earlier = quarantine.read(lambda rows: lookup(rows, delivered, ["file_name"], "left_semi"))
+        mended = lookup(earlier.select(*quarantine.keys), rejected, quarantine.keys, "left_anti")
+        changes = union_by_name([rejected, mended])
+    quarantine.upsert(changes, removed="rejection IS NULL")
     return validated.drop("line")
 
 
@@ -50,9 +63,21 @@ def ingest_lines(
     if start_from is not None:
         steps.append(lambda: seed_store(start_from, workspace))
     validated, *_ = run_together(workspace.spark, *steps)
-    workspace.attempts.replace_days(fed_attempts(validated))
+    workspace.attempts.add_sources(fed_attempts(validated), "origin", whole_days=True)
 
 
 def ingest_files(paths: Sequence[str], workspace: Workspace, rules: Rules = DEFAULT_RULES) -> None:
     """Ingest CSV feeds given as files, folders or glob patterns."""
     ingest_lines(read_feed_files(workspace.spark, paths), workspace, rules)
+
+
+def attempts_from_daily_files(
+    folder: str, workspace: Workspace, period: Period = ALL_DATES, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The attempts of a period from a folder of CSV files that are named for their days.
+
+    Each file is read by its own header, and rejected records go to the quarantine. Unlike an
+    ingest this keeps repeated records and leaves the raw store alone.
+    """
+    validated = validate_feeds(read_daily_files(workspace.spark, folder, period), workspace, rules)
+    return filter_date_range(accepted_records(validated), period)

@@ -21,7 +21,7 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_DAY_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv"
+DAY_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv"
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -66,8 +66,9 @@ def write_day_files(attempts: DataFrame, path: str) -> None:
             folder.rename(name, f"{name.removeprefix('day=')}.csv")
 
 
-def _names_day_in(name: str, period: Period) -> bool:
-    match = re.fullmatch(_DAY_NAME, name)
+def names_day_in(name: str, period: Period, pattern: str = DAY_NAME) -> bool:
+    """Whether a file name fits the pattern, with a real day of the period as its group."""
+    match = re.fullmatch(pattern, name)
     try:
         return match is not None and date.fromisoformat(match[1]) in period
     except ValueError:
@@ -79,13 +80,14 @@ def scan_date_range(
 ) -> DataFrame:
     """Read the files or folders in ``path`` that are named for a day of the period.
 
-    No other entry is opened. ``file_date`` is the day in the name. Empty text becomes null.
+    No other entry is opened. ``file_date`` is the day in the name. Empty text becomes null. This is
+    for what ``write_day_files`` wrote; ``lines.read_daily_files`` reads files of any layout.
     """
     folder = Folder(spark, path)
-    entries = [folder / name for name in folder.names() if _names_day_in(name, period)]
+    entries = [folder / name for name in folder.names() if names_day_in(name, period)]
     if not entries:
         return no_rows(spark, schema).withColumn("file_date", F.lit(None).cast("date"))
     rows = read_csv(spark, entries, schema, keep_empty_text=False)
     file_path = rows.metadataColumn("_metadata")["file_path"]
-    day = F.regexp_extract(file_path, f"/{_DAY_NAME}(/[^/]*)?$", 1)
+    day = F.regexp_extract(file_path, f"/{DAY_NAME}(/[^/]*)?$", 1)
     return rows.withColumn("file_date", day.cast("date"))

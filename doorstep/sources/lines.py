@@ -5,6 +5,9 @@ keeps neither the text nor the number of a damaged record. Here files are read a
 physical lines instead. All that a block needs from the blocks before it is whether they left
 a quoted cell open and how many records they held, so each block works out both cases and a
 window over one summary row per block picks the right one.
+
+A *run* is a line and those that continue a cell which it left open. It is one record if that cell
+is properly closed. Otherwise the quote was a slip, and each of its lines is a record of its own.
 """
 
 from __future__ import annotations
@@ -15,10 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doorstep.functions.cells import ends_in_quotes
+from doorstep.functions.cells import continues_quotes, ends_in_quotes
 from doorstep.operators.keyed import lookup
-from doorstep.runtime.files import Folder
+from doorstep.operators.sampling import number_rows
+from doorstep.period import Period
+from doorstep.runtime.files import Folder, literal_path
+from doorstep.runtime.frames import no_rows
 from doorstep.runtime.scratch import materialize
+from doorstep.schemas import TABLES, ddl
+from doorstep.sources.csv import DAY_NAME, names_day_in
+
+# A quote that stays open for more lines than this counts as never closed.
+MAX_RECORD_LINES = 100_000
 
 
 def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
@@ -42,7 +53,7 @@ def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _numbered_within_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Physical lines, with the records so far in their block if it starts closed or open."""
+    """Physical lines, with the runs so far in their block if it starts closed or open."""
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -50,20 +61,22 @@ def _numbered_within_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFr
         "value",
         ends_in_quotes("value", starts_in_quotes=False).alias("opens"),
         ends_in_quotes("value", starts_in_quotes=True).alias("stays_open"),
+        continues_quotes("value").alias("fits"),
     )
     in_block = Window.partitionBy("file_name", "block").orderBy("place")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         _chain_quotes(lines, in_block)
-        .withColumn("continues", F.lag("run_stays_open", 1, True).over(in_block))
-        .withColumn("if_closed", F.count_if(~F.col("starts_open")).over(so_far))
-        .withColumn("if_open", F.count_if(~F.col("continues")).over(so_far))
-        .drop("opens", "stays_open", "starts_open", "continues")
+        .withColumn("joins_if_closed", F.col("fits") & F.col("starts_open"))
+        .withColumn("joins_if_open", F.col("fits") & F.lag("run_stays_open", 1, True).over(in_block))
+        .withColumn("if_closed", F.count_if(~F.col("joins_if_closed")).over(so_far))
+        .withColumn("if_open", F.count_if(~F.col("joins_if_open")).over(so_far))
+        .drop("opens", "stays_open", "starts_open", "fits")
     )
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per CSV record: the URI as ``file_name``, ``line_no`` from 1, and the ``line``."""
+def _numbered_runs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Physical lines, with the number of their run in its file as ``line_no``."""
     lines = materialize(_numbered_within_blocks(spark, paths))
     blocks = lines.groupBy("file_name", "block").agg(
         F.max_by("run_opens", "place").alias("opens"),
@@ -79,12 +92,43 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "starts_open",
         (F.sum(records).over(in_file) - records).alias("records_before"),
     )
+    return lookup(lines, materialize(starts), ["file_name", "block"], "inner").select(
+        "file_name",
+        (F.col("records_before") + records).alias("line_no"),
+        "block",
+        "place",
+        "value",
+        F.expr("IF(starts_open, joins_if_open, joins_if_closed) AS joins"),
+        F.expr("IF(starts_open, run_stays_open, run_opens) AS ends_open"),
+    )
+
+
+def _renumber(records: DataFrame) -> DataFrame:
+    numbered = number_rows(records, ["file_name", "line_no", "block", "place"])
+    firsts = materialize(numbered.groupBy("file_name").agg(F.min("position").alias("first")))
+    return lookup(numbered, firsts, ["file_name"], "inner").withColumn("line_no", F.expr("position - first + 1"))
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """One row per CSV record: the URI as ``file_name``, ``line_no`` from 1, and the ``line``."""
+    run = ["file_name", "line_no"]
+    lines = _numbered_runs(spark, paths)
+    spanning = lines.where("joins OR ends_open")
+    unclosed = F.expr(f"bool_and(ends_open) OR count(*) > {max_record_lines} AS unclosed")
+    slips = materialize(spanning.groupBy(*run).agg(unclosed).where("unclosed"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
-    return materialize(
-        lookup(lines, materialize(starts), ["file_name", "block"], "inner")
-        .groupBy("file_name", (F.col("records_before") + records).alias("line_no"))
-        .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), "\r\\z", "").alias("line"))
+    joined = lookup(spanning, slips, run, "left_anti").groupBy(*run)
+    records = lines.where("NOT (joins OR ends_open)").unionByName(
+        joined.agg(F.array_join(in_order["value"], "\n").alias("value")), allowMissingColumns=True
     )
+    if not slips.isEmpty():
+        records = _renumber(records.unionByName(lookup(spanning, slips, run, "left_semi")))
+    return records.select(*run, F.regexp_replace("value", "\r\\z", "").alias("line"))
+
+
+def _named_by_file(lines: DataFrame) -> DataFrame:
+    name = "url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B'))"
+    return lines.withColumn("file_name", F.expr(name))
 
 
 def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -92,10 +136,21 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A feed is known by its file name, wherever it lies.
     """
-    paths = sorted({path for pattern in paths for path in Folder(spark, pattern).matches()})
+    paths = sorted({literal_path(path) for pattern in paths for path in Folder(spark, pattern).matches()})
     names = Counter(uri.rsplit("/", 1)[-1] for uri in spark.read.text(paths).inputFiles())
     repeated = sorted(name for name, files in names.items() if files > 1)
     if repeated:
         raise ValueError(f"Different feed files have the same name: {', '.join(repeated)}")
-    name = "url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B'))"
-    return read_lines(spark, paths).withColumn("file_name", F.expr(name))
+    return _named_by_file(read_lines(spark, paths))
+
+
+def read_daily_files(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """The records of the files in a folder whose name ends in a day of the period.
+
+    No other file is opened.
+    """
+    folder = Folder(spark, path)
+    names = [name for name in folder.names() if names_day_in(name, period, f"(?s:.*){DAY_NAME}")]
+    if not names:
+        return no_rows(spark, ddl(TABLES["feed_lines"]))
+    return _named_by_file(read_lines(spark, [literal_path(folder / name) for name in names]))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.operators.shaping import filter_date_range
+from doorstep.operators.shaping import filter_date_range, union_by_name
 from doorstep.period import ALL_DATES, Period
 from doorstep.runtime.frames import no_rows
 from doorstep.sources.versions import Version, VersionedFolder
@@ -19,6 +20,20 @@ class NoRowsError(ValueError):
     """A table that must not be emptied was left as it was."""
 
 
+def _partition_of(name: str) -> str:
+    """A part is named for its partition, with a suffix after a slash if that can have several."""
+    return name.partition("/")[0]
+
+
+def _parts_of(version: Version, partitions: Iterable[object]) -> list[str]:
+    wanted = set(map(str, partitions))
+    return [part for name, part in version.parts.items() if _partition_of(name) in wanted]
+
+
+def _parts_besides(version: Version, partitions: Collection[str]) -> dict[str, str]:
+    return {name: part for name, part in version.parts.items() if _partition_of(name) not in partitions}
+
+
 class _ParquetTable(VersionedFolder):
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, so that it can be read before the first write."""
@@ -27,11 +42,20 @@ class _ParquetTable(VersionedFolder):
             self.publish(base, {}, schema=schema.jsonValue())
 
     def _scan(self, parts: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [self.root / part for part in parts]
-        if not paths:
+        # One scan can read only folders that are partitioned alike.
+        by_depth = defaultdict(list)
+        for part in parts:
+            by_depth[part.count("/")].append(self.root / part)
+        if not by_depth:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        return union_by_name([reader.parquet(*paths).selectExpr(*schema.names) for paths in by_depth.values()])
+
+    def _folders(self, part: str, column: str) -> dict[str, str]:
+        """The partition folders below a part, by their value."""
+        prefix = f"{column}="
+        folders = (name for name in self.root.names(part) if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{part}/{name}" for name in folders}
 
     @staticmethod
     def _schema(version: Version) -> StructType:
@@ -64,14 +88,13 @@ class DayTable(_ParquetTable):
     def read(self, period: Period = ALL_DATES) -> DataFrame:
         """The rows of a period. The folders of other days are not even listed."""
         version = self.published()
-        parts = [part for day, part in version.parts.items() if _may_lie_in(day, period)]
+        parts = [part for name, part in version.parts.items() if _may_lie_in(_partition_of(name), period)]
         return filter_date_range(self._scan(parts, self._schema(version)), period, self.DAY)
 
     def read_days(self, days: Iterable[date | str]) -> DataFrame:
         """The rows of single days."""
         version = self.published()
-        parts = [version.parts[str(day)] for day in days if str(day) in version.parts]
-        return self._scan(parts, self._schema(version))
+        return self._scan(_parts_of(version, days), self._schema(version))
 
     def replace_days(self, rows: DataFrame) -> list[str]:
         """Replace every day that has rows here, all at once, and return these days.
@@ -80,12 +103,27 @@ class DayTable(_ParquetTable):
         """
         base, part = self.current(), self.new_part()
         rows.hint("rebalance", self.DAY).write.partitionBy(self.DAY).parquet(self.root / part)
-        prefix = f"{self.DAY}="
-        folders = (name for name in self.root.names(part) if name.startswith(prefix))
-        written = {name.removeprefix(prefix): f"{part}/{name}" for name in folders}
-        self.publish(base, {**base.parts, **written}, schema=rows.schema.jsonValue())
+        written = self._folders(part, self.DAY)
+        self.publish(base, _parts_besides(base, written) | written, schema=rows.schema.jsonValue())
         return list(written)
 
+    def add_sources(self, rows: DataFrame, source: str, *, whole_days: bool = False) -> None:
+        """Give each day one part per value of the column ``source``, without reading the table.
+
+        Such a part replaces the day's earlier one of the same source, and what ``replace_days``
+        wrote for that day. The parts of other sources stay as they are, unless ``whole_days`` is set.
+        """
+        base, part = self.current(), self.new_part()
+        split = rows.withColumn("_source", F.md5(source)).hint("rebalance", self.DAY, "_source")
+        split.write.partitionBy(self.DAY, "_source").parquet(self.root / part)
+        days = self._folders(part, self.DAY)
+        parts = {name: path for name, path in base.parts.items() if name not in days}
+        if whole_days:
+            parts = _parts_besides(base, days)
+        for day, folder in days.items():
+            parts |= {f"{day}/{digest}": path for digest, path in self._folders(folder, "_source").items()}
+        self.publish(base, parts, schema=rows.schema.jsonValue())
+
 
 def _may_lie_in(day: str, period: Period) -> bool:
     try:
@@ -97,29 +135,34 @@ def _may_lie_in(day: str, period: Period) -> bool:
 class KeyedTable(_ParquetTable):
     """A table with one row per key, for frequent small upserts.
 
-    An upsert writes only the changed rows, and reading keeps the newest row of each key. Once
-    ``max_parts`` upserts have piled up they are merged, so a key never has more rows than that.
+    An upsert writes only the changed rows, and reading keeps the newest row of each key.
+    ``partition_by`` is SQL for a date or number that stays the same for a key. Once ``max_parts``
+    upserts have piled up in a partition, that one is merged and the others are left alone.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = 16
+        self, spark: SparkSession, root: str, keys: Sequence[str], partition_by: str = "0", max_parts: int = 16
     ) -> None:
         super().__init__(spark, root)
         self.keys = list(keys)
+        self.partition_by = partition_by
         self.max_parts = max_parts
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+    def read(
+        self, only: Callable[[DataFrame], DataFrame] | None = None, partitions: Iterable[object] | None = None
+    ) -> DataFrame:
+        """The current rows of some partitions, by default all. Other folders are not even listed.
 
         ``only`` picks rows before the newest of each key is found, which spares the others a
         shuffle. It may look only at columns that stay the same for a key.
         """
         version = self.published()
-        schema = self._schema(version).add("_version", "long").add("_removed", "boolean")
-        rows = self._scan(version.parts.values(), schema)
+        parts = list(version.parts.values()) if partitions is None else _parts_of(version, partitions)
+        rows = self._scan(parts, self._schema(version).add("_version", "long").add("_removed", "boolean"))
         if only is not None:
             rows = only(rows)
-        if len(version.parts) > 1:
+        writes = {part.partition("/")[0] for part in parts}
+        if len(writes) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
         return rows.where("NOT _removed").drop("_version", "_newest", "_removed")
@@ -133,8 +176,11 @@ class KeyedTable(_ParquetTable):
         base = self.current()
         columns = self._schema(base).names if base.number else rows.columns
         self._add(base, base.parts, rows, columns, removed)
-        if len(base.parts) + 1 >= self.max_parts:
-            self.replace(self.read())
+
+        grown = self.current()
+        piles = Counter(map(_partition_of, grown.parts))
+        if crowded := {partition for partition, parts in piles.items() if parts >= self.max_parts}:
+            self._add(grown, _parts_besides(grown, crowded), self.read(partitions=crowded), columns, "false")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -150,7 +196,7 @@ class KeyedTable(_ParquetTable):
     ) -> None:
         number, part = base.number + 1, self.new_part()
         stamps = f"{number}L AS _version", f"({removed}) IS TRUE AS _removed"
-        rows = rows.selectExpr(*columns, *stamps)
-        rows.write.parquet(self.root / part)
-        schema = rows.schema[: len(columns)]
-        self.publish(base, {**kept, str(number): part}, schema=schema.jsonValue())
+        rows = rows.selectExpr(*columns, *stamps, f"{self.partition_by} AS _partition")
+        rows.hint("rebalance", "_partition").write.partitionBy("_partition").parquet(self.root / part)
+        written = {f"{value}/{number}": path for value, path in self._folders(part, "_partition").items()}
+        self.publish(base, {**kept, **written}, schema=rows.schema[: len(columns)].jsonValue())

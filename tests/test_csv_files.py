@@ -17,7 +17,7 @@ from doorstep.queries.common import decided
 from doorstep.rules import STANDARD_REASONS
 from doorstep.sources.csv import read_csv, scan_date_range, write_csv, write_day_files
 from doorstep.sources.inputs import Inputs, scan_table
-from doorstep.sources.lines import read_feed_files
+from doorstep.sources.lines import read_feed_files, read_lines
 from tests.rows import attempt, frame, unordered, values
 
 TRICKY = 'a,"\n\r\\ #é🚚\t'
@@ -61,6 +61,16 @@ def test_records_are_found_wherever_a_file_is_cut(spark, tmp_path, configure, li
     assert values(lines, "file_name", "line_no", "line", by="line_no") == expected
 
 
+@pytest.mark.parametrize("block_bytes", ["16", "1m"])
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path, configure, block_bytes):
+    records = ['1,"open', "2,plain", '3,"quoted, too"', '4,"open', '5,"two\nlines"', '6,"too', "many", "lines", 'here"']
+    records += ['7,"open', '8,""']
+    (tmp_path / "feed.csv").write_text("\n".join(records))
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    lines = read_lines(spark, [str(tmp_path / "feed.csv")], max_record_lines=3)
+    assert values(lines, "line_no", "line", by="line_no") == list(enumerate(records, 1))
+
+
 def test_two_feeds_of_one_name_are_refused(spark, tmp_path):
     for desk in ("north", "south"):
         (tmp_path / desk).mkdir()
@@ -117,3 +127,10 @@ def test_a_damaged_sheet_stops_the_job(spark, tmp_path):
     (tmp_path / "disputes.csv").write_text("waypoint_id,Status\n1,no\n2,Corrected,extra\n")
     with pytest.raises(ValueError, match="Record 3"):
         scan_table(spark, str(tmp_path / "disputes.csv"), "disputes")
+
+
+def test_cells_that_do_not_fit_their_type_are_reported(spark, tmp_path):
+    path = tmp_path / "extract.csv"
+    path.write_text('hub_id,volume_date,volume\n1,2022-12-05T00:00:00,5\n1,2022-12-06,\n1,2022-12-07,"1,200"\n')
+    with pytest.raises(ValueError, match="Record 2 .* volume_date: 2022-12-05T00:00:00\nRecord 4 .* volume: 1,200$"):
+        scan_table(spark, str(path), "hub_volume")

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from doorstep.plans.ingest import ingest_files, seed_store
-from doorstep.streaming.ingest import ingest_landing_folder
+from doorstep.period import Period
+from doorstep.plans.ingest import attempts_from_daily_files, ingest_files, seed_store
+from doorstep.sources.lines import read_feed_files
+from doorstep.streaming.ingest import add_feeds, ingest_landing_folder
 from doorstep.streaming.runs import drain
 from tests.rows import attempt, unordered
 
@@ -68,3 +70,49 @@ def test_files_may_land_in_any_order_and_twice(landing, workspace, tmp_path):
         (landing / str(number) / name).write_text(FEEDS[name], encoding="utf-8")
         drain(ingest_landing_folder(f"{landing}/*", workspace), str(tmp_path / "checkpoint"))
     assert_ingested(workspace)
+
+
+def test_a_further_file_of_a_day_leaves_the_stored_ones_untouched(spark, landing, workspace):
+    for name, text in FEEDS.items():
+        (landing / name).write_text(text, encoding="utf-8")
+    ingest_files([str(landing / "friday.csv")], workspace)
+    before = set(workspace.attempts.read().inputFiles())
+    add_feeds(read_feed_files(spark, [str(landing / "saturday.csv")]), workspace)
+    assert before < set(workspace.attempts.read().inputFiles())
+    assert_ingested(workspace)
+
+
+def test_an_unclosed_quote_costs_one_record_until_the_file_is_corrected(tmp_path, workspace):
+    header = "order_id,waypoint_id,hub_id,tracking_id,attempt_date,reason\n"
+    corrected = header + "".join(f"{n},{n},1,P{n},2022-12-12,reason {n}\n" for n in range(1000))
+    path = tmp_path / "feed.csv"
+    path.write_text(corrected.replace("reason 2\n", '"reason 2\n'))
+    ingest_files([str(path)], workspace)
+    stored = workspace.attempts.read()
+    assert stored.where("row_id = order_id + 2").count() == stored.count() == 999
+    assert unordered(workspace.quarantine.read()) == [("feed.csv", 4, "malformed", '2,2,1,P2,2022-12-12,"reason 2')]
+
+    path.write_text(corrected)
+    ingest_files([str(path)], workspace)
+    assert (workspace.attempts.read().count(), workspace.quarantine.read().count()) == (1000, 0)
+
+
+def test_daily_files_are_chosen_by_name_and_read_by_their_own_headers(tmp_path, workspace):
+    current = "Không có cuộc gọi thành công,order_id,waypoint_id,hub_id,tracking_id,attempt_date\n"
+    files = {
+        "2022-11-11.csv": FEEDS["friday.csv"],
+        "north [2] 2022-11-12.csv": f"{current}1,4,4,5,P4,2022-11-12\n0,5,5,5,P5,2022-11-13\n",
+        "empty 2022-11-12.csv": current,
+        **dict.fromkeys(["2022-11-13.csv", "2022-02-30.csv", "backup.csv"], "never\nopened,at all\n"),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    attempts = attempts_from_daily_files(str(tmp_path), workspace, Period(last=date(2022, 11, 12)))
+    assert unordered(attempts.select("tracking_id", "row_id", "no_connected_call")) == [
+        ("P1", 2, "0"),
+        ("P1", 3, "1"),
+        ("P2", 4, "-"),
+        ("P4", 2, "1"),
+    ]
+    assert unordered(workspace.quarantine.read().drop("line")) == [("2022-11-11.csv", 5, "hub_id")]
+    assert attempts_from_daily_files(str(tmp_path), workspace, Period(date(2030, 1, 1))).count() == 0

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from doorstep.period import Period
 from doorstep.runtime.concurrent import run_together
 from doorstep.runtime.files import Folder
-from doorstep.runtime.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_root
+from doorstep.runtime.scratch import (
+    CHECKPOINT_SETTING,
+    Succession,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
 from doorstep.sources.tables import DayTable, KeyedTable, Table
 from tests.rows import frame, unordered
 
@@ -77,6 +83,24 @@ def test_upserts_replace_remove_and_survive_merging(spark, tmp_path):
         assert len(table.current().parts) < 3
 
 
+def test_only_the_partition_that_upserts_pile_up_in_is_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["attempt_date"], "attempt_date", max_parts=3)
+    table.upsert(days(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    untouched = table.read(partitions=[MONDAY]).inputFiles()
+    for n in (4, 5):
+        table.upsert(days(spark, (TUESDAY, n), (None, n)))
+    assert table.read(partitions=[MONDAY]).inputFiles() == untouched and len(table.current().parts) == 3
+    assert unordered(table.read()) == [(None, 5), (MONDAY, 1), (TUESDAY, 5)]
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    steps = Succession(spark)
+    first = steps.materialize(spark.range(3))
+    files = first.inputFiles()
+    assert steps.materialize(first.selectExpr("id + 1 AS id")).count() == 3
+    assert not any(Folder(spark, path).has("") for path in files)
+
+
 def session_on(master, **settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
