@@ -50,7 +50,7 @@ def stream_latest_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume history after all versions of all hub-days have arrived in no order."""
-    table = KeyedTable(spark, scratch_folder(spark), VOLUME_KEY)
+    table = KeyedTable(spark, scratch_folder(spark), VOLUME_KEY, "trunc(volume_date, 'month')")
     versions = Replayed(Inputs(spark, data_dir)["hub_volume"], VERSION_ORDER)
     replay(lambda rows: ingest.keep_volume_history(rows, table), versions)
     return table.read().drop("row_seq")
@@ -61,7 +61,7 @@ def stream_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     live = verdicts.LiveVerdicts(spark, scratch_folder(spark), inputs.evidence())
     replay(live.follow, _attempts(inputs, verdicts.VERDICT_FIELDS))
-    return live.read()
+    return live.read().drop("origin")
 
 
 def stream_dispute_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_hub_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hub_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed attempts, fake fails, undecided attempts and active drivers per hub and hour."""
-    table = KeyedTable(spark, scratch_folder(spark), hubs.HUB_HOUR)
+    table = KeyedTable(spark, scratch_folder(spark), hubs.HUB_HOUR, "trunc(date(hour_start), 'week')")
     attempts = _attempts(Inputs(spark, data_dir), hubs.HOURLY_FIELDS)
     replay(lambda rows: hubs.keep_hub_hours(rows, table), attempts)
     return table.read()
@@ -109,7 +109,7 @@ def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda rows: model.queue_suspects(rows, codes, fail_rates, location, queue),
         _attempts(inputs, model.SCORED_FIELDS),
     )
-    return spark.read.schema(ddl(model.QUEUE)).parquet(queue)
+    return spark.read.schema(ddl(model.QUEUE)).parquet(queue).drop("origin")
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,7 +27,12 @@ from doorstep.streaming.runs import each_batch
 _SESSION = ("driver_id", "first_time")
 _SLOT = ("driver_id", "slot")
 _MARKS = "driver_id bigint, attempt_datetime timestamp_ntz, waypoint_id bigint"
-_SESSIONS = "driver_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, attempts bigint"
+_SESSIONS = "driver_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, attempts bigint, day date"
+_EACH_DAY = "explode(sequence(date(first_time), date(last_time))) AS day"
+
+
+def _days(spans: DataFrame) -> set[date]:
+    return {day for (day,) in spans.selectExpr(_EACH_DAY).distinct().collect()}
 
 
 class LiveBursts:
@@ -32,15 +40,16 @@ class LiveBursts:
 
     Spark's session windows need a watermark to emit anything and cannot count distinct ids.
     Here a batch reopens only the stored sessions next to its marks, works them out again with
-    the new marks, and retires those that were merged into an earlier one.
+    the new marks, and retires those that were merged into an earlier one. Marks are stored by
+    day, and a session under each day that it covers, so a batch opens only the days around it.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS
     ) -> None:
         self.gap_seconds = gap_seconds
-        self.marks = KeyedTable(spark, f"{root}/marks", MARK_COLUMNS)
-        self.sessions = KeyedTable(spark, f"{root}/sessions", _SESSION)
+        self.marks = KeyedTable(spark, f"{root}/marks", MARK_COLUMNS, "date(attempt_datetime)")
+        self.sessions = KeyedTable(spark, f"{root}/sessions", [*_SESSION, "day"], "day")
         self.marks.create_if_missing(StructType.fromDDL(_MARKS))
         self.sessions.create_if_missing(StructType.fromDDL(_SESSIONS))
 
@@ -49,19 +58,23 @@ class LiveBursts:
 
     def read(self, attempts: int = BURST_ATTEMPTS) -> DataFrame:
         """The sessions with at least that many distinct waypoints."""
-        return fail_bursts(self.sessions.read(), attempts)
+        return fail_bursts(self.sessions.read().where("day = date(first_time)").drop("day"), attempts)
 
     def add(self, marks: DataFrame) -> None:
         # The marks are stored first, so the marks of a stored session are never missing.
         self.marks.upsert(marks.distinct())
         new_slots = self._slotted(marks).select(*_SLOT).distinct()
-        reopened = materialize(self._sessions_near(new_slots))
+        reach = f"INTERVAL {2 * self.gap_seconds} SECONDS"
+        around = _days(
+            marks.selectExpr(f"attempt_datetime - {reach} AS first_time", f"attempt_datetime + {reach} AS last_time")
+        )
+        reopened = materialize(self._sessions_near(new_slots, around))
         slots = self._spread(reopened, margin=0).select(*_SLOT).union(new_slots).distinct()
         nearby = self.marks.read(
-            lambda rows: lookup(self._slotted(rows), slots, _SLOT, "left_semi")
+            lambda rows: lookup(self._slotted(rows), slots, _SLOT, "left_semi"), around | _days(reopened)
         )
-        found = find_sessions(nearby, self.gap_seconds)
-        changes = found.join(reopened.select(*_SESSION), list(_SESSION), "full")
+        found = find_sessions(nearby, self.gap_seconds).selectExpr("*", _EACH_DAY)
+        changes = found.join(reopened.selectExpr(*_SESSION, _EACH_DAY), self.sessions.keys, "full")
         self.sessions.upsert(changes, removed="attempts IS NULL")
 
     def _slotted(self, marks: DataFrame) -> DataFrame:
@@ -72,9 +85,9 @@ class LiveBursts:
         first, last = (time_slot(end, self.gap_seconds) for end in ("first_time", "last_time"))
         return sessions.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
 
-    def _sessions_near(self, slots: DataFrame) -> DataFrame:
+    def _sessions_near(self, slots: DataFrame, days: Collection[date]) -> DataFrame:
         """The stored sessions that a mark in one of these slots could extend."""
         drivers = slots.select("driver_id").distinct()
-        stored = self.sessions.read(lambda rows: lookup(rows, drivers, ["driver_id"], "left_semi"))
+        stored = self.sessions.read(lambda rows: lookup(rows, drivers, ["driver_id"], "left_semi"), days)
         near = lookup(self._spread(stored, margin=1), slots, _SLOT, "left_semi")
-        return near.drop("slot").distinct()
+        return near.drop("slot", "day").distinct()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from doorstep.operators.volume import join_volume
 from doorstep.rules import DEFAULT_RULES, UNDECIDED, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.sources.tables import KeyedTable
-from doorstep.streaming.runs import each_batch, upsert_into
+from doorstep.streaming.runs import each_batch_with_days, upsert_into
 
 HUB_HOUR = ("hub_id", "hour_start")
 
@@ -35,6 +36,7 @@ _HOURLY = {
     "drivers": Distinct("driver_id"),
 }
 
+_DAY = "first_attempt_date"
 _ORDER = ("tracking_id", "hub_id", "order_id")
 _ORDERS = (
     "tracking_id string, hub_id bigint, order_id bigint, first_attempt_date date, fake_fail boolean"
@@ -96,43 +98,41 @@ class LiveHubIndex:
 
     A late attempt can move its whole parcel to an earlier day, which a streaming aggregate
     cannot take back. So a second table records the day that each order counts toward, and a
-    batch recounts just the hub-days that its parcels leave or join.
+    batch recounts just the hub-days that its parcels leave or join. Both tables are partitioned
+    by that day, and a batch opens only the days on which its parcels were attempted.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, volume: DataFrame, rules: Rules = DEFAULT_RULES
     ) -> None:
         self.volume, self.rules = volume, rules
-        self.orders = KeyedTable(spark, f"{root}/orders", [*_ORDER, "first_attempt_date"])
-        self.hub_days = KeyedTable(spark, f"{root}/hub_days", HUB_DAY)
+        self.orders = KeyedTable(spark, f"{root}/orders", [*_ORDER, _DAY], _DAY)
+        self.hub_days = KeyedTable(spark, f"{root}/hub_days", HUB_DAY, _DAY)
         self.orders.create_if_missing(StructType.fromDDL(_ORDERS))
         self.hub_days.create_if_missing(StructType.fromDDL(_HUB_DAYS))
 
     def follow(self, attempts: DataFrame) -> DataStreamWriter:
-        return each_batch(self.orders_of(attempts), self.add)
+        orders = resolve_attempts(attempts, self.rules).selectExpr(
+            *_ORDER, f"attempt_date AS {_DAY}", f"({IS_FAKE_FAIL}) IS TRUE AS fake_fail"
+        )
+        return each_batch_with_days(orders, ["tracking_id"], _DAY, self._add)
 
     def read(self) -> DataFrame:
         return self.hub_days.read()
 
-    def orders_of(self, attempts: DataFrame) -> DataFrame:
-        """What ``add`` needs to know of each attempt."""
-        return resolve_attempts(attempts, self.rules).selectExpr(
-            *_ORDER, "attempt_date AS first_attempt_date", f"({IS_FAKE_FAIL}) IS TRUE AS fake_fail"
-        )
-
-    def add(self, new: DataFrame) -> None:
+    def _add(self, new: DataFrame, days: Collection[date]) -> None:
         # The hub-days are written first. If the job stops in between, the orders still show
         # the days that the parcels came from, and the repeated batch recounts the same ones.
-        orders = materialize(self._orders_of_parcels(new))
-        self.hub_days.upsert(self._recount(orders), removed="total_orders = 0")
+        orders = materialize(self._orders_of_parcels(new, days))
+        self.hub_days.upsert(self._recount(orders, days), removed="total_orders = 0")
         places = "stack(2, first_attempt_date, false, left_day, true)"
         moves = orders.selectExpr(*_ORDER, "fake_fail", f"{places} AS (first_attempt_date, gone)")
         self.orders.upsert(moves.where("first_attempt_date IS NOT NULL"), removed="gone")
 
-    def _orders_of_parcels(self, new: DataFrame) -> DataFrame:
+    def _orders_of_parcels(self, new: DataFrame, days: Collection[date]) -> DataFrame:
         """All orders of the batch's parcels as they are now, and the ``left_day`` of moved ones."""
         parcels = distinct_keys(new, "tracking_id")
-        stored = self.orders.read(lambda rows: lookup(rows, parcels, ["tracking_id"], "left_semi"))
+        stored = self.orders.read(lambda rows: lookup(rows, parcels, ["tracking_id"], "left_semi"), days)
         known = union_by_name([stored.selectExpr("*", "first_attempt_date AS stored_day"), new])
         first_days = known.groupBy("tracking_id").agg(F.min("first_attempt_date").alias("day"))
         orders = known.groupBy(*_ORDER).agg(
@@ -142,10 +142,10 @@ class LiveHubIndex:
             *_ORDER, "fake_fail", "day AS first_attempt_date", "nullif(stored_day, day) AS left_day"
         )
 
-    def _recount(self, orders: DataFrame) -> DataFrame:
+    def _recount(self, orders: DataFrame, days: Collection[date]) -> DataFrame:
         """The figures of all hub-days that these orders count toward or have left."""
-        days = "explode(array_compact(array(first_attempt_date, left_day))) AS first_attempt_date"
-        touched = orders.selectExpr(days, "hub_id").distinct()
+        either = "explode(array_compact(array(first_attempt_date, left_day))) AS first_attempt_date"
+        touched = orders.selectExpr(either, "hub_id").distinct()
         parcels = distinct_keys(orders, "tracking_id")
 
         def of_other_parcels(rows: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ class LiveHubIndex:
             return lookup(rows, parcels, ["tracking_id"], "left_anti")
 
         counts = distinct_counts(
-            union_by_name([self.orders.read(of_other_parcels), orders, touched]),
+            union_by_name([self.orders.read(of_other_parcels, days), orders, touched]),
             HUB_DAY,
             {
                 "total_orders": Distinct("order_id"),

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from doorstep.operators.bugs import PARCEL_FLAGS, ROUTE_FLAGS, accepted_routes, apply_bug_marks
-from doorstep.operators.claims import DISPUTE_ORDER, is_upheld, listed_disputes
+from doorstep.operators.bugs import (
+    PARCEL_FLAGS,
+    ROUTE_FLAGS,
+    accepted_parcels,
+    accepted_routes,
+    apply_bug_marks,
+)
+from doorstep.operators.claims import (
+    DISPUTE_FLAGS,
+    DISPUTE_ORDER,
+    REVIEW_FLAGS,
+    is_upheld,
+    listed_disputes,
+    waypoint_marks,
+)
 from doorstep.operators.cleaning import IS_FAKE_FAIL, RESULT_FIELDS, resolve_attempts
-from doorstep.operators.keyed import distinct_keys, find_hot_keys, mark
+from doorstep.operators.feeds import with_origin
+from doorstep.operators.keyed import distinct_keys, find_hot_keys, mark, require_row_ids
+from doorstep.operators.outages import flag_outages
 from doorstep.operators.shaping import union_by_name
-from doorstep.operators.verdicts import Evidence, final_pod_verdict, final_verdict, weigh_evidence
+from doorstep.operators.verdicts import Evidence, final_pod_verdict, final_verdict
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import VERDICT_COLUMNS, VERDICT_FLAGS, ddl
 from doorstep.sources.tables import KeyedTable
-from doorstep.streaming.runs import each_batch, upsert_into
+from doorstep.streaming.runs import each_batch_with_days, upsert_into
 
 # What a verdict reads of an attempt besides its row id.
 VERDICT_FIELDS = (*RESULT_FIELDS, "route_id", "attempt_datetime", "driver_contact", "callee")
@@ -26,6 +44,7 @@ VERDICT_FIELDS = (*RESULT_FIELDS, "route_id", "attempt_datetime", "driver_contac
 _SHARED = ("first_attempt_date", *PARCEL_FLAGS, *ROUTE_FLAGS)
 
 _STORED = {
+    "origin": "string",
     "row_id": "bigint",
     "waypoint_id": "bigint",
     "tracking_id": "string",
@@ -44,29 +63,40 @@ def _with_verdicts(flagged: DataFrame) -> DataFrame:
 class LiveVerdicts:
     """A table of verdicts that always equals deciding all attempts so far in one go.
 
-    A batch is first decided on its own. More rows can only lower a parcel's first date and
-    only switch bug flags on, so the truth is the least date and the greatest flags over the
-    batch and the stored rows of its parcels and reported routes. New rows and the stored ones
-    that this changes are upserted; nothing else is written.
+    Each new row is first decided as if it were the only one. More rows can only lower a parcel's
+    first date and only switch bug flags on, so the truth is the least date and the greatest flags
+    over the batch and the stored rows of its parcels and reported routes. The table is partitioned
+    by day: a batch reads only the days of those, and writes only the rows that it changes.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, evidence: Evidence, rules: Rules = DEFAULT_RULES
     ) -> None:
-        self.evidence, self.rules = evidence, rules
-        self.table = KeyedTable(spark, root, ["row_id"])
+        self.rules, self._outages = rules, evidence.outages
+        self._waypoints = materialize(waypoint_marks(evidence.reviews, evidence.disputes, rules))
+        self._parcels = materialize(accepted_parcels(evidence.bug_reports))
+        self._routes = materialize(accepted_routes(evidence.bug_reports).withColumn("by_route", F.lit(1)))
+        self.table = KeyedTable(spark, root, ["attempt_date", "origin", "row_id"], "attempt_date")
         self.table.create_if_missing(StructType.fromDDL(ddl(_STORED)))
 
     def follow(self, attempts: DataFrame) -> DataStreamWriter:
-        return each_batch(attempts, self.add)
+        rows = require_row_ids(with_origin(attempts)).select("origin", "row_id", *VERDICT_FIELDS)
+        flagged = flag_outages(resolve_attempts(rows, self.rules), self._outages, self.rules)
+        return each_batch_with_days(flagged, ["tracking_id", "route_id"], "attempt_date", self._add)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(*VERDICT_COLUMNS)
-
-    def add(self, attempts: DataFrame) -> None:
-        cleaned = resolve_attempts(attempts, self.rules)
-        new = _with_verdicts(weigh_evidence(cleaned, self.evidence, self.rules))
-        stored = self._related_to(cleaned).withColumn("was", F.struct(*_SHARED))
+        return self.table.read().selectExpr(*VERDICT_COLUMNS, "origin")
+
+    def _decide_alone(self, flagged: DataFrame) -> DataFrame:
+        hot = find_hot_keys(flagged, waypoint_id=self._waypoints, tracking_id=self._parcels, route_id=self._routes)
+        claimed = mark(flagged, self._waypoints, "waypoint_id", REVIEW_FLAGS + DISPUTE_FLAGS, hot)
+        outside_outages = {flag: F.expr(f"{flag} * (1 - in_outage)") for flag in PARCEL_FLAGS + ROUTE_FLAGS}
+        reported = apply_bug_marks(claimed, self._parcels, self._routes, hot).withColumns(outside_outages)
+        return _with_verdicts(reported.withColumn("first_attempt_date", F.col("attempt_date")))
+
+    def _add(self, flagged: DataFrame, days: Iterable[date]) -> None:
+        new = self._decide_alone(flagged)
+        stored = self._related_to(flagged, days).withColumn("was", F.struct(*_SHARED))
         rows = materialize(union_by_name([stored, new]))
         parcels = rows.groupBy("tracking_id").agg(
             F.min("first_attempt_date").alias("first_attempt_date"),
@@ -78,14 +108,11 @@ class LiveVerdicts:
         changed = revised.where(~F.col("was").eqNullSafe(F.struct(*_SHARED)))
         self.table.upsert(_with_verdicts(changed).distinct())
 
-    def _related_to(self, cleaned: DataFrame) -> DataFrame:
+    def _related_to(self, cleaned: DataFrame, days: Iterable[date]) -> DataFrame:
         """The stored rows that share a parcel or a reported route with these attempts."""
         parcels = distinct_keys(cleaned, "tracking_id").withColumn("same_parcel", F.lit(1))
-        routes = (
-            accepted_routes(self.evidence.bug_reports)
-            .join(distinct_keys(cleaned, "route_id"), "route_id", "left_semi")
-            .withColumn("same_route", F.lit(1))
-        )
+        routes = self._routes.join(distinct_keys(cleaned, "route_id"), "route_id", "left_semi")
+        routes = routes.withColumnRenamed("by_route", "same_route")
 
         def related(stored: DataFrame) -> DataFrame:
             hot = find_hot_keys(stored, tracking_id=parcels, route_id=routes)
@@ -93,7 +120,7 @@ class LiveVerdicts:
             stored = mark(stored, routes, "route_id", ["same_route"], hot)
             return stored.where("same_parcel + same_route > 0").drop("same_parcel", "same_route")
 
-        return self.table.read(only=related)
+        return self.table.read(related, days)
 
 
 def dispute_matches(
