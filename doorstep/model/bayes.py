@@ -2,7 +2,8 @@
 
 The parameters follow from sums, so one job can fit many models at once (for folds or months)
 and a stream can keep a model current from running counts. Scoring needs no vectors: it
-compiles to a few comparisons per row inside the stage that reads the attempts.
+compiles to a few comparisons per row, and the weights of the regions, which are typed by hand and
+can be many, stay in a table that is joined.
 """
 
 from __future__ import annotations
@@ -10,22 +11,17 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.text import sql_string
-from doorstep.model.features import (
-    MAX_FEATURES,
-    Feature,
-    audit_candidates,
-    check_feature_count,
-    encode_reason,
-)
+from doorstep.model.features import Feature, audit_candidates, encode_reason
+from doorstep.operators.keyed import lookup
 from doorstep.runtime.frames import no_rows
+from doorstep.runtime.scratch import materialize
 from doorstep.schemas import CRITERIA, Schema, ddl
 from doorstep.sources.tables import NoRowsError, Table
 
@@ -115,22 +111,38 @@ class Normal(NamedTuple):
         return f"({self.log_peak}D - pow({value} - {self.mean}D, 2) / {2 * self.variance}D)"
 
 
+def _region_evidence(value: int) -> str:
+    """One label's part in the log odds that a region's indicator gives by having this value."""
+    return f"(2 * label - 1) * (-ln(2 * pi() * variance) - pow({value} - mean, 2) / variance) / 2"
+
+
 @dataclass(frozen=True)
 class GaussianModel:
     """The priors of labels 0 and 1 and, per feature, its distribution under each of them."""
 
     priors: Mapping[int, float]
     normals: Mapping[Feature, Mapping[int, Normal]]
+    """For the criteria and the listed reasons."""
+    no_region: float
+    """The evidence of all region indicators being 0."""
+    regions: DataFrame = field(compare=False)
+    """For each ``region``, the ``_weight`` that its indicator adds by being 1."""
 
     @classmethod
-    def from_rows(cls, parameters: Iterable[Row]) -> GaussianModel:
+    def from_table(cls, parameters: DataFrame) -> GaussianModel:
+        """The model of stored ``fit_parameters``."""
+        of_regions = parameters.where("source = 'region'")
+        no_region = of_regions.selectExpr(f"coalesce(sum({_region_evidence(0)}), 0D)").scalar()
+        weight = F.expr(f"sum({_region_evidence(1)} - {_region_evidence(0)}) AS _weight")
+        others = parameters.where("source != 'region'").withColumn("no_region", no_region).collect()
         priors: dict[int, float] = {}
         normals: dict[Feature, dict[int, Normal]] = defaultdict(dict)
-        for row in sorted(parameters, key=lambda row: row["feature"]):
+        for row in sorted(others, key=lambda row: row["feature"]):
             priors[row["label"]] = row["prior"]
             feature = Feature(row["source"], row["category"])
             normals[feature][row["label"]] = Normal(row["mean"], row["variance"])
-        return cls(priors, dict(normals))
+        regions = of_regions.groupBy(F.col("category").alias("region")).agg(weight)
+        return cls(priors, dict(normals), others[0]["no_region"], regions)
 
     def _evidence(self, feature: Feature, value: float) -> float:
         normals = self.normals[feature]
@@ -150,11 +162,6 @@ class GaussianModel:
         kept, broken = (self._evidence(Feature(column), value) for value in (0, 1))
         return f"IF({column} = 1, {broken}D, {kept}D)"
 
-    def _region_sql(self) -> str:
-        known, other = self._category_evidence("region")
-        entries = ", ".join(f"{sql_string(region)}, {weight}D" for region, weight in known.items())
-        return f"coalesce(map({entries})[region], {other}D)" if known else "0D"
-
     def _reason_sql(self) -> str:
         """The code counts as a number and as a category. For known codes that is one lookup, which
         matters because a filter on the score cleans the reason again at every mention."""
@@ -167,25 +174,20 @@ class GaussianModel:
         zero, one = (self.normals[number][label].log_density_sql(number.column) for label in (0, 1))
         return f"coalesce(map({entries})[reason_code], {other}D + ({one} - {zero}))"
 
-    def log_odds(self) -> Column:
-        """The log odds of label 1, for rows with a ``reason_code``, the criteria and a region."""
+    def score(self, encoded: DataFrame) -> DataFrame:
+        """Add the ``log_odds`` of label 1 to rows with a ``reason_code``, the criteria and a region."""
         prior = f"{math.log(self.priors[1]) - math.log(self.priors[0])}D"
-        terms = [prior, *map(self._criterion_sql, CRITERIA), self._region_sql(), self._reason_sql()]
-        return F.expr(" + ".join(terms))
-
-
-def _fetch(parameters: DataFrame, models: int = 1) -> list[Row]:
-    rows = parameters.take(2 * models * (MAX_FEATURES + 1))
-    check_feature_count(len(rows) // (2 * models))
-    return rows
+        region = f"({self.no_region}D + coalesce(_weight, 0D))"
+        terms = [prior, *map(self._criterion_sql, CRITERIA), region, self._reason_sql()]
+        weighted = lookup(encoded, self.regions, ["region"])
+        return weighted.withColumn("log_odds", F.expr(" + ".join(terms))).drop("_weight")
 
 
-def fit_models(patterns: DataFrame, by: str, models: int) -> dict[Hashable, GaussianModel]:
-    """Fit a model for each of the ``models`` values of a column. Unfittable ones are left out."""
-    rows_of = defaultdict(list)
-    for row in _fetch(fit_parameters(patterns, [by]), max(models, 1)):
-        rows_of[row[by]].append(row)
-    return {key: GaussianModel.from_rows(rows) for key, rows in sorted(rows_of.items())}
+def fit_models(patterns: DataFrame, by: str) -> dict[Hashable, GaussianModel]:
+    """Fit a model for each of the few values of a column. Unfittable ones are left out."""
+    parameters = materialize(fit_parameters(patterns, [by]))
+    keys = sorted(key for (key,) in parameters.select(by).distinct().collect())
+    return {key: GaussianModel.from_table(parameters.where(F.col(by) == key)) for key in keys}
 
 
 def fit_and_save(patterns: DataFrame, location: Table) -> bool:
@@ -211,7 +213,7 @@ def saved_parameters(location: Table) -> DataFrame:
 
 def load_model(location: Table) -> GaussianModel | None:
     """The saved model with its categories, or ``None`` if none was ever saved."""
-    return GaussianModel.from_rows(_fetch(location.read())) if location.exists() else None
+    return GaussianModel.from_table(location.read()) if location.exists() else None
 
 
 def predict(encoded: DataFrame, model: GaussianModel | None) -> DataFrame:
@@ -219,7 +221,7 @@ def predict(encoded: DataFrame, model: GaussianModel | None) -> DataFrame:
     if model is None:
         scored = encoded.where("false").withColumn("log_odds", F.lit(None).cast("double"))
     else:
-        scored = encoded.withColumn("log_odds", model.log_odds())
+        scored = model.score(encoded)
     return scored.withColumn("prediction", F.expr("int(log_odds > 0)"))
 
 

@@ -24,9 +24,6 @@ TRAINING_COLUMNS = ("result", "final_result", "reason", *CRITERIA, "region")
 
 INLINE_PHRASES = 128
 
-# A vector has a place per region, so a region column full of free text is refused.
-MAX_FEATURES = 100_000
-
 # Both roles go by the upstream result as it arrived, before any override.
 _IS_TRAINING = f"NOT result <=> '{UNDECIDED}'"
 _IS_CANDIDATE = f"result = '{UNDECIDED}' AND NOT driver_type <=> '{FULL_TIME}'"
@@ -109,19 +106,14 @@ def training_patterns(
     return count_patterns(encoded, [*by, "label"])
 
 
-def check_feature_count(count: int) -> None:
-    if count > MAX_FEATURES:
-        raise ValueError(f"The regions and reason codes make more than {MAX_FEATURES} features")
-
-
 def find_features(training: DataFrame) -> tuple[Feature, ...]:
     """The features in vector order, with the categories of these encoded rows or patterns.
 
-    They are fixed at training, so a value first seen later gives zeros and shifts nothing.
+    They are fixed at training, so a value first seen later gives zeros and shifts nothing. What
+    is fetched is as long as the vector of a single row.
     """
     seen = training.groupingSets([["region"], ["reason_code"]], "region", "reason_code").count()
-    values = seen.take(MAX_FEATURES + 1)
-    check_feature_count(len(values))
+    values = seen.collect()
     indicators = [
         Feature(column, str(value))
         for column in ("region", "reason_code")

@@ -10,6 +10,7 @@ from doorstep.queries import models as queries
 from doorstep.queries.common import decided
 from doorstep.queries.statements import statement
 from doorstep.runtime.scratch import materialize
+from doorstep.schemas import CRITERIA
 from doorstep.sources.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, connect
@@ -66,6 +67,17 @@ def test_a_long_list_of_phrases_gives_the_same_codes(spark, data_dir):
     assert_matches_sql(queries.encode_reason(spark, folder), statement("encode_reason"), folder)
 
 
+def test_a_model_of_very_many_regions_is_saved_and_loaded(spark, workspace):
+    criteria = (f"0 AS {name}" for name in CRITERIA)
+    patterns = spark.range(101_000).selectExpr(
+        "int(id % 2) AS label", "16L AS reason_code", *criteria, "string(id) AS region", "1L AS rows"
+    )
+    assert bayes.fit_and_save(patterns, workspace.model)
+    model = bayes.load_model(workspace.model)
+    assert len(model.normals) == 10
+    assert bayes.predict(patterns, model).where("prediction = label").count() == 101_000
+
+
 def test_later_rows_can_be_held_out_of_training(inputs, attempts, workspace):
     train_model(attempts, inputs["reason_codes"], workspace.model, train_rows=200)
     class_rows = dict(workspace.model.read().select("label", "class_rows").collect())
