@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from doorstep.runtime.scratch import materialize
 
 MAX_TYPOS = 3
 
-# Texts are compared as sets of their five-character pieces. With 16 bands of 2 MinHash values,
-# two texts that share half their pieces meet in some band 99% of the time.
+# Texts are compared as sets of their five-character pieces. Each band orders them by another
+# choice of MinHash values; the first two of those make its buckets.
 _PIECE_LENGTH = 5
-_BANDS = 16
-_HASHES_PER_BAND = 2
+_MINIMA = 128
+_BANDS = 32
+_BAND_DEPTH = 12
+_NEIGHBOURS = 2
 
 
 def _unknown_mentions(cleaned: DataFrame, reason_codes: DataFrame) -> DataFrame:
@@ -63,33 +67,26 @@ def match_unknown_reasons(
 def _similar_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs (``text_id``, ``other_id``) whose pieces overlap enough.
 
-    A text is compared only with the first and the last text of each MinHash bucket that it
-    falls in, so the work stays linear even when most texts are variants of one.
+    Further MinHash values split each bucket again and again, which sorting by them does at once.
+    A text is compared with the next few in its bucket, which agree with it longest. So the work
+    stays linear and variants still meet when most texts share an opening and crowd one bucket.
     """
-    minima = [
-        f"min(xxhash64({band}, {place}, piece))"
-        for band in range(_BANDS)
-        for place in range(_HASHES_PER_BAND)
-    ]
-    bands = [
-        f"xxhash64({', '.join(minima[start : start + _HASHES_PER_BAND])})"
-        for start in range(0, len(minima), _HASHES_PER_BAND)
-    ]
-    placed = materialize(
-        texts.selectExpr("text_id", "explode(pieces) AS piece")
-        .groupBy("text_id")
-        .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-        .selectExpr("text_id", "explode(buckets) AS bucket")
+    minima = f"transform(sequence(1, {_MINIMA}), n -> array_min(transform(pieces, piece -> hash(n, piece))))"
+    random = Random(0)
+    choices = F.lit([random.sample(range(_MINIMA), _BAND_DEPTH) for _ in range(_BANDS)])
+    banded = (
+        materialize(texts.selectExpr("text_id", f"{minima} AS minima"))
+        .select("*", F.posexplode(choices).alias("band", "choice"))
+        .selectExpr("text_id", "band", "transform(choice, n -> minima[n]) AS path")
+        .withColumn("bucket", F.expr("xxhash64(band, path[0], path[1])"))
     )
-    ends = (
-        placed.groupBy("bucket")
-        .agg(F.min("text_id").alias("first"), F.max("text_id").alias("last"))
-        .where("first != last")
+    placed = number_rows(banded, ["bucket", "path", "text_id"]).select("bucket", "position", "text_id")
+    following = placed.selectExpr(
+        "bucket", f"explode(sequence(position - {_NEIGHBOURS}, position - 1)) AS position", "text_id AS next_id"
     )
     pairs = (
-        lookup(placed, ends, ["bucket"], "inner")
-        .selectExpr("text_id", "explode(array(first, last)) AS other_id")
-        .where("text_id != other_id")
+        placed.join(following, ["bucket", "position"])
+        .selectExpr("least(text_id, next_id) AS text_id", "greatest(text_id, next_id) AS other_id")
         .distinct()
     )
     pieces = texts.select("text_id", "pieces")

@@ -8,16 +8,19 @@ from doorstep.analysis import (
     drivers,
     effects,
     excuses,
+    hidden,
     hubs,
     parcels,
     reasons,
     reconciliation,
     sketches,
 )
+from doorstep.model.bayes import load_model, score_candidates
 from doorstep.operators import sessions
 from doorstep.operators.claims import flag_pod_reviews
+from doorstep.operators.risk import driver_fail_rate
 from doorstep.plans.workspace import Workspace
-from doorstep.queries.common import cleaned, decided, latest_volume, outage_flagged
+from doorstep.queries.common import cleaned, decided, latest_volume, outage_flagged, trained_workspace
 from doorstep.sources.inputs import Inputs
 
 
@@ -138,3 +141,17 @@ def discover_reason_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text reasons grouped by wording, with a new code and phrase proposed per group."""
     inputs = Inputs(spark, data_dir)
     return reasons.discover_reason_groups(cleaned(inputs), inputs["reason_codes"])
+
+
+def discover_remark_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remarks that drivers typed in their own words, grouped like the free-text reasons."""
+    inputs = Inputs(spark, data_dir)
+    return reasons.discover_reason_groups(inputs["reason_remarks"], inputs["reason_codes"])
+
+
+def estimate_hidden_fake_fails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and hub, the fake fails to expect among undecided attempts that nobody reviewed."""
+    inputs = Inputs(spark, data_dir)
+    attempts = decided(inputs, first_dates=False)
+    scored = score_candidates(attempts, inputs["reason_codes"], load_model(trained_workspace(inputs, attempts).model))
+    return hidden.estimate_hidden_fake_fails(scored, driver_fail_rate(inputs["route_stats"]))

@@ -3,6 +3,7 @@
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -112,6 +113,26 @@ def test_variants_of_a_new_reason_share_a_proposed_code(spark, data_dir):
     }
 
 
+def test_variants_find_each_other_among_texts_with_a_shared_opening(spark, data_dir):
+    random = Random(5)
+
+    def words(count):
+        return " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(count))
+
+    opening = words(10)
+    texts = [f"{opening} {story} {words(4)}" for story in map(words, [3] * 300) for _ in range(2)]
+    pieces = {text: {f" {text} "[at : at + 5] for at in range(len(text) - 2)} for text in texts}
+    similar = [
+        (one, other)
+        for one, other in combinations(texts, 2)
+        if 2 * len(pieces[one] & pieces[other]) >= len(pieces[one] | pieces[other])
+    ]
+    folder = data_dir(reason_remarks=[{"waypoint_id": n, "reason": text} for n, text in enumerate(texts)])
+    code = {row.clean_reason: row.proposed_code for row in queries.discover_remark_groups(spark, folder).collect()}
+    assert len(similar) == len(set(code.values())) == 300
+    assert all(code[one] == code[other] for one, other in similar)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_sketched_counts_are_close_to_the_true_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
