@@ -6,15 +6,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators.sampling import DEFAULT_SEED
-from doorstep.period import Period
+from doorstep.period import ALL_DATES, Period
+from doorstep.plans.archive import publish_months
 from doorstep.plans.audit import draw_audit_sample
 from doorstep.plans.daily import STAGES, DailyRun
 from doorstep.plans.decide import decide_period
-from doorstep.plans.ingest import ingest_files, seed_store
+from doorstep.plans.ingest import attempts_from_daily_files, ingest_files, seed_store
 from doorstep.plans.report import describe_outputs, run_report
 from doorstep.plans.training import train_model
 from doorstep.plans.workspace import Workspace
@@ -54,9 +56,19 @@ class _Commands:
         path = self._options.model
         return Table(self._spark, path) if path else self._workspace.model
 
-    def _attempts(self) -> DataFrame:
+    def _report_options(self) -> dict[str, Any]:
+        path = self._options.volume_extract
+        return {
+            "volume_extract": scan_table(self._spark, path, "hub_volume") if path else None,
+            "by_channel": self._options.by_channel,
+            "lists": not self._options.evidence_rows,
+        }
+
+    def _attempts(self, period: Period) -> DataFrame:
+        if folder := self._options.daily_files:
+            return attempts_from_daily_files(folder, self._workspace, period)
         store = self._workspace.attempts
-        return store.read(self._read) if store.exists() else self._inputs["attempts"]
+        return store.read(period) if store.exists() else self._inputs["attempts"]
 
     def ingest(self) -> None:
         """Bring CSV feeds into the raw store, replacing their days."""
@@ -72,18 +84,21 @@ class _Commands:
 
     def report(self) -> None:
         """Decide a period and publish the reports on it."""
-        inputs, workspace = self._inputs.using(attempts=self._attempts()), self._workspace
-        path = self._options.volume_extract
-        extract = scan_table(self._spark, path, "hub_volume") if path else None
-        layout = {"by_channel": self._options.by_channel, "lists": not self._options.evidence_rows}
-        outputs = run_report(inputs, workspace, self._read, self._write_back, extract, **layout)
+        inputs, workspace = self._inputs.using(attempts=self._attempts(self._read)), self._workspace
+        outputs = run_report(inputs, workspace, self._read, self._write_back, **self._report_options())
         describe_outputs(outputs).show(truncate=False)
         workspace.volume_gap.read().show()
 
+    def archive(self) -> None:
+        """Publish the reports of each calendar month, from that month's attempts alone."""
+        inputs = self._inputs.using(attempts=self._attempts(ALL_DATES))
+        labels = publish_months(inputs, self._workspace.exports, self._options.first, self._options.last)
+        print("Months published:", ", ".join(labels) or "none")
+
     def rerun(self) -> None:
         """Decide a period again and write the chosen days back, without reports."""
         evidence, store = self._inputs.evidence(), self._workspace.decided
-        decide_period(self._attempts(), evidence, store, self._read, self._write_back)
+        decide_period(self._attempts(self._read), evidence, store, self._read, self._write_back)
 
     def train(self) -> int:
         """Train the classifier on the decided attempts and save it."""
@@ -115,6 +130,9 @@ class _Commands:
             self._write_back,
             seed=options.seed,
             feeds=options.feeds or (),
+            daily_files=options.daily_files,
+            train_rows=options.train_rows,
+            **self._report_options(),
         )
         print("Stages run:", ", ".join(run.resume(options.stop_after)) or "none")
 
@@ -138,8 +156,8 @@ class _Commands:
 
 
 def _parser() -> ArgumentParser:
-    data, workspace, read, write_back, model, seed = (
-        ArgumentParser(add_help=False) for _ in range(6)
+    data, workspace, read, write_back, model, seed, files, layout, bound = (
+        ArgumentParser(add_help=False) for _ in range(9)
     )
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     data.add_argument("--data", required=True, help="folder of input tables")
@@ -150,6 +168,11 @@ def _parser() -> ArgumentParser:
     write_back.add_argument("--write-to", help="last day to write back", **day)
     model.add_argument("--model", help="model location, if not the one in the workspace")
     seed.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the sample")
+    files.add_argument("--daily-files", help="folder of CSV files named for their days, to read attempts from")
+    layout.add_argument("--volume-extract", help="hub volumes to merge, if not those in --data")
+    layout.add_argument("--by-channel", action="store_true", help="add the channel report")
+    layout.add_argument("--evidence-rows", action="store_true", help="export ids one per row")
+    bound.add_argument("--train-rows", type=int, help="hold out all but the earliest rows")
 
     parser = ArgumentParser(prog="doorstep", description="Audit failed parcel deliveries.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -162,15 +185,12 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("feeds", nargs="+", help="CSV files, folders or glob patterns")
     ingest.add_argument("--start-from", help="attempts table that a new store starts with")
     command("watch", workspace).add_argument("folder", help="where feed files land")
-    report = command("report", data, workspace, read, write_back)
-    report.add_argument("--volume-extract", help="hub volumes to merge, if not those in --data")
-    report.add_argument("--by-channel", action="store_true", help="add the channel report")
-    report.add_argument("--evidence-rows", action="store_true", help="export ids one per row")
-    command("rerun", data, workspace, read, write_back)
-    train = command("train", data, workspace, read, model)
-    train.add_argument("--train-rows", type=int, help="hold out all but the earliest rows")
+    command("report", data, workspace, read, write_back, files, layout)
+    command("archive", data, workspace, read, files)
+    command("rerun", data, workspace, read, write_back, files)
+    command("train", data, workspace, read, model, bound)
     command("sample", data, workspace, read, model, seed)
-    daily = command("daily", data, workspace, read, write_back, seed)
+    daily = command("daily", data, workspace, read, write_back, seed, files, layout, bound)
     daily.add_argument("--run-id", required=True, help="the same id resumes a run")
     daily.add_argument("--feeds", nargs="+", help="CSV feeds, if not feed_lines in --data")
     daily.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])

@@ -85,9 +85,13 @@ def scorecard_counts(*names: str) -> dict[str, Distinct]:
     return {name: SCORECARD_COUNTS[name] for name in names}
 
 
+def _has_keys(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
+
+
 def _reportable(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A report has no line for rows that lack one of its keys."""
-    return attempts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return attempts.where(_has_keys(keys))
 
 
 def scorecard(decided: DataFrame, keys: Sequence[str], *, lists: bool = True) -> DataFrame:
@@ -102,13 +106,26 @@ def evidence_lists(decided: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def evidence_rows(decided: DataFrame) -> DataFrame:
-    """Each fake fail with the keys of every report that lists it, and its final verdict.
+    """The evidence lists of the hub, driver and channel reports, with one id per row.
 
-    This holds the same as the evidence lists without gathering any group in one task.
+    ``report`` and ``list`` say where the id belongs, and keys that the report lacks are null.
+    This holds the same as the lists without gathering any group in one task.
     """
-    keys = dict.fromkeys((*DRIVER_KEYS, *HUB_KEYS, *CHANNEL_KEYS))
-    fake_fails = decided.where(IS_FAKE_FAIL)
-    return fake_fails.select(*keys, "waypoint_id", "tracking_id", "final_result").distinct()
+    reports = {"hub": HUB_KEYS, "driver": DRIVER_KEYS, "channel": CHANNEL_KEYS}
+    columns = dict.fromkeys((*HUB_KEYS, *DRIVER_KEYS, *CHANNEL_KEYS))
+    lines = ", ".join(
+        f"IF({_has_keys(keys)}, '{report}', NULL), {', '.join(key if key in keys else 'NULL' for key in columns)}"
+        for report, keys in reports.items()
+    )
+    waypoints, parcels = EVIDENCE_LISTS
+    ids = f"'{waypoints}', waypoint_id, NULL, IF({IS_CONFIRMED}, '{parcels}', NULL), NULL, tracking_id"
+    return (
+        decided.where(IS_FAKE_FAIL)
+        .selectExpr(*columns, f"stack(2, {ids}) AS (list, waypoint_id, tracking_id)")
+        .selectExpr(f"stack(3, {lines}) AS (report, {', '.join(columns)})", "list", "waypoint_id", "tracking_id")
+        .where("report IS NOT NULL AND list IS NOT NULL")
+        .distinct()
+    )
 
 
 def hub_metrics(decided: DataFrame, *, lists: bool = True) -> DataFrame:

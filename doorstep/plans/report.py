@@ -19,7 +19,7 @@ from doorstep.plans.workspace import Workspace
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.concurrent import run_together
 from doorstep.runtime.scratch import materialize
-from doorstep.sources.exports import Export, Exports, export_dashboard, export_report, export_span
+from doorstep.sources.exports import Export, Exports, export_span, export_with_dashboard
 from doorstep.sources.inputs import Inputs
 from doorstep.sources.tables import Table
 
@@ -43,7 +43,7 @@ class Output(NamedTuple):
 
 
 def _first_of(columns: Sequence[str], rows: DataFrame) -> str:
-    return next(column for column in columns if column in rows.columns)
+    return next((column for column in columns if column in rows.columns), "NULL")
 
 
 def merge_volume(extract: DataFrame, history: Table) -> DataFrame:
@@ -58,18 +58,49 @@ def merge_volume(extract: DataFrame, history: Table) -> DataFrame:
     return history.replace(upsert_volume(saved, numbered))
 
 
-def publish_report(report: DataFrame, subject: str, exports: Exports) -> Published:
+def publish_report(report: DataFrame, subject: str, exports: Exports, label: str | None = None) -> Published:
     """Compute a report once and export it as ``<subject>_report`` and ``<subject>_dashboard``."""
     stored, day = materialize(report), _first_of(_DATE_COLUMNS, report)
-    writers = {f"{subject}_report": export_report, f"{subject}_dashboard": export_dashboard}
-    writes = (partial(write, stored, name, day, exports) for name, write in writers.items())
-    return Published(stored, dict(zip(writers, run_together(report.sparkSession, *writes))))
+    return Published(stored, export_with_dashboard(stored, subject, day, exports, label))
 
 
-def publish_span(rows: DataFrame, name: str, exports: Exports) -> Published:
+def publish_span(rows: DataFrame, name: str, exports: Exports, label: str | None = None) -> Published:
     """Compute a table once and export it under the span of its months."""
     stored, day = materialize(rows), _first_of(_DATE_COLUMNS, rows)
-    return Published(stored, {name: export_span(stored, name, day, exports)})
+    return Published(stored, {name: export_span(stored, name, day, exports, label)})
+
+
+def publish_all(
+    decided: DataFrame,
+    volume: DataFrame,
+    hubs: DataFrame,
+    exports: Exports,
+    *,
+    channel_volume: DataFrame | None = None,
+    lists: bool = True,
+    month: str | None = None,
+) -> dict[str, Published]:
+    """Publish every report on stored decided attempts. A ``month`` labels even empty ones."""
+    reports = {
+        "driver": scorecards.driver_report(decided, volume, hubs, lists=lists),
+        "hub": scorecards.hub_report(decided, volume, hubs, lists=lists),
+        "reason": scorecards.reason_metrics(decided),
+    }
+    spans = {
+        "slice_volume": slice_volume(volume, decided),
+        "channel_fake_fails": scorecards.channel_fake_fails(decided),
+    }
+    if channel_volume is not None:
+        reports["channel"] = scorecards.channel_report(decided, channel_volume, hubs, lists=lists)
+    if not lists:
+        spans["evidence"] = scorecards.evidence_rows(decided)
+    span = month and f"{month}_to_{month}"
+    results = run_together(
+        decided.sparkSession,
+        *(partial(publish_report, rows, subject, exports, month) for subject, rows in reports.items()),
+        *(partial(publish_span, rows, name, exports, span) for name, rows in spans.items()),
+    )
+    return dict(zip([*reports, *spans], results))
 
 
 def run_report(
@@ -107,29 +138,11 @@ def run_report(
         volume_and_profile,
     )
 
-    reports = {
-        "driver": scorecards.driver_report(decided, volume, hubs, lists=lists),
-        "hub": scorecards.hub_report(decided, volume, hubs, lists=lists),
-        "reason": scorecards.reason_metrics(decided),
-    }
-    spans = {
-        "slice_volume": slice_volume(volume, decided),
-        "channel_fake_fails": scorecards.channel_fake_fails(decided),
-    }
-    if by_channel:
-        channel_volume = latest_channel_volume(inputs["channel_volume"], rules)
-        reports["channel"] = scorecards.channel_report(decided, channel_volume, hubs, lists=lists)
-    if not lists:
-        spans["evidence"] = scorecards.evidence_rows(decided)
-    results = run_together(
-        spark,
-        *(partial(publish_report, rows, subject, exports) for subject, rows in reports.items()),
-        *(partial(publish_span, rows, name, exports) for name, rows in spans.items()),
-    )
-    published = dict(zip([*reports, *spans], results))
+    channel_volume = latest_channel_volume(inputs["channel_volume"], rules) if by_channel else None
+    published = publish_all(decided, volume, hubs, exports, channel_volume=channel_volume, lists=lists)
     workspace.volume_gap.replace(volume_gap(published["slice_volume"].rows, published["hub"].rows))
 
-    exported = {name: export for result in results for name, export in result.exports.items()}
+    exported = {name: export for result in published.values() for name, export in result.exports.items()}
     return {
         "adjudicate_attempts": Output(filter_date_range(decided, write_back)),
         "upsert_volume": Output(volume),

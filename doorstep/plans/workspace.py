@@ -85,4 +85,4 @@ class Workspace:
     def superseded(self) -> list[str]:
         """The folders of all outputs that later writes have replaced. Nothing here deletes them."""
         outputs = find_outputs(self.spark, self.root.path)
-        return [path for output in outputs for path in output.superseded()]
+        return [path for output in outputs for path in output.superseded()] + self.exports.superseded()

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import Lock
+from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from doorstep.operators.shaping import period_label, project_columns, sort_by_time
+from doorstep.runtime.files import Folder
 from doorstep.sources.csv import read_csv, write_csv
 from doorstep.sources.versions import VersionedFolder, find_outputs
 
+_DRAFTS = "_drafts"
+_REPLACED = "_replaced"
+
 SAMPLE_EXPORT = "audit_sample"
 
 # The columns of the sheet that auditors fill in, in its order.
@@ -42,35 +49,51 @@ class Export:
 class Exports:
     """The published files below one root.
 
-    Publishing replaces the export of the same name and label. Those with other labels, such as
-    earlier months, stay.
+    The path of an export follows from its name and label, so a dashboard can point at it.
+    Publishing writes a draft and swaps it in when it is complete. The export that it replaces is
+    set aside for a retention policy, and those with other labels, such as earlier months, stay.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root
+        self.root = Folder(spark, root)
+        self._swapping = Lock()
+
+    def path(self, name: str, label: str | None = None) -> str:
+        """Where that export is or will be."""
+        return self.root / f"{name}/{_title(name, label)}"
 
     def publish(self, name: str, label: str | None, rows: DataFrame) -> Export:
-        folder = VersionedFolder(self.spark, f"{self.root}/{name}")
-        base, title = folder.current(), _title(name, label)
-        part = f"{folder.new_part()}/{title}"
-        write_csv(rows, folder.root / part)
-        parts = {**base.parts, title: part}
-        folder.publish(base, parts, label=label, schema=rows.schema.jsonValue())
-        return Export(self.spark, label, folder.root / part, rows.schema)
+        title = _title(name, label)
+        place, unique = f"{name}/{title}", f"{uuid4().hex}-{title}"
+        write_csv(rows, self.root / f"{_DRAFTS}/{unique}")
+        with self._swapping:
+            self.root.make(name)
+            if self.root.has(place):
+                self.root.make(_REPLACED)
+                self.root.rename(place, f"{_REPLACED}/{unique}")
+            self.root.rename(f"{_DRAFTS}/{unique}", place)
+            log = VersionedFolder(self.spark, self.root / name)
+            base = log.current()
+            schemas = {**base.facts.get("schemas", {}), title: rows.schema.jsonValue()}
+            log.publish(base, {**base.parts, title: title}, label=label, schemas=schemas)
+        return Export(self.spark, label, self.root / place, rows.schema)
 
     def find(self, name: str, label: str | None = None) -> Export:
         """The export with that label, by default the one published last."""
-        folder = VersionedFolder(self.spark, f"{self.root}/{name}")
-        version = folder.published()
-        label = label or version.facts["label"]
-        path = folder.root / version.parts[_title(name, label)]
-        return Export(self.spark, label, path, StructType.fromJson(version.facts["schema"]))
+        facts = VersionedFolder(self.spark, self.root / name).published().facts
+        label = label or facts["label"]
+        schema = StructType.fromJson(facts["schemas"][_title(name, label)])
+        return Export(self.spark, label, self.path(name, label), schema)
 
     def paths(self) -> list[str]:
         """The folders of all current exports."""
-        outputs = find_outputs(self.spark, self.root)
-        return [out.root / part for out in outputs for part in out.current().parts.values()]
+        outputs = find_outputs(self.spark, self.root.path)
+        return [out.root / part for out in outputs for part in sorted(out.current().parts.values())]
+
+    def superseded(self) -> list[str]:
+        """The folders of all exports that were replaced."""
+        return [self.root / f"{_REPLACED}/{name}" for name in self.root.names(_REPLACED)]
 
 
 def _title(name: str, label: str | None) -> str:
@@ -83,24 +106,44 @@ def _by_date(report: DataFrame, day: str) -> DataFrame:
     return sort_by_time(report, day, [*ids, *names])
 
 
+def _without_lists(report: DataFrame) -> DataFrame:
+    lists = [field.name for field in report.schema if isinstance(field.dataType, ArrayType)]
+    return project_columns(report, drop=lists)
+
+
+def _last_month(report: DataFrame, day: str) -> str | None:
+    return period_label(report, day).first()["last_month"]
+
+
 def export_report(report: DataFrame, name: str, day: str, exports: Exports) -> Export:
     """Publish a report sorted by its date column and named for its latest month.
 
     The report is read more than once, so pass a stored one.
     """
-    label = period_label(report, day).first()["last_month"]
-    return exports.publish(name, label, _by_date(report, day))
+    return exports.publish(name, _last_month(report, day), _by_date(report, day))
 
 
 def export_dashboard(report: DataFrame, name: str, day: str, exports: Exports) -> Export:
     """Publish a stored report like ``export_report``, but without its evidence lists."""
-    lists = [field.name for field in report.schema if isinstance(field.dataType, ArrayType)]
-    return export_report(project_columns(report, drop=lists), name, day, exports)
+    return export_report(_without_lists(report), name, day, exports)
+
+
+def export_with_dashboard(
+    report: DataFrame, subject: str, day: str, exports: Exports, label: str | None = None
+) -> dict[str, Export]:
+    """Publish a stored report as ``<subject>_report`` and ``<subject>_dashboard``, from one sort."""
+    label = label or _last_month(report, day)
+    in_order = _by_date(report, day).persist(StorageLevel.DISK_ONLY)
+    try:
+        copies = {f"{subject}_report": in_order, f"{subject}_dashboard": _without_lists(in_order)}
+        return {name: exports.publish(name, label, rows) for name, rows in copies.items()}
+    finally:
+        in_order.unpersist()
 
 
-def export_span(rows: DataFrame, name: str, day: str, exports: Exports) -> Export:
-    """Publish a table sorted by its date column and named for its first and last month."""
-    label = period_label(rows, day).first()["month_span"]
+def export_span(rows: DataFrame, name: str, day: str, exports: Exports, label: str | None = None) -> Export:
+    """Publish a table sorted by its date column and, by default, named for its first and last month."""
+    label = label or period_label(rows, day).first()["month_span"]
     return exports.publish(name, label, _by_date(rows, day))
 
 

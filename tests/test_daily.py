@@ -2,7 +2,7 @@ import pytest
 
 from doorstep.cli import main
 from doorstep.plans import daily
-from doorstep.plans.daily import STAGES, DailyRun, daily_totals
+from doorstep.plans.daily import STAGES, DailyRun, daily_totals, hub_day_totals
 from doorstep.queries.sampling import daily_run_with_restart
 from doorstep.queries.statements import expand
 from doorstep.sources.exports import SAMPLE_EXPORT
@@ -77,11 +77,26 @@ def test_the_other_commands_work_on_a_store_that_starts_empty(data_dir, workspac
     places = ["--workspace", workspace.root.path, "--data", data_dir()]
     main(["daily", *places, "--run-id", "1", "--feeds", f"{tmp_path}/north/*.csv", "--stop-after", "ingest"])
     main(["watch", str(tmp_path / "south"), *places[:2]])
-    main(["rerun", *places])
+    for _ in range(2):
+        main(["rerun", *places])
     assert unordered(workspace.decided.read().select("waypoint_id")) == [(0,), (1,)]
 
     capsys.readouterr()
     main(["superseded", *places[:2]])
-    assert capsys.readouterr().out.count("attempt_date=2022-10-07\n") == 1
+    assert capsys.readouterr().out.count("decided/write=") == 1
     main(["query", "period_label", *places[2:]])
     assert "month_span" in capsys.readouterr().out
+
+
+def test_the_daily_command_takes_dated_files_and_the_report_options(data_dir, workspace, tmp_path):
+    records = (f"{n},{n},1,P{n},2022-12-12,HCM,Hub,Direct,{n % 2},{['', 'fake_fail'][n % 2]}" for n in range(6))
+    header = f"{FEED_HEADER},region,hub_name,sales_channel,No Record,result"
+    (tmp_path / "2022-12-12.csv").write_text("\n".join([header, *records]))
+    (tmp_path / "extract.csv").write_text("hub_id,volume_date,volume\n1,2022-12-12,12\n")
+    arguments = ["daily", "--workspace", workspace.root.path, "--data", data_dir(), "--run-id", "1"]
+    arguments += ["--daily-files", str(tmp_path), "--volume-extract", str(tmp_path / "extract.csv")]
+    assert main([*arguments, "--by-channel", "--evidence-rows", "--train-rows", "4"]) == 0
+
+    assert unordered(hub_day_totals(workspace).drop("first_attempt_date")) == [(1, 6, 3, 3, 12.0, 0.25, 1, 6)]
+    assert "fake_fail_waypoints" not in workspace.exports.find("hub_report").schema.names
+    assert unordered(workspace.model.read().select("label", "class_rows").distinct()) == [(0, 2), (1, 2)]

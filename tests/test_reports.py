@@ -3,13 +3,14 @@ from datetime import date
 from pathlib import Path
 
 from doorstep.operators.scorecards import EVIDENCE_LISTS, hub_metrics
+from doorstep.plans.archive import publish_months
 from doorstep.plans.report import describe_outputs, merge_volume, publish_report, run_report
 from doorstep.plans.restate import publish_hub_figures, restate_hub_figures
 from doorstep.queries.common import decided
 from doorstep.sources.exports import export_report
 from doorstep.sources.inputs import Inputs, scan_table
 from doorstep.sources.tables import KeyedTable
-from tests.rows import DAY, attempt, frame, unordered, values
+from tests.rows import DAY, MANIFEST, attempt, frame, unordered, values
 
 
 def csv_rows(export):
@@ -66,10 +67,14 @@ def test_publishing_replaces_its_month_and_keeps_the_others(spark, workspace):
 
 def test_evidence_can_be_exported_in_rows_and_a_rerun_doubles_nothing(given, workspace):
     inputs = given(attempts=[attempt(n, sales_channel="Direct") for n in (1, 1, 2)])
-    runs = [run_report(inputs, workspace, by_channel=True, lists=False) for _ in range(2)]
-    assert unordered(describe_outputs(runs[0])) == unordered(describe_outputs(runs[1]))
-    assert values(runs[1]["evidence"].rows, "waypoint_id", by="waypoint_id") == [1, 2]
-    assert not EVIDENCE_LISTS.keys() & runs[1]["channel_report"].rows.columns
+    first = unordered(describe_outputs(run_report(inputs, workspace, by_channel=True, lists=False)))
+    paths = workspace.exports.paths()
+    second = run_report(inputs, workspace, by_channel=True, lists=False)
+    assert (unordered(describe_outputs(second)), workspace.exports.paths()) == (first, paths)
+    ids = [(1, None), (2, None), (None, "P1"), (None, "P2")]
+    evidence = unordered(second["evidence"].rows.select("report", "waypoint_id", "tracking_id"))
+    assert evidence == [(report, *pair) for report in ("channel", "driver", "hub") for pair in ids]
+    assert not EVIDENCE_LISTS.keys() & second["channel_report"].rows.columns
     assert workspace.decided.read().count() == 3
 
     current, superseded = workspace.exports.paths(), workspace.superseded()
@@ -92,3 +97,18 @@ def test_restated_figures_equal_a_recount_also_after_merging_twice(spark, awkwar
     assert unordered(table.read()) == after
     assert restate_hub_figures(published, disputes, 1, table).count() == 0
     assert unordered(table.read()) == after
+
+
+def test_a_month_stands_alone_and_is_replaced_in_place(given, workspace):
+    rows = [attempt(1, attempt_date=date(2022, 11, 30)), attempt(2, order_id=1, tracking_id="P1")]
+    exports = workspace.exports
+    assert publish_months(given(attempts=rows), exports) == ["2022_11", "2022_12"]
+    paths, november = exports.paths(), set(Path(exports.path("hub_dashboard", "2022_11")).iterdir())
+    assert len(paths) == 2 * 8
+
+    dispute = {"waypoint_id": 2, "status": "Corrected", "sheet_url": "disputes"}
+    disputed = given(attempts=rows, disputes=[dispute], sheet_manifest=MANIFEST)
+    assert publish_months(disputed, exports, first=date(2022, 12, 31)) == ["2022_12"]
+    assert exports.paths() == paths and set(Path(exports.path("hub_dashboard", "2022_11")).iterdir()) == november
+    (line,) = csv_rows(exports.find("hub_dashboard", "2022_12"))
+    assert (line["first_attempt_date"], line["fake_fail_orders"], line["confirmed_orders"]) == (str(DAY), "1", "0")
