@@ -16,8 +16,8 @@ class Boosting:
     bins: int = 64
     learning_rate: float = 0.2
     l2: float = 1.0
-    min_leaf_rows: int = 2
-    feature_share: float = 0.5
+    min_leaf_rows: int = 4
+    feature_share: float = 0.3
     """Each tree sees a random share of the features, so few labels do not tie all to one."""
     seed: int = 0
 
@@ -50,13 +50,18 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """``bins`` upper edges near the quantiles, each midway between two values that occur."""
+    """``bins`` upper edges, each midway between two values that occur.
+
+    Half lie at quantiles and half in the widest gaps. Quantiles alone would put the end of the
+    bulk into one bin with the first outliers, which are just the rows to tell apart.
+    """
     edges = np.full(bins, np.inf)
     distinct = np.unique(values)
     below = np.arange(len(distinct) - 1)
     if len(distinct) > bins:
-        quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
-        below = np.unique(np.minimum(np.searchsorted(distinct, quantiles), len(distinct) - 2))
+        half = bins // 2
+        quantiles = np.searchsorted(distinct[:-2], np.quantile(values, np.arange(1, half) / half, method="lower"))
+        below = np.union1d(quantiles, np.argsort(np.diff(distinct))[-half:])
     edges[: len(below)] = (distinct[below] + distinct[below + 1]) / 2
     return edges
 

@@ -39,6 +39,14 @@ def test_trees_learn_an_interaction_and_arrays_agree_with_walking_them():
         assert score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_a_class_rarer_than_a_bin_is_split_off():
+    random = np.random.default_rng(0)
+    labels = (np.arange(5000) % 200 > 0).astype(int)
+    forest = grow_forest((random.random(5000) + 5 * (1 - labels))[:, None], labels)
+    bulk, outlier = forest.probabilities(np.array([[0.9999], [5.0001]]))
+    assert bulk > 0.9 > 0.1 > outlier
+
+
 def test_statistics_of_a_small_text():
     found = dict(zip(STATISTICS, document_statistics(b"go go | Stop.\ngo go | Stop."), strict=True))
     expected = {"bars": 2 / 27, "repeated_words": 5 / 8, "doubled_words": 2 / 8, "repeated_lines": 0.5}
