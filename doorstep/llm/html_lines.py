@@ -209,7 +209,7 @@ def _role(element: _Element, mostly_links: bool, in_header: bool, in_article: bo
 def read_outline(html: str) -> Outline:
     """Parse a whole page. References are decoded, and white space in a line becomes one space."""
     reader = _Reader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_line()
     elements = reader.elements

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.batches import place_in_run, run_starts, scramble
 from doorstep.llm.staging import map_groups, stage
 from doorstep.operators.keyed import find_hot_keys, lookup
+from doorstep.operators.sampling import number_rows
 
 # Expected words are whole multiples of one part in this many, so that trading them is exact.
 _PARTS = 1 << 20
@@ -46,14 +46,9 @@ def weights_in_turn(cycle: Sequence[float]) -> Weigh:
     """Weights that repeat over the sources in code point order, with the null source last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        # The id is a row's sorted partition above bit 33 and its place in that partition below.
-        ordered = sources.orderBy(F.asc_nulls_last("source"))
-        numbered = stage(ordered.withColumn("id", F.monotonically_increasing_id()))
-        part, place = F.shiftright("id", 33).cast("int"), F.col("id") % (1 << 33)
-        sizes = dict(numbered.groupBy(part).count().collect())
-        before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
-        turn = (F.lit(before)[part] + place) % len(cycle)
-        return numbered.withColumn("weight", F.lit(list(map(float, cycle)))[turn.cast("int")]).drop("id")
+        turn = ((F.col("position") - 1) % len(cycle)).cast("int")
+        weight = F.lit(list(map(float, cycle)))[turn]
+        return number_rows(sources, ["source"]).withColumn("weight", weight).drop("position")
 
     return weigh
 

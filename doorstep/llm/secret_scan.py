@@ -124,11 +124,12 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
             counts = before["counts"]
             lost = F.when(leaving >= 0, gains[counts[leaving] - 1]).otherwise(0.0)
             weight = before["weight"] + F.when(entering == leaving, 0.0).otherwise(gains[counts[entering]] - lost)
-            return state(
-                F.transform(counts, lambda n, symbol: n + (symbol == entering).cast("int") - (symbol == leaving).cast("int")),
-                weight,
-                F.least(before["least"], F.when(at >= window - 1, weight)),
-            )
+
+            def recount(count: Column, symbol: Column) -> Column:
+                return count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+
+            least = F.least(before["least"], F.when(at >= window - 1, weight))
+            return state(F.transform(counts, recount), weight, least)
 
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
         places = F.sequence(F.lit(0), F.size(symbols) - 1)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.llm.batches import whole_groups
 from doorstep.runtime.scratch import materialize
+from doorstep.runtime.session import changed_settings
 
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -23,15 +24,8 @@ def stage(rows: DataFrame) -> DataFrame:
     Later steps read the table, so a lost executor costs only the step that it was working on,
     and a job needs the local disk of its largest step and not that of all steps together.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STAGING}
-    try:
-        for name, value in _WHILE_STAGING.items():
-            settings.set(name, value)
+    with changed_settings(rows.sparkSession, _WHILE_STAGING):
         return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def map_groups(

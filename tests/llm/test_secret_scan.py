@@ -41,7 +41,7 @@ def spans(spark, texts):
 
 def jumble(count):
     random = Random(1)
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", '"', "'", "\n", "🚚", "﻿", "AKIA"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", '"', "'", "\n", "🚚", "\ufeff", "AKIA"]
     pieces += [HEX, HEX[:31], "ABCDEFGH1234", "short", "secret=", "long.enough", RANDOM]
     return ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(count)]
 
