@@ -1,8 +1,9 @@
 """Turn a table of documents into a training mix: filter, de-duplicate, decontaminate, redact, mix.
 
 Every stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-checkpoint folder before the next begins. Nulls, empty and very long texts, repeated rows and empty
-tables are treated as each operator states. Extra columns pass through all stages.
+checkpoint folder before the next begins. Its working tables and its input are then removed. Nulls,
+empty and very long texts, repeated rows and empty tables are treated as each operator states. Extra
+columns pass through all stages.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -21,7 +22,7 @@ from doorstep.llm.near_duplicates import drop_near_duplicates
 from doorstep.llm.quality import drop_low_quality
 from doorstep.llm.queries import MAX_COPIES, MIX_SCALE, SOURCE_WEIGHTS, quality_forest, read_table
 from doorstep.llm.secret_scan import redact_secrets
-from doorstep.llm.staging import stage
+from doorstep.runtime.scratch import Succession, scratch_scope
 from doorstep.runtime.session import build_session
 
 # Forty bands miss a pair right at this similarity about once in eight million.
@@ -44,8 +45,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret and its length counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with a marker in place of each secret. A changed text is counted anew."""
+    redacted = redact_secrets(docs.withColumn("n_chars", F.struct("n_chars", "text")))
+    return redacted.withColumn("n_chars", F.expr("IF(text <=> n_chars.text, n_chars.n_chars, length(text))"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +66,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the ``documents`` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Succession(spark)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = results.materialize(apply(spark, docs, sf_dir))
     return docs
 
 
