@@ -122,12 +122,12 @@ def similar_sets(sets: list[bytes], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
-def lowest_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the smallest id in its component."""
-    lowest, unseen = ids.copy(), linked.sum(axis=1) > linked.diagonal()
-    for node in np.argsort(ids):
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each node of a small graph, the first node of its component."""
+    first, unseen = np.arange(len(linked)), linked.sum(axis=1) > linked.diagonal()
+    for node in np.flatnonzero(unseen):
         frontier = [node] if unseen[node] else []
         while len(frontier):
-            lowest[frontier], unseen[frontier] = ids[node], False
+            first[frontier], unseen[frontier] = node, False
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return lowest
+    return first

@@ -10,7 +10,7 @@ reports only a star for each component that it finds.
    most true copies in linear time.
 5. What could still join two of its components is settled exactly, by prefix filtering.
 
-Components are found by the alternating large-star and small-star steps of ``connected_components``.
+Groups and classes are connected components; see ``stars``.
 """
 
 from __future__ import annotations
@@ -24,9 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import equal_runs, map_texts
-from doorstep.llm.minhash import Similarity, Sketcher, agreeing_signatures, lowest_reachable, shingle_set, similar_sets
+from doorstep.llm.minhash import (
+    Similarity,
+    Sketcher,
+    agreeing_signatures,
+    first_reachable,
+    shingle_set,
+    similar_sets,
+)
 from doorstep.llm.staging import map_groups, stage
-from doorstep.operators.components import connected_components
+from doorstep.llm.stars import connected_components
 from doorstep.operators.keyed import lookup
 
 # A cell holds so many signatures, or sets of that many times ``_SHINGLES_PER_PLACE`` shingles.
@@ -36,16 +43,18 @@ _LANDMARKS = 8
 
 
 def _link_cells(rows: pa.RecordBatch, compare: Callable[[list[bytes]], np.ndarray]) -> pa.RecordBatch:
+    rows = rows.sort_by([("cell", "ascending"), ("is_landmark", "descending"), ("node", "ascending")])
     ids = rows["node"].to_numpy()
-    lowest = ids.copy()
+    centres = ids.copy()
     for cell in equal_runs(rows["cell"].to_numpy()):
-        lowest[cell] = lowest_reachable(ids[cell], compare(rows["value"][cell].to_pylist()))
-    return pa.record_batch([ids, lowest], ["node", "other"]).filter(ids != lowest)
+        centres[cell] = ids[cell][first_reachable(compare(rows["value"][cell].to_pylist()))]
+    return pa.record_batch([ids, centres], ["node", "other"]).filter(ids != centres)
 
 
 def _links(rows: DataFrame, value: str, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """A link from each ``node`` to the smallest one that it reaches within its ``cell``."""
-    cells = rows.select("cell", "node", F.col(value).alias("value"))
+    """A link from each ``node`` to the smallest landmark, or else node, that it reaches in its ``cell``."""
+    is_landmark = F.col("is_landmark") if "is_landmark" in rows.columns else F.lit(False)
+    cells = rows.select("cell", "node", is_landmark.alias("is_landmark"), F.col(value).alias("value"))
     return map_groups(cells, "cell", partial(_link_cells, compare=compare), "node long, other long")
 
 
@@ -66,9 +75,13 @@ def _candidates(nodes: DataFrame, similarity: Similarity, cell_size: int) -> Dat
     verified = _links(signed, "signature", partial(agreeing_signatures, least=similarity.least_agreement()))
     links = verified.unionByName(members.where(is_crowded).select("node", "other"))
 
-    followers = connected_components(links, "node", "other").withColumnRenamed("component", "group")
-    groups = followers.unionByName(followers.selectExpr("group AS node", "group").distinct())
-    return groups.join(members.groupBy("node").agg(F.sum("members").alias("centrality")), "node")
+    grouped = connected_components(links).selectExpr("explode(array(node, component)) AS node", "component")
+    return (
+        grouped.unionByName(members.select("node", "members"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("component").alias("group"), F.sum("members").alias("centrality"))
+        .where("group IS NOT NULL")
+    )
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -78,7 +91,7 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -
         return [shingle_set(text, similarity.shingle_words).tobytes() for text in texts]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(stage(candidates), "node")
-    sets = texts.withColumn("shingles", map_texts("text", lambda: shingles, "binary")).drop("text")
+    sets = texts.withColumn("shingles", map_texts("text", lambda: shingles, "binary")).drop("text").distinct()
     sized = sets.selectExpr("*", "length(shingles) div 8 AS size", "xxhash64(shingles) AS set_hash")
     return stage(sized.withColumn("places", F.ceil(F.col("size") / _SHINGLES_PER_PLACE))).where("size > 0")
 
@@ -86,15 +99,15 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -
 def _blocks(sets: DataFrame, large: DataFrame) -> DataFrame:
     """Give each group a ``cell``, or several that all hold its landmarks if it is large."""
     dealt = lookup(sets, large, ["group"]).selectExpr(
-        "node", "shingles", "xxhash64(group, pmod(xxhash64(node), coalesce(blocks, 1))) AS cell"
+        "node", "shingles", "group", "pmod(xxhash64(node), coalesce(blocks, 1)) AS block", "false AS is_landmark"
     )
     central = (
         lookup(sets, large, ["group"], "inner")
         .groupBy("group", "blocks", F.pmod(F.hash("node"), F.lit(_LANDMARKS)))
         .agg(F.max_by(F.struct("node", "shingles"), F.struct("centrality", "node")).alias("landmark"))
-        .selectExpr("group", "landmark.*", "explode(sequence(0L, blocks - 1)) AS block")
+        .selectExpr("landmark.*", "group", "explode(sequence(0L, blocks - 1)) AS block", "true AS is_landmark")
     )
-    return dealt.unionByName(central.selectExpr("node", "shingles", "xxhash64(group, block) AS cell"))
+    return dealt.unionByName(central).withColumn("cell", F.xxhash64("group", "block"))
 
 
 def _contested_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -109,7 +122,8 @@ def _contested_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         return [np.frombuffer(shingles, np.int64) for shingles in sets]
 
     owner = ["node", "set_hash", "size", "places", "component"]
-    listed = stage(sets.select(*owner, F.explode_outer(map_texts("shingles", lambda: unpack, "array<long>")).alias("shingle")))
+    shingles = map_texts("shingles", lambda: unpack, "array<long>")
+    listed = stage(sets.select(*owner, F.explode_outer(shingles).alias("shingle")))
     ranked = (
         lookup(listed, listed.groupBy("shingle").count(), ["shingle"], "inner")
         .groupBy(*owner)
@@ -164,21 +178,21 @@ def _tiles(prefixes: DataFrame, cell_size: int) -> DataFrame:
     )
 
 
-def _confirmed_components(sets: DataFrame, percent: int, cell_size: int) -> DataFrame:
+def _confirmed_links(sets: DataFrame, percent: int, cell_size: int) -> DataFrame:
+    """Links with the same components as all pairs of near copies within the candidate groups."""
     confirm = partial(_links, value="shingles", compare=partial(similar_sets, percent=percent))
-    groups = sets.groupBy("group").agg(F.ceil(F.sum("places") / cell_size).alias("blocks"), F.count("*").alias("sets"))
-    large = stage(groups.selectExpr("group", "least(blocks, sets div 2) AS blocks").where("blocks > 1"))
-    if large.isEmpty():
-        return connected_components(confirm(sets.withColumnRenamed("group", "cell")), "node", "other")
-
-    components = connected_components(confirm(_blocks(sets, large)), "node", "other")
+    blocks = F.expr(f"least(ceil(sum(places) / {cell_size}), count(*) div 2) AS blocks")
+    large = stage(sets.groupBy("group").agg(blocks).where("blocks > 1"))
+    if not large.count():
+        return confirm(sets.withColumnRenamed("group", "cell"))
+
+    # Sets with the same centre are connected. That is all that pruning needs to know of components.
+    links = stage(confirm(_blocks(sets, large)))
+    centres = links.groupBy("node").agg(F.min("other").alias("component"))
     divided = lookup(sets, large, ["group"], "left_semi")
-    prefixes = stage(_contested_prefixes(_with_component(divided, components, "component"), percent))
-    if prefixes.isEmpty():
-        return components
-    distinct = divided.select("node", "set_hash", "shingles").dropDuplicates(["node", "set_hash"])
-    further = confirm(_tiles(prefixes, cell_size).join(distinct, ["node", "set_hash"]))
-    return connected_components(further.union(components.select("node", "component")), "node", "other")
+    prefixes = stage(_contested_prefixes(_with_component(divided, centres, "component"), percent))
+    tiled = _tiles(prefixes, cell_size).join(divided.select("node", "set_hash", "shingles"), ["node", "set_hash"])
+    return links.unionByName(confirm(tiled))
 
 
 def near_duplicate_classes(
@@ -204,10 +218,9 @@ def near_duplicate_classes(
         )
     )
     sets = _full_sets(docs, _candidates(nodes, similarity, cell_size), similarity)
-    near = _confirmed_components(sets, similarity.percent, cell_size).select("node", "component")
-    equal = lookup(linkable.select("doc_id", "digest"), nodes.select("digest", "node"), ["digest"], "inner")
-    copies = _with_component(equal.where("doc_id != node"), near, "component").select("doc_id", "component")
-    components = connected_components(near.union(copies), "node", "component")
+    near = _confirmed_links(sets, similarity.percent, cell_size)
+    equal = lookup(linkable.selectExpr("doc_id AS other", "digest"), nodes, ["digest"], "inner")
+    components = connected_components(near.unionByName(equal.select("node", "other")))
     rows = sketches.selectExpr("doc_id", "doc_id AS node", "n_shingles")
     return _with_component(rows, components, "component_id").drop("node")
 
@@ -217,6 +230,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, one stays.
     """
-    later = near_duplicate_classes(docs, similarity).where("doc_id != component_id").select("doc_id")
-    later = stage(later)
+    later = stage(near_duplicate_classes(docs, similarity).where("doc_id != component_id").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
