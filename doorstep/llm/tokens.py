@@ -12,16 +12,20 @@ which both encodings agree for two more words. If an overlap has none, it is dou
 from __future__ import annotations
 
 import os
-import re
-from bisect import bisect_left
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from functools import partial
+from contextlib import suppress
+from functools import cached_property, partial
+from itertools import accumulate, chain
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
+import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
 from doorstep.llm.batches import TextFunction, map_texts
@@ -29,16 +33,22 @@ from doorstep.llm.batches import TextFunction, map_texts
 _AGREEING_WORDS = 2
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
+# How byte-level tokenizers cut a text into words, and the letters that stand for invisible bytes.
+_BYTE_LEVEL_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_VISIBLE_BYTES = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
-class Encoded(NamedTuple):
-    """The tokens of a chunk, with the character at which each starts in it."""
+
+class Encoded(Protocol):
+    """The tokens of a chunk and where they lie in it."""
 
     ids: list[int]
-    start_of: Callable[[int], int]
-    opens_word: Callable[[int], bool]
-    """Whether a token other than the first begins a word."""
+
+    def start_of(self, token: int) -> int:
+        """The character at which a token, or at least its word, starts."""
+
+    def opens_word(self, token: int) -> bool:
+        """Whether a token other than the first begins a word."""
 
 
 class Vocabulary(Protocol):
@@ -47,57 +57,85 @@ class Vocabulary(Protocol):
 
     def encode(self, text: str) -> Encoded: ...
 
-    def count(self, text: str) -> int: ...
 
+class _LibraryEncoding(NamedTuple):
+    ids: list[int]
+    start_of: Callable[[int], int]
+    opens_word: Callable[[int], bool]
+
+
+class _WordEncoding:
+    """The encoding of a row of words. Offsets are worked out only if a seam is looked for."""
+
+    def __init__(self, words: list[str], tokens: list[tuple[int, ...]]) -> None:
+        self._words, self._tokens = words, tokens
+        self.ids = list(chain.from_iterable(tokens))
+
+    @cached_property
+    def _first_tokens(self) -> list[int]:
+        return list(accumulate(map(len, self._tokens), initial=0))
+
+    @cached_property
+    def _first_chars(self) -> list[int]:
+        return list(accumulate(map(len, self._words), initial=0))
+
+    def _word_of(self, token: int) -> int:
+        return bisect_right(self._first_tokens, token) - 1
+
+    def start_of(self, token: int) -> int:
+        return self._first_chars[self._word_of(token)]
+
+    def opens_word(self, token: int) -> bool:
+        return self._first_tokens[self._word_of(token)] == token
 
-class _WordCounts(dict):
-    """The number of tokens of each word that follows a space. It forgets all when it is full."""
 
-    def __init__(self, count: Callable[[str], int]) -> None:
-        self._count = count
+class _WordTokens(dict):
+    """The ids that a byte-level model gave for each word. It forgets all when it is full.
 
-    def __missing__(self, word: str) -> int:
+    A word with a character newer than Python's Unicode tables has no entry: the library may class
+    that character differently, and so cut the text elsewhere.
+    """
+
+    def __init__(self, model: Model, size: int) -> None:
+        self._model, self._ids = model, list(range(size))
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if not word.isprintable() and "Cn" in map(unicodedata.category, word):
+            raise KeyError(word)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        tokens = self._count(f" {word}")
+        visible = word.encode().decode("latin-1").translate(_VISIBLE_BYTES)
+        ids = tuple([self._ids[token.id] for token in self._model.tokenize(visible)])
         if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = tokens
-        return tokens
+            self[word] = ids
+        return ids
 
 
 class JsonVocabulary:
-    """A ``.json`` file of the ``tokenizers`` library."""
+    """A ``.json`` file of the ``tokenizers`` library.
+
+    The library spends most of its time tracking the place of every byte. For a plain byte-level
+    tokenizer its model is therefore asked directly, and only once for each word.
+    """
 
     def __init__(self, content: bytes) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        added = tokenizer.get_added_tokens_decoder().values()
-        self.margin = max((len(token.content) for token in added), default=0)
-
-        # The byte-level pattern always ends a word before a space, so counts add up over words.
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.margin = max(map(len, self._special), default=0)
         splitter = tokenizer.pre_tokenizer
-        adds_up = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-        )
-        self._words = _WordCounts(self._count_afresh) if adds_up else None
-
-    def _count_afresh(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
-
-    def count(self, text: str) -> int:
-        if self._words is None:
-            return self._count_afresh(text)
-        first, *others = _SPACE_AFTER_WORD.split(text)
-        return self._count_afresh(first) + sum(map(self._words.__getitem__, others))
+        is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        size = max(tokenizer.get_vocab().values()) + 1
+        self._words = _WordTokens(tokenizer.model, size) if is_plain and tokenizer.normalizer is None else None
 
     def encode(self, text: str) -> Encoded:
+        if self._words is not None and not any(map(text.__contains__, self._special)):
+            words = _BYTE_LEVEL_WORD.findall(text)
+            with suppress(KeyError):
+                return _WordEncoding(words, list(map(self._words.__getitem__, words)))
         tokens = self._tokenizer.encode(text, add_special_tokens=False)
-        return Encoded(
+        return _LibraryEncoding(
             tokens.ids,
             lambda at: tokens.token_to_chars(at)[0],
             lambda at: tokens.token_to_word(at) != tokens.token_to_word(at - 1),
@@ -112,13 +150,10 @@ class PieceVocabulary:
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def count(self, text: str) -> int:
-        return len(self._processor.encode(text))
-
     def encode(self, text: str) -> Encoded:
         tokens = self._processor.encode(text, out_type="offset_mapping")
         pieces, offsets = tokens["pieces"], tokens["offsets"]
-        return Encoded(
+        return _LibraryEncoding(
             tokens["ids"],
             lambda at: offsets[at][0],
             lambda at: pieces[at].startswith("▁") and not pieces[at - 1].endswith("▁"),
@@ -167,28 +202,22 @@ def spliced_ids(vocabulary: Vocabulary, text: str, chunk_chars: int, overlap: in
     yield left.ids[taken:]
 
 
-def _check_sizes(chunk_chars: int, overlap: int) -> None:
-    if not 1 <= overlap <= chunk_chars:
-        raise ValueError("overlap must be between 1 and chunk_chars")
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 16_384, overlap: int = 128) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer file's library gives for the whole text.
 
     No special tokens are added, and special strings in a text are treated as the library does by
     default. Null and empty texts have 0. Every row is counted on its own, whatever its other
-    columns hold, and a column of that name is replaced. A text within one chunk has no seam and
-    needs no offsets. A single word is never cut, so only it can make a chunk grow.
+    columns hold, and a column of that name is replaced. A word is never cut, so a very long one
+    makes its chunk grow.
     """
-    _check_sizes(chunk_chars, overlap)
+    if not 1 <= overlap <= chunk_chars:
+        raise ValueError("overlap must be between 1 and chunk_chars")
     open_vocabulary = load_vocabulary(tokenizer)
 
     def prepare() -> TextFunction:
         vocabulary = open_vocabulary()
 
         def count(text: str) -> int:
-            if len(text) <= chunk_chars + overlap:
-                return vocabulary.count(text)
             return sum(map(len, spliced_ids(vocabulary, text, chunk_chars, overlap)))
 
         return lambda texts: [count(text.decode(errors="replace")) for text in texts]

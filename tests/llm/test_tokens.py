@@ -13,8 +13,8 @@ from tests.llm.corpus import DOCS, prose, read_rows, table, with_clashes
 from tests.rows import unordered
 
 PIECES = [
-    *("word", " the", "'ll", "'", "s", "123", "...", "é", "é", "🚚", "漢字", "<|endoftext|>", "<|end", "<s>"),
-    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", " ", "\x1c", "\x85", "a" * 90, " " * 70, "7" * 50),
+    *("word", " the", "'ll", "'", "s", "123", "...", "é", "e\u0301", "🚚", "漢字", "<|endoftext|>", "<|end", "<s>"),
+    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\x1c", "\x85", "a" * 90, " " * 70, "7" * 50),
 ]
 
 
@@ -33,7 +33,15 @@ def test_spliced_chunks_and_remembered_words_equal_the_whole_encoding(name):
         text = "".join(random.choices(PIECES, k=random.randrange(120)))
         runs = spliced_ids(vocabulary, text, random.randint(30, 80), random.randint(1, 30))
         assert list(chain.from_iterable(runs)) == whole(text)
-        assert vocabulary.count(text) == len(whole(text))
+        assert vocabulary.encode(text).ids == whole(text)
+
+
+def test_every_character_is_cut_as_the_library_cuts_it():
+    whole, vocabulary = library_ids(TOKENIZER), load_vocabulary(TOKENIZER)()
+    ideographs = [*range(0x3500, 0x4D00), *range(0x4F00, 0x9F00), *range(0xAD00, 0xD700)]
+    for code in set(range(0x20000)).difference(ideographs, range(0xD800, 0xE000)):
+        text = "a{0}'s  {0}1 {0}".format(chr(code))
+        assert vocabulary.encode(text).ids == whole(text), hex(code)
 
 
 def test_chunks_stay_small_and_widen_only_for_a_long_word(monkeypatch):
