@@ -66,7 +66,7 @@ def _ranges_of(key: Column, sample: list[bytes], ranges: int, reach: int) -> Col
     A range is lent all pages up to the ``reach``-th sampled key beyond either end. Sampled keys
     are keys of real pages, so those are at least ``reach`` pages.
     """
-    step = max(_KEYS_PER_RANGE, -(-len(sample) // ranges))
+    step = max(_KEYS_PER_RANGE, reach, -(-len(sample) // ranges))
     cuts = range(step, len(sample) - reach, step)
     starts, lent_from, lent_to = ([sample[cut + shift] for cut in cuts] for shift in (0, -reach, reach - 1))
 

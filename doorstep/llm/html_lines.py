@@ -48,7 +48,11 @@ _FURNITURE_WORDS = {
     "subscribe", "toolbar", "topbar", "widget",
 }
 
+# Some sites put each page into one form, which then has more text than a real form would.
+_LONGEST_FORM = 500
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_NAME = re.compile(r"\b(?:has|is|no|with|without)[-_]\S*")
 _GENERATED_NAME = re.compile(r"[^\W_]*\d[A-Za-z][^\W_]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -164,8 +168,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _name_words(attributes: dict[str, str]) -> frozenset[str]:
-    """The words of an element's class and id, without generated names such as ``x3ad9``."""
-    names = re.split(r"[\W_]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    """The words of an element's class and id, but not of ``has-sidebar`` or a generated ``x3ad9``."""
+    names = re.split(r"[\W_]+", _STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}"))
     chosen = (name for name in names if name and not _GENERATED_NAME.fullmatch(name))
     return frozenset(word.lower() for name in chosen for word in _NAME_WORD.findall(name))
 
@@ -184,14 +188,14 @@ def _sum_up(elements: list[_Element], lines: list[tuple[str, int, bool]]) -> Non
 
 
 def _is_furniture(element: _Element, within_article: bool, page_chars: int) -> bool:
-    """Whether markup sets an element apart. A wrapper such as ``with-sidebar`` does not count."""
+    """Whether markup sets an element apart. One that wraps the article does not count."""
     if element.tag in _FURNITURE or element.role in _FURNITURE_ROLES:
         return True
     holds_article = element.has_main or (element.has_headline and 3 * element.chars > page_chars)
     if holds_article or element.tag in ("html", "body"):
         return False
     if element.tag == "form":
-        return True
+        return element.chars < max(_LONGEST_FORM, 0.9 * page_chars)
     nested_article = element.tag == "article" and within_article
     return nested_article or bool(element.words & _FURNITURE_WORDS)
 

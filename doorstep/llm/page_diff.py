@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
-from itertools import accumulate
+from itertools import accumulate, dropwhile, islice
 from math import isqrt
 
 from doorstep.llm.html_lines import BANNER, HEADLINE, PLAIN, PROSE, Outline
 
 _READABLE = (PLAIN, PROSE, HEADLINE)
 
-# Text that stands with the headline counts this many times when the article is looked for.
+# When the article is looked for, the element with the first paragraph after the headline counts
+# this many times. A shorter line there is a byline.
 _HEADLINE_BONUS = 10
+_PARAGRAPH_CHARS = 60
 _COPY_SHARE = 0.8
 
 
@@ -88,9 +90,11 @@ def _heaviest(page: Outline, lines: Sequence[int], containers: Sequence[int]) ->
     weights: Counter[int] = Counter()
     for line in lines:
         weights[containers[line]] += len(page.lines[line])
-    headed = {containers[line] for line in lines if page.roles[line] == HEADLINE}
-    headed &= {containers[line] for line in lines if page.roles[line] != HEADLINE}
-    return max(weights, key=lambda at: weights[at] * (_HEADLINE_BONUS if at in headed else 1))
+    after_headline = dropwhile(lambda line: page.roles[line] != HEADLINE, lines)
+    paragraphs = (line for line in islice(after_headline, 1, None) if len(page.lines[line]) >= _PARAGRAPH_CHARS)
+    for opening in islice(paragraphs, 1):
+        weights[containers[opening]] *= _HEADLINE_BONUS
+    return max(weights, key=weights.get)
 
 
 def _body(page: Outline, readable: list[int], own: list[int]) -> list[int]:

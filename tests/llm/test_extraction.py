@@ -51,6 +51,13 @@ LAYOUTS = {
         f"<h1>{title}</h1>{tagged(body[:2], 'div')}<div>Advertisement</div>{tagged(body[2:], 'div')}</div>"
         f"<div class='d4'>{comments(n)}</div><div class='e5'>Page {n} of the site</div>"
     ),
+    "discussed": lambda n, title, *body: (
+        f"<div class='f1'><h1>{title}</h1><div class='g2'>{tagged(body)}</div>"
+        f"<div class='h3'>{tagged(prose((n, reader), 60) for reader in 'abc')}</div></div>"
+    ),
+    "form": lambda n, title, *body: (
+        f"<form><div class='no-sidebar'><nav>{links(n)}</nav><div><h2>{title}</h2>{tagged(body)}</div></div></form>"
+    ),
     "table": lambda n, title, *body: (
         f"<table><tr><td colspan=2>{NOTICE}<tr><td><ul>{links(n)}</ul><td><h1>{title}</h1>"
         f"{'<br><br>'.join(body)}<tr><td>All rights reserved</table>"
