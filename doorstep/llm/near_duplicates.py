@@ -34,7 +34,7 @@ from doorstep.llm.minhash import (
 )
 from doorstep.llm.staging import map_groups, stage
 from doorstep.llm.stars import connected_components
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import find_hot_keys, lookup
 
 # A cell holds so many signatures, or sets of that many times ``_SHINGLES_PER_PLACE`` shingles.
 CELL_SIZE = 512
@@ -219,7 +219,9 @@ def near_duplicate_classes(
     )
     sets = _full_sets(docs, _candidates(nodes, similarity, cell_size), similarity)
     near = _confirmed_links(sets, similarity.percent, cell_size)
-    equal = lookup(linkable.selectExpr("doc_id AS other", "digest"), nodes, ["digest"], "inner")
+    copies, representatives = linkable.selectExpr("doc_id AS other", "digest"), nodes.select("digest", "node")
+    hot = find_hot_keys(copies, digest=representatives)
+    equal = lookup(copies, representatives, ["digest"], "inner", hot, spread_by="other")
     components = connected_components(near.unionByName(equal.select("node", "other")))
     rows = sketches.selectExpr("doc_id", "doc_id AS node", "n_shingles")
     return _with_component(rows, components, "component_id").drop("node")
