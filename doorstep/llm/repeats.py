@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import portions, utf8
-from doorstep.llm.staging import map_groups, stage
+from doorstep.llm.staging import group_limit, map_groups, stage
 from doorstep.llm.suffix_order import Segmenter, anchor_range, longest_previous_factors, suffix_order
 from doorstep.operators.keyed import lookup
 
@@ -32,7 +32,8 @@ _SEGMENT = ["start", "windows", "lead", "echo", "core"]
 _SEGMENTS = ", ".join(f"{name} long" for name in _TEXT_KEY + _SEGMENT)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SPANS_TYPE = "array<struct<start: long, end: long>>"
-_SPLIT_WAYS = 4
+_SPLIT_WAYS = 16
+_SMALL_BUCKET = 256
 
 
 def _find_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -212,7 +213,8 @@ def remove_repeats(
         F.xxhash64(utf8("text")).alias("text_hash"),
         utf8("text").alias("data"),
     )
-    segments = _spread(_suspect_segments(texts, length), length, bucket_size)
+    suspects = _suspect_segments(texts, length)
+    segments = _spread(suspects, length, group_limit(suspects, _SMALL_BUCKET, bucket_size))
     ranges = stage(_repeated_ranges(segments, length, keep_first))
     cleaned = lookup(texts, ranges, _TEXT_KEY).mapInArrow(
         _remove_ranges, f"doc_id long, removed {_SPANS_TYPE}, kept binary"

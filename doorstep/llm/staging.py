@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.llm.batches import whole_groups
 from doorstep.runtime.scratch import materialize
-from doorstep.runtime.session import changed_settings
+from doorstep.runtime.session import SHUFFLE_PARTITIONS, changed_settings
 
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -28,6 +28,16 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def group_limit(rows: DataFrame, least: int, most: int) -> int:
+    """The size above which a group of stored rows should be split.
+
+    That is ``most``, which bounds memory, or less if such a group would keep one task busy twice as
+    long as the others. Groups below ``least`` are not worth a pass.
+    """
+    per_task = rows.count() // int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return min(most, max(least, 2 * per_task))
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
