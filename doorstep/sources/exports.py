@@ -12,12 +12,17 @@ from pyspark.sql.types import ArrayType, StructType
 
 from doorstep.operators.shaping import period_label, project_columns, sort_by_time
 from doorstep.runtime.files import Folder
+from doorstep.runtime.session import changed_settings
 from doorstep.sources.csv import read_csv, write_csv
 from doorstep.sources.versions import VersionedFolder, find_outputs
 
 _DRAFTS = "_drafts"
 _REPLACED = "_replaced"
 
+# Without this, a cached sort has one partition, and so one file, per shuffle partition.
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_changing_settings = Lock()
+
 SAMPLE_EXPORT = "audit_sample"
 
 # The columns of the sheet that auditors fill in, in its order.
@@ -133,7 +138,8 @@ def export_with_dashboard(
 ) -> dict[str, Export]:
     """Publish a stored report as ``<subject>_report`` and ``<subject>_dashboard``, from one sort."""
     label = label or _last_month(report, day)
-    in_order = _by_date(report, day).persist(StorageLevel.DISK_ONLY)
+    with _changing_settings, changed_settings(report.sparkSession, _MERGE_CACHED_PARTITIONS):
+        in_order = _by_date(report, day).persist(StorageLevel.DISK_ONLY)
     try:
         copies = {f"{subject}_report": in_order, f"{subject}_dashboard": _without_lists(in_order)}
         return {name: exports.publish(name, label, rows) for name, rows in copies.items()}
