@@ -106,7 +106,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     edits of that match. No match within the rule's budget is missed, however long the text.
 
     Null and empty texts and items match nothing. Null ids are passed through, and other columns
-    are ignored. Rows that share an id, in either table, give one row with their best match.
+    are ignored. Rows that share an id, in either table, give one row with their best match. If
+    either table is empty, so is the result.
     """
     parts = []
     for leaks, is_last in _searches(benchmark, rule):

@@ -201,7 +201,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Languages are as likely beforehand as their shares of the training bytes, and the first by
     name wins a tie. A null text, one without a letter, and any text under a model without
-    languages get ``und`` with score 0. Columns of those two names are replaced.
+    languages get ``und`` with score 0. Columns of those two names are replaced. Repeated rows get
+    the same answer, and an empty table stays empty.
     """
     guess = map_texts("text", lambda: model.predict, "struct<lang: string, score: double>")
     return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})

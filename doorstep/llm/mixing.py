@@ -131,7 +131,8 @@ def draw_copies(
 
     The null source is a source like any other. A null size is 0, and such a document gets only
     the copies that all of its source get. Repeated rows and null ids are documents of their own.
-    Other columns are passed through, unless they have one of the three names.
+    Other columns are passed through, unless they have one of the three names. An empty table
+    stays empty.
     """
     if scale < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("scale must be at least 0, max_copies 1 and fan_in 2")

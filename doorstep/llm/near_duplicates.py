@@ -205,7 +205,7 @@ def near_duplicate_classes(
 
     Texts of any length are read whole. A null text, or one without words, is linked with nothing.
     So is a row with a null id, whose component is null. Rows that share an id are one document
-    with the links of all their texts. Other columns are ignored.
+    with the links of all their texts. Other columns are ignored, and an empty table gives no rows.
     """
     sketch = map_texts("text", partial(Sketcher, similarity), Sketcher.RETURNS)
     sketches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), sketch.alias("sketch"))

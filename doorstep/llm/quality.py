@@ -118,7 +118,8 @@ def train_quality(
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """Add ``score``, the probability that a text is good, replacing a column of that name.
 
-    It depends on the whole text and nothing else. A null text is scored as an empty one.
+    It depends on the whole text and nothing else. A null text is scored as an empty one, repeated
+    rows get the same score, and an empty table stays empty.
     """
     return docs.withColumn("score", _score(forest))
 

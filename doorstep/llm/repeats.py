@@ -204,7 +204,7 @@ def remove_repeats(
 
     A null text is empty, texts of any length are read whole, and other columns are ignored. A null
     id comes before all others. Repeated rows are copies of each other; since neither is the
-    earlier, ``keep_first`` treats both as it would treat one.
+    earlier, ``keep_first`` treats both as it would treat one. An empty table gives no rows.
     """
     if not 1 <= length <= 1 << 16:
         raise ValueError("length must be between 1 and 65,536 bytes")

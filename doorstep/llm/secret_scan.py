@@ -188,8 +188,8 @@ def _replace_spans(text: Column, spans: Column, marker: str) -> Column:
 def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of each whole text; null and empty texts have none.
 
-    Kinds are found independently, so spans may overlap. Every row is judged on its own, whatever
-    its other columns hold, and a column of that name is replaced.
+    Kinds are found independently, so spans may overlap. Every row is judged on its own, also a
+    repeated one or one with a null id. A column of that name is replaced; an empty table stays empty.
     """
     return docs.withColumn("secrets", secret_spans(F.col("text"), rules))
 

@@ -206,9 +206,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 16_384, ove
     """Add ``n_tokens``: what the tokenizer file's library gives for the whole text.
 
     No special tokens are added, and special strings in a text are treated as the library does by
-    default. Null and empty texts have 0. Every row is counted on its own, whatever its other
-    columns hold, and a column of that name is replaced. A word is never cut, so a very long one
-    makes its chunk grow.
+    default. Null and empty texts have 0. Every row is counted on its own, also a repeated one or
+    one with a null id. A column of that name is replaced, and an empty table stays empty. A word is
+    never cut, so a very long one makes its chunk grow.
     """
     if not 1 <= overlap <= chunk_chars:
         raise ValueError("overlap must be between 1 and chunk_chars")
