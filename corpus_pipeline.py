@@ -1,9 +1,9 @@
 """Turn a table of documents into a training mix: filter, de-duplicate, decontaminate, redact, mix.
 
 Every stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-checkpoint folder before the next begins. Its working tables and its input are then removed. Nulls,
-empty and very long texts, repeated rows and empty tables are treated as each operator states. Extra
-columns pass through all stages.
+checkpoint folder before the next begins. Its working tables and its input are then removed. In
+every stage, texts of any length are read whole, an empty table stays empty, and extra columns pass
+through, whatever their names.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -30,28 +30,45 @@ NEAR_COPIES = Similarity(percent=80, bands=40)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without labels it rejects none."""
+    """Drop the documents that the classifier rejects. Without labels it rejects none.
+
+    A null text is judged as an empty one, repeated rows share their fate, and a score of exactly
+    one half is kept.
+    """
     return drop_low_quality(docs, quality_forest(spark, docs, sf_dir))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Documents without words or without an id are in no group and stay. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item, or a long excerpt of one."""
+    """Drop the documents that contain a test item, or a long excerpt of one.
+
+    Only the text decides, so null and empty ones stay and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret. A changed text is counted anew."""
+    """Keep every document, with a marker in place of each secret. A changed text is counted anew.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted.
+    """
     redacted = redact_secrets(docs.withColumn("n_chars", F.struct("n_chars", "text")))
     return redacted.withColumn("n_chars", F.expr("IF(text <=> n_chars.text, n_chars.n_chars, length(text))"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their shares; ``copy_no`` counts repeats."""
+    """Repeat and leave out documents until the sources have their shares; ``copy_no`` counts repeats.
+
+    The null source comes last. A document without words gets only the copies that all of its source
+    get, repeated rows are drawn one by one, and an earlier ``copy_no`` is replaced.
+    """
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS), MIX_SCALE, MAX_COPIES)
 
 
