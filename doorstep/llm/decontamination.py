@@ -19,7 +19,8 @@ from doorstep.llm.batches import map_texts
 from doorstep.llm.edit_search import Probe, ProbeIndex, least_distance
 from doorstep.llm.staging import stage
 
-_WORD = re.compile(r"[^\W_]+")
+_WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
+_BLANK_ASCII_PUNCTUATION = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 _LEAKS = "array<struct<item_id: long, whole_item: boolean, distance: int>>"
 
 Item = tuple[int | None, str]
@@ -53,7 +54,9 @@ class LeakRule:
 
 def normalize(text: str) -> str:
     """The words of a text in one case and Unicode form, with one space between them."""
-    return " ".join(_WORD.findall(unicodedata.normalize("NFKC", text).casefold()))
+    if not text.isascii():
+        text = _WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text).casefold())
+    return b" ".join(text.encode().lower().translate(_BLANK_ASCII_PUNCTUATION).split()).decode()
 
 
 class _Searcher:
@@ -79,7 +82,7 @@ class _Searcher:
             distance = min(least_distance(probe.text, part) for part in parts)
             if distance <= probe.budget and (not known or (not whole, distance) < known):
                 best[owner][item_id] = (not whole, distance)
-        return [[(item, not partial, edits) for item, (partial, edits) in found.items()] for found in best]
+        return [[(item, not in_part, edits) for item, (in_part, edits) in found.items()] for found in best]
 
 
 def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[Column, bool]]:

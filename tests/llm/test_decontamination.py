@@ -1,3 +1,5 @@
+import re
+import unicodedata
 from random import Random
 
 import pytest
@@ -36,6 +38,12 @@ def test_bit_vectors_give_the_edit_distance(pattern, text):
     assert least_distance(pattern, text) == table_distance(pattern, text)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.text())
+def test_normal_text_is_the_folded_words(text):
+    assert normalize(text) == " ".join(re.findall(r"[^\W_]+", unicodedata.normalize("NFKC", text).casefold()))
+
+
 @pytest.mark.parametrize("rate", [0, 0.01, 0.1, 0.3])
 def test_no_match_within_the_budget_is_lost(rate):
     random = Random(rate)
