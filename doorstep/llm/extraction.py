@@ -128,7 +128,7 @@ def extract_main_text(pages: DataFrame, partners: int = 3, reach: int = 2) -> Da
     copies of a page are never its partners and keep their text. A page without partners, as with
     a null URL, is cleaned by its markup alone. Of equally near pages the earlier one comes first.
     A null id is passed through, other columns are ignored, and pages of any length are read whole.
-    An empty table gives no rows.
+    A page that is cut off inside a tag or comment keeps the text before it. An empty table gives no rows.
     """
     if partners < 1 or reach < 1:
         raise ValueError("partners and reach must be at least 1")

@@ -55,6 +55,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|is|no|with|without)[-_]\S*")
 _GENERATED_NAME = re.compile(r"[^\W_]*\d[A-Za-z][^\W_]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_TAG_START = re.compile(r"<[A-Za-z/!?][A-Za-z0-9]*")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 
 class Outline(NamedTuple):
@@ -155,6 +158,22 @@ class _Reader(HTMLParser):
         """Skip ``<![...]>`` as browsers do; the base class fails on keywords it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Skip a comment as browsers do: one that is never closed takes the rest of the page."""
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def close(self) -> None:
+        """End a tag that never ends. The base class would read it as text, in quadratic time.
+
+        Either the page was cut off, or a quote was left open. Only the last quote of each kind can
+        be that, so reading resumes after the next ``>`` at most twice.
+        """
+        for resumes in (True, True, False):
+            if tag := _TAG_START.match(self.rawdata):
+                rest, self.rawdata = self.rawdata.partition(">")[2], ""
+                self.feed(f"{tag[0]}>{rest}" if resumes else "")
+        super().close()
+
     def end_line(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
@@ -163,6 +182,11 @@ class _Reader(HTMLParser):
         self._pieces, self._linked_chars = [], 0
 
 
+def _shorten_references(html: str) -> str:
+    """Python refuses numbers of thousands of digits; eight already lie beyond every character."""
+    return _LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], html)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
@@ -213,7 +237,7 @@ def _role(element: _Element, mostly_links: bool, in_header: bool, in_article: bo
 def read_outline(html: str) -> Outline:
     """Parse a whole page. References are decoded, and white space in a line becomes one space."""
     reader = _Reader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_shorten_references(html.removeprefix("\ufeff")))
     reader.close()
     reader.end_line()
     elements = reader.elements

@@ -124,6 +124,26 @@ def test_markup_is_read_as_a_browser_would(markup, text):
     assert extract(markup) == text
 
 
+# These pages are damaged on purpose.
+DAMAGED = {
+    "cut in a start tag": ("<p>kept<a href='http://a.exa", "kept"),
+    "cut in an end tag": ("<p>kept</p", "kept"),
+    "cut in a comment": ("<p>kept<!-- <p>old</p><p>older", "kept"),
+    "cut in a reference": ("<p>kept &amp", "kept &"),
+    "a sign and no tag": ("<p>1 < 2 <", "1 < 2 <"),
+    "oddly closed comments": ("<p>a<!-->b<!--->c<!-- x --!>d", "abcd"),
+    "open quotes": ("<p>one<p id=\"a>two<p id='b>three", "one\ntwo\nthree"),
+    "endless tags": ("<p>kept" + "<a " * 100_000, "kept"),
+    "endless comments": ("<p>kept" + "<!--x>" * 200_000, "kept"),
+    "huge references": (f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
+}
+
+
+@pytest.mark.parametrize("markup, text", DAMAGED.values(), ids=list(DAMAGED))
+def test_damaged_markup_never_becomes_text(markup, text):
+    assert extract(markup) == text
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.text("abcd", max_size=200), st.text("abce", max_size=200), st.integers(1, 9))
 def test_the_alignment_is_a_longest_common_subsequence(left, right, repeats):
