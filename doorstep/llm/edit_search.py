@@ -80,6 +80,7 @@ class ProbeIndex:
 
     def __init__(self, probes: Sequence[Probe]) -> None:
         self._probes = probes
+        self._lengths = np.array([len(probe.text) for probe in probes], np.int64)
         stretches: list[_Stretch] = []
         uses: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (text, budget) in enumerate(probes):
@@ -114,8 +115,8 @@ class ProbeIndex:
         classes = _letter_classes(joined)
         edges = np.cumsum([0, *(len(text) + 1 for text in texts)])
         load = np.cumsum(np.diff(self._first_use)[hits[:, 1]])
-        passed = [self._screen(hits[part], classes, edges) for part in equal_runs(load // _HITS_AT_ONCE)]
-        owners, probes, starts = np.unique(np.concatenate(passed), axis=0).T
+        passed = (self._screen(hits[part], classes, edges) for part in equal_runs(load // _HITS_AT_ONCE))
+        owners, probes, starts = self._outermost(np.concatenate(list(map(self._outermost, passed)))).T
         for run in equal_runs(owners, probes):
             owner, probe = int(owners[run.start]), int(probes[run.start])
             yield owner, probe, self._surroundings(texts[owner], self._probes[probe], starts[run])
@@ -141,6 +142,17 @@ class ProbeIndex:
         owner = np.searchsorted(edges, last[hit], side="right") - 1
         return np.stack([owner, probe, start - offset - edges[owner]], axis=1)[best <= budget]
 
+    def _outermost(self, places: np.ndarray) -> np.ndarray:
+        """Sorted (text, probe, start), with only the first and last start within one probe length.
+
+        Their surroundings cover those of the others. A periodic text, such as a table of zeros,
+        would otherwise leave dozens of starts for each of its characters.
+        """
+        places = places[np.lexsort(places.T[::-1])]
+        owner, probe, start = places.T
+        opens = run_starts(owner, probe, start // self._lengths[probe])
+        return places[opens | np.roll(opens, -1)]
+
     @staticmethod
     def _surroundings(text: str, probe: Probe, starts: np.ndarray) -> list[str]:
         """The parts of a text around sorted starts; parts that overlap become one."""

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import unicodedata
 from random import Random
 
@@ -67,6 +68,15 @@ def test_no_match_within_the_budget_is_lost(rate):
     assert found == expected and len(expected) > 40
 
 
+def test_a_periodic_text_is_searched_whole_in_little_memory():
+    index, text = ProbeIndex([Probe("0 " * 100, 20)]), "0 " * 20_000
+    tracemalloc.start()
+    suspects = list(index.suspects([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert suspects == [(0, 0, [text])] and peak < 10_000_000
+
+
 @pytest.mark.parametrize("block_chars", [500_000, 300])
 def test_copies_are_caught_and_chance_overlaps_are_not(spark, block_chars):
     items = [prose(("item", n), 40) for n in range(3)]
