@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 
@@ -132,12 +132,32 @@ def _may_lie_in(day: str, period: Period) -> bool:
         return True
 
 
+def _due_for_merging(version: Version, max_parts: int) -> set[str]:
+    """The newest parts of each partition that has ``max_parts``; at least two of them.
+
+    An old part stays for as long as it covers more versions than all later ones together.
+    """
+    piles = defaultdict(list)
+    for name in version.parts:
+        partition, _, number = name.partition("/")
+        piles[partition].append(int(number))
+    due = set()
+    for partition, numbers in piles.items():
+        if len(numbers) >= max_parts:
+            numbers, settled = sorted(numbers), 0
+            while len(numbers) > 2 and numbers[0] - settled > numbers[-1] - numbers[0]:
+                settled = numbers.pop(0)
+            due |= {f"{partition}/{number}" for number in numbers}
+    return due
+
+
 class KeyedTable(_ParquetTable):
     """A table with one row per key, for frequent small upserts.
 
     An upsert writes only the changed rows, and reading keeps the newest row of each key.
     ``partition_by`` is SQL for a date or number that stays the same for a key. Once ``max_parts``
-    upserts have piled up in a partition, that one is merged and the others are left alone.
+    parts have piled up in a partition, its newest ones are merged. A table without partitions is
+    thus rewritten whole only each time that its history has doubled.
     """
 
     def __init__(
@@ -158,6 +178,12 @@ class KeyedTable(_ParquetTable):
         """
         version = self.published()
         parts = list(version.parts.values()) if partitions is None else _parts_of(version, partitions)
+        return self._newest(version, parts, only).where("NOT _removed").drop("_removed")
+
+    def _newest(
+        self, version: Version, parts: Sequence[str], only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The last row of each key in these parts, and whether it ``_removed`` the key."""
         rows = self._scan(parts, self._schema(version).add("_version", "long").add("_removed", "boolean"))
         if only is not None:
             rows = only(rows)
@@ -165,7 +191,7 @@ class KeyedTable(_ParquetTable):
         if len(writes) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
-        return rows.where("NOT _removed").drop("_version", "_newest", "_removed")
+        return rows.drop("_version", "_newest")
 
     def upsert(self, rows: DataFrame, removed: str = "false") -> None:
         """Insert or replace rows, at most one per key. Repeating an upsert changes nothing.
@@ -176,16 +202,24 @@ class KeyedTable(_ParquetTable):
         base = self.current()
         columns = self._schema(base).names if base.number else rows.columns
         self._add(base, base.parts, rows, columns, removed)
-
-        grown = self.current()
-        piles = Counter(map(_partition_of, grown.parts))
-        if crowded := {partition for partition, parts in piles.items() if parts >= self.max_parts}:
-            self._add(grown, _parts_besides(grown, crowded), self.read(partitions=crowded), columns, "false")
+        self._merge_parts()
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._add(self.current(), {}, rows, rows.columns, "false")
 
+    def _merge_parts(self) -> None:
+        version = self.current()
+        due = _due_for_merging(version, self.max_parts)
+        if not due:
+            return
+        kept = {name: part for name, part in version.parts.items() if name not in due}
+        rows = self._newest(version, [version.parts[name] for name in due])
+        # A removal has to be remembered only while an older part may still hold its key.
+        if set(map(_partition_of, due)).isdisjoint(map(_partition_of, kept)):
+            rows = rows.where("NOT _removed")
+        self._add(version, kept, rows, self._schema(version).names, "_removed")
+
     def _add(
         self,
         base: Version,

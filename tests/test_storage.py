@@ -93,6 +93,23 @@ def test_only_the_partition_that_upserts_pile_up_in_is_merged(spark, tmp_path):
     assert unordered(table.read()) == [(None, 5), (MONDAY, 1), (TUESDAY, 5)]
 
 
+def test_merging_recent_upserts_spares_the_history_and_remembers_removals(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["attempt_date"], max_parts=3)
+    for day in (MONDAY, TUESDAY, WEDNESDAY):
+        table.upsert(days(spark, (day, 1)))
+    (history,) = table.current().parts.values()
+
+    table.upsert(days(spark, (MONDAY, 0)), removed="n = 0")
+    table.upsert(days(spark, (TUESDAY, 2)))
+    assert history in table.current().parts.values() and len(table.current().parts) == 2
+    assert unordered(table.read()) == [(TUESDAY, 2), (WEDNESDAY, 1)]
+
+    table.upsert(days(spark, (TUESDAY, 3)))
+    (whole,) = table.current().parts.values()
+    assert spark.read.parquet(table.root / whole).count() == 2
+    assert unordered(table.read()) == [(TUESDAY, 3), (WEDNESDAY, 1)]
+
+
 def test_a_loop_keeps_only_its_latest_table(spark):
     steps = Succession(spark)
     first = steps.materialize(spark.range(3))
