@@ -10,7 +10,7 @@ from doorstep.functions.times import week_start
 from doorstep.operators.cleaning import IS_FAKE_FAIL
 from doorstep.operators.components import connected_components
 from doorstep.operators.distinct import Distinct, distinct_counts
-from doorstep.operators.keyed import distinct_keys, lookup
+from doorstep.operators.keyed import distinct_keys, lookup, spread_lookup
 from doorstep.operators.scorecards import IS_CONFIRMED, scorecard_counts
 from doorstep.operators.shaping import union_by_name
 from doorstep.rules import DEFAULT_RULES, Rules
@@ -75,7 +75,7 @@ def driver_streaks(decided: DataFrame, min_days: int = 2) -> DataFrame:
     days = confirmed.select("driver_id", "attempt_date").distinct()
     runs = days.withColumn("run", F.unix_date("attempt_date") - day_no)
     return (
-        lookup(confirmed, runs, ["driver_id", "attempt_date"], "inner")
+        spread_lookup(confirmed, runs, ["driver_id", "attempt_date"], "inner")
         .groupBy("driver_id", "run")
         .agg(
             F.min("attempt_date").alias("first_date"),
@@ -102,7 +102,7 @@ def driver_identity_groups(cleaned: DataFrame) -> DataFrame:
         "driver_id", "coalesce(component, driver_id) AS group_id"
     )
     faked = accounts.where(IS_FAKE_FAIL).select("driver_id", "waypoint_id").distinct()
-    fake_fails = lookup(faked, tied, ["driver_id"]).selectExpr(
+    fake_fails = spread_lookup(faked, tied, ["driver_id"]).selectExpr(
         "waypoint_id", "coalesce(component, driver_id) AS group_id"
     )
     groups = distinct_counts(

@@ -11,7 +11,7 @@ from doorstep.functions.text import fold_text
 from doorstep.model.features import match_phrases
 from doorstep.operators.components import connected_components
 from doorstep.operators.distinct import Distinct, distinct_counts
-from doorstep.operators.keyed import keep_first, lookup
+from doorstep.operators.keyed import keep_first, lookup, spread_lookup
 from doorstep.operators.sampling import number_rows
 from doorstep.rules import OTHER_REASON_CODE
 from doorstep.runtime.scratch import materialize
@@ -120,12 +120,11 @@ def discover_reason_groups(
         )
     )
     joined = connected_components(_similar_texts(texts, min_similarity), "text_id", "other_id")
-    members = lookup(texts, joined.toDF("text_id", "component"), ["text_id"]).selectExpr(
-        "clean_reason", "attempts", "coalesce(component, text_id) AS group_id"
-    )
+    placed = lookup(texts, joined.toDF("text_id", "component"), ["text_id"])
+    members = materialize(placed.selectExpr("clean_reason", "attempts", "coalesce(component, text_id) AS group_id"))
 
     sizes = distinct_counts(
-        lookup(mentions, members, ["clean_reason"], "inner"),
+        spread_lookup(mentions, members, ["clean_reason"], "inner"),
         ["group_id"],
         {"group_texts": Distinct("clean_reason"), "group_attempts": Distinct("waypoint_id")},
     )
@@ -135,7 +134,7 @@ def discover_reason_groups(
     groups = sizes.join(names, "group_id").withColumn("rarity", -F.col("group_attempts"))
     last_code = reason_codes.selectExpr(f"greatest(max(reason_code), {OTHER_REASON_CODE})").scalar()
     proposals = number_rows(groups, ["rarity", "proposed_phrase"])
-    return lookup(members, proposals, ["group_id"], "inner").select(
+    return spread_lookup(members, proposals, ["group_id"], "inner").select(
         "clean_reason",
         "attempts",
         (F.col("position") + last_code).alias("proposed_code"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import clean_reason, sql_string
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import spread_lookup
 from doorstep.rules import FULL_TIME, OTHER_REASON_CODE, UNDECIDED
 from doorstep.schemas import CRITERIA
 
@@ -80,7 +80,7 @@ def match_phrases(attempts: DataFrame, reason_codes: DataFrame) -> DataFrame:
     if not 0 < len(listed) <= INLINE_PHRASES:
         phrases = reason_codes.groupBy(F.col("phrase").alias("clean_reason"))
         codes = phrases.agg(F.min("reason_code").alias("reason_code"))
-        return lookup(cleaned, codes, ["clean_reason"])
+        return spread_lookup(cleaned, codes, ["clean_reason"])
     least_codes = dict(sorted(listed, reverse=True))
     entries = ", ".join(f"{sql_string(phrase)}, {code}L" for phrase, code in least_codes.items())
     return cleaned.withColumn("reason_code", F.expr(f"map({entries})[clean_reason]"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import distinct_keys, lookup, mark
+from doorstep.operators.keyed import distinct_keys, mark, spread_lookup
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import CRITERIA
 
@@ -91,4 +91,4 @@ def neighbour_scores(candidates: DataFrame, training: DataFrame, k: int = 5) ->
             F.expr("int(2 * sum(positives) > sum(rows)) AS prediction"),
         )
     )
-    return lookup(masked, materialize(scores), _KEY, "inner").drop("mask")
+    return spread_lookup(masked, materialize(scores), _KEY, "inner").drop("mask")

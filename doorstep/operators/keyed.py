@@ -93,6 +93,20 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` that first looks for hot values of the whole key, and salts those.
+
+    The salt is the partition that a row comes from. So rows need no id, and even copies of one row
+    stay about as widely spread as they were read.
+    """
+    typed = ", ".join(f"cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    hashed_rows, hashed_table = (side.withColumn("_key", F.expr(f"xxhash64({typed})")) for side in (rows, table))
+    hot = find_hot_keys(hashed_rows, _key=table)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    return lookup(hashed_rows, hashed_table, ["_key", *keys], how, hot, "spark_partition_id()").drop("_key")
+
+
 def mark(
     rows: DataFrame, marks: DataFrame, key: str, flags: Sequence[str], hot: HotKeys = ()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import time_slot
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import spread_lookup
 
 MARK_COLUMNS = ("driver_id", "attempt_datetime", "waypoint_id")
 
@@ -38,7 +38,7 @@ def find_sessions(marks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
         .select("driver_id", "slot", "first_time")
     )
     return (
-        lookup(slotted, sessions, ["driver_id", "slot"], "inner")
+        spread_lookup(slotted, sessions, ["driver_id", "slot"], "inner")
         .groupBy("driver_id", "first_time")
         .agg(
             F.max("attempt_datetime").alias("last_time"),

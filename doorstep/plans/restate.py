@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.analysis.hubs import HUB_DAY, hub_day_counts
 from doorstep.operators.claims import flag_disputes
-from doorstep.operators.keyed import distinct_keys, find_hot_keys, lookup
+from doorstep.operators.keyed import distinct_keys, find_hot_keys, lookup, spread_lookup
 from doorstep.operators.verdicts import EXCUSES, final_verdict
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.scratch import materialize
@@ -51,7 +51,7 @@ def restate_hub_figures(
     touched = materialize(
         lookup(decided, arrived, ["waypoint_id"], "left_semi", hot).select(*HUB_DAY).distinct()
     )
-    redecided = flag_disputes(lookup(decided, touched, HUB_DAY, "left_semi"), disputes, rules)
+    redecided = flag_disputes(spread_lookup(decided, touched, HUB_DAY, "left_semi"), disputes, rules)
     new = hub_day_counts(final_verdict(redecided), *FIGURES)
     old = table.read().withColumnsRenamed({name: f"old_{name}" for name in FIGURES})
     changed = materialize(

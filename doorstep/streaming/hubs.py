@@ -16,7 +16,7 @@ from doorstep.functions.ratios import safe_ratio
 from doorstep.functions.times import hour_start
 from doorstep.operators.cleaning import IS_FAKE_FAIL, RESULT_FIELDS, resolve_attempts
 from doorstep.operators.distinct import Distinct, distinct_counts
-from doorstep.operators.keyed import distinct_keys, lookup
+from doorstep.operators.keyed import distinct_keys, lookup, spread_lookup
 from doorstep.operators.shaping import union_by_name
 from doorstep.operators.volume import join_volume
 from doorstep.rules import DEFAULT_RULES, UNDECIDED, Rules
@@ -149,7 +149,7 @@ class LiveHubIndex:
         parcels = distinct_keys(orders, "tracking_id")
 
         def of_other_parcels(rows: DataFrame) -> DataFrame:
-            rows = lookup(rows, touched, HUB_DAY, "left_semi")
+            rows = spread_lookup(rows, touched, HUB_DAY, "left_semi")
             return lookup(rows, parcels, ["tracking_id"], "left_anti")
 
         counts = distinct_counts(

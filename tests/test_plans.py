@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.model.bayes import load_model, score_candidates
 from doorstep.operators.cleaning import retried_parcels
 from doorstep.operators.feeds import validate_records
-from doorstep.operators.keyed import find_hot_keys, lookup
+from doorstep.operators.keyed import find_hot_keys, lookup, spread_lookup
 from doorstep.operators.sampling import cap_per_driver
 from doorstep.operators.scorecards import hub_metrics
 from doorstep.queries.common import decided, outage_flagged, trained_workspace
@@ -95,6 +95,18 @@ def test_a_table_that_is_broadcast_is_not_salted(spark, configure):
     assert len(find_hot_keys(rows, id=table)) == 2
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_copies_without_an_id_are_spread_by_their_whole_key(spark, configure, how):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000, numPartitions=40).selectExpr(
+        "IF(id % 10 > 0, NULL, id % 7) AS hub_id", "IF(id % 10 > 0, 1, id % 11) AS slot"
+    )
+    table = spark.range(60).selectExpr("int(nullif(id % 6, 5)) AS hub_id", "id div 6 AS slot", "id AS found")
+    spread = spread_lookup(rows, table, ["hub_id", "slot"], how)
+    assert values(spread.groupBy(F.spark_partition_id()).count(), "count", by="count")[-1] < 30_000 / 3
+    assert unordered(spread) == unordered(lookup(rows, table, ["hub_id", "slot"], how))
+
+
 def test_one_long_feed_is_parsed_on_all_tasks(given, configure):
     lines = [{"file_name": "long.csv", "line": line} for line in ["order_id", *["1"] * 12_000]]
     configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
