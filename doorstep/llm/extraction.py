@@ -2,19 +2,22 @@
 
 Pages are parsed where they are read, and their lines are shuffled once into ranges of the URL
 order. Ranges ignore hosts, so a huge host is spread like any other pages. Each range also gets the
-few pages beyond its ends, which makes every page's partners independent of where ranges are cut.
+few different pages beyond its ends, however many copies lie between, which makes every page's
+partners independent of where ranges are cut.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+import pickle
+from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise, zip_longest
 from operator import attrgetter
 from os.path import commonprefix
-from typing import NamedTuple
+from tempfile import TemporaryFile
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,13 +27,15 @@ from pyspark.sql.types import StructType
 
 from doorstep.llm.batches import map_texts
 from doorstep.llm.html_lines import OUTLINE_TYPE, Outline, read_outline
-from doorstep.llm.page_diff import difference, is_copy
+from doorstep.llm.page_diff import difference, has_text, is_copy
+from doorstep.llm.staging import stage
 from doorstep.runtime.session import SHUFFLE_PARTITIONS
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)(?::\d*)?([^#]*)"
 _KEYS_PER_RANGE = 50
 _PAGES_AT_ONCE = 128
 _RESULT = "page_id long, url string, text string, partner_id long, n_shared_lines int"
+_PAGE = f"url_range int, is_home boolean, key binary, page_id long, url string, outline {OUTLINE_TYPE}"
 
 
 class _Page(NamedTuple):
@@ -46,6 +51,40 @@ class _Page(NamedTuple):
         return self.key.partition(b" ")[0]
 
 
+def _plain(groups: Iterable[list[_Page]]) -> list[list[tuple]]:
+    """Pages as built-in types, which can be pickled where this module is not installed."""
+    return [[(*page[:-1], tuple(page.outline)) for page in group] for group in groups]
+
+
+def _restored(groups: list[list[tuple]]) -> list[list[_Page]]:
+    return [[_Page(*fields, Outline(*outline)) for *fields, outline in group] for group in groups]
+
+
+class _Run:
+    """Copies that wait for the pages after them. A long run waits on disk."""
+
+    def __init__(self) -> None:
+        self.after: list[_Page] = []
+        self._held: list[list[_Page]] = []
+        self._file: IO[bytes] | None = None
+        self._spills = 0
+
+    def add(self, page: _Page, before: list[_Page]) -> None:
+        self._held.append([page, *before])
+        if len(self._held) == _PAGES_AT_ONCE:
+            self._file = self._file or TemporaryFile()
+            pickle.dump(_plain(self._held), self._file)
+            self._held, self._spills = [], self._spills + 1
+
+    def release(self) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
+        if self._file:
+            with self._file as file:
+                file.seek(0)
+                for _ in range(self._spills):
+                    yield from ((page, before, self.after) for page, *before in _restored(pickle.load(file)))
+        yield from ((page, before, self.after) for page, *before in self._held)
+
+
 def _sort_key() -> Column:
     """Host, path and id. Schemes, ports and fragments do not make pages differ."""
     host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
@@ -60,29 +99,40 @@ def _sample_keys(pages: DataFrame, ranges: int) -> list[bytes]:
     return sorted(bytes(row["key"]) for row in sample.collect())
 
 
-def _ranges_of(key: Column, sample: list[bytes], ranges: int, reach: int) -> Column:
-    """The range that a key is at home in, and any others that need it as a partner.
+def _stretch_starts(sample: list[bytes], ranges: int, reach: int) -> list[bytes]:
+    """The keys that cut the URL order into stretches.
 
-    A range is lent all pages up to the ``reach``-th sampled key beyond either end. Sampled keys
-    are keys of real pages, so those are at least ``reach`` pages.
+    Range ``n`` is the long stretch ``3 * n`` with the short ones before and after it.
     """
-    step = max(_KEYS_PER_RANGE, reach, -(-len(sample) // ranges))
-    cuts = range(step, len(sample) - reach, step)
-    starts, lent_from, lent_to = ([sample[cut + shift] for cut in cuts] for shift in (0, -reach, reach - 1))
+    rim = reach + 1
+    step = max(_KEYS_PER_RANGE, 2 * rim + 1, -(-len(sample) // ranges))
+    return [sample[cut + shift] for cut in range(step, len(sample) - rim, step) for shift in (-rim, 0, rim)]
 
-    def place(key: bytes) -> list[tuple[int, bool]]:
-        home = bisect_right(starts, key)
-        needing = range(bisect_left(lent_to, key), bisect_right(lent_from, key) + 1)
-        return [(number, number == home) for number in needing]
 
-    returns = "array<struct<url_range: int, is_home: boolean>>"
-    return map_texts(key, lambda: lambda keys: list(map(place, keys)), returns)
+def _place(starts: list[bytes]) -> Column:
+    """How many of the sorted keys a page's key has reached."""
+    return map_texts(_sort_key(), lambda: lambda keys: [bisect_right(starts, key) for key in keys], "int")
 
 
 def _read_outlines(pages: list[bytes]) -> list[Outline]:
     return [read_outline(html.decode(errors="replace")) for html in pages]
 
 
+def _parse(pages: DataFrame, starts: list[bytes]) -> DataFrame:
+    return pages.select(
+        _place(starts).alias("url_range"),
+        F.lit(True).alias("is_home"),
+        _sort_key().cast("binary").alias("key"),
+        F.col("page_id").cast("long").alias("page_id"),
+        F.col("url").alias("url"),
+        map_texts("html", lambda: _read_outlines, OUTLINE_TYPE).alias("outline"),
+    )
+
+
+def _in_order(parsed: DataFrame, tasks: int, task: Column) -> DataFrame:
+    return parsed.repartitionById(tasks, task).sortWithinPartitions("url_range", "key", F.xxhash64("outline"))
+
+
 def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_ONCE):
@@ -90,18 +140,84 @@ def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
                 yield _Page(**{**row, "outline": Outline(**row["outline"])})
 
 
-def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page at home in a range, with up to ``reach`` pages of its host on either side."""
-    window: deque[_Page | None] = deque([None] * (2 * reach), maxlen=2 * reach + 1)
-    for arriving in chain(pages, [None] * reach):
-        window.append(arriving)
-        page = window[reach]
-        if page and page.is_home:
-            around = (window[reach + side * away] for away in range(1, reach + 1) for side in (-1, 1))
-            yield page, [other for other in around if other and page.host and other.host == page.host]
+def _differs(passed: _Page, page: _Page) -> bool:
+    """Whether a walk in either direction leaves the copies of an article when it steps to ``page``."""
+    is_lent = not (passed.is_home and page.is_home)
+    return is_lent or passed.host != page.host or not is_copy(passed.outline, page.outline)
+
+
+def _find_ends(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """The first and the last page of each stretch, each followed by ``reach`` different pages further in."""
+    with_text = (page for page in _pages(batches) if has_text(page.outline))
+    for stretch, pages in groupby(with_text, attrgetter("url_range")):
+        first = last = next(pages)
+        forward, backward = [], deque(maxlen=reach)
+        for previous, last in pairwise(chain([first], pages)):
+            if len(forward) < reach and _differs(previous, last):
+                forward.append(last)
+            if _differs(last, previous):
+                backward.appendleft(previous)
+        ends = _plain([[first, *forward], [last, *backward]])
+        yield pa.record_batch([[stretch], [pickle.dumps(ends)]], ["stretch", "ends"])
+
 
+def _lent_pages(pages: DataFrame, starts: list[bytes], reach: int) -> list[_Page]:
+    """For each range, the ``reach`` different pages before it and after it.
 
-def _extract(page: _Page, neighbours: list[_Page], partners: int) -> tuple:
+    They mostly lie in the short stretches. A long one is read only if one beside it has too few.
+    """
+    ranges = len(starts) // 3 + 1
+
+    def read_ends(stretches: Collection[int]) -> dict[int, list[list[_Page]]]:
+        if not stretches:
+            return {}
+        parsed = _parse(pages.where(_place(starts).isin(*stretches)), starts)
+        ordered = _in_order(parsed, ranges, F.expr("int(url_range div 3)"))
+        found = ordered.mapInArrow(partial(_find_ends, reach=reach), "stretch long, ends binary")
+        return {stretch: _restored(pickle.loads(ends)) for stretch, ends in stage(found).collect()}
+
+    short = [stretch for stretch in range(len(starts)) if stretch % 3]
+    ends = read_ends(short)
+    outward = {stretch: last if stretch % 3 == 1 else first for stretch, (first, last) in ends.items()}
+    ends |= read_ends({(stretch + 1) // 3 * 3 for stretch in short if len(outward.get(stretch, ())) <= reach})
+
+    lent = []
+    for near, far, stretches in ((0, 1, sorted(ends, reverse=True)), (1, 0, sorted(ends))):
+        beyond: list[_Page] = []
+        for lender, stretch in pairwise(stretches):
+            (outer, *further), edge = ends[lender][near], ends[stretch][far][0]
+            beyond = [*([outer] if _differs(edge, outer) else []), *further, *beyond][:reach]
+            if (url_range := (stretch + 1) // 3) != (lender + 1) // 3:
+                lent += [page._replace(url_range=url_range, is_home=False) for page in beyond]
+    return lent
+
+
+def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
+    """Each page at home in a range, with up to ``reach`` different pages before and after it, nearest first."""
+    before: deque[_Page] = deque(maxlen=reach)
+    runs, previous = deque([_Run()]), None
+    for page in pages:
+        if not has_text(page.outline):
+            yield page, [], []
+            continue
+        if previous and _differs(page, previous):
+            before.appendleft(previous)
+        if previous and _differs(previous, page):
+            for run in runs:
+                run.after.append(page)
+            if len(runs) == reach:
+                yield from runs.popleft().release()
+            runs.append(_Run())
+        if page.is_home:
+            runs[-1].add(page, list(before))
+        previous = page
+    for run in runs:
+        yield from run.release()
+
+
+def _extract(page: _Page, before: list[_Page], after: list[_Page], partners: int) -> tuple:
+    around = chain.from_iterable(zip_longest(before, after))
+    neighbours = [other for other in around if other and page.host and other.host == page.host]
     nearest = sorted(neighbours, key=lambda other: -len(commonprefix([page.key, other.key])))
     chosen = list(islice((other for other in nearest if not is_copy(page.outline, other.outline)), partners))
     text, shared = difference(page.outline, [other.outline for other in chosen])
@@ -122,7 +238,8 @@ def extract_main_text(pages: DataFrame, partners: int = 3, reach: int = 2) -> Da
 
     A page is compared with at most ``partners`` of the ``reach`` pages on either side of it in
     its host, those with the longest common path first. ``partner_id`` is the nearest of them and
-    ``n_shared_lines`` the number of lines that the comparison deleted.
+    ``n_shared_lines`` the number of lines that the comparison deleted. A run of copies counts as
+    one page, however long it is. The page's own run and pages without text do not count.
 
     A null or empty page, or one without an article, has an empty text. Repeated rows and other
     copies of a page are never its partners and keep their text. A page without partners, as with
@@ -133,17 +250,11 @@ def extract_main_text(pages: DataFrame, partners: int = 3, reach: int = 2) -> Da
     if partners < 1 or reach < 1:
         raise ValueError("partners and reach must be at least 1")
     ranges = int(pages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    parsed = pages.select(
-        _ranges_of(_sort_key(), _sample_keys(pages, ranges), ranges, reach).alias("ranges"),
-        _sort_key().cast("binary").alias("key"),
-        F.col("page_id").cast("long").alias("page_id"),
-        F.col("url").alias("url"),
-        map_texts("html", lambda: _read_outlines, OUTLINE_TYPE).alias("outline"),
-    )
-    ordered = (
-        parsed.select(F.inline_outer("ranges"), "key", "page_id", "url", "outline")
-        .repartitionById(ranges, "url_range")
-        .sortWithinPartitions("url_range", "key", F.xxhash64("outline"))
-    )
+    starts = _stretch_starts(_sample_keys(pages, ranges), ranges, reach)
+    parsed = _parse(pages, starts[1::3])
+    if lent := _lent_pages(pages, starts, reach):
+        rows = pa.array(lent, pa.struct(to_arrow_schema(StructType.fromDDL(_PAGE))))
+        parsed = parsed.unionByName(pages.sparkSession.createDataFrame(pa.Table.from_struct_array(rows)))
+    ordered = _in_order(parsed, ranges, F.col("url_range"))
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))
     return ordered.mapInArrow(partial(_extract_ranges, partners=partners, reach=reach, schema=schema), _RESULT)

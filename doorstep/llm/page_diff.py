@@ -54,6 +54,11 @@ def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> l
     return found[::-1]
 
 
+def has_text(page: Outline) -> bool:
+    """Whether any line could belong to an article."""
+    return any(role in _READABLE for role in page.roles)
+
+
 def is_copy(page: Outline, other: Outline) -> bool:
     """Whether the other page carries the same article, so that comparing them would delete it."""
     others = set(other.lines)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -101,6 +102,37 @@ def test_pages_are_paired_by_path_within_their_host(spark):
     assert by_id(extract_main_text(pages), "partner_id", "page_id") == [1, 0, 3, 2, None]
 
 
+@pytest.mark.parametrize("copies", [10, 400])
+def test_every_page_in_a_run_of_copies_gets_partners(spark, configure, copies):
+    def visit(number, time):
+        return f"<title>{number}</title><nav>Visit {time}</nav>{page('flat', number)}"
+
+    numbers = [0, 1, *[2] * copies, *[3] * copies, 4, *[5] * copies]
+    rows = [(n, f"http://a.example/{number}?utm_source={n}", visit(number, n)) for n, number in enumerate(numbers)]
+    results = []
+    for ranges in ("1", "11"):
+        configure({"spark.sql.shuffle.partitions": ranges})
+        results.append(sorted(extract_main_text(table(spark, PAGES, rows)).collect()))
+        assert sum(row.partner_id is None for row in results[-1]) == 0
+        assert [row.text for row in results[-1]] == ["\n".join(article(number)) for number in numbers]
+    assert results[0] == results[1]
+
+
+def test_partners_beyond_near_copies_and_empty_pages_do_not_depend_on_the_ranges(spark, configure):
+    random, markups = Random(3), []
+    for number in range(150):
+        for time in range(random.choice([1, 1, 1, 2, 3, 6, 70])):
+            dated = f"<title>{number}</title>{page('flat', number)}<p>Seen {number} {time}</p>"
+            markups.append(dated if number % 7 else "")
+    pages = table(spark, PAGES, [(n, f"http://a.example/{n:05}", markup) for n, markup in enumerate(markups)])
+    in_four = sorted(extract_main_text(pages).collect())
+    assert sum(NOTICE in row.text for row in in_four) == 0
+    assert [bool(row.text) for row in in_four] == list(map(bool, markups))
+    for ranges in ("1", "29"):
+        configure({"spark.sql.shuffle.partitions": ranges})
+        assert sorted(extract_main_text(pages).collect()) == in_four
+
+
 def test_a_paragraph_that_one_neighbour_quotes_stays():
     quoting = LAYOUTS["unnamed"](2, "Other", article(1)[1], "More", "Yet more")
     assert extract(page("unnamed", 1), quoting, page("unnamed", 3)) == "\n".join(article(1))
