@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import map_texts
-from doorstep.llm.edit_search import Probe, ProbeIndex, least_distance
+from doorstep.llm.edit_search import Probe, ProbeIndex, least_distance, least_excerpt_distance
 from doorstep.llm.staging import stage
 
 _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
@@ -33,7 +33,7 @@ class LeakRule:
     error_rate: float = 0.1
     """The share of a passage's length that may be edits."""
     excerpt_chars: int | None = 110
-    """Longer items are also looked for in overlapping excerpts of this length."""
+    """Of a longer item, every excerpt of this length is looked for as well, wherever it starts."""
     min_chars: int = 20
     """Shorter items, such as "Yes.", occur by chance and match nothing."""
     block_chars: int = 500_000
@@ -43,13 +43,27 @@ class LeakRule:
         if not 0 <= self.error_rate < 1 or self.min_chars < 1:
             raise ValueError("error_rate must be in [0, 1) and min_chars positive")
 
-    def probes(self, item: str) -> list[Probe]:
-        """The whole item first, then its excerpts."""
-        passages = [item] if len(item) >= self.min_chars else []
-        if self.excerpt_chars and (last := len(item) - self.excerpt_chars) > 0:
-            starts = [*range(0, last, max(1, self.excerpt_chars // 2)), last]
-            passages += [item[start : start + self.excerpt_chars] for start in starts]
-        return [Probe(passage, int(len(passage) * self.error_rate)) for passage in passages]
+    def budget(self, length: int) -> int:
+        """The edits that a passage of this length may have."""
+        return int(length * self.error_rate)
+
+    def probes(self, item: str) -> Iterator[tuple[Probe, str | None]]:
+        """The whole item first, then short seeds, each with the passage of all excerpts that hold it.
+
+        Every excerpt holds three seeds end to end, and one of them has at most a third of its edits.
+        """
+        if len(item) < self.min_chars:
+            return
+        yield Probe(item, self.budget(len(item))), None
+        excerpt = self.excerpt_chars
+        if not excerpt or len(item) <= excerpt:
+            return
+        stride = (excerpt + 1) // 10
+        length, budget = 3 * stride, self.budget(excerpt) // 3
+        if length <= budget:
+            stride, length, budget = 1, excerpt, self.budget(excerpt)
+        for start in range(0, len(item) - length + 1, stride):
+            yield Probe(item[start : start + length], budget), item[max(0, start + length - excerpt) : start + excerpt]
 
 
 def normalize(text: str) -> str:
@@ -63,24 +77,30 @@ class _Searcher:
     """Searches texts for one block of items."""
 
     def __init__(self, items: Sequence[Item], rule: LeakRule) -> None:
+        self._excerpt_chars = rule.excerpt_chars or 0
+        self._excerpt_budget = rule.budget(self._excerpt_chars)
         self._probes: list[Probe] = []
-        self._origins: list[tuple[int | None, bool]] = []
+        self._origins: list[tuple[int | None, str | None]] = []
         for item_id, text in items:
-            for number, probe in enumerate(rule.probes(normalize(text))):
+            for probe, passage in rule.probes(normalize(text)):
                 self._probes.append(probe)
-                self._origins.append((item_id, number == 0))
-        self._index = ProbeIndex(self._probes)
+                self._origins.append((item_id, passage))
+        self._index = ProbeIndex(self._probes, margin=self._excerpt_chars + self._excerpt_budget)
 
     def __call__(self, texts: list[bytes]) -> list[list[tuple]]:
         best: list[dict] = [{} for _ in texts]
         plain = [normalize(text.decode(errors="replace")) for text in texts]
         for owner, number, parts in self._index.suspects(plain):
-            probe, (item_id, whole) = self._probes[number], self._origins[number]
-            known = best[owner].get(item_id)
+            probe, (item_id, passage) = self._probes[number], self._origins[number]
+            whole, known = passage is None, best[owner].get(item_id)
             if known and known <= (not whole, 0):
                 continue
-            distance = min(least_distance(probe.text, part) for part in parts)
-            if distance <= probe.budget and (not known or (not whole, distance) < known):
+            budget = probe.budget if whole else self._excerpt_budget
+            if whole:
+                distance = min(least_distance(probe.text, part) for part in parts)
+            else:
+                distance = min(least_excerpt_distance(passage, self._excerpt_chars, part, budget) for part in parts)
+            if distance <= budget and (not known or (not whole, distance) < known):
                 best[owner][item_id] = (not whole, distance)
         return [[(item, not in_part, edits) for item, (in_part, edits) in found.items()] for found in best]
 

@@ -53,6 +53,19 @@ def least_distance(pattern: str, text: str) -> int:
     return best
 
 
+def least_excerpt_distance(passage: str, length: int, text: str, budget: int) -> int:
+    """The ``least_distance`` of any excerpt of that length, or ``budget + 1`` if it is beyond the budget.
+
+    Moving an excerpt by one letter changes its distance by at most one, so most need no trial.
+    """
+    best, start = budget + 1, 0
+    while best and start + length <= len(passage):
+        distance = least_distance(passage[start : start + length], text)
+        best = min(best, distance)
+        start += distance - best + 1
+    return best
+
+
 def _letter_classes(text: str) -> np.ndarray:
     """Letters folded into few classes. Distances can only shrink by that."""
     return (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _LETTER_CLASSES).astype(np.uint8)
@@ -76,10 +89,12 @@ class ProbeIndex:
     of so short a piece are chance. The pieces are therefore also grouped into stretches that fit a
     machine word. By the same argument some stretch has fewer edits than pieces, and that is tested
     for thousands of hits at once. Neither step can lose a match.
+
+    A place is reported with ``margin`` more characters on either side.
     """
 
-    def __init__(self, probes: Sequence[Probe]) -> None:
-        self._probes = probes
+    def __init__(self, probes: Sequence[Probe], margin: int = 0) -> None:
+        self._probes, self._margin = probes, margin
         self._lengths = np.array([len(probe.text) for probe in probes], np.int64)
         stretches: list[_Stretch] = []
         uses: dict[str, list[tuple[int, int]]] = defaultdict(list)
@@ -153,10 +168,10 @@ class ProbeIndex:
         opens = run_starts(owner, probe, start // self._lengths[probe])
         return places[opens | np.roll(opens, -1)]
 
-    @staticmethod
-    def _surroundings(text: str, probe: Probe, starts: np.ndarray) -> list[str]:
+    def _surroundings(self, text: str, probe: Probe, starts: np.ndarray) -> list[str]:
         """The parts of a text around sorted starts; parts that overlap become one."""
-        width = len(probe.text) + 2 * probe.budget
+        slack = probe.budget + self._margin
+        width = len(probe.text) + 2 * slack
         apart = np.diff(starts) > width
-        firsts, lasts = starts[np.append(True, apart)] - probe.budget, starts[np.append(apart, True)] - probe.budget
+        firsts, lasts = starts[np.append(True, apart)] - slack, starts[np.append(apart, True)] - slack
         return [text[max(0, first) : last + width] for first, last in zip(firsts.tolist(), lasts.tolist())]

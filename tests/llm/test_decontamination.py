@@ -95,6 +95,27 @@ def test_copies_are_caught_and_chance_overlaps_are_not(spark, block_chars):
     assert unordered(drop_contaminated(docs, benchmark, rule)) == list(enumerate(texts))[4:]
 
 
+def test_a_part_of_an_item_is_found_at_any_offset(spark):
+    item = "".join(Random(1).choices("abcdefghijklmnop", k=400))
+    parts = [item[start : start + length] for length in (99, 98) for start in range(302)]
+    leaks = unordered(find_leaks(numbered(spark, parts), table(spark, ITEMS, [(0, item)])))
+    assert len(leaks) == 302
+    assert set(leaks) == {(n, 0, False, 11) for n in range(302)}
+
+
+@pytest.mark.parametrize("length, rate", [(110, 0.1), (39, 0.2), (8, 0.13)])
+def test_edited_parts_get_the_distance_of_their_best_excerpt(spark, length, rate):
+    random, item, budget = Random(length), prose("item", 50), int(length * rate)
+    excerpts = [item[start : start + length] for start in range(len(item) - length + 1)]
+    texts = [
+        normalize(f"{prose(n, n % 9)} {edited(random.choice(excerpts), budget + n % 5 - 1, random)} {prose(-n, n % 4)}")
+        for n in range(60)
+    ]
+    distances = [min(least_distance(excerpt, text) for excerpt in excerpts) for text in texts]
+    leaks = find_leaks(numbered(spark, texts), table(spark, ITEMS, [(0, item)]), LeakRule(rate, length))
+    assert set(unordered(leaks)) == {(n, 0, False, edits) for n, edits in enumerate(distances) if edits <= budget}
+
+
 def test_odd_rows(spark):
     item = prose("item", 15)
     rows = [(1, None), (2, ""), (3, item), (3, item), (3, "yes"), (None, item), (4, f"{prose(1, 400_000)} {item}")]
