@@ -73,8 +73,9 @@ def connected_components(links: DataFrame, links_per_task: int = 1 << 19) -> Dat
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
     links = stage(downward.where("node != parent"))
+    least_tasks = links.sparkSession.sparkContext.defaultParallelism
     while True:
-        tasks = links.coalesce(1 + links.count() // links_per_task)
+        tasks = links.coalesce(max(least_tasks, 1 + links.count() // links_per_task))
         combined = stage(tasks.mapInArrow(partial(_combine, limit=links_per_task), "node long, parent long"))
         links = stage(_alternate(combined))
         if not _unsettled(links):

@@ -2,6 +2,8 @@ from random import Random
 
 import pytest
 
+from doorstep.llm import stars
+from doorstep.llm.staging import stage
 from doorstep.llm.stars import connected_components
 from tests.llm.corpus import table
 
@@ -17,3 +19,19 @@ def test_chains_hubs_and_cycles_become_stars(spark, configure, links_per_task):
     found = connected_components(table(spark, "node long, other long", links), links_per_task)
     expected = [(node, min(part)) for part in (chain, hub, cycle) for node in part if node != min(part)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch):
+    files = []
+
+    def counting_stage(rows):
+        stored = stage(rows)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(stars, "stage", counting_stage)
+    cores = spark.sparkContext.defaultParallelism
+    found = connected_components(spark.range(0, 400, 1, cores).selectExpr("id AS node", "id + 1 AS other"))
+    assert sorted(map(tuple, found.collect())) == [(node, 0) for node in range(1, 401)]
+    given, combined, *_ = files
+    assert combined > given // 2
