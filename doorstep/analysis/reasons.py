@@ -15,6 +15,7 @@ from doorstep.operators.keyed import keep_first, lookup, spread_lookup
 from doorstep.operators.sampling import number_rows
 from doorstep.rules import OTHER_REASON_CODE
 from doorstep.runtime.scratch import materialize
+from doorstep.runtime.session import SHUFFLE_PARTITIONS
 
 MAX_TYPOS = 3
 
@@ -26,6 +27,11 @@ _BANDS = 32
 _BAND_DEPTH = 12
 _NEIGHBOURS = 2
 
+# The texts that share a piece meet in blocks of about this many.
+_BLOCK_TEXTS = 512
+# Filters ask for this much less similarity, so that rounding cannot lose a pair at the threshold.
+_SLACK = 1e-9
+
 
 def _unknown_mentions(cleaned: DataFrame, reason_codes: DataFrame) -> DataFrame:
     """The distinct (``clean_reason``, ``waypoint_id``) whose reason equals no known phrase."""
@@ -64,8 +70,18 @@ def match_unknown_reasons(
     return _nearest_phrases(mentions, reason_codes, max_typos).drop("folded")
 
 
-def _similar_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs (``text_id``, ``other_id``) whose pieces overlap enough.
+def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs (``text_id``, ``other_id``) whose pieces overlap enough."""
+    pieces = texts.select("text_id", "pieces")
+    pairs = lookup(pairs, pieces, ["text_id"], "inner")
+    pairs = lookup(pairs, pieces.toDF("other_id", "other_pieces"), ["other_id"], "inner")
+    shared = F.size(F.array_intersect("pieces", "other_pieces"))
+    similar = pairs.where(shared >= min_similarity * F.size(F.array_union("pieces", "other_pieces")))
+    return similar.select("text_id", "other_id")
+
+
+def _neighbour_pairs(texts: DataFrame) -> DataFrame:
+    """The likeliest pairs (``text_id``, ``other_id``), which link most variants of a text.
 
     Further MinHash values split each bucket again and again, which sorting by them does at once.
     A text is compared with the next few in its bucket, which agree with it longest. So the work
@@ -84,16 +100,84 @@ def _similar_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
     following = placed.selectExpr(
         "bucket", f"explode(sequence(position - {_NEIGHBOURS}, position - 1)) AS position", "text_id AS next_id"
     )
-    pairs = (
+    return (
         placed.join(following, ["bucket", "position"])
         .selectExpr("least(text_id, next_id) AS text_id", "greatest(text_id, next_id) AS other_id")
         .distinct()
     )
-    pieces = texts.select("text_id", "pieces")
-    pairs = lookup(pairs, pieces, ["text_id"], "inner")
-    pairs = lookup(pairs, pieces.toDF("other_id", "other_pieces"), ["other_id"], "inner")
-    shared = F.size(F.array_intersect("pieces", "other_pieces"))
-    return pairs.where(shared >= min_similarity * F.size(F.array_union("pieces", "other_pieces")))
+
+
+def _heads(texts: DataFrame, similarity: float) -> DataFrame:
+    """One row for each ``piece`` that could be the rarest which a text shares with a similar one.
+
+    ``rest`` counts that piece and the commoner ones of the text, which is the most they could share.
+    """
+    listed = texts.selectExpr("text_id", "component", "size(pieces) AS size", "explode(pieces) AS piece")
+    counts = materialize(listed.groupBy("piece").count().where("count > 1"))
+    return (
+        spread_lookup(listed, counts, ["piece"], "inner")
+        .groupBy("text_id", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "piece")), asc=False).alias("commonest"))
+        .selectExpr("text_id", "component", "size", "posexplode(commonest.piece) AS (place, piece)")
+        .selectExpr("text_id", "component", "size", "piece", "place + 1 AS rest")
+        .where(F.col("rest") >= similarity * F.col("size"))
+    )
+
+
+def _contested_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (``text_id``, ``other_id``) that include all similar texts of different ``component``.
+
+    The rarest piece that two similar texts share leaves enough commoner ones in both (Xiao et al.,
+    2008). The texts of a piece meet block by block, but those of its largest component skip each other.
+    """
+    similarity = min_similarity - _SLACK
+    share = similarity / (1 + similarity)
+    heads = materialize(_heads(texts, similarity))
+    parts = heads.groupBy("piece", "component").agg(F.count("*").alias("texts"))
+    main = F.expr("max(struct(texts, component)).component AS main")
+    mains = parts.groupBy("piece").agg(main, F.count("*").alias("n"))
+    contested = spread_lookup(heads, materialize(mains.where("n > 1").drop("n")), ["piece"], "inner")
+
+    shorter = contested.where(F.col("rest") >= 2 * share * F.col("size")).selectExpr("*", "component = main AS of_main")
+    longer = contested.selectExpr("*", "explode(IF(component = main, array(false), array(false, true))) AS of_main")
+    meeting = ["piece", "of_main"]
+    blocks = F.ceil(F.count("*") / _BLOCK_TEXTS)
+    across = shorter.groupBy(*meeting).agg(blocks.alias("x_blocks"))
+    grids = materialize(across.join(longer.groupBy(*meeting).agg(blocks.alias("y_blocks")), meeting))
+
+    def dealt(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        return spread_lookup(side, grids, meeting, "inner").selectExpr(
+            *meeting,
+            f"struct(text_id, component, size, rest) AS {name}",
+            f"pmod(xxhash64(text_id), {own}_blocks) AS {own}",
+            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}",
+        )
+
+    # Pairs cost far more than their bytes suggest, so Spark must not merge these partitions.
+    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    cell = [*meeting, "x", "y"]
+    return (
+        dealt(shorter, "one", "x", "y")
+        .repartition(tasks, *cell)
+        .join(dealt(longer, "other", "y", "x").repartition(tasks, *cell), cell)
+        .where("one.component != other.component AND one.size <= other.size")
+        .where(F.least("one.rest", "other.rest") >= share * F.expr("one.size + other.size"))
+        .selectExpr("least(one.text_id, other.text_id) AS text_id", "greatest(one.text_id, other.text_id) AS other_id")
+        .repartition(tasks, "text_id", "other_id")
+        .distinct()
+    )
+
+
+def _group_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Add ``component``, the smallest ``text_id`` that a chain of similar texts leads to."""
+
+    def placed(components: DataFrame) -> DataFrame:
+        found = lookup(texts, components.toDF("text_id", "component"), ["text_id"])
+        return found.withColumn("component", F.coalesce("component", "text_id"))
+
+    likely = connected_components(_similar(_neighbour_pairs(texts), texts, min_similarity), "text_id", "other_id")
+    missed = _similar(_contested_pairs(placed(likely), min_similarity), texts, min_similarity)
+    return placed(connected_components(missed.union(likely), "text_id", "other_id"))
 
 
 def discover_reason_groups(
@@ -103,8 +187,10 @@ def discover_reason_groups(
 
     One row per text. Texts are grouped when chains of similar wording join them, regardless of
     case, composition and punctuation. Each group is named for its most used text, and the
-    groups with the most attempts get the lowest unused codes.
+    groups with the most attempts get the lowest unused codes. No similar pair is missed.
     """
+    if min_similarity <= 0:
+        raise ValueError("min_similarity must be positive")
     mentions = materialize(_unknown_mentions(cleaned, reason_codes))
     words = r"concat(' ', trim(regexp_replace(folded, r'[^\p{L}\p{M}\p{N}]+', ' ')), ' ')"
     pieces = f"array_distinct(regexp_extract_all(words, '(?=(.{{{_PIECE_LENGTH}}})).', 1))"
@@ -119,9 +205,8 @@ def discover_reason_groups(
             f"IF(length(words) < {_PIECE_LENGTH}, array(words), {pieces}) AS pieces",
         )
     )
-    joined = connected_components(_similar_texts(texts, min_similarity), "text_id", "other_id")
-    placed = lookup(texts, joined.toDF("text_id", "component"), ["text_id"])
-    members = materialize(placed.selectExpr("clean_reason", "attempts", "coalesce(component, text_id) AS group_id"))
+    grouped = _group_texts(texts, min_similarity)
+    members = materialize(grouped.selectExpr("clean_reason", "attempts", "component AS group_id"))
 
     sizes = distinct_counts(
         spread_lookup(mentions, members, ["clean_reason"], "inner"),

@@ -133,6 +133,21 @@ def test_variants_find_each_other_among_texts_with_a_shared_opening(spark, data_
     assert all(code[one] == code[other] for one, other in similar)
 
 
+def test_a_stock_phrase_gathers_variants_that_are_unlike_each_other(spark, data_dir):
+    random = Random(6)
+
+    def words(count):
+        return " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(count))
+
+    phrase = words(10)
+    variants = [phrase, *(f"{phrase} {words(7)}" for _ in range(600))]
+    too_far = [f"{phrase} {words(11)}" for _ in range(20)]
+    remarks = [{"waypoint_id": n, "reason": text} for n, text in enumerate(variants + too_far)]
+    groups = queries.discover_remark_groups(spark, data_dir(reason_remarks=remarks)).collect()
+    assert len({row.proposed_code for row in groups}) == 21
+    assert {row.clean_reason for row in groups if row.group_texts == 601} == set(variants)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_sketched_counts_are_close_to_the_true_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
