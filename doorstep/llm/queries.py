@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.boosting import Forest
 from doorstep.llm.decontamination import find_leaks
+from doorstep.llm.divergence import audit_sources
 from doorstep.llm.extraction import extract_main_text
 from doorstep.llm.language import identify_languages, train_languages
+from doorstep.llm.line_dedup import LineRule, drop_repeated_lines
 from doorstep.llm.mixing import draw_copies, weights_in_turn, word_count
 from doorstep.llm.near_duplicates import near_duplicate_classes
 from doorstep.llm.quality import score_quality, train_quality
@@ -26,6 +28,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_COPIES = 2
 
+BOILERPLATE = LineRule(min_docs=10, keep_first=False)
+
 # DuckDB statements that give the results of two queries by comparing everything with everything.
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
@@ -197,3 +201,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document at a similarity of 85%, and whether it is the one to keep."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language, its distance from the others and the 200 terms that it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if a line that ten documents share goes from all of them."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"), BOILERPLATE).selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped)) AS n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
