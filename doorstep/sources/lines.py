@@ -7,7 +7,8 @@ a quoted cell open and how many records they held, so each block works out both
 window over one summary row per block picks the right one.
 
 A *run* is a line and those that continue a cell which it left open. It is one record if that cell
-is properly closed. Otherwise the quote was a slip, and each of its lines is a record of its own.
+is properly closed, however many lines later. Otherwise the quote was a slip, and each of its lines
+is a record of its own.
 """
 
 from __future__ import annotations
@@ -28,9 +29,6 @@ from doorstep.runtime.scratch import materialize
 from doorstep.schemas import TABLES, ddl
 from doorstep.sources.csv import DAY_NAME, names_day_in
 
-# A quote that stays open for more lines than this counts as never closed.
-MAX_RECORD_LINES = 100_000
-
 
 def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """Follow the quoting through a run of lines or blocks.
@@ -109,13 +107,12 @@ def _renumber(records: DataFrame) -> DataFrame:
     return lookup(numbered, firsts, ["file_name"], "inner").withColumn("line_no", F.expr("position - first + 1"))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per CSV record: the URI as ``file_name``, ``line_no`` from 1, and the ``line``."""
     run = ["file_name", "line_no"]
     lines = _numbered_runs(spark, paths)
     spanning = lines.where("joins OR ends_open")
-    unclosed = F.expr(f"bool_and(ends_open) OR count(*) > {max_record_lines} AS unclosed")
-    slips = materialize(spanning.groupBy(*run).agg(unclosed).where("unclosed"))
+    slips = materialize(spanning.groupBy(*run).agg(F.bool_and("ends_open").alias("unclosed")).where("unclosed"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
     joined = lookup(spanning, slips, run, "left_anti").groupBy(*run)
     records = lines.where("NOT (joins OR ends_open)").unionByName(

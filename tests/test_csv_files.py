@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from doorstep.functions.cells import cell_text, split_record
+from doorstep.operators.feeds import bind_cells
 from doorstep.period import Period
 from doorstep.queries.common import decided
 from doorstep.rules import STANDARD_REASONS
@@ -63,14 +64,31 @@ def test_records_are_found_wherever_a_file_is_cut(spark, tmp_path, configure, li
 
 @pytest.mark.parametrize("block_bytes", ["16", "1m"])
 def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path, configure, block_bytes):
-    records = ['1,"open', "2,plain", '3,"quoted, too"', '4,"open', '5,"two\nlines"', '6,"too', "many", "lines", 'here"']
+    records = ['1,"open', "2,plain", '3,"quoted, too"', '4,"open', '5,"two\nlines"', '6,"four\nlines\nin\nall"']
     records += ['7,"open', '8,""']
     (tmp_path / "feed.csv").write_text("\n".join(records))
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
-    lines = read_lines(spark, [str(tmp_path / "feed.csv")], max_record_lines=3)
+    lines = read_lines(spark, [str(tmp_path / "feed.csv")])
     assert values(lines, "line_no", "line", by="line_no") == list(enumerate(records, 1))
 
 
+def test_a_closed_cell_is_one_record_however_many_lines_it_has(spark, tmp_path, configure):
+    essay = "".join(f"{number},{number}\n" for number in range(100_010))
+    records = ["id,reason", record([1, essay]), '2,"never closed', "3,plain"]
+    (tmp_path / "feed.csv").write_text("\n".join(records))
+    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+    assert values(read_feed_files(spark, [str(tmp_path)]), "line_no", "line", by="line_no") == [*enumerate(records, 1)]
+
+
+def test_only_commas_quotes_and_line_ends_mean_anything_in_a_feed(spark, tmp_path):
+    characters = [*(chr(code) for code in range(32) if chr(code) not in "\r\n"), *"\\\x7f\x85\u2028\u2029\ufeff🚚"]
+    lines = [f'{character},"{character}",a{character}' for character in characters]
+    (tmp_path / "feed.csv").write_bytes("\r\n".join(["reason,callee,region", *lines]).encode())
+    cells = bind_cells(read_feed_files(spark, [str(tmp_path)]))
+    expected = [("ok", character, character, f"a{character}") for character in characters]
+    assert values(cells, "state", "reason", "callee", "region", by="line_no") == expected
+
+
 def test_two_feeds_of_one_name_are_refused(spark, tmp_path):
     for desk in ("north", "south"):
         (tmp_path / desk).mkdir()
