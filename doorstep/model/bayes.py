@@ -212,8 +212,11 @@ def saved_parameters(location: Table) -> DataFrame:
 
 
 def load_model(location: Table) -> GaussianModel | None:
-    """The saved model with its categories, or ``None`` if none was ever saved."""
-    return GaussianModel.from_table(location.read()) if location.exists() else None
+    """The saved model with its categories, or ``None`` if none was ever saved.
+
+    It is copied to scratch space, so it goes on scoring after a newer model has replaced it.
+    """
+    return GaussianModel.from_table(materialize(location.read())) if location.exists() else None
 
 
 def predict(encoded: DataFrame, model: GaussianModel | None) -> DataFrame:

@@ -59,10 +59,10 @@ class Classifier:
         return scored.withColumn("probability", vector_to_array("probability")[1])
 
     def save(self, location: VersionedFolder) -> None:
-        base, part = location.current(), location.new_part()
-        self.model.save(location.root / part)
-        inputs = {"features": self.features, "scaling": self.scaling}
-        location.publish(base, {"model": part}, kind=type(self.model).__name__, **inputs)
+        base, inputs = location.current(), {"features": self.features, "scaling": self.scaling}
+        with location.writing(base) as part:
+            self.model.save(location.root / part)
+            location.publish(base, {"model": part}, kind=type(self.model).__name__, **inputs)
 
     @classmethod
     def load(cls, location: VersionedFolder) -> Classifier:

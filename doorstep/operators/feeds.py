@@ -3,16 +3,19 @@
 The input has one row per CSV record: ``file_name``, ``line_no`` and ``line``. Feeds are exported
 by hand, so each file has its own columns in its own order. Headers are resolved once per
 file and joined to the records, which are then split wherever they happen to lie.
+
+Feeds reuse their names week after week. A *delivery* is therefore known by its name together with
+its ``feed_day``, the first date in it: a corrected file has the same, and next week's has another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.cells import cell_text, parse_cell, split_record
 from doorstep.functions.text import sql_strings
-from doorstep.operators.keyed import find_hot_keys, keep_first, keep_last, lookup
+from doorstep.operators.keyed import distinct_keys, find_hot_keys, keep_first, lookup, spread_lookup
 from doorstep.rules import DEFAULT_RULES, NO_PHOTO, Rules
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import (
@@ -157,29 +160,68 @@ def validate_records(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def rejected_records(validated: DataFrame) -> DataFrame:
+def describe_deliveries(validated: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per ``file_name`` of ``files``: its ``feed_day``, and how many of its records fared how.
+
+    The day is that of the first record that has one, accepted or not, and else null.
+    """
+    records = validated.select("file_name", "line_no", "rejection", "attempt_date")
+    by_day = records.groupBy("file_name", "attempt_date").agg(
+        F.min("line_no").alias("first_line"),
+        F.count_if(F.col("rejection").isNull()).alias("accepted"),
+        F.count("rejection").alias("rejected"),
+    )
+    dated_first = "IF(attempt_date IS NULL, NULL, first_line)"
+    return (
+        by_day.unionByName(distinct_keys(files, "file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.expr(f"min_by(attempt_date, {dated_first}) AS feed_day"),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("accepted", "rejected")),
+            F.expr(f"coalesce(sum(accepted) - min_by(accepted, {dated_first}), 0) AS accepted_for_other_days"),
+        )
+    )
+
+
+def delivery_id(file_name: Column | str) -> Column:
+    """A token for the delivery with that name and the row's ``feed_day``, fit for a folder name."""
+    return F.md5(F.concat(F.expr("coalesce(string(feed_day), '')"), F.lit("/"), file_name))
+
+
+def feed_name(origin: str) -> Column:
+    """The name of the file that a fed row came from."""
+    return F.substr(origin, F.lit(len(FEED_ORIGIN) + 1))
+
+
+def rejected_records(delivered: DataFrame) -> DataFrame:
     """What someone needs to find and repair each rejected record."""
-    rejected = validated.where("rejection IS NOT NULL")
-    return rejected.select("file_name", "line_no", "rejection", "line")
+    rejected = delivered.where("rejection IS NOT NULL")
+    return rejected.select("file_name", "feed_day", "line_no", "rejection", "line")
 
 
 def accepted_records(validated: DataFrame) -> DataFrame:
     """All accepted records as attempts, with their file as ``origin`` and their number as ``row_id``."""
-    return validated.where("rejection IS NULL").selectExpr(
-        f"concat('{FEED_ORIGIN}', file_name) AS origin", "line_no AS row_id", *ATTEMPT_FIELDS
-    )
+    identity = {"origin": F.concat(F.lit(FEED_ORIGIN), "file_name"), "row_id": F.col("line_no")}
+    return stored_attempts(validated.where("rejection IS NULL").withColumns(identity))
 
 
 def fed_attempts(validated: DataFrame) -> DataFrame:
-    """Accepted records as rows of the store: the last version of each photo row in each file."""
-    return keep_last(accepted_records(validated), [*PHOTO_KEY, "origin"], ["row_id"])
+    """Stored, accepted records as rows of the store: the last version of each photo row in each file.
+
+    Few rows are sent twice, so they are found by their keys alone and whole rows are not shuffled.
+    """
+    accepted, key = accepted_records(validated), [*PHOTO_KEY, "origin"]
+    versions = accepted.groupBy(*key).agg(F.max("row_id").alias("last_row"), F.count("*").alias("versions"))
+    resent = materialize(versions.where("versions > 1").drop("versions"))
+    return spread_lookup(accepted, resent, key).where("last_row IS NULL OR last_row = row_id").drop("last_row")
 
 
 def stored_attempts(attempts: DataFrame) -> DataFrame:
     """An attempts table as rows of the store."""
-    return with_origin(attempts).selectExpr("origin", "row_id", *ATTEMPT_FIELDS)
+    return with_origin(attempts).selectExpr("origin", "feed_day", "row_id", *ATTEMPT_FIELDS)
 
 
 def with_origin(attempts: DataFrame) -> DataFrame:
-    """Rows that do not name the file that they came from count as the first of the store."""
-    return attempts if "origin" in attempts.columns else attempts.withColumn("origin", F.lit(STORE_ORIGIN))
+    """Rows that do not name the delivery that they came from count as the first of the store."""
+    defaults = {"origin": F.lit(STORE_ORIGIN), "feed_day": F.lit(None).cast("date")}
+    return attempts.withColumns({name: value for name, value in defaults.items() if name not in attempts.columns})

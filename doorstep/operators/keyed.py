@@ -25,9 +25,11 @@ def row_identity(rows: DataFrame) -> list[str]:
     """The columns that tell rows apart.
 
     A row from a file has its record number as ``row_id``. Weekly feeds reuse their names, so that
-    is unique only together with its ``origin`` and its day.
+    is unique only together with its ``origin``, its day and the ``feed_day`` of its delivery.
     """
-    return ["attempt_date", "origin", "row_id"] if "origin" in rows.columns else ["row_id"]
+    if "origin" not in rows.columns:
+        return ["row_id"]
+    return ["attempt_date", "origin", *(["feed_day"] if "feed_day" in rows.columns else []), "row_id"]
 
 
 def require_row_ids(rows: DataFrame) -> DataFrame:

@@ -3,48 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorstep.operators.feeds import (
+    FEED_ORIGIN,
     accepted_records,
+    delivery_id,
+    describe_deliveries,
     fed_attempts,
+    feed_name,
     rejected_records,
     stored_attempts,
     validate_records,
 )
-from doorstep.operators.keyed import distinct_keys, lookup
+from doorstep.operators.keyed import spread_lookup
 from doorstep.operators.shaping import filter_date_range, union_by_name
 from doorstep.period import ALL_DATES, Period
 from doorstep.plans.workspace import Workspace
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.concurrent import run_together
 from doorstep.runtime.scratch import materialize
+from doorstep.schemas import ATTEMPT_FIELDS
 from doorstep.sources.lines import read_daily_files, read_feed_files
 
 
+class Deliveries(NamedTuple):
+    """Feed files that have been read: their typed records with ``feed_day``, and an id for each file."""
+
+    records: DataFrame
+    ids: frozenset[str]
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Deliveries:
+        """Type all records of whole files. No bad cell stops this."""
+        return cls.from_records(materialize(validate_records(lines, rules)), lines)
+
+    @classmethod
+    def from_records(cls, validated: DataFrame, files: DataFrame) -> Deliveries:
+        """The deliveries of stored records. ``files`` names them all, also those without a record."""
+        days = materialize(describe_deliveries(validated, files).select("file_name", "feed_day"))
+        ids = frozenset(token for (token,) in days.select(delivery_id("file_name")).collect())
+        return cls(spread_lookup(validated, days, ["file_name"], "inner"), ids)
+
+    def quarantine(self, workspace: Workspace) -> None:
+        """Keep the rejected records, in place of those of earlier versions of the same deliveries."""
+        workspace.quarantine.add_sources(rejected_records(self.records), delivery_id("file_name"), withdrawn=self.ids)
+
+    def store(self, workspace: Workspace, *, whole_days: bool = False) -> None:
+        """Bring the records into the store and the quarantine. Doing it again changes nothing.
+
+        On a fed day the rows that the store started with go, and so do those of earlier versions of
+        these deliveries, on any day. With ``whole_days``, exactly the fed days are replaced instead.
+        """
+        rows, source = fed_attempts(self.records), delivery_id(feed_name("origin"))
+        withdrawn = () if whole_days else self.ids
+        run_together(
+            workspace.spark,
+            lambda: self.quarantine(workspace),
+            lambda: workspace.attempts.add_sources(rows, source, withdrawn=withdrawn, whole_days=whole_days),
+        )
+
+
 def seed_store(attempts: DataFrame, workspace: Workspace) -> None:
     """Start the raw store from an existing attempts table. A store that exists is left alone."""
     if not workspace.attempts.exists():
         workspace.attempts.replace_days(stored_attempts(attempts))
 
 
-def validate_feeds(
-    lines: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Type all feed records and put the rejected ones in quarantine. No bad cell stops this.
-
-    They take the place of those rejected from an earlier delivery of the same file.
-    """
-    validated, quarantine = materialize(validate_records(lines, rules)), workspace.quarantine
-    changes = rejected = rejected_records(validated)
-    if quarantine.exists():
-        delivered = distinct_keys(lines, "file_name")
-        earlier = quarantine.read(lambda rows: lookup(rows, delivered, ["file_name"], "left_semi"))
-        mended = lookup(earlier.select(*quarantine.keys), rejected, quarantine.keys, "left_anti")
-        changes = union_by_name([rejected, mended])
-    quarantine.upsert(changes, removed="rejection IS NULL")
-    return validated.drop("line")
+def validate_feeds(lines: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Type all feed records, put the rejected ones in quarantine, and leave the raw store alone."""
+    deliveries = Deliveries.from_lines(lines, rules)
+    deliveries.quarantine(workspace)
+    return deliveries.records.drop("line")
 
 
 def ingest_lines(
@@ -59,11 +92,11 @@ def ingest_lines(
     All days change at once or none does, and ingesting the same feeds again gives the same
     store. ``start_from`` holds the first attempts of a store that does not exist yet.
     """
-    steps = [lambda: validate_feeds(lines, workspace, rules)]
+    steps = [lambda: Deliveries.from_lines(lines, rules)]
     if start_from is not None:
         steps.append(lambda: seed_store(start_from, workspace))
-    validated, *_ = run_together(workspace.spark, *steps)
-    workspace.attempts.add_sources(fed_attempts(validated), "origin", whole_days=True)
+    deliveries, *_ = run_together(workspace.spark, *steps)
+    deliveries.store(workspace, whole_days=True)
 
 
 def ingest_files(paths: Sequence[str], workspace: Workspace, rules: Rules = DEFAULT_RULES) -> None:
@@ -81,3 +114,12 @@ def attempts_from_daily_files(
     """
     validated = validate_feeds(read_daily_files(workspace.spark, folder, period), workspace, rules)
     return filter_date_range(accepted_records(validated), period)
+
+
+def stored_and_rejected(workspace: Workspace) -> DataFrame:
+    """Every row of the raw store and, with only its identity and ``rejection``, every quarantined record."""
+    tables = [workspace.attempts.read().withColumn("rejection", F.lit(None).cast("string"))]
+    if workspace.quarantine.exists():
+        identity = f"concat('{FEED_ORIGIN}', file_name) AS origin", "feed_day", "line_no AS row_id"
+        tables.append(workspace.quarantine.read().selectExpr(*identity, "rejection"))
+    return union_by_name(tables).selectExpr("origin", "feed_day", "row_id AS origin_row", "rejection", *ATTEMPT_FIELDS)

@@ -12,11 +12,15 @@ from doorstep.sources.versions import VersionedFolder, find_outputs
 
 
 class Workspace:
-    """The stored tables and published files of one audit, below one root on shared storage."""
+    """The stored tables and published files of one audit, below one root on shared storage.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The last ``keep`` replaced versions of each output stay whole, for readers that are still at work.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 0) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self.keep = keep
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Workspace:
@@ -26,32 +30,37 @@ class Workspace:
     @property
     def attempts(self) -> DayTable:
         """The raw store: attempts as they were fed, before cleaning."""
-        return DayTable(self.spark, self.root / "attempts")
+        return DayTable(self.spark, self.root / "attempts", self.keep)
+
+    @property
+    def quarantine(self) -> DayTable:
+        """The feed records that were rejected, with their text and the reason, by the day of their delivery."""
+        return DayTable(self.spark, self.root / "quarantine", self.keep, day="feed_day")
 
     @property
-    def quarantine(self) -> KeyedTable:
-        """The feed records that were rejected, with their text and the reason."""
-        return KeyedTable(self.spark, self.root / "quarantine", ["file_name", "line_no"])
+    def inbox(self) -> Table:
+        """The records that were taken from watched files and are not yet known to be stored."""
+        return Table(self.spark, self.root / "inbox")
 
     @property
     def decided(self) -> DayTable:
         """Cleaned attempts with their verdicts."""
-        return DayTable(self.spark, self.root / "decided")
+        return DayTable(self.spark, self.root / "decided", self.keep)
 
     @property
     def volume(self) -> Table:
         """The latest volume of every hub-day."""
-        return Table(self.spark, self.root / "volume")
+        return Table(self.spark, self.root / "volume", self.keep)
 
     @property
     def profile(self) -> Table:
         """The profile of the last report run."""
-        return Table(self.spark, self.root / "profile")
+        return Table(self.spark, self.root / "profile", self.keep)
 
     @property
     def volume_gap(self) -> Table:
         """The volume reconciliation of the last report run."""
-        return Table(self.spark, self.root / "volume_gap")
+        return Table(self.spark, self.root / "volume_gap", self.keep)
 
     @property
     def hub_figures(self) -> KeyedTable:
@@ -61,28 +70,34 @@ class Workspace:
     @property
     def summaries(self) -> DayTable:
         """Sketches of the distinct ids of each day and hub."""
-        return DayTable(self.spark, self.root / "summaries")
+        return DayTable(self.spark, self.root / "summaries", self.keep)
 
     @property
     def model(self) -> Table:
         """The parameters and categories of the naive Bayes classifier."""
-        return Table(self.spark, self.root / "model")
+        return Table(self.spark, self.root / "model", self.keep)
 
     def rival(self, name: str) -> VersionedFolder:
         """Where another kind of classifier is saved."""
-        return VersionedFolder(self.spark, self.root / f"rivals/{name}")
+        return VersionedFolder(self.spark, self.root / f"rivals/{name}", self.keep)
 
     @property
     def suspects(self) -> Table:
         """The undecided attempts that the classifier last took for fake fails."""
-        return Table(self.spark, self.root / "suspects")
+        return Table(self.spark, self.root / "suspects", self.keep)
 
     @property
     def exports(self) -> Exports:
         """Reports, dashboard copies and the audit sample, as CSV."""
-        return Exports(self.spark, self.root / "exports")
+        return Exports(self.spark, self.root / "exports", self.keep)
+
+    def recover(self) -> None:
+        """Finish the replacements that a stopped job left open, and free what this program no longer needs."""
+        self.exports.finish_swaps()
+        for output in find_outputs(self.spark, self.root.path, self.keep):
+            output.reclaim()
 
     def superseded(self) -> list[str]:
-        """The folders of all outputs that later writes have replaced. Nothing here deletes them."""
-        outputs = find_outputs(self.spark, self.root.path)
-        return [path for output in outputs for path in output.superseded()] + self.exports.superseded()
+        """The replaced and abandoned folders of earlier programs. Nothing here deletes them."""
+        outputs = find_outputs(self.spark, self.root.path, self.keep)
+        return [path for output in outputs for path in output.superseded()]

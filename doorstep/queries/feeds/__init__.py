@@ -36,7 +36,13 @@ def migrate_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record, typed, with the reason if it is rejected and put in quarantine."""
-    return ingest.validate_feeds(Inputs(spark, data_dir)["feed_lines"], Workspace.temporary(spark))
+    return ingest.validate_feeds(Inputs(spark, data_dir)["feed_lines"], Workspace.temporary(spark)).drop("feed_day")
+
+
+def feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: the day that tells it from others of its name, and how many records it got accepted."""
+    lines = Inputs(spark, data_dir)["feed_lines"]
+    return feeds.describe_deliveries(feeds.validate_records(lines), lines)
 
 
 def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after the feeds have replaced their days, with the origin of each row."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
     ingest.ingest_lines(inputs["feed_lines"], workspace, start_from=inputs["attempts"])
-    return workspace.attempts.read().withColumnRenamed("row_id", "origin_row")
+    return workspace.attempts.read().drop("feed_day").withColumnRenamed("row_id", "origin_row")
 
 
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     seed_store(inputs["attempts"], workspace)
     whole_files = Replayed(inputs["feed_lines"], ["file_name"])
     replay(lambda lines: ingest.ingest_feed_lines(lines, workspace), whole_files)
-    return workspace.attempts.read().withColumnRenamed("row_id", "origin_row")
+    return workspace.attempts.read().drop("feed_day").withColumnRenamed("row_id", "origin_row")
 
 
 def stream_latest_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

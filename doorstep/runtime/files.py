@@ -1,12 +1,20 @@
-"""Small operations on any file system that the session can reach: HDFS, object stores, local."""
+"""Small operations on any file system that the session can reach: HDFS, object stores, local.
+
+The library removes only folders that it made itself, under fresh names, in the running program.
+"""
 
 from __future__ import annotations
 
 import re
+from functools import cached_property
+from itertools import count, takewhile
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The addresses of the folders that this program has made and not yet removed.
+_made: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """A path as Spark's readers need it, which would take brackets and stars for a pattern."""
@@ -27,6 +35,7 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 
+    @cached_property
     def uri(self) -> str:
         """The absolute, percent-encoded address, with its scheme."""
         return self._fs.makeQualified(self._locate("")).toUri().toString()
@@ -42,6 +51,20 @@ class Folder:
         wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
         return sorted(entry.getPath().getName() for entry in wanted)
 
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """The length of each file directly in the folder, and when it was last changed, in milliseconds."""
+        files = (entry for entry in self._fs.listStatus(self._locate("")) if entry.isFile())
+        return {file.getPath().getName(): (file.getLen(), file.getModificationTime()) for file in files}
+
+    def search(self, pattern: str) -> list[str]:
+        """Glob patterns that together match all such names at any depth, also in hidden folders."""
+
+        def occurs(glob: str) -> bool:
+            return bool(self._fs.globStatus(self._hadoop_path(glob)))
+
+        levels = (literal_path(self.path) + "/*" * depth for depth in count())
+        return [glob for level in takewhile(occurs, levels) if occurs(glob := f"{level}/{pattern}")]
+
     def matches(self) -> list[str]:
         """The paths that exist if this one is read as a glob pattern. There must be some."""
         found = self._fs.globStatus(self._locate(""))
@@ -74,12 +97,27 @@ class Folder:
         if not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"Could not rename {self / name} to {self / new_name}")
 
+    def fresh_name(self, prefix: str) -> str:
+        """An unused name for a subfolder that the caller is about to write, and may remove again."""
+        name = f"{prefix}{uuid4().hex}"
+        _made.add(f"{self.uri}/{name}")
+        return name
 
-class TemporaryFolder(Folder):
-    """A folder made here under a fresh name. It is removed when the application ends at the latest.
+    def is_own(self, path: str) -> bool:
+        """Whether a relative path lies in a subfolder that this program got from ``fresh_name``."""
+        top, *below = path.split("/")
+        return f"{self.uri}/{top}" in _made and ".." not in below
+
+    def remove_own(self, path: str) -> None:
+        """Remove such a path with all below it. Any other path is refused."""
+        if not self.is_own(path):
+            raise PermissionError(f"{self / path} was not made by this program")
+        self._fs.delete(self._locate(path), True)
+        _made.discard(f"{self.uri}/{path}")
 
-    This is the only kind of path that the library ever removes.
-    """
+
+class TemporaryFolder(Folder):
+    """A folder made here under a fresh name. It is removed when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/doorstep-{uuid4().hex}")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from threading import Lock
-from uuid import uuid4
+from time import time_ns
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
@@ -14,10 +15,7 @@ from doorstep.operators.shaping import period_label, project_columns, sort_by_ti
 from doorstep.runtime.files import Folder
 from doorstep.runtime.session import changed_settings
 from doorstep.sources.csv import read_csv, write_csv
-from doorstep.sources.versions import VersionedFolder, find_outputs
-
-_DRAFTS = "_drafts"
-_REPLACED = "_replaced"
+from doorstep.sources.versions import Version, VersionedFolder
 
 # Without this, a cached sort has one partition, and so one file, per shuffle partition.
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -51,54 +49,118 @@ class Export:
         return read_csv(self.spark, [self.path], self.schema)
 
 
+class _Place:
+    """The fixed path of one export, and the log of its copies in a hidden folder beside it.
+
+    A new copy is written into the log's folder and logged once it is whole. Two renames then swap it
+    with the copy at the fixed path. While the newest copy still lies in the log's folder the swap is
+    open, and whoever comes next can tell from the fixed path which of the renames is still due.
+    """
+
+    def __init__(self, exports: Exports, name: str, title: str) -> None:
+        self._root, self._fixed, self._hidden = exports.root, f"{name}/{title}", f"{name}/_{title}"
+        self.log = VersionedFolder(exports.spark, exports.root / self._hidden, exports.keep)
+
+    def publish(self, rows: DataFrame, label: str | None) -> Export:
+        base = self.finish()
+        if not base.number and self._root.has(self._fixed):
+            raise FileExistsError(f"{self._root / self._fixed} is in the way, and was not published from here")
+        with self.log.writing(base) as copy:
+            write_csv(rows, self.log.root / copy)
+            self.log.publish(base, {"copy": copy}, label=label, schema=rows.schema.jsonValue(), time=time_ns())
+        return self._export(self.finish())
+
+    def finish(self) -> Version:
+        """Complete an open swap and free the copy that it replaced. Only the writer may do this."""
+        version = self.log.current()
+        if self._holds_former(version):
+            self._root.rename(self._fixed, self._home(self.log.version(version.number - 1)))
+        self._move_in(version)
+        self.log.reclaim()
+        return version
+
+    def find(self) -> Export:
+        """The whole export at the fixed path. A reader fills an empty path, but never moves a copy away."""
+        version = self.log.published()
+        if self._holds_former(version):
+            return self._export(self.log.version(version.number - 1))
+        self._move_in(version)
+        return self._export(version)
+
+    def _home(self, version: Version) -> str:
+        return f"{self._hidden}/{version.parts['copy']}"
+
+    def _is_waiting(self, version: Version) -> bool:
+        return version.number > 0 and self._root.has(self._home(version))
+
+    def _holds_former(self, version: Version) -> bool:
+        # In this order, a copy that someone else moves in meanwhile is not taken for the former one.
+        return self._root.has(self._fixed) and self._is_waiting(version)
+
+    def _move_in(self, version: Version) -> None:
+        if not self._is_waiting(version):
+            return
+        try:
+            self._root.rename(self._home(version), self._fixed)
+        except (OSError, Py4JJavaError):
+            # A reader and the writer may both try. It is enough that one of them succeeded.
+            if self._is_waiting(version):
+                raise
+
+    def _export(self, version: Version) -> Export:
+        schema = StructType.fromJson(version.facts["schema"])
+        return Export(self.log.spark, version.facts["label"], self._root / self._fixed, schema)
+
+
 class Exports:
     """The published files below one root.
 
-    The path of an export follows from its name and label, so a dashboard can point at it.
-    Publishing writes a draft and swaps it in when it is complete. The export that it replaces is
-    set aside for a retention policy, and those with other labels, such as earlier months, stay.
+    The path of an export follows from its name and label, so a dashboard can point at it. Publishing
+    swaps a complete copy in, and exports with other labels, such as earlier months, stay. Wherever
+    a job stops, ``find`` gives one whole export: the former or the new one. Replaced copies are freed
+    or listed as in ``VersionedFolder``, except for the last ``keep``.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 0) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self._swapping = Lock()
+        self.keep = keep
 
     def path(self, name: str, label: str | None = None) -> str:
         """Where that export is or will be."""
         return self.root / f"{name}/{_title(name, label)}"
 
     def publish(self, name: str, label: str | None, rows: DataFrame) -> Export:
-        title = _title(name, label)
-        place, unique = f"{name}/{title}", f"{uuid4().hex}-{title}"
-        write_csv(rows, self.root / f"{_DRAFTS}/{unique}")
-        with self._swapping:
-            self.root.make(name)
-            if self.root.has(place):
-                self.root.make(_REPLACED)
-                self.root.rename(place, f"{_REPLACED}/{unique}")
-            self.root.rename(f"{_DRAFTS}/{unique}", place)
-            log = VersionedFolder(self.spark, self.root / name)
-            base = log.current()
-            schemas = {**base.facts.get("schemas", {}), title: rows.schema.jsonValue()}
-            log.publish(base, {**base.parts, title: title}, label=label, schemas=schemas)
-        return Export(self.spark, label, self.root / place, rows.schema)
+        return _Place(self, name, _title(name, label)).publish(rows, label)
 
     def find(self, name: str, label: str | None = None) -> Export:
         """The export with that label, by default the one published last."""
-        facts = VersionedFolder(self.spark, self.root / name).published().facts
-        label = label or facts["label"]
-        schema = StructType.fromJson(facts["schemas"][_title(name, label)])
-        return Export(self.spark, label, self.path(name, label), schema)
+        places = [] if label else self._places(name)
+        named = _Place(self, name, _title(name, label))
+        return max(places, key=lambda place: place.log.current().facts["time"], default=named).find()
+
+    def names(self) -> list[str]:
+        """The names under which something has been published."""
+        return [name for name in self.root.names(folders_only=True) if self._places(name)]
+
+    def find_all(self, name: str) -> list[Export]:
+        """The exports of one name, by label."""
+        return [place.find() for place in self._places(name)]
 
     def paths(self) -> list[str]:
         """The folders of all current exports."""
-        outputs = find_outputs(self.spark, self.root.path)
-        return [out.root / part for out in outputs for part in sorted(out.current().parts.values())]
-
-    def superseded(self) -> list[str]:
-        """The folders of all exports that were replaced."""
-        return [self.root / f"{_REPLACED}/{name}" for name in self.root.names(_REPLACED)]
+        return [export.path for name in self.names() for export in self.find_all(name)]
+
+    def finish_swaps(self) -> None:
+        """Complete every replacement that a stopped job left open."""
+        for name in self.root.names(folders_only=True):
+            for place in self._places(name):
+                place.finish()
+
+    def _places(self, name: str) -> list[_Place]:
+        hidden = (entry for entry in self.root.names(name, folders_only=True) if entry.startswith(f"_{name}"))
+        places = (_Place(self, name, entry.removeprefix("_")) for entry in hidden)
+        return [place for place in places if place.log.exists()]
 
 
 def _title(name: str, label: str | None) -> str:

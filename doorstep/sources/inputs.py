@@ -75,7 +75,7 @@ def scan_sheets(manifest: DataFrame, table: str) -> DataFrame:
     if not links:
         return no_rows(spark, ddl(TABLES[table]))
     # Of several spellings of one address, the first listed wins.
-    link_of = {re.sub(_SCHEME, "", Folder(spark, link).uri()): link for link in reversed(links)}
+    link_of = {re.sub(_SCHEME, "", Folder(spark, link).uri): link for link in reversed(links)}
     pairs = ", ".join(f"{sql_string(uri)}, {sql_string(link)}" for uri, link in link_of.items())
     link = F.expr(f"map({pairs})")[F.regexp_replace("file_name", _SCHEME, "")]
     rows = _csv_rows(spark, list(link_of.values()), table)

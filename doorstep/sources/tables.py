@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.operators.shaping import filter_date_range, union_by_name
 from doorstep.period import ALL_DATES, Period
 from doorstep.runtime.frames import no_rows
-from doorstep.sources.versions import Version, VersionedFolder
+from doorstep.sources.versions import Version, VersionedFolder, writes_of
 
 
 class NoRowsError(ValueError):
@@ -41,7 +42,7 @@ class _ParquetTable(VersionedFolder):
         if base.number == 0:
             self.publish(base, {}, schema=schema.jsonValue())
 
-    def _scan(self, parts: Iterable[str], schema: StructType) -> DataFrame:
+    def _scan(self, parts: Iterable[str], schema: StructType, *extra: str) -> DataFrame:
         # One scan can read only folders that are partitioned alike.
         by_depth = defaultdict(list)
         for part in parts:
@@ -49,7 +50,26 @@ class _ParquetTable(VersionedFolder):
         if not by_depth:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return union_by_name([reader.parquet(*paths).selectExpr(*schema.names) for paths in by_depth.values()])
+        return union_by_name([reader.parquet(*paths).selectExpr(*schema.names, *extra) for paths in by_depth.values()])
+
+    def _digests(self, parts: Iterable[str], schema: StructType) -> dict[str, tuple]:
+        """For each part with rows, their number and two sums of their hashes."""
+        cells = ", ".join(f"{name}, {name} IS NULL" for name in schema.names)
+        sums = (F.expr(f"sum(cast(xxhash64({seed}, {cells}) AS decimal(20)))") for seed in (1, 2))
+        rows = self._scan(parts, schema, "regexp_extract(_metadata.file_path, '.*/(write=.*)/', 1) AS _part")
+        return {part: tuple(digest) for part, *digest in rows.groupBy("_part").agg(F.count("*"), *sums).collect()}
+
+    def _unless_unchanged(self, base: Version, written: Mapping[str, str], schema: StructType) -> dict[str, str]:
+        """The parts just written, except where an earlier program left the same rows.
+
+        That copy cannot be freed here but the new one can, so a rerun takes space only for what it changes.
+        """
+        inherited = {name: part for name, part in base.parts.items() if name in written and not self.root.is_own(part)}
+        if not inherited or self._schema(base).simpleString() != schema.simpleString():
+            return dict(written)
+        digests = self._digests([*inherited.values(), *map(written.get, inherited)], schema)
+        same = {name: part for name, part in inherited.items() if digests.get(part, ()) == digests.get(written[name])}
+        return {**written, **same}
 
     def _folders(self, part: str, column: str) -> dict[str, str]:
         """The partition folders below a part, by their value."""
@@ -69,27 +89,30 @@ class Table(_ParquetTable):
         version = self.published()
         return self._scan(version.parts.values(), self._schema(version))
 
-    def replace(self, rows: DataFrame, *, allow_empty: bool = True) -> DataFrame:
-        """Store the rows, which may derive from this table, and return them as stored."""
-        base, part = self.current(), self.new_part()
-        rows.write.parquet(self.root / part)
-        stored = self._scan([part], rows.schema)
-        if not allow_empty and stored.isEmpty():
-            raise NoRowsError(f"There are no rows to replace {self.root.path} with")
-        self.publish(base, {"rows": part}, schema=rows.schema.jsonValue())
-        return stored
+    def replace(self, rows: DataFrame, *, allow_empty: bool = True, **facts: Any) -> DataFrame:
+        """Store the rows, which may derive from this table, with any facts, and return them as stored."""
+        base = self.current()
+        with self.writing(base) as part:
+            rows.write.parquet(self.root / part)
+            if not allow_empty and self._scan([part], rows.schema).isEmpty():
+                raise NoRowsError(f"There are no rows to replace {self.root.path} with")
+            parts = self._unless_unchanged(base, {"rows": part}, rows.schema)
+            self.publish(base, parts, **facts, schema=rows.schema.jsonValue())
+        return self._scan(parts.values(), rows.schema)
 
 
 class DayTable(_ParquetTable):
-    """A table partitioned by ``attempt_date`` whose days are replaced one by one."""
+    """A table partitioned by the date column ``day``, whose days are replaced one by one."""
 
-    DAY = "attempt_date"
+    def __init__(self, spark: SparkSession, root: str, keep: int = 0, day: str = "attempt_date") -> None:
+        super().__init__(spark, root, keep)
+        self.day = day
 
     def read(self, period: Period = ALL_DATES) -> DataFrame:
         """The rows of a period. The folders of other days are not even listed."""
         version = self.published()
         parts = [part for name, part in version.parts.items() if _may_lie_in(_partition_of(name), period)]
-        return filter_date_range(self._scan(parts, self._schema(version)), period, self.DAY)
+        return filter_date_range(self._scan(parts, self._schema(version)), period, self.day)
 
     def read_days(self, days: Iterable[date | str]) -> DataFrame:
         """The rows of single days."""
@@ -101,28 +124,37 @@ class DayTable(_ParquetTable):
 
         Rebalancing gives a quiet day one file and splits a busy one over many tasks.
         """
-        base, part = self.current(), self.new_part()
-        rows.hint("rebalance", self.DAY).write.partitionBy(self.DAY).parquet(self.root / part)
-        written = self._folders(part, self.DAY)
-        self.publish(base, _parts_besides(base, written) | written, schema=rows.schema.jsonValue())
+        base = self.current()
+        with self.writing(base) as part:
+            rows.hint("rebalance", self.day).write.partitionBy(self.day).parquet(self.root / part)
+            written = self._unless_unchanged(base, self._folders(part, self.day), rows.schema)
+            self.publish(base, _parts_besides(base, written) | written, schema=rows.schema.jsonValue())
         return list(written)
 
-    def add_sources(self, rows: DataFrame, source: str, *, whole_days: bool = False) -> None:
-        """Give each day one part per value of the column ``source``, without reading the table.
+    def add_sources(
+        self, rows: DataFrame, source: Column, *, withdrawn: Collection[str] = (), whole_days: bool = False
+    ) -> None:
+        """Give each day one part per ``source``, a token of letters and digits, without reading the table.
 
         Such a part replaces the day's earlier one of the same source, and what ``replace_days``
         wrote for that day. The parts of other sources stay as they are, unless ``whole_days`` is set.
+        The ``withdrawn`` sources lose their earlier parts on all other days as well.
         """
-        base, part = self.current(), self.new_part()
-        split = rows.withColumn("_source", F.md5(source)).hint("rebalance", self.DAY, "_source")
-        split.write.partitionBy(self.DAY, "_source").parquet(self.root / part)
-        days = self._folders(part, self.DAY)
-        parts = {name: path for name, path in base.parts.items() if name not in days}
-        if whole_days:
-            parts = _parts_besides(base, days)
-        for day, folder in days.items():
-            parts |= {f"{day}/{digest}": path for digest, path in self._folders(folder, "_source").items()}
-        self.publish(base, parts, schema=rows.schema.jsonValue())
+        base = self.current()
+        with self.writing(base) as part:
+            split = rows.withColumn("_source", source).hint("rebalance", self.day, "_source")
+            split.write.partitionBy(self.day, "_source").parquet(self.root / part)
+            days = self._folders(part, self.day)
+            written = {
+                f"{day}/{token}": path for day in days for token, path in self._folders(days[day], "_source").items()
+            }
+            kept = {
+                name: path
+                for name, path in _parts_besides(base, days if whole_days else ()).items()
+                if name not in days and name.partition("/")[2] not in withdrawn
+            }
+            parts = kept | self._unless_unchanged(base, written, rows.schema)
+            self.publish(base, parts, schema=rows.schema.jsonValue())
 
 
 def _may_lie_in(day: str, period: Period) -> bool:
@@ -157,13 +189,14 @@ class KeyedTable(_ParquetTable):
     An upsert writes only the changed rows, and reading keeps the newest row of each key.
     ``partition_by`` is SQL for a date or number that stays the same for a key. Once ``max_parts``
     parts have piled up in a partition, its newest ones are merged. A table without partitions is
-    thus rewritten whole only each time that its history has doubled.
+    thus rewritten whole only each time that its history has doubled. People query these tables
+    while a stream writes them, so merged parts are freed only ``max_parts`` versions later.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str], partition_by: str = "0", max_parts: int = 16
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, keep=max_parts)
         self.keys = list(keys)
         self.partition_by = partition_by
         self.max_parts = max_parts
@@ -187,8 +220,7 @@ class KeyedTable(_ParquetTable):
         rows = self._scan(parts, self._schema(version).add("_version", "long").add("_removed", "boolean"))
         if only is not None:
             rows = only(rows)
-        writes = {part.partition("/")[0] for part in parts}
-        if len(writes) > 1:
+        if len(writes_of(parts)) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
         return rows.drop("_version", "_newest")
@@ -221,16 +253,12 @@ class KeyedTable(_ParquetTable):
         self._add(version, kept, rows, self._schema(version).names, "_removed")
 
     def _add(
-        self,
-        base: Version,
-        kept: Mapping[str, str],
-        rows: DataFrame,
-        columns: Sequence[str],
-        removed: str,
+        self, base: Version, kept: Mapping[str, str], rows: DataFrame, columns: Sequence[str], removed: str
     ) -> None:
-        number, part = base.number + 1, self.new_part()
-        stamps = f"{number}L AS _version", f"({removed}) IS TRUE AS _removed"
-        rows = rows.selectExpr(*columns, *stamps, f"{self.partition_by} AS _partition")
-        rows.hint("rebalance", "_partition").write.partitionBy("_partition").parquet(self.root / part)
-        written = {f"{value}/{number}": path for value, path in self._folders(part, "_partition").items()}
-        self.publish(base, {**kept, **written}, schema=rows.schema[: len(columns)].jsonValue())
+        number = base.number + 1
+        with self.writing(base) as part:
+            stamps = f"{number}L AS _version", f"({removed}) IS TRUE AS _removed"
+            rows = rows.selectExpr(*columns, *stamps, f"{self.partition_by} AS _partition")
+            rows.hint("rebalance", "_partition").write.partitionBy("_partition").parquet(self.root / part)
+            written = {f"{value}/{number}": path for value, path in self._folders(part, "_partition").items()}
+            self.publish(base, {**kept, **written}, schema=rows.schema[: len(columns)].jsonValue())

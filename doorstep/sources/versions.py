@@ -6,14 +6,20 @@ never see half a write, a job may read the table that it replaces, and a job tha
 changes nothing::
 
     root/_versions/0000000002.json
-    root/write=5f0c.../part-....parquet
+    root/write=v2-5f0c.../part-....parquet
+
+A folder that no note needs any more is freed at once if the running program wrote it. One from an
+earlier program is only listed, for the retention policy of whoever owns the storage.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
@@ -22,6 +28,7 @@ from pyspark.sql import SparkSession
 from doorstep.runtime.files import Folder
 
 _NOTES = "_versions"
+_WRITE = re.compile(r"write=v([0-9]+)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -33,17 +40,34 @@ class Version:
     facts: Mapping[str, Any] = field(default_factory=dict)
 
 
+def writes_of(parts: Iterable[str]) -> set[str]:
+    """The top folders of these parts; each was written in one go."""
+    return {part.partition("/")[0] for part in parts}
+
+
 class VersionedFolder:
-    """The root folder of one output. It expects one writer at a time."""
+    """The root folder of one output. It expects one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The last ``keep`` replaced versions stay whole, for readers that started before a write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 0) -> None:
+        if keep < 0:
+            raise ValueError("keep must not be negative")
         self.spark = spark
         self.root = Folder(spark, root)
+        self.keep = keep
+
+    def version(self, number: int) -> Version:
+        """The version with that number. Those before the first have no parts."""
+        if number < 1:
+            return Version()
+        return Version(**json.loads(self.root.read_text(f"{_NOTES}/{number:010}.json")))
 
     def current(self) -> Version:
         """The newest version; number 0, without parts, before anything is published."""
-        notes = self._notes()
-        return self._read(notes[-1]) if notes else Version()
+        notes = (name for name in self.root.names(_NOTES) if name.endswith(".json"))
+        return self.version(max((int(note.removesuffix(".json")) for note in notes), default=0))
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -55,9 +79,15 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.root.path} yet")
         return version
 
-    def new_part(self) -> str:
-        """An unused path below the root to write to."""
-        return f"write=w{uuid4().hex}"
+    @contextmanager
+    def writing(self, base: Version) -> Iterator[str]:
+        """An unused path below the root for the version after ``base``. It is freed if the block fails."""
+        write = self.root.fresh_name(f"write=v{base.number + 1}-")
+        try:
+            yield write
+        except Exception:
+            self._free([write], self.current())
+            raise
 
     def publish(self, base: Version, parts: Mapping[str, str], **facts: Any) -> None:
         """Make ``parts`` the content. Fails if another writer has already followed ``base``."""
@@ -66,26 +96,49 @@ class VersionedFolder:
         self.root.write_text(draft, json.dumps(asdict(version), indent=1))
         self.root.rename(draft, f"{_NOTES}/{version.number:010}.json")
 
-    def superseded(self) -> list[str]:
-        """The parts that older versions used and the newest does not, for a retention policy.
-
-        A write in progress is in no version yet and is therefore never listed.
-        """
-        used = [self._read(note).parts.values() for note in self._notes()]
-        replaced = {part for parts in used[:-1] for part in parts if part not in used[-1]}
-        return [self.root / part for part in sorted(replaced) if self.root.has(part)]
-
-    def _notes(self) -> list[str]:
-        return [name for name in self.root.names(_NOTES) if name.endswith(".json")]
-
-    def _read(self, note: str) -> Version:
-        return Version(**json.loads(self.root.read_text(f"{_NOTES}/{note}")))
+        expired = self.version(base.number - self.keep) if self.keep else base
+        lost = set(expired.parts.values()) - set(parts.values())
+        intact = writes_of(base.parts.values()) - writes_of(lost)
+        self._free(self._ended_writes(version) - intact, version)
 
+    def reclaim(self) -> None:
+        """Free what this program wrote and nothing needs, should a publication have stopped before that."""
+        version = self.current()
+        self._free(self._ended_writes(version), version)
 
-def find_outputs(spark: SparkSession, root: str) -> list[VersionedFolder]:
+    def superseded(self) -> list[str]:
+        """The replaced and abandoned folders that are still there. A write in progress is never among them."""
+        version = self.current()
+        return sorted(self.root / folder for folder in self._unneeded(self._ended_writes(version), version))
+
+    def _ended_writes(self, newest: Version) -> set[str]:
+        """The folders that were written for a version which exists by now, with or without them."""
+        matches = filter(None, map(_WRITE.fullmatch, self.root.names()))
+        return {match[0] for match in matches if int(match[1]) <= newest.number}
+
+    def _unneeded(self, writes: Collection[str], newest: Version) -> Iterator[str]:
+        """The largest folders within these writes that hold no part of a kept version."""
+        kept = [newest, *map(self.version, range(newest.number - self.keep, newest.number))]
+        needed = {part for version in kept for part in version.parts.values()}
+        around = {str(parent) for part in needed for parent in PurePosixPath(part).parents}
+        waiting = list(writes)
+        while waiting:
+            folder = waiting.pop()
+            if folder in around:
+                waiting += [f"{folder}/{name}" for name in self.root.names(folder) if "=" in name]
+            elif folder not in needed:
+                yield folder
+
+    def _free(self, writes: Iterable[str], newest: Version) -> None:
+        if own := [write for write in writes if self.root.is_own(write)]:
+            for folder in self._unneeded(own, newest):
+                self.root.remove_own(folder)
+
+
+def find_outputs(spark: SparkSession, root: str, keep: int = 0) -> list[VersionedFolder]:
     """All outputs at or below a folder that have been published at least once."""
     folder = Folder(spark, root)
     if folder.has(_NOTES):
-        return [VersionedFolder(spark, root)]
+        return [VersionedFolder(spark, root, keep)]
     below = (folder / name for name in folder.names(folders_only=True))
-    return [output for path in below for output in find_outputs(spark, path)]
+    return [output for path in below for output in find_outputs(spark, path, keep)]

@@ -45,6 +45,7 @@ _SHARED = ("first_attempt_date", *PARCEL_FLAGS, *ROUTE_FLAGS)
 
 _STORED = {
     "origin": "string",
+    "feed_day": "date",
     "row_id": "bigint",
     "waypoint_id": "bigint",
     "tracking_id": "string",
@@ -76,11 +77,11 @@ class LiveVerdicts:
         self._waypoints = materialize(waypoint_marks(evidence.reviews, evidence.disputes, rules))
         self._parcels = materialize(accepted_parcels(evidence.bug_reports))
         self._routes = materialize(accepted_routes(evidence.bug_reports).withColumn("by_route", F.lit(1)))
-        self.table = KeyedTable(spark, root, ["attempt_date", "origin", "row_id"], "attempt_date")
+        self.table = KeyedTable(spark, root, ["attempt_date", "origin", "feed_day", "row_id"], "attempt_date")
         self.table.create_if_missing(StructType.fromDDL(ddl(_STORED)))
 
     def follow(self, attempts: DataFrame) -> DataStreamWriter:
-        rows = require_row_ids(with_origin(attempts)).select("origin", "row_id", *VERDICT_FIELDS)
+        rows = require_row_ids(with_origin(attempts)).select("origin", "feed_day", "row_id", *VERDICT_FIELDS)
         flagged = flag_outages(resolve_attempts(rows, self.rules), self._outages, self.rules)
         return each_batch_with_days(flagged, ["tracking_id", "route_id"], "attempt_date", self._add)
 

@@ -36,9 +36,9 @@ STORE = [
     ("store", 3, None, None, None),
 ]
 QUARANTINE = [
-    ("friday.csv", 5, "hub_id", "3,3,#REF!,P3,2022-11-10,0,0"),
-    ("saturday.csv", 3, "blank", ",,,,,,"),
-    ("saturday.csv", 5, "malformed", "2022-11-12,2,P5"),
+    ("friday.csv", date(2022, 11, 11), 5, "hub_id", "3,3,#REF!,P3,2022-11-10,0,0"),
+    ("saturday.csv", date(2022, 11, 12), 3, "blank", ",,,,,,"),
+    ("saturday.csv", date(2022, 11, 12), 5, "malformed", "2022-11-12,2,P5"),
 ]
 
 
@@ -90,7 +90,8 @@ def test_an_unclosed_quote_costs_one_record_until_the_file_is_corrected(tmp_path
     ingest_files([str(path)], workspace)
     stored = workspace.attempts.read()
     assert stored.where("row_id = order_id + 2").count() == stored.count() == 999
-    assert unordered(workspace.quarantine.read()) == [("feed.csv", 4, "malformed", '2,2,1,P2,2022-12-12,"reason 2')]
+    rejected = ("feed.csv", date(2022, 12, 12), 4, "malformed", '2,2,1,P2,2022-12-12,"reason 2')
+    assert unordered(workspace.quarantine.read()) == [rejected]
 
     path.write_text(corrected)
     ingest_files([str(path)], workspace)
@@ -114,5 +115,5 @@ def test_daily_files_are_chosen_by_name_and_read_by_their_own_headers(tmp_path,
         ("P2", 4, "-"),
         ("P4", 2, "1"),
     ]
-    assert unordered(workspace.quarantine.read().drop("line")) == [("2022-11-11.csv", 5, "hub_id")]
+    assert unordered(workspace.quarantine.read().drop("line")) == [("2022-11-11.csv", date(2022, 11, 11), 5, "hub_id")]
     assert attempts_from_daily_files(str(tmp_path), workspace, Period(date(2030, 1, 1))).count() == 0

@@ -77,9 +77,8 @@ def test_evidence_can_be_exported_in_rows_and_a_rerun_doubles_nothing(given, wor
     assert not EVIDENCE_LISTS.keys() & second["channel_report"].rows.columns
     assert workspace.decided.read().count() == 3
 
-    current, superseded = workspace.exports.paths(), workspace.superseded()
-    assert len(current) == 11 and len(superseded) == len(current) + 4
-    assert not set(current) & set(superseded)
+    on_disk = {str(file.parent) for file in Path(workspace.root.path).rglob("part-*.csv")}
+    assert len(paths) == 11 and on_disk == set(paths) and workspace.superseded() == []
 
 
 def test_restated_figures_equal_a_recount_also_after_merging_twice(spark, awkward_dir, workspace):

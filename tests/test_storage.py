@@ -43,12 +43,12 @@ def test_reading_a_period_lists_only_its_days(spark, tmp_path):
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), keep=1)
     first = table.replace(spark.range(3))
     table.replace(table.read().selectExpr("id + 10 AS id"))
     assert unordered(table.read()) == [(10,), (11,), (12,)]
     assert unordered(first) == [(0,), (1,), (2,)]
-    assert len(table.superseded()) == 1
+    assert len(Table(spark, str(tmp_path)).superseded()) == 1 and table.superseded() == []
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
