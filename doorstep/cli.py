@@ -18,6 +18,7 @@ from doorstep.plans.daily import STAGES, DailyRun
 from doorstep.plans.decide import decide_period
 from doorstep.plans.ingest import attempts_from_daily_files, ingest_files, seed_store
 from doorstep.plans.report import describe_outputs, run_report
+from doorstep.plans.stock import take_stock
 from doorstep.plans.training import train_model
 from doorstep.plans.workspace import Workspace
 from doorstep.queries.catalog import all_queries
@@ -25,8 +26,7 @@ from doorstep.runtime.session import build_session
 from doorstep.sources.exports import SAMPLE_EXPORT
 from doorstep.sources.inputs import Inputs, scan_table
 from doorstep.sources.tables import Table
-from doorstep.streaming.ingest import ingest_landing_folder
-from doorstep.streaming.runs import drain
+from doorstep.streaming.watch import FeedWatcher
 
 
 class _Commands:
@@ -78,9 +78,15 @@ class _Commands:
         self._workspace.quarantine.read().groupBy("rejection").count().show()
 
     def watch(self) -> None:
-        """Ingest the CSV feeds that have landed in a folder since the last call."""
-        job = ingest_landing_folder(self._options.folder, self._workspace)
-        drain(job, self._workspace.root / "checkpoints/watch")
+        """Ingest the CSV feeds of a folder that are new or were overwritten since the last look."""
+        options = self._options
+        watcher = FeedWatcher(
+            options.folder, self._workspace, quiet_seconds=options.quiet, trust_times=options.trust_times
+        )
+        if options.every:
+            watcher.watch(options.every)
+        else:
+            print("Ingested:", ", ".join(watcher.poll()) or "nothing")
 
     def report(self) -> None:
         """Decide a period and publish the reports on it."""
@@ -141,8 +147,17 @@ class _Commands:
         for path in self._workspace.exports.paths():
             print(path)
 
+    def recover(self) -> None:
+        """Finish the replacements of exports that a stopped job left open."""
+        self._workspace.recover()
+
+    def stock(self) -> None:
+        """Show how many rows each output has, and how many lie in its files."""
+        totals = take_stock(self._workspace).groupBy("output").sum("row_count", "rows_on_disk")
+        totals.toDF("output", "row_count", "rows_on_disk").orderBy("output").show(100, truncate=False)
+
     def superseded(self) -> None:
-        """List the folders that later writes have replaced, for a retention policy."""
+        """List the replaced and abandoned folders of earlier runs, for a retention policy."""
         for path in self._workspace.superseded():
             print(path)
 
@@ -184,7 +199,11 @@ def _parser() -> ArgumentParser:
     ingest = command("ingest", workspace)
     ingest.add_argument("feeds", nargs="+", help="CSV files, folders or glob patterns")
     ingest.add_argument("--start-from", help="attempts table that a new store starts with")
-    command("watch", workspace).add_argument("folder", help="where feed files land")
+    watch = command("watch", workspace)
+    watch.add_argument("folder", help="where the feed files are")
+    watch.add_argument("--every", type=float, metavar="SECONDS", help="keep watching at this interval")
+    watch.add_argument("--quiet", type=float, default=0, metavar="SECONDS", help="let changed files rest this long")
+    watch.add_argument("--trust-times", action="store_true", help="skip files with a known length and time")
     command("report", data, workspace, read, write_back, files, layout)
     command("archive", data, workspace, read, files)
     command("rerun", data, workspace, read, write_back, files)
@@ -195,6 +214,8 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--feeds", nargs="+", help="CSV feeds, if not feed_lines in --data")
     daily.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     command("exports", workspace)
+    command("recover", workspace)
+    command("stock", workspace)
     command("superseded", workspace)
     query = command("query", data)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -46,6 +46,11 @@ def _first_of(columns: Sequence[str], rows: DataFrame) -> str:
     return next((column for column in columns if column in rows.columns), "NULL")
 
 
+def total_and_day(rows: DataFrame) -> tuple[str, str]:
+    """SQL for the figure that sums up an output and for the date of its rows; null if it has none."""
+    return _first_of(_TOTAL_COLUMNS, rows), _first_of(_DATE_COLUMNS, rows)
+
+
 def merge_volume(extract: DataFrame, history: Table) -> DataFrame:
     """Merge extracts into the saved volume history and return the new history.
 
@@ -154,7 +159,7 @@ def describe_outputs(outputs: Mapping[str, Output]) -> DataFrame:
     """One line per output: its rows, its headline total, the days it spans and its label."""
 
     def describe(name: str, output: Output) -> DataFrame:
-        total, day = _first_of(_TOTAL_COLUMNS, output.rows), _first_of(_DATE_COLUMNS, output.rows)
+        total, day = total_and_day(output.rows)
         return output.rows.selectExpr(
             f"'{name}' AS output",
             "count(*) AS row_count",

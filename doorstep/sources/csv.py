@@ -56,6 +56,13 @@ def read_csv(
     return text.options(**options).csv(list(paths)).selectExpr(*values)
 
 
+def read_column(spark: SparkSession, paths: Sequence[str], position: int) -> DataFrame:
+    """One ``cell`` of every record, by its place from 0. Unlike ``read_csv`` this bears with cut-off files."""
+    names = [*(f"before_{place}" for place in range(position)), "cell"]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    return reader.options(**_RFC_4180, multiLine=True).csv(list(paths)).select("cell")
+
+
 def write_day_files(attempts: DataFrame, path: str) -> None:
     """Write dated attempts to a new folder, as one CSV entry named ``yyyy-MM-dd.csv`` per day."""
     dated = attempts.where("attempt_date IS NOT NULL").withColumn("day", F.col("attempt_date"))

@@ -128,6 +128,31 @@ def _named_by_file(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_name", F.expr(name))
 
 
+def content_digests(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """By file name, a digest of the lines of each file and their order. An empty file has none.
+
+    It sums the hashes of the lines, and other hashes weighted by line number. A block can weigh its
+    lines before it knows its first number, so large files are read in parallel and nothing is shuffled
+    but a row per block. Where blocks are cut makes no difference.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "cast(monotonically_increasing_id() AS decimal(20)) AS place",
+        "cast(xxhash64(value) AS decimal(20)) AS plain",
+        "cast(hash(value) AS decimal(10)) AS weight",
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"),
+        F.min("place").alias("first"),
+        *(F.sum(name).alias(name) for name in ("plain", "weight")),
+        F.sum(F.col("place") * F.col("weight")).alias("weighted"),
+    )
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines") - F.col("first")
+    digest = F.expr("md5(concat_ws(':', sum(lines), sum(plain), sum(weighted + shift * weight)))")
+    return dict(_named_by_file(blocks.withColumn("shift", shift)).groupBy("file_name").agg(digest).collect())
+
+
 def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of the feeds in files, folders or glob patterns.
 

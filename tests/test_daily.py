@@ -9,6 +9,7 @@ from doorstep.sources.exports import SAMPLE_EXPORT
 from doorstep.sources.inputs import Inputs
 from tests.comparison import assert_matches_sql
 from tests.rows import unordered
+from tests.stops import start_new_program
 
 FEED_HEADER = "order_id,waypoint_id,hub_id,tracking_id,attempt_date"
 
@@ -76,14 +77,18 @@ def test_the_other_commands_work_on_a_store_that_starts_empty(data_dir, workspac
         (tmp_path / desk / f"{desk}.csv").write_text(f"{FEED_HEADER}\n1,{waypoint},1,P1,2022-10-07\n")
     places = ["--workspace", workspace.root.path, "--data", data_dir()]
     main(["daily", *places, "--run-id", "1", "--feeds", f"{tmp_path}/north/*.csv", "--stop-after", "ingest"])
+    main(["rerun", *places])
+    start_new_program()
     main(["watch", str(tmp_path / "south"), *places[:2]])
-    for _ in range(2):
-        main(["rerun", *places])
+    main(["rerun", *places])
     assert unordered(workspace.decided.read().select("waypoint_id")) == [(0,), (1,)]
 
     capsys.readouterr()
     main(["superseded", *places[:2]])
     assert capsys.readouterr().out.count("decided/write=") == 1
+    main(["recover", *places[:2]])
+    main(["stock", *places[:2]])
+    assert "|adjudicate_attempts|2|3|" in capsys.readouterr().out.replace(" ", "")
     main(["query", "period_label", *places[2:]])
     assert "month_span" in capsys.readouterr().out
 
