@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 PORTION_BYTES = 1 << 21
+_ROWS_AT_ONCE = 128
 
 TextFunction = Callable[[list[bytes]], Sequence]
 """Gives one value for each of some UTF-8 texts."""
@@ -31,19 +32,33 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     return equal_runs((np.cumsum(sizes) - sizes) // limit)
 
 
-def map_texts(text: Column | str, prepare: Callable[[], TextFunction], returns: str) -> Column:
+def map_texts(
+    text: Column | str, prepare: Callable[[], TextFunction], returns: str, limit: int = PORTION_BYTES
+) -> Column:
     """A column computed from whole texts by a function that each task prepares once."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            parts = [pa.array(function(texts[part].to_pylist()), arrow_type) for part in portions(texts)]
+            parts = [pa.array(function(texts[part].to_pylist()), arrow_type) for part in portions(texts, limit)]
             yield pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_texts, returns)(utf8(text))
 
 
+def map_rows(function: Callable[..., object], returns: str, *columns: Column | str) -> Column:
+    """A column computed from the values of several others, which become Python objects a few rows at a time."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def over_rows(rows: pa.Array) -> pa.Array:
+        slices = (rows.slice(start, _ROWS_AT_ONCE).flatten() for start in range(0, len(rows), _ROWS_AT_ONCE))
+        parts = [pa.array(map(function, *(field.to_pylist() for field in fields)), arrow_type) for fields in slices]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
+
+    return F.arrow_udf(over_rows, returns)(F.struct(*columns))
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before in any of the keys."""
     starts = np.ones(len(keys[0]), bool)

@@ -1,260 +1,142 @@
 """The main text of web pages, found by comparing each with the nearest URLs of its host.
 
-Pages are parsed where they are read, and their lines are shuffled once into ranges of the URL
-order. Ranges ignore hosts, so a huge host is spread like any other pages. Each range also gets the
-few different pages beyond its ends, however many copies lie between, which makes every page's
-partners independent of where ranges are cut.
+Pages are parsed once and stored. Pairing and alignment then work on the hashes of their lines:
+
+1. Copies and versions of a page form one *story*, for which the one with the first URL stands.
+2. A range sort numbers the stories by URL, and blocks of them find their nearest neighbours. Blocks
+   ignore hosts, so a huge host is spread like any other pages.
+3. Each distinct page is aligned with the partners of its story, and the verdicts on its lines are
+   joined to its text.
 """
 
 from __future__ import annotations
 
-import pickle
-from bisect import bisect_right
-from collections import deque
-from collections.abc import Collection, Iterable, Iterator
+import json
+import zlib
 from functools import partial
-from itertools import chain, groupby, islice, pairwise, zip_longest
-from operator import attrgetter
+from itertools import compress
 from os.path import commonprefix
-from tempfile import TemporaryFile
-from typing import IO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from doorstep.llm.batches import map_texts
-from doorstep.llm.html_lines import OUTLINE_TYPE, Outline, read_outline
-from doorstep.llm.page_diff import difference, has_text, is_copy
-from doorstep.llm.staging import stage
-from doorstep.runtime.session import SHUFFLE_PARTITIONS
+from doorstep.llm.batches import equal_runs, map_rows, map_texts
+from doorstep.llm.html_lines import Outline, read_outline
+from doorstep.llm.page_diff import Comparison, Sketch, compare, contains, difference, hash_text, sketch
+from doorstep.llm.staging import map_groups, stage
+from doorstep.operators.keyed import keep_first, spread_lookup
+from doorstep.operators.sampling import number_rows
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)(?::\d*)?([^#]*)"
-_KEYS_PER_RANGE = 50
-_PAGES_AT_ONCE = 128
-_RESULT = "page_id long, url string, text string, partner_id long, n_shared_lines int"
-_PAGE = f"url_range int, is_home boolean, key binary, page_id long, url string, outline {OUTLINE_TYPE}"
-
-
-class _Page(NamedTuple):
-    url_range: int
-    is_home: bool
-    key: bytes
-    page_id: int | None
-    url: str | None
-    outline: Outline
-
-    @property
-    def host(self) -> bytes:
-        return self.key.partition(b" ")[0]
-
-
-def _plain(groups: Iterable[list[_Page]]) -> list[list[tuple]]:
-    """Pages as built-in types, which can be pickled where this module is not installed."""
-    return [[(*page[:-1], tuple(page.outline)) for page in group] for group in groups]
-
-
-def _restored(groups: list[list[tuple]]) -> list[list[_Page]]:
-    return [[_Page(*fields, Outline(*outline)) for *fields, outline in group] for group in groups]
-
-
-class _Run:
-    """Copies that wait for the pages after them. A long run waits on disk."""
-
-    def __init__(self) -> None:
-        self.after: list[_Page] = []
-        self._held: list[list[_Page]] = []
-        self._file: IO[bytes] | None = None
-        self._spills = 0
+_BLOCK_PAGES = 128
 
-    def add(self, page: _Page, before: list[_Page]) -> None:
-        self._held.append([page, *before])
-        if len(self._held) == _PAGES_AT_ONCE:
-            self._file = self._file or TemporaryFile()
-            pickle.dump(_plain(self._held), self._file)
-            self._held, self._spills = [], self._spills + 1
+_SKETCH = "struct<name: long, lines: array<long>, readable: array<boolean>>"
+_PARSED = f"struct<outline: binary, sketch: {_SKETCH}, wording: long, story: long>"
+_PAIRED = f"struct<host: string, story: long, partners: array<struct<page_id: long, sketch: {_SKETCH}>>>"
+_COMPARED = "struct<partner_id: long, comparison: struct<partners: int, other_names: int, votes: array<int>>>"
+_EXTRACTED = "struct<text: string, n_shared_lines: int>"
 
-    def release(self) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
-        if self._file:
-            with self._file as file:
-                file.seek(0)
-                for _ in range(self._spills):
-                    yield from ((page, before, self.after) for page, *before in _restored(pickle.load(file)))
-        yield from ((page, before, self.after) for page, *before in self._held)
 
+def _parse_page(html: bytes) -> tuple:
+    """A page's packed outline and sketch and, if it has text, hashes of its ``wording`` and ``story``.
 
-def _sort_key() -> Column:
-    """Host, path and id. Schemes, ports and fragments do not make pages differ."""
-    host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
-    return F.concat_ws(" ", F.lower(host), path, F.col("page_id").cast("string"))
-
-
-def _sample_keys(pages: DataFrame, ranges: int) -> list[bytes]:
-    """The sorted keys of about ``_KEYS_PER_RANGE`` pages for each range."""
-    one_in = max(1, pages.count() // (ranges * _KEYS_PER_RANGE))
-    keys = pages.select(_sort_key().cast("binary").alias("key"))
-    sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0).distinct()
-    return sorted(bytes(row["key"]) for row in sample.collect())
-
-
-def _stretch_starts(sample: list[bytes], ranges: int, reach: int) -> list[bytes]:
-    """The keys that cut the URL order into stretches.
-
-    Range ``n`` is the long stretch ``3 * n`` with the short ones before and after it.
+    Pages tell one story if they have the same wording, or the same name and longest line.
     """
-    rim = reach + 1
-    step = max(_KEYS_PER_RANGE, 2 * rim + 1, -(-len(sample) // ranges))
-    return [sample[cut + shift] for cut in range(step, len(sample) - rim, step) for shift in (-rim, 0, rim)]
-
-
-def _place(starts: list[bytes]) -> Column:
-    """How many of the sorted keys a page's key has reached."""
-    return map_texts(_sort_key(), lambda: lambda keys: [bisect_right(starts, key) for key in keys], "int")
-
-
-def _read_outlines(pages: list[bytes]) -> list[Outline]:
-    return [read_outline(html.decode(errors="replace")) for html in pages]
+    outline = read_outline(html.decode(errors="replace"))
+    hashed, wording, story = sketch(outline), None, None
+    if text := list(compress(outline.lines, hashed.readable)):
+        wording = hash_text(*text)
+        story = hashed.name ^ hash_text(max(text, key=len)) if hashed.name else wording
+    return zlib.compress(json.dumps(outline, ensure_ascii=False).encode(), 1), hashed, wording, story
 
 
-def _parse(pages: DataFrame, starts: list[bytes]) -> DataFrame:
-    return pages.select(
-        _place(starts).alias("url_range"),
-        F.lit(True).alias("is_home"),
-        _sort_key().cast("binary").alias("key"),
+def _parse(pages: DataFrame) -> DataFrame:
+    """Schemes, ports and fragments do not make URLs differ."""
+    host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
+    parsed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").alias("url"),
-        map_texts("html", lambda: _read_outlines, OUTLINE_TYPE).alias("outline"),
+        F.lower(host).alias("host"),
+        path.alias("path"),
+        map_texts("html", lambda: lambda texts: list(map(_parse_page, texts)), _PARSED).alias("parsed"),
     )
+    return parsed.selectExpr("* EXCEPT (parsed)", "parsed.*", "xxhash64(parsed.sketch) AS digest")
 
 
-def _in_order(parsed: DataFrame, tasks: int, task: Column) -> DataFrame:
-    return parsed.repartitionById(tasks, task).sortWithinPartitions("url_range", "key", F.xxhash64("outline"))
-
-
-def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
-    for batch in batches:
-        for start in range(0, len(batch), _PAGES_AT_ONCE):
-            for row in batch.slice(start, _PAGES_AT_ONCE).to_pylist():
-                yield _Page(**{**row, "outline": Outline(**row["outline"])})
-
-
-def _differs(passed: _Page, page: _Page) -> bool:
-    """Whether a walk in either direction leaves the copies of an article when it steps to ``page``."""
-    is_lent = not (passed.is_home and page.is_home)
-    return is_lent or passed.host != page.host or not is_copy(passed.outline, page.outline)
-
+def _distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One of all equal pages of a host, if they have text.
 
-def _find_ends(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """The first and the last page of each stretch, each followed by ``reach`` different pages further in."""
-    with_text = (page for page in _pages(batches) if has_text(page.outline))
-    for stretch, pages in groupby(with_text, attrgetter("url_range")):
-        first = last = next(pages)
-        forward, backward = [], deque(maxlen=reach)
-        for previous, last in pairwise(chain([first], pages)):
-            if len(forward) < reach and _differs(previous, last):
-                forward.append(last)
-            if _differs(last, previous):
-                backward.appendleft(previous)
-        ends = _plain([[first, *forward], [last, *backward]])
-        yield pa.record_batch([[stretch], [pickle.dumps(ends)]], ["stretch", "ends"])
-
-
-def _lent_pages(pages: DataFrame, starts: list[bytes], reach: int) -> list[_Page]:
-    """For each range, the ``reach`` different pages before it and after it.
-
-    They mostly lie in the short stretches. A long one is read only if one beside it has too few.
+    A host that seems to tell a single story has one title for all pages. There, wordings are stories.
     """
-    ranges = len(starts) // 3 + 1
-
-    def read_ends(stretches: Collection[int]) -> dict[int, list[list[_Page]]]:
-        if not stretches:
-            return {}
-        parsed = _parse(pages.where(_place(starts).isin(*stretches)), starts)
-        ordered = _in_order(parsed, ranges, F.expr("int(url_range div 3)"))
-        found = ordered.mapInArrow(partial(_find_ends, reach=reach), "stretch long, ends binary")
-        return {stretch: _restored(pickle.loads(ends)) for stretch, ends in stage(found).collect()}
-
-    short = [stretch for stretch in range(len(starts)) if stretch % 3]
-    ends = read_ends(short)
-    outward = {stretch: last if stretch % 3 == 1 else first for stretch, (first, last) in ends.items()}
-    ends |= read_ends({(stretch + 1) // 3 * 3 for stretch in short if len(outward.get(stretch, ())) <= reach})
-
-    lent = []
-    for near, far, stretches in ((0, 1, sorted(ends, reverse=True)), (1, 0, sorted(ends))):
-        beyond: list[_Page] = []
-        for lender, stretch in pairwise(stretches):
-            (outer, *further), edge = ends[lender][near], ends[stretch][far][0]
-            beyond = [*([outer] if _differs(edge, outer) else []), *further, *beyond][:reach]
-            if (url_range := (stretch + 1) // 3) != (lender + 1) // 3:
-                lent += [page._replace(url_range=url_range, is_home=False) for page in beyond]
-    return lent
-
-
-def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
-    """Each page at home in a range, with up to ``reach`` different pages before and after it, nearest first."""
-    before: deque[_Page] = deque(maxlen=reach)
-    runs, previous = deque([_Run()]), None
-    for page in pages:
-        if not has_text(page.outline):
-            yield page, [], []
-            continue
-        if previous and _differs(page, previous):
-            before.appendleft(previous)
-        if previous and _differs(previous, page):
-            for run in runs:
-                run.after.append(page)
-            if len(runs) == reach:
-                yield from runs.popleft().release()
-            runs.append(_Run())
-        if page.is_home:
-            runs[-1].add(page, list(before))
-        previous = page
-    for run in runs:
-        yield from run.release()
-
-
-def _extract(page: _Page, before: list[_Page], after: list[_Page], partners: int) -> tuple:
-    around = chain.from_iterable(zip_longest(before, after))
-    neighbours = [other for other in around if other and page.host and other.host == page.host]
-    nearest = sorted(neighbours, key=lambda other: -len(commonprefix([page.key, other.key])))
-    chosen = list(islice((other for other in nearest if not is_copy(page.outline, other.outline)), partners))
-    text, shared = difference(page.outline, [other.outline for other in chosen])
-    return page.page_id, page.url, text, chosen[0].page_id if chosen else None, shared
-
-
-def _extract_ranges(
-    batches: Iterable[pa.RecordBatch], partners: int, reach: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    for _, pages in groupby(_pages(batches), attrgetter("url_range")):
-        results = (_extract(*found, partners) for found in _with_neighbours(pages, reach))
-        while rows := list(islice(results, _PAGES_AT_ONCE)):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def extract_main_text(pages: DataFrame, partners: int = 3, reach: int = 2) -> DataFrame:
+    with_text = parsed.where("host != '' AND story IS NOT NULL").drop("url", "outline")
+    distinct = stage(keep_first(with_text, ["host", "digest"], ["path", "page_id"]))
+    hosts = distinct.groupBy("host").agg(F.expr("min(story) = max(story) AND min(wording) < max(wording) AS uniform"))
+    known = spread_lookup(distinct, stage(hosts.where("uniform")), ["host"])
+    return known.withColumn("story", F.expr("IF(uniform, wording, story)")).drop("uniform", "wording")
+
+
+def _pair_blocks(blocks: pa.RecordBatch, partners: int, paired: pa.DataType) -> pa.RecordBatch:
+    found = []
+    for block in equal_runs(blocks["block"].to_numpy()):
+        stories, rows = blocks[block].sort_by("position").to_pylist(), []
+        for at, own in enumerate(stories):
+            if own["position"] // _BLOCK_PAGES == own["block"]:
+                around = sorted(range(max(0, at - partners), at + partners + 1), key=lambda place: abs(place - at))
+                others = (stories[place] for place in around[1:] if place < len(stories))
+                nearest = [other for other in others if other["host"] == own["host"]]
+                nearest.sort(key=lambda other: -len(commonprefix([own["path"], other["path"]])))
+                rows.append((own["host"], own["story"], nearest[:partners]))
+        found.append(pa.array(rows, paired))
+    return pa.RecordBatch.from_struct_array(pa.concat_arrays(found))
+
+
+def _pair(distinct: DataFrame, partners: int) -> DataFrame:
+    """The partners of each story. A block also gets the stories just beyond its ends."""
+    firsts = keep_first(distinct, ["host", "story"], ["path", "page_id", "digest"])
+    stories = number_rows(firsts, ["host", "path", "page_id", "story"])
+    first, last = (f"greatest(0, position + {shift}) div {_BLOCK_PAGES}" for shift in (-partners, partners))
+    blocks = stories.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
+    paired = DataType.fromDDL(_PAIRED)
+    return map_groups(blocks, "block", partial(_pair_blocks, partners=partners, paired=to_arrow_type(paired)), paired)
+
+
+def _align(own: dict, partners: list[dict]) -> tuple[int | None, Comparison]:
+    page, others = Sketch(**own), ((other["page_id"], Sketch(**other["sketch"])) for other in partners)
+    usable = [(page_id, other) for page_id, other in others if not contains(other, page)]
+    return usable[0][0] if usable else None, compare(page, [other for _, other in usable])
+
+
+def _extract(packed: bytes, comparison: dict | None) -> tuple[str, int]:
+    page = Outline(*json.loads(zlib.decompress(packed)))
+    return difference(page, Comparison(**comparison) if comparison else compare(sketch(page), []))
+
+
+def extract_main_text(pages: DataFrame, partners: int = 5) -> DataFrame:
     """One row for each row of (``page_id``, ``url``, ``html``), with its article as ``text``.
 
-    A page is compared with at most ``partners`` of the ``reach`` pages on either side of it in
-    its host, those with the longest common path first. ``partner_id`` is the nearest of them and
-    ``n_shared_lines`` the number of lines that the comparison deleted. A run of copies counts as
-    one page, however long it is. The page's own run and pages without text do not count.
+    A page is compared with the ``partners`` stories of its host that share the longest start of
+    their path with its own. ``partner_id`` is the nearest of them and ``n_shared_lines`` the number
+    of lines that the comparison deleted. Pages without text are nobody's partners.
 
     A null or empty page, or one without an article, has an empty text. Repeated rows and other
     copies of a page are never its partners and keep their text. A page without partners, as with
-    a null URL, is cleaned by its markup alone. Of equally near pages the earlier one comes first.
-    A null id is passed through, other columns are ignored, and pages of any length are read whole.
-    A page that is cut off inside a tag or comment keeps the text before it. An empty table gives no rows.
+    a null URL, is cleaned by its markup alone. Of equally near pages the closer in URL order comes
+    first, and then the earlier. A null id is passed through, other columns are ignored, and pages of
+    any length are read whole. A page that is cut off inside a tag or comment keeps the text before
+    it. An empty table gives no rows.
     """
-    if partners < 1 or reach < 1:
-        raise ValueError("partners and reach must be at least 1")
-    ranges = int(pages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    starts = _stretch_starts(_sample_keys(pages, ranges), ranges, reach)
-    parsed = _parse(pages, starts[1::3])
-    if lent := _lent_pages(pages, starts, reach):
-        rows = pa.array(lent, pa.struct(to_arrow_schema(StructType.fromDDL(_PAGE))))
-        parsed = parsed.unionByName(pages.sparkSession.createDataFrame(pa.Table.from_struct_array(rows)))
-    ordered = _in_order(parsed, ranges, F.col("url_range"))
-    schema = to_arrow_schema(StructType.fromDDL(_RESULT))
-    return ordered.mapInArrow(partial(_extract_ranges, partners=partners, reach=reach, schema=schema), _RESULT)
+    if partners < 1:
+        raise ValueError("partners must be at least 1")
+    parsed = stage(_parse(pages))
+    distinct = _distinct_pages(parsed)
+    paired = spread_lookup(distinct, stage(_pair(distinct, partners)), ["host", "story"], "inner")
+    compared = stage(paired.select("host", "digest", map_rows(_align, _COMPARED, "sketch", "partners").alias("found")))
+    extracted = map_rows(_extract, _EXTRACTED, "outline", "found.comparison").alias("extracted")
+    return (
+        spread_lookup(parsed, compared, ["host", "digest"])
+        .select("page_id", "url", "found.partner_id", extracted)
+        .select("page_id", "url", "extracted.text", "partner_id", "extracted.n_shared_lines")
+    )

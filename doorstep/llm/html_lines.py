@@ -9,7 +9,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
 
-# What a line is. A banner is a first-level heading in a header: a headline or the site's name.
+# What a line is. Prose is a paragraph, heading or the like without a class, in an article element.
+# A banner is a first-level heading in a header: a headline or the site's name.
 PLAIN, PROSE, HEADLINE, BANNER, LINKS, FURNITURE = range(6)
 
 # HTML elements by how they are rendered.
@@ -47,13 +48,19 @@ _FURNITURE_WORDS = {
     "promo", "related", "replies", "reply", "share", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "topbar", "widget",
 }
+# Words that only say what shape such a thing has or where it is.
+_SHAPE_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "content",
+    "icons", "inline", "item", "links", "list", "posts", "section", "signup", "slot", "stories",
+    "thread", "tools", "top", "unit", "wrap", "wrapper",
+}
 
 # Some sites put each page into one form, which then has more text than a real form would.
 _LONGEST_FORM = 500
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"\b(?:has|is|no|with|without)[-_]\S*")
-_GENERATED_NAME = re.compile(r"[^\W_]*\d[A-Za-z][^\W_]*")
+_STATE_NAME = re.compile(r"\b(?:category|has|is|no|tag|with|without)[-_]\S*")
+_GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W_]*\d[A-Za-z][^\W_]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _TAG_START = re.compile(r"<[A-Za-z/!?][A-Za-z0-9]*")
@@ -77,23 +84,25 @@ class Outline(NamedTuple):
     """For each element, the one around it that declares itself the main content, or 0."""
 
 
-OUTLINE_TYPE = (
-    "struct<title: string, lines: array<string>, roles: array<tinyint>, holders: array<int>,"
-    " parents: array<int>, shapes: array<int>, articles: array<int>>"
-)
-
-
 @dataclass
 class _Element:
     tag: str
     parent: int
     role: str = ""
     classes: str = ""
-    words: frozenset[str] = frozenset()
+    names: tuple[frozenset[str], ...] = ()
     chars: int = 0
     has_headline: bool = False
     has_main: bool = False
 
+    def is_named(self, words: set[str]) -> bool:
+        """Whether any of these words is in a class name or the id."""
+        return any(name & words for name in self.names)
+
+    def is_called(self, words: set[str]) -> bool:
+        """Whether a whole name says nothing else, like ``related-posts`` and unlike ``related-work``."""
+        return any(name & words and not name - words - _SHAPE_WORDS for name in self.names)
+
 
 class _Open(NamedTuple):
     tag: str
@@ -126,12 +135,12 @@ class _Reader(HTMLParser):
         _, block, unseen, linked = self._stack[-1]
         given = {name: value or "" for name, value in attrs}
         unseen = unseen or tag in _UNSEEN or _is_hidden(given)
-        words = _name_words(given)
-        stands_alone = words & _FURNITURE_WORDS and self.elements[block].tag not in _PROSE
+        element = _Element(tag, block, given.get("role", ""), given.get("class", ""), _names(tag, given))
+        stands_alone = element.is_named(_FURNITURE_WORDS) and self.elements[block].tag not in _PROSE
         if tag in _BLOCKS or stands_alone or (unseen and not self._stack[-1].unseen):
             if not unseen:
                 self.end_line()
-            self.elements.append(_Element(tag, block, given.get("role", ""), given.get("class", ""), words))
+            self.elements.append(element)
             block = len(self.elements) - 1
         self._stack.append(_Open(tag, block, unseen, linked or (tag == "a" and "href" in given)))
         self._open_tags[tag] += 1
@@ -191,11 +200,14 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _name_words(attributes: dict[str, str]) -> frozenset[str]:
-    """The words of an element's class and id, but not of ``has-sidebar`` or a generated ``x3ad9``."""
-    names = re.split(r"[\W_]+", _STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}"))
-    chosen = (name for name in names if name and not _GENERATED_NAME.fullmatch(name))
-    return frozenset(word.lower() for name in chosen for word in _NAME_WORD.findall(name))
+def _names(tag: str, attributes: dict[str, str]) -> tuple[frozenset[str], ...]:
+    """The words of each class name and of the id, but not of ``has-sidebar`` or a generated ``x3ad9``.
+
+    The id of a heading is only an anchor made from its text.
+    """
+    anchor = "" if tag in _HEADINGS else attributes.get("id", "")
+    names = _STATE_NAME.sub("", f"{attributes.get('class', '')} {anchor}").split()
+    return tuple(frozenset(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", name)))) for name in names)
 
 
 def _sum_up(elements: list[_Element], lines: list[tuple[str, int, bool]]) -> None:
@@ -220,18 +232,21 @@ def _is_furniture(element: _Element, within_article: bool, page_chars: int) -> b
         return False
     if element.tag == "form":
         return element.chars < max(_LONGEST_FORM, 0.9 * page_chars)
-    nested_article = element.tag == "article" and within_article
-    return nested_article or bool(element.words & _FURNITURE_WORDS)
+    if element.tag == "article":
+        return within_article or element.is_called(_FURNITURE_WORDS)
+    return element.is_called(_FURNITURE_WORDS) if within_article else element.is_named(_FURNITURE_WORDS)
 
 
-def _role(element: _Element, mostly_links: bool, in_header: bool, in_article: bool) -> int:
+def _role(element: _Element, mostly_links: bool, in_header: bool, declared: str) -> int:
+    """``declared`` is the tag of the element around this one that holds the main content, if any."""
+    in_article = bool(declared)
     if element.tag == "h1":
         return BANNER if in_header and not in_article else HEADLINE
     if in_header and not (in_article and element.tag in _HEADINGS):
         return FURNITURE
     if mostly_links and not (in_article and (element.tag == "p" or element.tag in _HEADINGS)):
-        return LINKS
-    return PROSE if element.tag in _PROSE and not element.classes else PLAIN
+        return PLAIN if declared == "article" and element.tag in _PROSE else LINKS
+    return PROSE if declared == "article" and element.tag in _PROSE and not element.classes else PLAIN
 
 
 def read_outline(html: str) -> Outline:
@@ -249,7 +264,7 @@ def read_outline(html: str) -> Outline:
         within_article = elements[around].tag == "article"
         declares = not within_article and (element.tag in ("article", "main") or element.role == "main")
         articles.append(number if declares else around)
-        named_header = bool(element.words & _HEADER_WORDS) and 2 * element.chars <= elements[0].chars
+        named_header = element.is_named(_HEADER_WORDS) and 2 * element.chars <= elements[0].chars
         is_header = element.tag == "header" or element.role == "banner" or named_header
         in_header.append(in_header[element.parent] or is_header)
         in_furniture.append(
@@ -260,7 +275,7 @@ def read_outline(html: str) -> Outline:
         title=reader.title,
         lines=[text for text, _, _ in reader.lines],
         roles=[
-            FURNITURE if in_furniture[at] else _role(elements[at], links, in_header[at], articles[at] > 0)
+            FURNITURE if in_furniture[at] else _role(elements[at], links, in_header[at], elements[articles[at]].tag)
             for _, at, links in reader.lines
         ],
         holders=[at for _, at, _ in reader.lines],

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
-from itertools import accumulate, dropwhile, islice
+from itertools import accumulate, compress, dropwhile, islice
 from math import isqrt
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from doorstep.llm.html_lines import BANNER, HEADLINE, PLAIN, PROSE, Outline
 
@@ -15,7 +18,29 @@ _READABLE = (PLAIN, PROSE, HEADLINE)
 # this many times. A shorter line there is a byline.
 _HEADLINE_BONUS = 10
 _PARAGRAPH_CHARS = 60
-_COPY_SHARE = 0.8
+
+# Articles do quote the same sentence. Prose in one is template only if this many others all have it.
+_QUORUM = 4
+
+
+class Sketch(NamedTuple):
+    """All that a comparison needs of a page, as hashes."""
+
+    name: int
+    """Of its title and headline; 0 without either."""
+    lines: list[int]
+    readable: list[bool]
+    """For each line, whether it could belong to an article."""
+
+
+class Comparison(NamedTuple):
+    """How a page aligns with its partners."""
+
+    partners: int
+    other_names: int
+    """How many partners are, by their title or headline, no version of this page."""
+    votes: list[int]
+    """For each line, the partners that have it in its place."""
 
 
 def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[int]:
@@ -54,26 +79,30 @@ def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> l
     return found[::-1]
 
 
-def has_text(page: Outline) -> bool:
-    """Whether any line could belong to an article."""
-    return any(role in _READABLE for role in page.roles)
+def hash_text(*lines: str) -> int:
+    return xxh3_64_intdigest("\n".join(lines).encode(errors="replace")) >> 1
 
 
-def is_copy(page: Outline, other: Outline) -> bool:
-    """Whether the other page carries the same article, so that comparing them would delete it."""
-    others = set(other.lines)
-    readable = [(line, role) for line, role in zip(page.lines, page.roles) if role in _READABLE]
-    own = [(line, role) for line, role in readable if line not in others]
-    if not own:
-        return True
-    same_name = page.title and page.title == other.title and all(role != HEADLINE for _, role in own)
-    own_share = sum(len(line) for line, _ in own) / sum(len(line) for line, _ in readable)
-    return bool(same_name) and own_share <= 1 - _COPY_SHARE
+def sketch(page: Outline) -> Sketch:
+    headline = next((line for line, role in zip(page.lines, page.roles) if role == HEADLINE), "")
+    name = hash_text(page.title, headline) if page.title or headline else 0
+    return Sketch(name, list(map(hash_text, page.lines)), [role in _READABLE for role in page.roles])
 
 
-def _delete_shared(page: Outline, partners: Sequence[Outline]) -> tuple[list[int], list[int]]:
-    """The lines that survive the comparison, and those of them that no partner has."""
+def contains(other: Sketch, page: Sketch) -> bool:
+    """Whether the other page has all the text of this one, so that comparing them would delete it."""
+    return set(other.lines).issuperset(compress(page.lines, page.readable))
+
+
+def compare(page: Sketch, partners: Sequence[Sketch]) -> Comparison:
     votes = Counter(line for other in partners for line in common_subsequence(page.lines, other.lines))
+    other_names = sum(not page.name or other.name != page.name for other in partners)
+    return Comparison(len(partners), other_names, [votes[line] for line in range(len(page.lines))])
+
+
+def _delete_shared(page: Outline, comparison: Comparison) -> tuple[list[int], list[int]]:
+    """The lines that survive the comparison, and those of them that no partner has."""
+    partners, other_names, votes = comparison
     own = [line for line, role in enumerate(page.roles) if role in _READABLE and not votes[line]]
 
     def dress(line: int) -> tuple[int, int]:
@@ -83,9 +112,10 @@ def _delete_shared(page: Outline, partners: Sequence[Outline]) -> tuple[list[int
 
     def survives(line: int) -> bool:
         role = page.roles[line]
-        if not votes[line] or (role in (PROSE, HEADLINE) and page.articles[page.holders[line]]):
-            return True
-        return votes[line] < len(partners) and (role == HEADLINE or dress(line) in own_dresses)
+        is_declared = role == PROSE or (role == HEADLINE and page.articles[page.holders[line]] > 0)
+        if votes[line] == partners > 0:
+            return is_declared and other_names < _QUORUM
+        return not votes[line] or is_declared or role == HEADLINE or dress(line) in own_dresses
 
     return [line for line in range(len(page.lines)) if survives(line)], own
 
@@ -120,17 +150,17 @@ def _body(page: Outline, readable: list[int], own: list[int]) -> list[int]:
     return [line for line in readable if within[page.holders[line]]]
 
 
-def difference(page: Outline, partners: Sequence[Outline]) -> tuple[str, int]:
+def difference(page: Outline, comparison: Comparison) -> tuple[str, int]:
     """The main text of a page, and the number of its lines that were deleted as shared.
 
     Lines that align with a partner belong to the site's template and are deleted. Two articles
     can quote the same sentence, though. So a line that is marked up like the page's own
-    paragraphs goes only if all partners have it, and bare prose in a declared article stays.
+    paragraphs goes only if all partners have it, and prose in an article only if they are several.
 
     Adverts, teasers and comments differ from page to page, so no comparison finds them. They are
     dropped afterwards: by their markup, or because they lie outside the body of the article.
     """
-    left, own = _delete_shared(page, partners)
+    left, own = _delete_shared(page, comparison)
     deleted = len(page.lines) - len(left)
     readable = [line for line in left if page.roles[line] in _READABLE]
     if not readable:
@@ -138,7 +168,7 @@ def difference(page: Outline, partners: Sequence[Outline]) -> tuple[str, int]:
 
     body = _body(page, readable, own)
     first, last = body[0], body[-1]
-    headings = (HEADLINE, BANNER) if partners else (HEADLINE,)
+    headings = (HEADLINE, BANNER) if comparison.partners else (HEADLINE,)
     headline = [line for line in left if line < first and page.roles[line] in headings][-1:]
     if any(page.roles[line] == HEADLINE for line in body):
         headline = []

@@ -2,6 +2,7 @@
 
 import html
 import re
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from doorstep.llm.extraction import extract_main_text
 from doorstep.llm.html_lines import read_outline
-from doorstep.llm.page_diff import common_subsequence, difference
+from doorstep.llm.page_diff import common_subsequence, compare, difference, sketch
 from doorstep.llm.queries import main_text
 from tests.llm.corpus import by_id, prose, read_rows, table, with_clashes
 from tests.rows import unordered
@@ -72,7 +73,8 @@ def page(layout, number):
 
 
 def extract(markup, *partners):
-    return difference(read_outline(markup), [read_outline(other) for other in partners])[0]
+    outline = read_outline(markup)
+    return difference(outline, compare(sketch(outline), [sketch(read_outline(other)) for other in partners]))[0]
 
 
 def test_every_layout_gives_its_article_however_the_urls_are_cut(spark, configure):
@@ -133,6 +135,55 @@ def test_partners_beyond_near_copies_and_empty_pages_do_not_depend_on_the_ranges
         assert sorted(extract_main_text(pages).collect()) == in_four
 
 
+def test_of_two_equally_near_pages_the_earlier_is_the_partner(spark):
+    pages = table(spark, PAGES, [(n, f"http://a.example/{name}", page("flat", n)) for n, name in enumerate("cab")])
+    assert by_id(extract_main_text(pages), "partner_id", "page_id") == [2, 2, 1]
+
+
+ORDINARY = [
+    lambda title, *body: f"<h1>{title}</h1><article class='post tag-cookies'>{tagged(body)}</article>",
+    lambda title, *body: f"<article class='post social-policy'><h2>{title}</h2>{tagged(body)}</article>",
+    lambda title, *body: (
+        f"<article><h1 id='cookies'>{title}</h1><p>{body[0]}</p><div class='related-posts'>{prose(title, 9)}</div>"
+        f"<section id='related-work'><p>{body[1]}</p><ul><li><a href='/x'>{body[2]}</a></ul></section></article>"
+    ),
+    lambda title, *body: f"<main><p>We use cookies.</p><h1>{title}</h1>{tagged(body)}<p>© The site</p></main>",
+    lambda title, *body: f"<article><h1>{title}</h1>{tagged(body)}<p>Please subscribe.</p></article>",
+    lambda *lines: f"<title>The site</title>{tagged([NOTICE * 9, *lines, 'Goodbye'])}",
+]
+
+
+def test_names_never_cost_an_article_and_shared_lines_go_wherever_they_stand(spark):
+    rows = [(n, f"http://site{n // 6}.example/{n}", ORDINARY[n // 6](*article(n))) for n in range(6 * len(ORDINARY))]
+    texts = by_id(extract_main_text(table(spark, PAGES, rows)), "text", "page_id")
+    assert texts == ["\n".join(article(n)) for n in range(len(rows))]
+
+
+def test_the_query_equals_a_brute_force_pairing_where_markup_says_nothing(spark, tmp_path, configure):
+    random, sites = Random(6), {}
+    for n in range(400):
+        host, section, shelf = random.choice("aab"), random.randrange(9), random.randrange(6)
+        template = [f"Top of {host}", f"Section {section}", f"Shelf {section} {shelf}"]
+        sites[n] = host, f"/{section}/{shelf}/{n:03}", [*template[:2], *article(n), template[2]]
+    rows = [(n, f"http://{host}.example{path}", tagged(lines)) for n, (host, path, lines) in sites.items()]
+    table(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+
+    expected, rank = {}, {n: place for place, n in enumerate(sorted(sites, key=sites.get))}
+    for n, (host, path, lines) in sites.items():
+        nearness = {
+            other: (-len(commonprefix([path, sites[other][1]])), abs(rank[other] - rank[n]), rank[other])
+            for other in sites
+            if other != n and sites[other][0] == host
+        }
+        nearest = sorted(nearness, key=nearness.get)[:5]
+        own = [line for line in lines if not all(line in sites[other][2] for other in nearest)]
+        expected[n] = "\n".join(own), nearest[0], len(lines) - len(own)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = main_text(spark, str(tmp_path)).collect()
+    assert {row.page_id: (row.text, row.partner_id, row.n_shared_lines) for row in found} == expected
+    assert {shared for _, _, shared in expected.values()} >= {2, 3}
+
+
 def test_a_paragraph_that_one_neighbour_quotes_stays():
     quoting = LAYOUTS["unnamed"](2, "Other", article(1)[1], "More", "Yet more")
     assert extract(page("unnamed", 1), quoting, page("unnamed", 3)) == "\n".join(article(1))
