@@ -4,12 +4,15 @@ Each language has a tree of byte contexts with the counts of the bytes that foll
 belongs to the language whose tree codes it in the fewest bits. Escapes follow method C with
 exclusion, and the counts stay frozen while a text is coded.
 
+Only the commonest contexts, up to a bound, travel to the tasks that read texts. The others stay in a
+stored table, and the few bytes that follow one of those are coded by a join with it.
+
 A string of bytes is held as one integer, behind a leading 1 that marks its length.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +20,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from doorstep.llm.batches import map_texts, portions, utf8
+from doorstep.llm.batches import map_texts, place_in_run, portions, run_starts, utf8
 from doorstep.llm.staging import stage
+from doorstep.operators.keyed import keep_first, spread_lookup
 
 UNDETERMINED = "und"
 
@@ -29,6 +35,9 @@ UNDETERMINED = "und"
 _BEFORE_TEXT = b"\xff"
 _ROOT = 1
 
+_GUESS = "struct<lang: string, score: double>"
+_CODED = "struct<has_letter: boolean, bits: array<double>, rare: array<struct<gram: long, n: long>>>"
+
 
 def _grams(texts: list[bytes], order: int) -> np.ndarray:
     """Every byte of the texts, in turn, together with the ``order`` bytes before it."""
@@ -74,6 +83,16 @@ class ContextTree:
         shorter, found = _find(self.entries, _last_bytes(self.entries, depths))
         self.excluded = np.add.reduceat(self.counts[shorter] * found, firsts)
 
+    def extended(self, grams: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> ContextTree:
+        """A tree for these grams alone: the contexts that they have here, and further entries."""
+        wanted = np.unique([_last_bytes(grams >> 8, depth) for depth in range(self.order + 1)])
+        at, known = _find(self.contexts, wanted)
+        context = np.repeat(at[known], self.distinct[at[known]])
+        own = np.searchsorted(self.entries, self.contexts[context] << 8) + place_in_run(run_starts(context))
+        entries, firsts = np.unique(entries, return_index=True)
+        counts = np.append(self.counts[own], counts[firsts])
+        return ContextTree(np.append(self.entries[own], entries), counts, self.order)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after the others."""
         bits, excluded = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
@@ -91,38 +110,75 @@ class ContextTree:
         return bits
 
 
+def _has_letter(text: bytes) -> bool:
+    return any(map(str.isalpha, text.decode(errors="ignore")))
+
+
 @dataclass(frozen=True)
-class LanguageModel:
+class Coder:
+    """The trees that travel to the tasks. A context is in the trees of all languages that have it, or in none."""
+
     trees: dict[str, ContextTree]
     order: int
+    contexts: np.ndarray | None
+    """Those of all trees, sorted, if there are rarer ones besides."""
+
+    @property
+    def is_whole(self) -> bool:
+        return self.contexts is None
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns)."""
+    def code(self, texts: list[bytes]) -> tuple[np.ndarray, list[Counter[int]]]:
+        """The bits of each text (rows) in each language (columns), and its grams that are too rare for that."""
         edges = np.cumsum([0, *map(len, texts)])
-        bits = np.zeros((len(texts), len(self.trees)))
+        bits, left_over = np.zeros((len(texts), len(self.trees))), [Counter() for _ in texts]
         for offset, grams in _gram_runs(texts, self.order):
             encoded = pc.dictionary_encode(pa.array(grams))
             distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            in_order = np.argsort(distinct)
+            is_common = np.ones(len(distinct), bool) if self.is_whole else self._knows(distinct)
+            in_order = np.flatnonzero(is_common)[np.argsort(distinct[is_common])]
             bounds = np.clip(edges - offset, 0, len(grams))
             present = np.flatnonzero(np.diff(bounds))
-            costs = np.empty(len(distinct))
+            costs = np.zeros(len(distinct))
             for column, tree in enumerate(self.trees.values()):
                 costs[in_order] = tree.code_lengths(distinct[in_order])
                 bits[present, column] += np.add.reduceat(costs.take(which), bounds[present])
-        return bits
+            rare = np.flatnonzero(~is_common.take(which))
+            for counts, own in zip(left_over, np.split(grams[rare], np.searchsorted(rare, bounds[1:-1]))):
+                counts.update(own.tolist())
+        return bits, left_over
+
+    def _knows(self, grams: np.ndarray) -> np.ndarray:
+        return _find(self.contexts, _last_bytes(grams >> 8, self.order))[1]
+
+    def code_rare(self, grams: pa.Array, entries: pa.Array) -> pa.Array:
+        """The bits of each gram in each language, given the ``entries`` of its rare contexts."""
+        wanted, (langs, keys, counts) = grams.to_numpy(), entries.flatten().flatten()
+        bits = np.empty((len(wanted), len(self.trees)))
+        for column, (lang, tree) in enumerate(self.trees.items()):
+            own = (values.filter(pc.equal(langs, lang)).to_numpy() for values in (keys, counts))
+            bits[:, column] = tree.extended(wanted, *own).code_lengths(wanted)
+        return pa.FixedSizeListArray.from_arrays(bits.ravel(), len(self.trees)).cast(pa.list_(pa.float64()))
+
+    @property
+    def training_bytes(self) -> dict[str, int]:
+        return {lang: int(tree.totals[0]) for lang, tree in self.trees.items()}
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    coder: Coder
+    rare_contexts: DataFrame
+    """The stored contexts that the coder lacks."""
 
-    def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
-        """The likeliest language of each text and its probability."""
-        if not self.trees:
-            return [(UNDETERMINED, 0.0)] * len(texts)
-        names = list(self.trees)
-        bits = self.code_lengths(texts) - np.log2([tree.totals[0] for tree in self.trees.values()])
-        scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        return [
-            (names[best], score) if any(map(str.isalpha, text.decode(errors="ignore"))) else (UNDETERMINED, 0.0)
-            for text, best, score in zip(texts, bits.argmin(axis=1).tolist(), scores.tolist())
-        ]
+
+def _guess(bits: np.ndarray, have_letters: Iterable[bool], training_bytes: dict[str, int]) -> list[tuple[str, float]]:
+    """The likeliest language of each text and its probability."""
+    names, bits = list(training_bytes), bits - np.log2(list(training_bytes.values()))
+    scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+    return [
+        (names[best], score) if has_letter else (UNDETERMINED, 0.0)
+        for has_letter, best, score in zip(have_letters, bits.argmin(axis=1).tolist(), scores.tolist())
+    ]
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -136,7 +192,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _count_contexts(labelled: DataFrame, order: int) -> DataFrame:
-    """One row per language and context, with at most 256 entries and the magnitude of its count."""
+    """One row per context, with at most 256 entries for each language and the magnitude of its count."""
     grams = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
     markers = (1 << (8 * count) for count in range(1, order + 2))
     endings = ", ".join(f"{marker}L | (gram & {marker - 1}L)" for marker in markers)
@@ -146,38 +202,30 @@ def _count_contexts(labelled: DataFrame, order: int) -> DataFrame:
         .selectExpr("lang", f"explode(array({endings})) AS entry", "n")
         .groupBy("lang", "entry")
         .agg(F.sum("n").alias("n"))
-        .groupBy("lang", F.shiftright("entry", 8).alias("context"))
+        .groupBy(F.shiftright("entry", 8).alias("context"))
         .agg(
-            F.collect_list(F.struct("entry", "n")).alias("entries"),
+            F.collect_list(F.struct("lang", "entry", "n")).alias("entries"),
             F.floor(F.log2(F.sum("n"))).alias("magnitude"),
         )
     )
 
 
-def _least_magnitudes(contexts: DataFrame, max_entries: int) -> dict[str, int]:
-    """For each language, how rare a context may be for its tree to fit an equal share."""
-    most_languages = max_entries // 256
-    sizes = contexts.groupBy("lang", "magnitude").agg(F.sum(F.size("entries")))
-    by_language = defaultdict(list)
-    for lang, magnitude, entries in sizes.orderBy("lang", F.desc("magnitude")).take(64 * most_languages + 1):
-        by_language[lang].append((magnitude, entries))
-    if len(by_language) > most_languages:
-        raise ValueError(f"max_entries = {max_entries} allows for {most_languages} languages only")
-
-    least = {}
-    for lang, levels in by_language.items():
-        needed = np.cumsum([entries for _, entries in levels])
-        fitting = int(np.searchsorted(needed, max_entries // len(by_language), side="right"))
-        least[lang] = levels[fitting - 1][0] if fitting else levels[0][0] + 1
-    return least
+def _least_magnitude(contexts: DataFrame, max_entries: int) -> int:
+    """How rare a context may be for all that are as common to fit; 0 if all do."""
+    magnitude = F.expr(f"IF(context = {_ROOT}, 64, magnitude)").alias("magnitude")
+    levels = sorted(contexts.groupBy(magnitude).agg(F.sum(F.size("entries"))).collect(), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([entries for _, entries in levels]), max_entries, side="right"))
+    if levels and not fitting:
+        raise ValueError(f"max_entries = {max_entries} does not even hold the single bytes of all languages")
+    return levels[fitting][0] + 1 if fitting < len(levels) else 0
 
 
 def train_languages(docs: DataFrame, order: int = 4, max_entries: int = 2_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in all texts that have a ``lang``.
 
-    The model holds at most ``max_entries`` counts. Where a language has more than its share, its
-    rarest contexts are left to the shorter ones that they end in. Rows with a null language or
-    without text teach nothing, repeated rows count again, and an empty table gives no languages.
+    At most ``max_entries`` counts are gathered and sent to every task. That changes no result: the
+    others are stored and joined. Rows with a null language or without text teach nothing, repeated
+    rows count again, and an empty table gives no languages.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -185,15 +233,61 @@ def train_languages(docs: DataFrame, order: int = 4, max_entries: int = 2_000_00
         F.col("lang").cast("string").alias("lang"), utf8("text").alias("data")
     )
     contexts = stage(_count_contexts(labelled, order))
-    least = _least_magnitudes(contexts, max_entries)
-    if not least:
-        return LanguageModel({}, order)
-    limits = F.map_from_arrays(F.lit(list(least)), F.lit(list(least.values())))
-    kept = contexts.where((F.col("magnitude") >= limits[F.col("lang")]) | (F.col("context") == _ROOT))
-    table = kept.select("lang", F.inline("entries")).toArrow()
-    parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in least}
+    least = _least_magnitude(contexts, max_entries)
+    is_common = (F.col("magnitude") >= least) | (F.col("context") == _ROOT)
+    table = contexts.where(is_common).select(F.inline("entries")).toArrow()
+    parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in sorted(table["lang"].unique().to_pylist())}
     trees = {lang: ContextTree(part["entry"].to_numpy(), part["n"].to_numpy(), order) for lang, part in parts.items()}
-    return LanguageModel(trees, order)
+    common = np.unique(table["entry"].to_numpy() >> 8) if least else None
+    return LanguageModel(Coder(trees, order, common), contexts.where(~is_common).drop("magnitude"))
+
+
+def _bits_of_rare_grams(grams: DataFrame, model: LanguageModel) -> DataFrame:
+    coder = model.coder
+    markers = (1 << (8 * depth) for depth in range(1, coder.order + 1))
+    contexts = ", ".join(f"{marker}L | (shiftright(gram, 8) & {marker - 1}L)" for marker in markers)
+    wanted = stage(grams.distinct()).selectExpr("gram", f"explode(array({contexts})) AS context")
+    gathered = spread_lookup(wanted, model.rare_contexts, ["context"]).groupBy("gram")
+    gathered = gathered.agg(F.flatten(F.collect_list("entries")).alias("entries"))
+
+    def code_rare(gram: pa.Array, entries: pa.Array) -> pa.Array:
+        return coder.code_rare(gram, entries)
+
+    return stage(gathered.select("gram", F.arrow_udf(code_rare, "array<double>")("gram", "entries").alias("bits")))
+
+
+def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per distinct text: its SHA-256 ``digest``, whether it ``has_letter``, and its ``bits`` by language."""
+    coder = model.coder
+
+    def code(texts: list[bytes]) -> list[tuple]:
+        bits, rare = coder.code(texts)
+        return list(zip(map(_has_letter, texts), bits.tolist(), (list(counts.items()) for counts in rare)))
+
+    coded = docs.select(_digest().alias("digest"), map_texts("text", lambda: code, _CODED).alias("coded"))
+    coded = stage(keep_first(coded, ["digest"], ["digest"]).select("digest", "coded.*"))
+    uses = coded.select("digest", F.inline("rare"))
+    rest = spread_lookup(uses, _bits_of_rare_grams(uses.select("gram"), model), ["gram"], "inner").drop("gram")
+    parts = coded.drop("rare").withColumn("n", F.lit(1)).unionByName(rest, allowMissingColumns=True)
+    sums = (F.sum(F.col("n") * F.col("bits")[column]) for column in range(len(coder.trees)))
+    return parts.groupBy("digest").agg(F.bool_or("has_letter").alias("has_letter"), F.array(*sums).alias("bits"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(utf8("text"), 256))
+
+
+def _guess_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows as one column ``row``, each with its ``guess``."""
+    training_bytes, arrow_type = model.coder.training_bytes, to_arrow_type(DataType.fromDDL(_GUESS))
+
+    def guess(bits: pa.Array, have_letters: pa.Array) -> pa.Array:
+        table = bits.flatten().to_numpy().reshape(-1, len(training_bytes))
+        return pa.array(_guess(table, have_letters.to_pylist(), training_bytes), arrow_type)
+
+    guessed = F.arrow_udf(guess, _GUESS)("bits", "has_letter").alias("guess")
+    guesses = stage(code_lengths(docs, model).select("digest", guessed))
+    return spread_lookup(docs.select(F.struct("*").alias("row"), _digest().alias("digest")), guesses, ["digest"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -204,5 +298,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages get ``und`` with score 0. Columns of those two names are replaced. Repeated rows get
     the same answer, and an empty table stays empty.
     """
-    guess = map_texts("text", lambda: model.predict, "struct<lang: string, score: double>")
-    return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
+    coder = model.coder
+
+    def guess(texts: list[bytes]) -> list[tuple[str, float]]:
+        return _guess(coder.code(texts)[0], map(_has_letter, texts), coder.training_bytes)
+
+    if not coder.trees:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    if coder.is_whole:
+        guessed = docs.select(F.struct("*").alias("row"), map_texts("text", lambda: guess, _GUESS).alias("guess"))
+    else:
+        guessed = _guess_by_join(docs, model)
+    passed = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("lang_pred", "score")]
+    return guessed.select(*passed, F.col("guess.lang").alias("lang_pred"), "guess.score")

@@ -1,10 +1,12 @@
 from collections import Counter, defaultdict
+from hashlib import sha256
 from math import log2
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from doorstep.llm.language import identify_languages, train_languages
+from doorstep.llm.language import code_lengths, identify_languages, train_languages
 from doorstep.llm.queries import languages
 from tests.llm.corpus import by_id, numbered, prose, read_rows, table, with_clashes
 
@@ -36,9 +38,15 @@ def textbook_bits(training, text, order):
     return bits
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return train_languages(table(spark, LABELLED, [*EXAMPLES, (None, "dd"), ("", "dd"), ("zzz", None)]))
+@pytest.fixture(scope="module", params=[2_000_000, 100], ids=["whole", "joined"])
+def model(spark, request):
+    examples = table(spark, LABELLED, [*EXAMPLES, (None, "dd"), ("", "dd"), ("zzz", None)])
+    return train_languages(examples, max_entries=request.param)
+
+
+def coded(spark, texts, model):
+    bits = {bytes(row.digest): row.bits for row in code_lengths(numbered(spark, texts), model).collect()}
+    return np.array([bits[sha256(text.encode()).digest()] for text in texts])
 
 
 @pytest.mark.parametrize("order", [0, 2, 6])
@@ -49,21 +57,33 @@ def test_code_lengths_are_those_of_the_textbook(spark, order):
         [textbook_bits([t.encode() for t, name in EXAMPLES if name == lang], text, order) for lang in SYLLABLES]
         for text in texts
     ]
-    assert trained.code_lengths(texts) == pytest.approx(np.array(expected))
+    assert trained.coder.code(texts)[0] == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("order, max_entries", [(4, 40), (6, 300)])
+def test_code_lengths_stay_exact_with_a_bound_far_below_the_model(spark, configure, order, max_entries):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    small = train_languages(table(spark, LABELLED, EXAMPLES), order, max_entries)
+    assert small.rare_contexts.selectExpr("sum(size(entries))").first()[0] > 5 * max_entries
+    texts = [*(prose("new", 20, parts) for parts in SYLLABLES.values()), "", "k", "ne да 🚚 über\0"]
+    expected = [
+        [textbook_bits([t.encode() for t, name in EXAMPLES if name == lang], text.encode(), order) for text in texts]
+        for lang in SYLLABLES
+    ]
+    assert coded(spark, texts, small) == pytest.approx(np.transpose(expected))
 
 
 def test_a_pruned_tree_fits_its_bound_and_is_still_a_code(spark):
     small = train_languages(table(spark, LABELLED, [(prose(1, 3000), "aa"), *EXAMPLES]), max_entries=768)
-    assert sum(len(tree.entries) for tree in small.trees.values()) <= 768
-    for tree in small.trees.values():
+    assert sum(len(tree.entries) for tree in small.coder.trees.values()) <= 768
+    for tree in small.coder.trees.values():
         for context in (b"kalo", b"ne n", b"????"):
             grams = (int.from_bytes(context) << 8) + np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
-def test_a_long_text_is_coded_whole(model):
-    unit = b"kalo mine "
-    (two, three), (many,) = model.code_lengths([unit * 2, unit * 3]), model.code_lengths([unit * 500_000])
+def test_a_long_text_is_coded_whole(spark, model):
+    two, three, many = coded(spark, ["kalo mine " * times for times in (2, 3, 500_000)], model)
     assert many == pytest.approx(two + (three - two) * 499_998)
 
 
@@ -79,7 +99,20 @@ def test_odd_rows(spark, model):
 
 def test_the_first_name_wins_a_tie(spark):
     twins = train_languages(table(spark, LABELLED, [("same", "zz"), ("same", "yy")]))
-    assert twins.predict([b"same"]) == [("yy", 0.5)]
+    assert identify_languages(numbered(spark, ["same"]), twins).first()[-2:] == ("yy", 0.5)
+
+
+def test_the_query_equals_the_textbook_trained_on_its_three_quarters(spark, tmp_path):
+    rows = [(n, prose(n, 1 + n % 2, ["ne", "ka", "lo"][: 2 + n % 2]), "ab"[n % 2]) for n in range(40)]
+    table(spark, f"doc_id long, {LABELLED}", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    taught = {
+        name: [text.encode() for n, text, lang in rows if lang == name and crc32(b"%d" % n) % 4 != 2] for name in "ab"
+    }
+    for row in languages(spark, str(tmp_path)).collect():
+        text = rows[row.doc_id][1].encode()
+        odds = {name: sum(map(len, known)) * 2 ** -textbook_bits(known, text, 4) for name, known in taught.items()}
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()))
 
 
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
