@@ -1,22 +1,32 @@
 """Exact top-k search by inner product, as tiled matrix products.
 
-Queries are dealt into blocks and rows into shards, both of bounded size. One task multiplies a
-block with a shard and keeps the best ``k`` of each query, and those short lists are merged in a
-tree. Nothing is broadcast or collected, so both sides may be of any size.
+The rows are stored once, in shards. Blocks of queries of bounded size pass by them, one block at a
+time. A task multiplies the block with one tile of its shard after the other and keeps the best ``k``
+of each query, and those short lists are merged in a tree. No vector is shuffled twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.llm.batches import place_in_run, run_starts
+from doorstep.llm.staging import stage
+from doorstep.runtime.frames import no_rows
+
+_COMPONENTS_PER_BLOCK = 1 << 23
+_TILES_PER_SHARD = 32
 _SCORES_AT_ONCE = 1 << 21
 _LONG_MAX = (1 << 63) - 1
 
 # The best sort first: a loss is a score with the opposite sign.
-_TOP_LISTS = "query_id long, query_hash long, shard long, best array<struct<loss: long, vec_id: long>>"
+_TOP_LISTS = "query_id long, query_hash long, best array<struct<loss: long, vec_id: long>>"
 
 
 def quantize(vector: Column | str, scale: float = 1024) -> Column:
@@ -25,9 +35,8 @@ def quantize(vector: Column | str, scale: float = 1024) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(lists: pa.ListArray) -> np.ndarray:
     """The vectors as rows, padded with zeros to the longest."""
-    lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
@@ -50,30 +59,40 @@ def _select_best(scores: np.ndarray, k: int) -> np.ndarray:
     return above | (level & (level.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """The top list of each query of a block among the rows of a shard."""
-    owners, losses, found = ([np.zeros(0, np.int64)] for _ in range(3))
-    if len(queries) and len(rows):
-        rows = rows.sort_by("vec_id")
-        query_ids, row_ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
-        left, right = _matrix(queries["vector"]), _matrix(rows["vector"])
-        width, exact = min(left.shape[1], right.shape[1]), _exact_type(left, right)
-        left, right = left[:, :width].astype(exact), right[:, :width].T.astype(exact)
-        step = max(1, _SCORES_AT_ONCE // len(rows))
-        for start in range(0, len(queries), step):
-            product = left[start : start + step] @ right
-            scores = (product.clip(-_LONG_MAX, _LONG_MAX) if exact is object else product).astype(np.int64)
-            barred = (query_ids[start : start + step, None] == row_ids) & skip_own
-            scores[barred] = -_LONG_MAX - 1
-            query, row = np.nonzero(_select_best(scores, k) & ~barred)
-            owners.append(start + query)
-            losses.append(-scores[query, row])
-            found.append(row_ids[row])
-    best = pa.ListArray.from_arrays(
-        np.searchsorted(np.concatenate(owners), np.arange(len(queries) + 1)).astype(np.int32),
-        pa.StructArray.from_arrays([np.concatenate(losses), np.concatenate(found)], ["loss", "vec_id"]),
+def _search_tile(
+    query_ids: np.ndarray, left: np.ndarray, rows: pa.RecordBatch, k: int, skip_own: bool
+) -> Iterator[np.ndarray]:
+    """The ``k`` best rows of a tile for each query, as rows of (place of the query, loss, id)."""
+    rows = rows.sort_by("vec_id")
+    row_ids, right = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+    width, exact = min(left.shape[1], right.shape[1]), _exact_type(left, right)
+    left, right = left[:, :width].astype(exact), right[:, :width].T.astype(exact)
+    step = max(1, _SCORES_AT_ONCE // len(rows))
+    for start in range(0, len(left), step):
+        product = left[start : start + step] @ right
+        scores = (product.clip(-_LONG_MAX, _LONG_MAX) if exact is object else product).astype(np.int64)
+        barred = (query_ids[start : start + step, None] == row_ids) & skip_own
+        scores[barred] = -_LONG_MAX - 1
+        query, row = np.nonzero(_select_best(scores, k) & ~barred)
+        yield np.stack([start + query, -scores[query, row], row_ids[row]], axis=1)
+
+
+def _search_shard(
+    batches: Iterable[pa.RecordBatch], block: Broadcast, k: int, skip_own: bool, tile_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The top list of each query of a block among the rows of a task."""
+    query_ids, query_hashes, left = block.value
+    best = np.zeros((0, 3), np.int64)
+    for tile in (batch.slice(start, tile_rows) for batch in batches for start in range(0, len(batch), tile_rows)):
+        best = np.concatenate([best, *_search_tile(query_ids, left, tile, k, skip_own)])
+        best = best[np.lexsort(best.T[::-1])]
+        best = best[place_in_run(run_starts(best[:, 0])) < k]
+    owners, losses, found = best.T
+    lists = pa.ListArray.from_arrays(
+        np.searchsorted(owners, np.arange(len(left) + 1)).astype(np.int32),
+        pa.StructArray.from_arrays([losses, found], ["loss", "vec_id"]),
     )
-    return queries.select(["query_id", "query_hash", "shard"]).append_column("best", best)
+    yield pa.record_batch([query_ids, query_hashes, lists], ["query_id", "query_hash", "best"])
 
 
 def _merge_lists(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
@@ -93,6 +112,17 @@ def _usable(vectors: DataFrame, id_as: str) -> DataFrame:
     return chosen.where(F.col(id_as).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _query_blocks(queries: DataFrame, tile_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ids, hashes and matrix of each block. It has about ``tile_rows`` queries, or fewer long ones."""
+    asking = stage(_usable(queries, "query_id").distinct().withColumn("query_hash", F.xxhash64("query_id", "vector")))
+    count, width = asking.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    blocks = max(-(-count // tile_rows), -(-count * width // _COMPONENTS_PER_BLOCK))
+    for number in range(blocks):
+        if block := asking.where(F.pmod("query_hash", F.lit(blocks)) == number).toArrow():
+            ids, vectors, hashes = (column.combine_chunks() for column in block.columns)
+            yield ids.to_numpy(), hashes.to_numpy(), _matrix(vectors)
+
+
 def top_k_inner_product(
     queries: DataFrame,
     rows: DataFrame,
@@ -112,21 +142,14 @@ def top_k_inner_product(
     """
     if k < 1 or tile_rows < 1 or fan_in < 2:
         raise ValueError("k and tile_rows must be at least 1, and fan_in 2")
-    blocks = max(1, -(-queries.count() // tile_rows))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(-(-rows.count() // tile_rows), -(-cores // blocks))
-
-    def one_of(count: int, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(count))
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    asking = _usable(queries, "query_id").distinct().withColumn("query_hash", F.xxhash64("vector"))
-    asking = asking.select("*", one_of(blocks, "query_id").alias("block"), each_of(shards).alias("shard"))
-    stored = _usable(rows, "vec_id")
-    stored = stored.select("*", each_of(blocks).alias("block"), one_of(shards, "vec_id").alias("shard"))
-    tiles = asking.groupBy("block", "shard").cogroup(stored.groupBy("block", "shard"))
-    lists = tiles.applyInArrow(lambda block, shard: _search_tile(block, shard, k, skip_own), _TOP_LISTS)
-    ranked = _merge_lists(lists, shards, k, fan_in).select("query_id", F.posexplode(F.sort_array("best")))
+    context = rows.sparkSession.sparkContext
+    shards = max(-(-rows.count() // (tile_rows * _TILES_PER_SHARD)), context.defaultParallelism)
+    stored = stage(_usable(rows, "vec_id").repartition(shards))
+    tasks, answers = stored.rdd.getNumPartitions(), [no_rows(rows.sparkSession, _TOP_LISTS)]
+    for block in map(context.broadcast, _query_blocks(queries, tile_rows)):
+        search = partial(_search_shard, block=block, k=k, skip_own=skip_own, tile_rows=tile_rows)
+        lists = stored.mapInArrow(search, _TOP_LISTS).withColumn("shard", F.spark_partition_id())
+        answers.append(stage(_merge_lists(lists, tasks, k, fan_in).drop("shard")))
+        block.destroy()
+    ranked = reduce(DataFrame.unionByName, answers).select("query_id", F.posexplode("best"))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "-col.loss AS score")
