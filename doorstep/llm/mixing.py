@@ -126,8 +126,8 @@ def draw_copies(
     """Add ``source_size``, ``target`` and ``copies`` to rows with ``doc_id``, ``source`` and ``size``.
 
     Targets are those of ``share_out``. The last undecided document of a source is rounded to the
-    nearer side, so a source misses its target by at most half a document. The same seed and rows
-    give the same copies, however they are partitioned.
+    nearer side, or by the seed if both are as near, so a source misses its target by at most half a
+    document. The same seed and rows give the same copies, however they are partitioned.
 
     The null source is a source like any other. A null size is 0, and such a document gets only
     the copies that all of its source get. Repeated rows and null ids are documents of their own.
@@ -162,7 +162,7 @@ def draw_copies(
     added = {
         "source_size": F.col("source_size"),
         "target": F.col("target"),
-        "copies": F.expr("int(certain) + int(2 * mass > room)"),
+        "copies": F.expr("int(certain) + int(2 * mass + IF(mass > 0, xxhash64(key, source) & 1, 0) > room)"),
     }
     passed = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return rounded.select(*passed, *(column.alias(name) for name, column in added.items()))

@@ -92,7 +92,8 @@ def train_quality(
 
     At most ``max_rows`` labelled rows are used, chosen by a hash of their id. That bounds both the
     labels that are broadcast and the statistics that are collected for the fit. Null ids and
-    labels are ignored, and an id that is labelled twice counts once for each distinct label.
+    labels are ignored, and an id that is labelled twice counts once for each distinct label. If
+    either table is empty, the forest scores every text one half.
     """
     shuffled = F.xxhash64("doc_id", F.lit(how.seed))
     chosen = (

@@ -195,7 +195,10 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), marker: str = "[SECRET]") -> DataFrame:
-    """Put a marker in place of what ``scan_secrets`` finds. Other texts, null too, stay as they are."""
+    """Put a marker in place of what ``scan_secrets`` finds. Other texts, null too, stay as they are.
+
+    Repeated rows are each redacted, and an empty table stays empty.
+    """
     text = F.col("text")
 
     def redact(spans: Column) -> Column:
