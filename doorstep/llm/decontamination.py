@@ -1,31 +1,50 @@
 """Finding test items in training texts, also when they were reformatted or lightly edited.
 
-The items are taken in blocks of bounded size. Each block travels to the tasks that scan the corpus,
-so texts are searched where they are read.
+The items travel to the tasks that scan the corpus, so texts are searched where they are read. An
+index takes far more memory than its items. A task therefore normalises a portion of texts once and
+then indexes one block of items after the other.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, pairwise
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.batches import map_texts
+from doorstep.llm.batches import PORTION_BYTES, equal_runs, map_texts
 from doorstep.llm.edit_search import Probe, ProbeIndex, least_distance, least_excerpt_distance
 from doorstep.llm.staging import stage
 
 _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _BLANK_ASCII_PUNCTUATION = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
-_LEAKS = "array<struct<item_id: long, whole_item: boolean, distance: int>>"
+_LEAKS = "array<struct<item_id: long, whole_item: boolean, distance: int, match_chars: int, telling: boolean>>"
+
+# How much text shares the cost of indexing a block again.
+_BYTES_PER_INDEXING = 32 << 20
 
 Item = tuple[int | None, str]
 
 
+class _Match(NamedTuple):
+    """How an item was found. The better match is the smaller."""
+
+    by_chance: bool
+    in_part: bool
+    distance: int
+    minus_chars: int
+
+    def as_leak(self, item_id: int | None) -> tuple:
+        return item_id, not self.in_part, self.distance, -self.minus_chars, not self.by_chance
+
+
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak. Lengths are in characters after ``normalize``."""
@@ -34,14 +53,16 @@ class LeakRule:
     """The share of a passage's length that may be edits."""
     excerpt_chars: int | None = 110
     """Of a longer item, every excerpt of this length is looked for as well, wherever it starts."""
-    min_chars: int = 20
-    """Shorter items, such as "Yes.", occur by chance and match nothing."""
+    telling_bytes: int = 10
+    """An item of fewer bytes, such as "Yes.", is found like any other, but inside a longer text that is chance."""
     block_chars: int = 500_000
-    """The most item text that is held at once, unless a single item is longer."""
+    """The most item text that is indexed at once, unless a single item is longer."""
+    pass_chars: int = 32_000_000
+    """The most item text that is sent to the tasks. More takes further passes over the corpus."""
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 1 or self.min_chars < 1:
-            raise ValueError("error_rate must be in [0, 1) and min_chars positive")
+        if not 0 <= self.error_rate < 1:
+            raise ValueError("error_rate must be in [0, 1)")
 
     def budget(self, length: int) -> int:
         """The edits that a passage of this length may have."""
@@ -52,7 +73,7 @@ class LeakRule:
 
         Every excerpt holds three seeds end to end, and one of them has at most a third of its edits.
         """
-        if len(item) < self.min_chars:
+        if not item:
             return
         yield Probe(item, self.budget(len(item))), None
         excerpt = self.excerpt_chars
@@ -73,10 +94,11 @@ def normalize(text: str) -> str:
     return b" ".join(text.encode().lower().translate(_BLANK_ASCII_PUNCTUATION).split()).decode()
 
 
-class _Searcher:
-    """Searches texts for one block of items."""
+class _Block:
+    """The index of one block of items."""
 
     def __init__(self, items: Sequence[Item], rule: LeakRule) -> None:
+        self._rule = rule
         self._excerpt_chars = rule.excerpt_chars or 0
         self._excerpt_budget = rule.budget(self._excerpt_chars)
         self._probes: list[Probe] = []
@@ -87,72 +109,106 @@ class _Searcher:
                 self._origins.append((item_id, passage))
         self._index = ProbeIndex(self._probes, margin=self._excerpt_chars + self._excerpt_budget)
 
-    def __call__(self, texts: list[bytes]) -> list[list[tuple]]:
-        best: list[dict] = [{} for _ in texts]
-        plain = [normalize(text.decode(errors="replace")) for text in texts]
+    def search(self, plain: Sequence[str], best: Sequence[dict[int | None, _Match]]) -> None:
+        """Improve the best match of each item in each of the normalised texts."""
         for owner, number, parts in self._index.suspects(plain):
             probe, (item_id, passage) = self._probes[number], self._origins[number]
-            whole, known = passage is None, best[owner].get(item_id)
-            if known and known <= (not whole, 0):
+            in_part, known = passage is not None, best[owner].get(item_id)
+            chars = self._excerpt_chars if in_part else len(probe.text)
+            is_short = not in_part and len(probe.text.encode()) < self._rule.telling_bytes
+            exact = _Match(is_short and plain[owner] != probe.text, in_part, 0, -chars)
+            if known and known <= exact:
                 continue
-            budget = probe.budget if whole else self._excerpt_budget
-            if whole:
-                distance = min(least_distance(probe.text, part) for part in parts)
+            budget = self._rule.budget(chars)
+            if in_part:
+                distance = min(least_excerpt_distance(passage, chars, part, budget) for part in parts)
             else:
-                distance = min(least_excerpt_distance(passage, self._excerpt_chars, part, budget) for part in parts)
-            if distance <= budget and (not known or (not whole, distance) < known):
-                best[owner][item_id] = (not whole, distance)
-        return [[(item, not in_part, edits) for item, (in_part, edits) in found.items()] for found in best]
+                distance = min(least_distance(probe.text, part) for part in parts)
+            if distance <= budget:
+                found = exact._replace(distance=distance)
+                best[owner][item_id] = min(known or found, found)
+
+
+def _batched(items: Iterable[Item], most_chars: int) -> Iterator[list[Item]]:
+    """At least one list of items, each of bounded size."""
+    batch, size = [], 0
+    for item_id, text in items:
+        if batch and size + len(text) > most_chars:
+            yield batch
+            batch, size = [], 0
+        batch.append((item_id, text))
+        size += len(text) + 1
+    yield batch
 
 
-def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[Column, bool]]:
-    """For each block of items, the column of a text's leaks, and whether it is the last block."""
+class _Searcher:
+    """Searches texts for items of any number of blocks, with one index in memory at a time."""
+
+    def __init__(self, items: Sequence[Item], rule: LeakRule) -> None:
+        self._rule, self._blocks = rule, list(_batched(items, rule.block_chars))
+        self._only = _Block(items, rule) if len(self._blocks) == 1 else None
+
+    def __call__(self, texts: list[bytes]) -> list[list[tuple]]:
+        plain = [normalize(text.decode(errors="replace")) for text in texts]
+        sizes = np.array(list(map(len, plain)))
+        best: list[dict[int | None, _Match]] = [{} for _ in texts]
+        for items in self._blocks:
+            block = self._only or _Block(items, self._rule)
+            for part in equal_runs((np.cumsum(sizes) - sizes) // PORTION_BYTES):
+                block.search(plain[part], best[part])
+        return [[match.as_leak(item_id) for item_id, match in found.items()] for found in best]
 
-    def search(items: list[Item]) -> Column:
-        return map_texts("text", partial(_Searcher, items, rule), _LEAKS)
 
+def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[Column, bool]]:
+    """For each pass over the corpus, the column of a text's leaks, and whether it is the last pass."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > rule.block_chars:
-            yield search(block), False
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    yield search(block), True
+    for sent, following in pairwise(chain(_batched(items.toLocalIterator(), rule.pass_chars), [None])):
+        is_one_block = sum(len(text) + 1 for _, text in sent) <= rule.block_chars
+        at_once = PORTION_BYTES if is_one_block else _BYTES_PER_INDEXING
+        yield map_texts("text", partial(_Searcher, sent, rule), _LEAKS, at_once), following is None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each test item (``item_id``, ``text``) that it contains.
 
     ``whole_item`` is false if only an excerpt was found, and ``distance`` is the least number of
-    edits of that match. No match within the rule's budget is missed, however long the text.
+    edits of that match. No match within the rule's budget is missed, however long the text or short
+    the item. ``match_chars`` is the length of what was found, and ``telling`` says that this is more
+    than chance: it has ``rule.telling_bytes`` or is the whole text.
 
-    Null and empty texts and items match nothing. Null ids are passed through, and other columns
-    are ignored. Rows that share an id, in either table, give one row with their best match. If
-    either table is empty, so is the result.
+    Texts and items without a letter or digit match nothing. Null ids are passed through, and other
+    columns are ignored. Rows that share an id, in either table, give one row with their best match.
+    If either table is empty, so is the result.
     """
     parts = []
     for leaks, is_last in _searches(benchmark, rule):
         found = docs.select("doc_id", F.inline_outer(leaks)).where("distance IS NOT NULL")
         parts.append(found if is_last else stage(found))
-    best = F.min(F.struct((~F.col("whole_item")).alias("excerpt"), "distance")).alias("best")
-    pairs = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "item_id").agg(best)
-    return pairs.selectExpr("doc_id", "item_id", "NOT best.excerpt AS whole_item", "best.distance")
+    best = F.expr("min(struct(NOT telling AS by_chance, NOT whole_item AS in_part, distance, -match_chars AS minus))")
+    pairs = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return pairs.selectExpr(
+        "doc_id",
+        "item_id",
+        "NOT best.in_part AS whole_item",
+        "best.distance",
+        "-best.minus AS match_chars",
+        "NOT best.by_chance AS telling",
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of ``docs``, unchanged, in whose own text ``find_leaks`` finds nothing.
+    """The rows of ``docs``, unchanged, in whose own text ``find_leaks`` finds nothing telling.
 
-    The last block of items is a plain filter, so a benchmark of one block needs no shuffle.
+    The last pass is a plain filter, so a benchmark within ``rule.pass_chars`` needs no shuffle.
     """
     digest = F.sha2("text", 256)
     found = []
     for leaks, is_last in _searches(benchmark, rule):
+        is_contaminated = F.array_contains(leaks["telling"], True)
         if is_last:
-            docs = docs.where(F.size(leaks) == 0)
+            docs = docs.where(~is_contaminated)
         else:
-            found.append(stage(docs.where(F.size(leaks) > 0).select(digest.alias("digest")).distinct()))
+            found.append(stage(docs.where(is_contaminated).select(digest.alias("digest")).distinct()))
     if not found:
         return docs
     leaked = reduce(DataFrame.unionByName, found)

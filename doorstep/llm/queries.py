@@ -122,20 +122,23 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it contains test items, which ones, and how literally."""
+    """For every document, whether it contains test items, which ones, how literally and at what length."""
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     per_doc = leaks.groupBy("doc_id").agg(
+        F.bool_or("telling").alias("telling"),
         F.count("*").alias("n_items"),
         F.sort_array(F.collect_list("item_id")).alias("items"),
         F.min("distance").alias("min_distance"),
+        F.max("match_chars").alias("max_match_chars"),
     )
     return lookup(docs.select("doc_id"), per_doc, ["doc_id"]).selectExpr(
         "doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        "telling IS TRUE AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "concat_ws(',', cast(items AS array<string>)) AS item_ids",
         "min_distance",
+        "max_match_chars",
     )
 
 

@@ -11,7 +11,7 @@ from doorstep.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from doorstep.llm.edit_search import Probe, ProbeIndex, least_distance
 from doorstep.llm.queries import benchmark_leaks
 from tests.llm.corpus import DOCS, numbered, prose, read_rows, table, with_clashes
-from tests.rows import unordered
+from tests.rows import plan_of, unordered
 
 ITEMS = "item_id long, text string"
 
@@ -77,8 +77,12 @@ def test_a_periodic_text_is_searched_whole_in_little_memory():
     assert suspects == [(0, 0, [text])] and peak < 10_000_000
 
 
-@pytest.mark.parametrize("block_chars", [500_000, 300])
-def test_copies_are_caught_and_chance_overlaps_are_not(spark, block_chars):
+def matches(*arguments):
+    return unordered(find_leaks(*arguments).select("doc_id", "item_id", "whole_item", "distance"))
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_chars=300), LeakRule(pass_chars=300)])
+def test_copies_are_caught_and_chance_overlaps_are_not(spark, rule):
     items = [prose(("item", n), 40) for n in range(3)]
     texts = [
         f"{prose(1)} {items[0]} {prose(2)}",
@@ -89,16 +93,15 @@ def test_copies_are_caught_and_chance_overlaps_are_not(spark, block_chars):
         prose(6, 2000),
     ]
     docs, benchmark = numbered(spark, texts), table(spark, ITEMS, enumerate(items))
-    rule = LeakRule(block_chars=block_chars)
     leaks = [(0, 0, True, 0), (1, 1, True, 0), (2, 2, True, 2), (3, 0, False, 0)]
-    assert unordered(find_leaks(docs, benchmark, rule)) == leaks
+    assert matches(docs, benchmark, rule) == leaks
     assert unordered(drop_contaminated(docs, benchmark, rule)) == list(enumerate(texts))[4:]
 
 
 def test_a_part_of_an_item_is_found_at_any_offset(spark):
     item = "".join(Random(1).choices("abcdefghijklmnop", k=400))
     parts = [item[start : start + length] for length in (99, 98) for start in range(302)]
-    leaks = unordered(find_leaks(numbered(spark, parts), table(spark, ITEMS, [(0, item)])))
+    leaks = matches(numbered(spark, parts), table(spark, ITEMS, [(0, item)]))
     assert len(leaks) == 302
     assert set(leaks) == {(n, 0, False, 11) for n in range(302)}
 
@@ -112,8 +115,46 @@ def test_edited_parts_get_the_distance_of_their_best_excerpt(spark, length, rate
         for n in range(60)
     ]
     distances = [min(least_distance(excerpt, text) for excerpt in excerpts) for text in texts]
-    leaks = find_leaks(numbered(spark, texts), table(spark, ITEMS, [(0, item)]), LeakRule(rate, length))
-    assert set(unordered(leaks)) == {(n, 0, False, edits) for n, edits in enumerate(distances) if edits <= budget}
+    leaks = matches(numbered(spark, texts), table(spark, ITEMS, [(0, item)]), LeakRule(rate, length))
+    assert set(leaks) == {(n, 0, False, edits) for n, edits in enumerate(distances) if edits <= budget}
+
+
+def test_items_of_any_length_are_found_and_only_chance_hits_are_spared(spark):
+    items = ["What is 17 * 23 + 5?", "中国的首都是哪里？", "Yes."]
+    docs = numbered(spark, [f"{prose(n)} {item} {prose(-n)}" for n, item in enumerate(items)] + ["YES!"])
+    benchmark = table(spark, ITEMS, enumerate(items))
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "match_chars", "telling")
+    assert unordered(leaks) == [(0, 0, 15, True), (1, 1, 8, True), (2, 2, 3, False), (3, 2, 3, True)]
+    assert unordered(drop_contaminated(docs, benchmark).select("doc_id")) == [(2,)]
+
+
+def test_twenty_blocks_take_one_pass_and_the_query_equals_a_brute_force(spark, tmp_path):
+    random = Random(5)
+    items = [prose(("item", n), random.choice([2, 9, 25])) for n in range(20)]
+    texts = [
+        normalize(" ".join([prose(n, 5), *(edited(item, random.randrange(14), random) for item in chosen)]))
+        for n, chosen in enumerate(random.sample(items, n % 3) for n in range(24))
+    ]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            excerpts = [item[start : start + 110] for start in range(len(item) - 109)]
+            for whole, passages in ((True, [item]), (False, excerpts or [item])):
+                if (edits := min(least_distance(passage, text) for passage in passages)) <= len(passages[0]) // 10:
+                    expected.append((doc_id, item_id, whole, edits, len(passages[0]), len(item) >= 10))
+                    break
+
+    docs, benchmark = numbered(spark, texts), table(spark, ITEMS, enumerate(items))
+    leaks = find_leaks(docs, benchmark, LeakRule(block_chars=1))
+    assert plan_of(leaks, "simple").count("ArrowEvalPython") == 1 and leaks.inputFiles() == []
+    assert sorted(map(tuple, leaks.collect())) == expected and len(expected) > 8
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    for doc_id, *found in benchmark_leaks(spark, str(tmp_path)).collect():
+        _, ids, _, edits, chars, telling = list(zip(*(leak for leak in expected if leak[0] == doc_id))) or [()] * 6
+        listed = ",".join(map(str, ids))
+        assert found == [any(telling), len(ids), listed, min(edits, default=None), max(chars, default=None)]
 
 
 def test_odd_rows(spark):
@@ -121,9 +162,9 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, item), (3, item), (3, "yes"), (None, item), (4, f"{prose(1, 400_000)} {item}")]
     docs = with_clashes(table(spark, DOCS, rows), "item_id distance digest")
     benchmark = table(spark, ITEMS, [(1, None), (2, ""), (3, "Yes."), (None, item), (None, item)])
-    assert unordered(find_leaks(docs, benchmark)) == [(n, None, True, 0) for n in (3, 4, None)]
-    kept = drop_contaminated(docs, benchmark, LeakRule(block_chars=100))
-    assert kept.columns == docs.columns and unordered(kept.select("doc_id", "text")) == [(1, None), (2, ""), (3, "yes")]
+    assert matches(docs, benchmark) == [(3, 3, True, 0), *((n, None, True, 0) for n in (3, 4, None))]
+    kept = drop_contaminated(docs, benchmark, LeakRule(pass_chars=100))
+    assert kept.columns == docs.columns and unordered(kept.select("doc_id", "text")) == [(1, None), (2, "")]
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
