@@ -49,16 +49,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a test item, or a long excerpt of one.
 
-    Only the text decides, so null and empty ones stay and repeated rows share their fate.
+    An item of a few bytes, such as "Yes.", counts only as a whole text. Only the text decides, so null
+    and empty ones stay and repeated rows share their fate.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret. A changed text is counted anew.
+    """Keep every document, with a marker in place of each secret. Any ``n_chars`` follows a changed text.
 
     Null and empty texts stay as they are, and repeated rows are each redacted.
     """
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     redacted = redact_secrets(docs.withColumn("n_chars", F.struct("n_chars", "text")))
     return redacted.withColumn("n_chars", F.expr("IF(text <=> n_chars.text, n_chars.n_chars, length(text))"))
 
@@ -67,7 +70,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat and leave out documents until the sources have their shares; ``copy_no`` counts repeats.
 
     The null source comes last. A document without words gets only the copies that all of its source
-    get, repeated rows are drawn one by one, and an earlier ``copy_no`` is replaced.
+    get, repeated rows are drawn one by one, a tie is drawn by lot, and an earlier ``copy_no`` is replaced.
     """
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS), MIX_SCALE, MAX_COPIES)
 
