@@ -1,8 +1,13 @@
 """The pipeline on a made-up corpus. The password in it is made up, too."""
 
+from shutil import copytree
+
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, hide_secrets, keep_good_quality, run
+from doorstep.llm.quality import score_quality, train_quality
 from doorstep.llm.staging import stage
 from tests.llm.corpus import prose, reworded, table, with_clashes
 
@@ -65,3 +70,32 @@ def test_rows_of_nulls_pass_the_later_stages(spark, folder, name, apply):
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     mix = run(spark, folder)
     assert mix.count() == 0 and mix.columns[-1] == "copy_no"
+
+
+def test_null_and_empty_texts_share_one_fate_in_the_quality_stage(spark, folder):
+    docs = documents(spark, [*CLEAN.items(), *JUNK.items(), (300, None), (301, "")])
+    docs = docs.unionByName(table(spark, DOCUMENTS, [(None,) * 5]))
+    kept = {row.doc_id for row in keep_good_quality(spark, docs, folder).collect()}
+    assert kept in [{*CLEAN}, {*CLEAN, 300, 301, None}]
+
+
+def test_a_score_of_exactly_one_half_is_kept(spark, folder, monkeypatch):
+    docs = documents(spark, [(1, "the same"), (2, "the same"), (None, None)])
+    undecided = train_quality(docs, table(spark, "doc_id long, quality int", [(1, 0), (2, 1)]))
+    monkeypatch.setattr(corpus_pipeline, "quality_forest", lambda *_: undecided)
+    assert {row.score for row in score_quality(docs, undecided).collect()} == {0.5}
+    assert keep_good_quality(spark, docs, folder).count() == 3
+
+
+def test_secrets_are_hidden_in_a_table_without_lengths(spark, folder):
+    hidden = hide_secrets(spark, documents(spark, [(1, PLANTED[203])]).drop("n_chars"), folder)
+    assert "n_chars" not in hidden.columns and hidden.first().text.endswith("[SECRET]")
+
+
+def test_a_whole_run_keeps_exactly_the_clean_documents(spark, folder, tmp_path):
+    for name in ("labels", "benchmark"):
+        copytree(f"{folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    docs = documents(spark, [*CLEAN.items(), *JUNK.items(), *PLANTED.items()]).withColumn("source", F.lit("web"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mix = run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in mix} == {*CLEAN, 203, 204} and not any("hunter2" in row.text for row in mix)
