@@ -3,7 +3,8 @@
 1. Two Bloom filters find the lines that may be in two documents (see ``bloom``).
 2. The texts are read again, and only those suspects are shuffled, to count their documents exactly
    and to choose their first occurrence.
-3. The numbers of the lines to drop are joined to the texts.
+3. If the confirmed keys are few enough to send to every task, the lines are dropped where the texts
+   are read. Otherwise the numbers of those lines are joined to the texts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 _SUSPECTS = "doc_id long, text_hash long, key binary, lines array<int>"
 _DIGEST_BYTES = 32
 
+# What a confirmed key and its first document take as Python objects.
+_BYTES_PER_KEY = 256
+
 _Entry = tuple[int, bytes, list[int]]
 """A row of a batch, one of its keys, and the numbers of its lines that have the key."""
 
@@ -75,6 +79,10 @@ class LineRule:
         return (entry for entry in lines.items() if len(entry[0].decode(errors="replace")) >= self.min_chars)
 
 
+def _shortened(key: bytes) -> bytes:
+    return key if len(key) < _DIGEST_BYTES else sha256(key).digest()
+
+
 def _read_keys(
     batches: Iterable[pa.RecordBatch], rule: LineRule
 ) -> Iterator[tuple[pa.RecordBatch, list[_Entry], np.ndarray]]:
@@ -97,10 +105,9 @@ def _pick_suspects(
     for batch, entries, hashes in _read_keys(batches, rule):
         if suspects := list(compress(entries, twice.suspects(hashes))):
             rows, keys, lines = zip(*suspects)
-            keys = [key if len(key) < _DIGEST_BYTES else sha256(key).digest() for key in keys]
             owners = batch.select(_TEXT_KEY).take(list(rows))
             yield pa.record_batch(
-                [*owners.columns, pa.array(keys, pa.binary()), pa.array(lines, pa.list_(pa.int32()))],
+                [*owners.columns, pa.array(map(_shortened, keys), pa.binary()), pa.array(lines, pa.list_(pa.int32()))],
                 [*_TEXT_KEY, "key", "lines"],
             )
 
@@ -127,40 +134,62 @@ def suspect_lines(docs: DataFrame, rule: LineRule = LineRule(), filter_bytes: in
     return suspects
 
 
-def _lines_to_drop(suspects: DataFrame, rule: LineRule) -> DataFrame:
-    owner = F.struct(*_TEXT_KEY)
-    counted = suspects.groupBy("key").agg(F.count("*").alias("docs"), F.min(owner).alias("first"))
-    confirmed = stage(counted.where(F.col("docs") >= rule.min_docs))
-    keeps_one = F.lit(rule.keep_first) & (owner == F.col("first"))
+def _confirm(suspects: DataFrame, rule: LineRule) -> DataFrame:
+    """The keys that enough documents have, with the ``first`` of these."""
+    counted = suspects.groupBy("key").agg(F.count("*").alias("docs"), F.min(F.struct(*_TEXT_KEY)).alias("first"))
+    return counted.where(F.col("docs") >= rule.min_docs).drop("docs")
+
+
+def _mark_in_place(texts: DataFrame, confirmed: DataFrame, rule: LineRule) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast({bytes(key): tuple(first) for key, first in confirmed.collect()})
+
+    def dropped(doc_id: int | None, text_hash: int, text: bytes) -> list[int]:
+        numbers = []
+        for key, lines in rule.keys(text):
+            if first := shared.value.get(_shortened(key)):
+                numbers += lines[1:] if rule.keep_first and first == (doc_id, text_hash) else lines
+        return sorted(numbers)
+
+    def over_batch(ids: pa.Array, hashes: pa.Array, data: pa.Array) -> pa.Array:
+        rows = zip(ids.to_pylist(), hashes.to_pylist(), (text.as_py() for text in data))
+        return pa.array([dropped(*row) or None for row in rows], pa.list_(pa.int32()))
+
+    return texts.withColumn("dropped", F.arrow_udf(over_batch, "array<int>")(*_TEXT_KEY, "data"))
+
+
+def _mark_by_join(texts: DataFrame, suspects: DataFrame, confirmed: DataFrame, rule: LineRule) -> DataFrame:
+    keeps_one = F.lit(rule.keep_first) & (F.struct(*_TEXT_KEY) == F.col("first"))
     lines = F.when(keeps_one, F.expr("slice(lines, 2, size(lines))")).otherwise(F.col("lines"))
-    return (
+    drops = (
         spread_lookup(suspects, confirmed, ["key"], "inner")
         .groupBy(*_TEXT_KEY)
         .agg(F.sort_array(F.flatten(F.collect_set(lines))).alias("dropped"))
     )
+    return lookup(texts, stage(drops), _TEXT_KEY)
 
 
 def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), filter_bytes: int = 64 << 20) -> DataFrame:
     """Drop the lines whose key is in at least ``rule.min_docs`` documents. Lines end at ``\\n``.
 
     Returns one row per input row: ``doc_id``, the ``text`` that is left, its former ``n_lines`` and
-    the numbers of the ``dropped`` lines, from 0. Every task gets a filter of at most ``filter_bytes``.
-    Its size decides how many lines are shuffled in vain, and never changes the result.
+    the numbers of the ``dropped`` lines, from 0. ``filter_bytes`` bounds what is sent to every task,
+    the filter as well as the confirmed keys. It decides how much is shuffled, never the result.
 
     A null or empty text is one empty line, and a text that loses all lines is empty. Texts of any
     length are read whole, and other columns are ignored. A null id comes before all others. Repeated
     rows count as documents of their own; since neither is the earlier, both keep what one would.
     An empty table gives no rows.
     """
-    drops = stage(_lines_to_drop(suspect_lines(docs, rule, filter_bytes), rule))
+    texts, suspects = _texts(docs), suspect_lines(docs, rule, filter_bytes)
+    confirmed = stage(_confirm(suspects, rule))
+    if confirmed.count() * _BYTES_PER_KEY <= filter_bytes:
+        marked = _mark_in_place(texts, confirmed, rule)
+    else:
+        marked = _mark_by_join(texts, suspects, confirmed, rule)
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
-    return (
-        lookup(_texts(docs), drops, _TEXT_KEY)
-        .withColumn("lines", F.split(F.col("data").cast("string"), "\n"))
-        .selectExpr(
-            "doc_id",
-            f"IF(dropped IS NULL, string(data), array_join({kept}, chr(10))) AS text",
-            "bigint(size(lines)) AS n_lines",
-            "coalesce(dropped, array()) AS dropped",
-        )
+    return marked.withColumn("lines", F.split(F.col("data").cast("string"), "\n")).selectExpr(
+        "doc_id",
+        f"IF(dropped IS NULL, string(data), array_join({kept}, chr(10))) AS text",
+        "bigint(size(lines)) AS n_lines",
+        "coalesce(dropped, array()) AS dropped",
     )

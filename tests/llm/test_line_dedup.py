@@ -8,7 +8,7 @@ from doorstep.llm import queries
 from doorstep.llm.bloom import Layout, seen_twice
 from doorstep.llm.line_dedup import COMMON_LINES_SQL, LineRule, drop_repeated_lines, suspect_lines
 from tests.llm.corpus import DOCS, assert_matches_sql, by_id, numbered, prose, table, with_clashes
-from tests.rows import unordered
+from tests.rows import plan_of, unordered
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -45,7 +45,7 @@ def test_only_the_first_filter_grows_without_bound(hashes):
 
 @pytest.mark.parametrize(
     "rule, filter_bytes",
-    [(LineRule(), 1 << 20), (LineRule(5, keep_first=False), 1 << 20), (LineRule(3, min_chars=3), 8)],
+    [(LineRule(), 1 << 20), (LineRule(3, min_chars=3), 8), *((LineRule(5, 1, False), size) for size in (8, 1 << 20))],
 )
 def test_random_texts_equal_a_brute_force_however_small_the_filter(spark, rule, filter_bytes):
     random = Random(2)
@@ -65,12 +65,17 @@ def test_lines_of_a_single_document_are_hardly_ever_shuffled(spark):
     assert suspects.where("key = binary('shared')").count() == 100 and suspects.count() < 100 + 0.02 * 5_000
 
 
-def test_odd_rows(spark, configure):
+def test_texts_are_not_shuffled_while_the_confirmed_keys_are_few(spark):
+    assert "Exchange" not in plan_of(drop_repeated_lines(numbered(spark, ["a\nb", "b"])))
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 256])
+def test_odd_rows(spark, configure, filter_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long_text = "\n".join(f"line {number}\nfooter" for number in range(50_000))
     rows = [(1, None), (2, ""), (3, "\n"), (4, "twin\ntwin"), (4, "twin\ntwin"), (5, "Footer"), (None, "x\nfooter ")]
     docs = with_clashes(table(spark, DOCS, [*rows, (6, long_text)]), "lines dropped key data text_hash n_lines")
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs, filter_bytes=filter_bytes)
     assert unordered(cleaned.where("NOT doc_id <=> 6")) == [
         (1, "", 1, []),
         (2, "", 1, []),
