@@ -14,7 +14,7 @@ from doorstep.llm.line_dedup import LineRule, drop_repeated_lines
 from doorstep.llm.mixing import draw_copies, weights_in_turn, word_count
 from doorstep.llm.near_duplicates import near_duplicate_classes
 from doorstep.llm.quality import score_quality, train_quality
-from doorstep.llm.repeats import remove_repeats
+from doorstep.llm.repeats import as_text, cut_repeats, find_repeats
 from doorstep.llm.search import quantize, top_k_inner_product
 from doorstep.llm.secret_scan import ENTROPY_KIND, scan_secrets
 from doorstep.llm.staging import stage
@@ -24,6 +24,9 @@ from doorstep.operators.keyed import lookup
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
+# Fifty words of three letters, with their spaces.
+PASSAGE_BYTES = 200
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_COPIES = 2
@@ -109,15 +112,26 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses if all occurrences of repeated 400-byte strings are removed."""
-    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), length=400, keep_first=False)
-    removed = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
-    return cleaned.selectExpr(
+    """What every document loses if all occurrences of repeated 400-byte strings are removed.
+
+    Many passages of fifty words are shorter than that, and training wants one copy of each. So
+    ``text`` is the document without those passages that an earlier place already has.
+    """
+
+    def covered(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
+
+    docs = read_table(spark, data_dir, "documents")
+    everywhere, later = find_repeats(docs, 400, keep_first=False), find_repeats(docs, PASSAGE_BYTES)
+    return cut_repeats(docs, everywhere=everywhere, later=later).withColumn("text", as_text("later.kept")).selectExpr(
         "doc_id",
-        f"length(kept) + {removed} AS n_bytes",
-        f"{removed} AS n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        f"length(everywhere.kept) + {covered('everywhere.removed')} AS n_bytes",
+        f"{covered('everywhere.removed')} AS n_removed",
+        "bigint(size(everywhere.removed)) AS n_spans",
+        "sha2(everywhere.kept, 256) AS kept_sha256",
+        "size(later.removed) > 0 AS repeats_passage",
+        f"{covered('later.removed')} AS n_passage_bytes_removed",
+        "text",
     )
 
 

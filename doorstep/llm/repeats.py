@@ -19,19 +19,21 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import portions, utf8
 from doorstep.llm.staging import group_limit, map_groups, stage
 from doorstep.llm.suffix_order import Segmenter, anchor_range, longest_previous_factors, suffix_order
 from doorstep.operators.keyed import lookup
+from doorstep.runtime.scratch import Succession, scratch_scope
 
 _TEXT_KEY = ["doc_id", "text_hash"]
 _SEGMENT = ["start", "windows", "lead", "echo", "core"]
 _SEGMENTS = ", ".join(f"{name} long" for name in _TEXT_KEY + _SEGMENT)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SPANS_TYPE = "array<struct<start: long, end: long>>"
+_CUT = pa.struct([("removed", _SPANS), ("kept", pa.binary())])
 _SPLIT_WAYS = 16
 _SMALL_BUCKET = 256
 
@@ -179,15 +181,48 @@ def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[tu
     return list(zip(starts, ends)), b"".join(kept)
 
 
-def _remove_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in portions(batch["data"]):
-            ranges = batch["ranges"][part]
-            edges = np.cumsum(ranges.value_lengths().fill_null(0))[:-1]
-            starts, ends = (np.split(field.to_numpy(), edges) for field in ranges.flatten().flatten())
-            spans, kept = zip(*map(_cut_out, batch["data"][part].to_pylist(), starts, ends))
-            columns = [batch["doc_id"][part], pa.array(spans, _SPANS), pa.array(kept, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "removed", "kept"])
+def _remove_ranges(data: pa.Array, ranges: pa.Array) -> pa.Array:
+    parts = []
+    for part in portions(data):
+        edges = np.cumsum(ranges[part].value_lengths().fill_null(0))[:-1]
+        starts, ends = (np.split(field.to_numpy(), edges) for field in ranges[part].flatten().flatten())
+        parts.append(pa.array(map(_cut_out, data[part].to_pylist(), starts, ends), _CUT))
+    return pa.chunked_array(parts, _CUT).combine_chunks()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(utf8("text")).alias("text_hash"),
+        utf8("text").alias("data"),
+    )
+
+
+def find_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, bucket_size: int = 20_000) -> DataFrame:
+    """The stored byte ranges that ``remove_repeats`` would cut. All working tables are freed again."""
+    if not 1 <= length <= 1 << 16:
+        raise ValueError("length must be between 1 and 65,536 bytes")
+    result = Succession(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        suspects = _suspect_segments(_texts(docs), length)
+        segments = _spread(suspects, length, group_limit(suspects, _SMALL_BUCKET, bucket_size))
+        return result.materialize(stage(_repeated_ranges(segments, length, keep_first)))
+
+
+def cut_repeats(docs: DataFrame, **repeats: DataFrame) -> DataFrame:
+    """Apply several results of ``find_repeats`` side by side, in one pass over the texts.
+
+    Returns ``doc_id`` and, under the name of each result, its ``removed`` spans and ``kept`` bytes.
+    """
+    texts, cut = _texts(docs), F.arrow_udf(_remove_ranges, f"struct<removed: {_SPANS_TYPE}, kept: binary>")
+    for name, ranges in repeats.items():
+        texts = lookup(texts, ranges.withColumnRenamed("ranges", f"{name}_ranges"), _TEXT_KEY)
+    return texts.select("doc_id", *(cut("data", f"{name}_ranges").alias(name) for name in repeats))
+
+
+def as_text(kept: str) -> Column:
+    """Kept bytes as text. A character that was cut in two becomes U+FFFD."""
+    return F.make_valid_utf8(F.col(kept).cast("string"))
 
 
 def remove_repeats(
@@ -206,17 +241,5 @@ def remove_repeats(
     id comes before all others. Repeated rows are copies of each other; since neither is the
     earlier, ``keep_first`` treats both as it would treat one. An empty table gives no rows.
     """
-    if not 1 <= length <= 1 << 16:
-        raise ValueError("length must be between 1 and 65,536 bytes")
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(utf8("text")).alias("text_hash"),
-        utf8("text").alias("data"),
-    )
-    suspects = _suspect_segments(texts, length)
-    segments = _spread(suspects, length, group_limit(suspects, _SMALL_BUCKET, bucket_size))
-    ranges = stage(_repeated_ranges(segments, length, keep_first))
-    cleaned = lookup(texts, ranges, _TEXT_KEY).mapInArrow(
-        _remove_ranges, f"doc_id long, removed {_SPANS_TYPE}, kept binary"
-    )
-    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    cleaned = cut_repeats(docs, cut=find_repeats(docs, length, keep_first, bucket_size))
+    return cleaned.select("doc_id", "cut.*", as_text("cut.kept").alias("text"))

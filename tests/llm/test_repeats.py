@@ -102,4 +102,12 @@ def test_the_query_on_realistic_documents(spark, sample_dir):
         (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400, False))
     }
-    assert set(unordered(repeated_spans(spark, sample_dir))) == expected
+    result = repeated_spans(spark, sample_dir).collect()
+    assert {row[:5] for row in result} == expected
+
+    docs.sort(key=lambda doc: doc["doc_id"])
+    first_kept = brute_force([doc["text"] for doc in docs], 200, True)
+    assert {row.doc_id: row[5:] for row in result} == {
+        doc["doc_id"]: (bool(spans), len(doc["text"].encode()) - len(kept), kept.decode(errors="replace"))
+        for doc, (spans, kept) in zip(docs, first_kept)
+    }
