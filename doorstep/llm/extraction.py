@@ -5,8 +5,8 @@ Pages are parsed once and stored. Pairing and alignment then work on the hashes
 1. Copies and versions of a page form one *story*, for which the one with the first URL stands.
 2. A range sort numbers the stories by URL, and blocks of them find their nearest neighbours. Blocks
    ignore hosts, so a huge host is spread like any other pages.
-3. Each distinct page is aligned with the partners of its story, and the verdicts on its lines are
-   joined to its text.
+3. Each distinct page is aligned with the partners of its story. The verdicts on its lines are sent
+   to the *shelf* that it is stored on, so no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -26,17 +26,19 @@ from pyspark.sql.types import DataType
 from doorstep.llm.batches import equal_runs, map_rows, map_texts
 from doorstep.llm.html_lines import Outline, read_outline
 from doorstep.llm.page_diff import Comparison, Sketch, compare, contains, difference, hash_text, sketch
-from doorstep.llm.staging import map_groups, stage
+from doorstep.llm.staging import map_groups, stage, stage_in_buckets
 from doorstep.operators.keyed import keep_first, spread_lookup
 from doorstep.operators.sampling import number_rows
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)(?::\d*)?([^#]*)"
 _BLOCK_PAGES = 128
+_SHELF_PAGES = 1 << 13
 
 _SKETCH = "struct<name: long, lines: array<long>, readable: array<boolean>>"
 _PARSED = f"struct<outline: binary, sketch: {_SKETCH}, wording: long, story: long>"
-_PAIRED = f"struct<host: string, story: long, partners: array<struct<page_id: long, sketch: {_SKETCH}>>>"
 _COMPARED = "struct<partner_id: long, comparison: struct<partners: int, other_names: int, votes: array<int>>>"
+_PARTNERS = f"array<struct<page_id: long, sketch: {_SKETCH}>>"
+_PAIRED = f"struct<host: string, story: long, digest: long, found: {_COMPARED}, partners: {_PARTNERS}>"
 _EXTRACTED = "struct<text: string, n_shared_lines: int>"
 
 
@@ -63,7 +65,9 @@ def _parse(pages: DataFrame) -> DataFrame:
         path.alias("path"),
         map_texts("html", lambda: lambda texts: list(map(_parse_page, texts)), _PARSED).alias("parsed"),
     )
-    return parsed.selectExpr("* EXCEPT (parsed)", "parsed.*", "xxhash64(parsed.sketch) AS digest")
+    return parsed.withColumn("number", F.monotonically_increasing_id()).selectExpr(
+        "* EXCEPT (parsed)", "parsed.*", "xxhash64(parsed.sketch) AS digest", f"number div {_SHELF_PAGES} AS shelf"
+    )
 
 
 def _distinct_pages(parsed: DataFrame) -> DataFrame:
@@ -71,31 +75,45 @@ def _distinct_pages(parsed: DataFrame) -> DataFrame:
 
     A host that seems to tell a single story has one title for all pages. There, wordings are stories.
     """
-    with_text = parsed.where("host != '' AND story IS NOT NULL").drop("url", "outline")
+    with_text = parsed.where("host != '' AND story IS NOT NULL").drop("url", "outline", "number", "shelf")
     distinct = stage(keep_first(with_text, ["host", "digest"], ["path", "page_id"]))
     hosts = distinct.groupBy("host").agg(F.expr("min(story) = max(story) AND min(wording) < max(wording) AS uniform"))
     known = spread_lookup(distinct, stage(hosts.where("uniform")), ["host"])
     return known.withColumn("story", F.expr("IF(uniform, wording, story)")).drop("uniform", "wording")
 
 
+def _align(own: dict, partners: list[dict]) -> tuple[int | None, Comparison]:
+    page, others = Sketch(**own), ((other["page_id"], Sketch(**other["sketch"])) for other in partners)
+    usable = [(page_id, other) for page_id, other in others if not contains(other, page)]
+    return usable[0][0] if usable else None, compare(page, [other for _, other in usable])
+
+
+def _nearest(stories: list[dict], at: int, partners: int) -> list[dict]:
+    own, around = stories[at], range(max(0, at - partners), min(len(stories), at + partners + 1))
+    others = [stories[place] for place in sorted(around, key=lambda place: abs(place - at))[1:]]
+    of_host = (other for other in others if other["host"] == own["host"])
+    return sorted(of_host, key=lambda other: -len(commonprefix([own["path"], other["path"]])))[:partners]
+
+
 def _pair_blocks(blocks: pa.RecordBatch, partners: int, paired: pa.DataType) -> pa.RecordBatch:
-    found = []
+    parts = []
     for block in equal_runs(blocks["block"].to_numpy()):
         stories, rows = blocks[block].sort_by("position").to_pylist(), []
         for at, own in enumerate(stories):
             if own["position"] // _BLOCK_PAGES == own["block"]:
-                around = sorted(range(max(0, at - partners), at + partners + 1), key=lambda place: abs(place - at))
-                others = (stories[place] for place in around[1:] if place < len(stories))
-                nearest = [other for other in others if other["host"] == own["host"]]
-                nearest.sort(key=lambda other: -len(commonprefix([own["path"], other["path"]])))
-                rows.append((own["host"], own["story"], nearest[:partners]))
-        found.append(pa.array(rows, paired))
-    return pa.RecordBatch.from_struct_array(pa.concat_arrays(found))
+                nearest = _nearest(stories, at, partners)
+                outcome = {"partners": nearest} if own["versions"] > 1 else {"found": _align(own["sketch"], nearest)}
+                rows.append(own | outcome)
+        parts.append(pa.array(rows, paired))
+    return pa.RecordBatch.from_struct_array(pa.concat_arrays(parts))
 
 
 def _pair(distinct: DataFrame, partners: int) -> DataFrame:
-    """The partners of each story. A block also gets the stories just beyond its ends."""
-    firsts = keep_first(distinct, ["host", "story"], ["path", "page_id", "digest"])
+    """For a story of one page what was ``found``, and for one of several versions its ``partners``.
+
+    A block also gets the stories just beyond its ends.
+    """
+    firsts = keep_first(distinct, ["host", "story"], ["path", "page_id", "digest"], count_as="versions")
     stories = number_rows(firsts, ["host", "path", "page_id", "story"])
     first, last = (f"greatest(0, position + {shift}) div {_BLOCK_PAGES}" for shift in (-partners, partners))
     blocks = stories.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
@@ -103,10 +121,17 @@ def _pair(distinct: DataFrame, partners: int) -> DataFrame:
     return map_groups(blocks, "block", partial(_pair_blocks, partners=partners, paired=to_arrow_type(paired)), paired)
 
 
-def _align(own: dict, partners: list[dict]) -> tuple[int | None, Comparison]:
-    page, others = Sketch(**own), ((other["page_id"], Sketch(**other["sketch"])) for other in partners)
-    usable = [(page_id, other) for page_id, other in others if not contains(other, page)]
-    return usable[0][0] if usable else None, compare(page, [other for _, other in usable])
+def _compare_pages(parsed: DataFrame, partners: int) -> DataFrame:
+    """For each shelf, what was ``found`` of its pages, in their order."""
+    distinct = _distinct_pages(parsed)
+    paired = stage(_pair(distinct, partners))
+    shared = paired.where("partners IS NOT NULL").select("host", "story", "partners")
+    versions = spread_lookup(distinct, shared, ["host", "story"], "inner")
+    aligned = versions.select("host", "digest", map_rows(_align, _COMPARED, "sketch", "partners").alias("found"))
+    compared = stage(aligned.unionByName(paired.where("partners IS NULL").select(aligned.columns)))
+    of_pages = spread_lookup(parsed.select("shelf", "number", "host", "digest"), compared, ["host", "digest"])
+    in_order = F.sort_array(F.collect_list(F.struct("number", "found")))
+    return of_pages.groupBy("shelf").agg(in_order["found"].alias("found"))
 
 
 def _extract(packed: bytes, comparison: dict | None) -> tuple[str, int]:
@@ -130,13 +155,11 @@ def extract_main_text(pages: DataFrame, partners: int = 5) -> DataFrame:
     """
     if partners < 1:
         raise ValueError("partners must be at least 1")
-    parsed = stage(_parse(pages))
-    distinct = _distinct_pages(parsed)
-    paired = spread_lookup(distinct, stage(_pair(distinct, partners)), ["host", "story"], "inner")
-    compared = stage(paired.select("host", "digest", map_rows(_align, _COMPARED, "sketch", "partners").alias("found")))
+    parsed = stage_in_buckets(_parse(pages), "shelf")
     extracted = map_rows(_extract, _EXTRACTED, "outline", "found.comparison").alias("extracted")
     return (
-        spread_lookup(parsed, compared, ["host", "digest"])
+        parsed.join(_compare_pages(parsed, partners), "shelf", "left")
+        .withColumn("found", F.expr(f"found[int(number % {_SHELF_PAGES})]"))
         .select("page_id", "url", "found.partner_id", extracted)
         .select("page_id", "url", "extracted.text", "partner_id", "extracted.n_shared_lines")
     )

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from doorstep.llm.batches import whole_groups
-from doorstep.runtime.scratch import materialize
+from doorstep.runtime.scratch import materialize, scratch_folder
 from doorstep.runtime.session import SHUFFLE_PARTITIONS, changed_settings
 
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -28,6 +30,21 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``stage``, but a join on ``key`` alone will not shuffle the stored rows.
+
+    A task writes a file for each bucket that it has rows of, so it should hold few keys. Only the
+    catalog can tell a reader about buckets; the table is listed there just until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"doorstep_{uuid4().hex}"
+    buckets = min(int(spark.conf.get(limit)) for limit in (SHUFFLE_PARTITIONS, _MAX_BUCKETS))
+    with changed_settings(spark, _WHILE_STAGING):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def group_limit(rows: DataFrame, least: int, most: int) -> int:
     """The size above which a group of stored rows should be split.
 

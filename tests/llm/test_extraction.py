@@ -14,7 +14,7 @@ from doorstep.llm.html_lines import read_outline
 from doorstep.llm.page_diff import common_subsequence, compare, difference, sketch
 from doorstep.llm.queries import main_text
 from tests.llm.corpus import by_id, prose, read_rows, table, with_clashes
-from tests.rows import unordered
+from tests.rows import plan_of, unordered
 
 PAGES = "page_id long, url string, html string"
 NOTICE = prose("notice", 150)
@@ -179,7 +179,9 @@ def test_the_query_equals_a_brute_force_pairing_where_markup_says_nothing(spark,
         own = [line for line in lines if not all(line in sites[other][2] for other in nearest)]
         expected[n] = "\n".join(own), nearest[0], len(lines) - len(own)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    found = main_text(spark, str(tmp_path)).collect()
+    result = main_text(spark, str(tmp_path))
+    found = result.collect()
+    assert "Bucketed: true" in plan_of(result) and not spark.catalog.listTables(pattern="doorstep*")
     assert {row.page_id: (row.text, row.partner_id, row.n_shared_lines) for row in found} == expected
     assert {shared for _, _, shared in expected.values()} >= {2, 3}
 
