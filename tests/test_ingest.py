@@ -117,3 +117,13 @@ def test_daily_files_are_chosen_by_name_and_read_by_their_own_headers(tmp_path,
     ]
     assert unordered(workspace.quarantine.read().drop("line")) == [("2022-11-11.csv", date(2022, 11, 11), 5, "hub_id")]
     assert attempts_from_daily_files(str(tmp_path), workspace, Period(date(2030, 1, 1))).count() == 0
+
+
+def test_line_breaks_in_a_cell_never_shift_the_record_numbers_of_a_daily_file(tmp_path, workspace):
+    essay = "9,9,9,P9,2022-12-12,no record\n" * 100_010
+    records = [f'1,1,1,P1,2022-12-12,"{essay}"', '2,2,1,P2,2022-12-12,"unclosed', "3,3,1,P3,2022-12-12,short"]
+    header = "order_id,waypoint_id,hub_id,tracking_id,attempt_date,reason"
+    (tmp_path / "2022-12-12.csv").write_text("\n".join([header, *records]))
+    attempts = attempts_from_daily_files(str(tmp_path), workspace)
+    assert unordered(attempts.select("row_id", "reason")) == [(2, essay), (4, "short")]
+    assert unordered(workspace.quarantine.read().select("line_no", "rejection")) == [(3, "malformed")]
