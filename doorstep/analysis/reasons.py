@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,15 +126,20 @@ def _heads(texts: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _contested_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs (``text_id``, ``other_id``) that include all similar texts of different ``component``.
+def _least_overlap(min_similarity: float) -> float:
+    """The pieces that two similar texts have in common, as a share of their sizes together."""
+    return (min_similarity - _SLACK) / (1 + min_similarity - _SLACK)
+
+
+def _contested_cells(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Cells of bounded size, in one of which any two similar texts of different ``component`` meet.
 
     The rarest piece that two similar texts share leaves enough commoner ones in both (Xiao et al.,
     2008). The texts of a piece meet block by block, but those of its largest component skip each other.
+    A text stays in a ``cell`` only if it faces a possible partner there.
     """
-    similarity = min_similarity - _SLACK
-    share = similarity / (1 + similarity)
-    heads = materialize(_heads(texts, similarity))
+    share = _least_overlap(min_similarity)
+    heads = materialize(_heads(texts, min_similarity - _SLACK))
     parts = heads.groupBy("piece", "component").agg(F.count("*").alias("texts"))
     main = F.expr("max(struct(texts, component)).component AS main")
     mains = parts.groupBy("piece").agg(main, F.count("*").alias("n"))
@@ -145,29 +152,59 @@ def _contested_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
     across = shorter.groupBy(*meeting).agg(blocks.alias("x_blocks"))
     grids = materialize(across.join(longer.groupBy(*meeting).agg(blocks.alias("y_blocks")), meeting))
 
-    def dealt(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return spread_lookup(side, grids, meeting, "inner").selectExpr(
-            *meeting,
-            f"struct(text_id, component, size, rest) AS {name}",
+    # Comparisons cost far more than their bytes suggest, so Spark must not merge these partitions.
+    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = spread_lookup(side, grids, meeting, "inner").selectExpr(
+            "*",
             f"pmod(xxhash64(text_id), {own}_blocks) AS {own}",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}",
         )
+        cell = F.xxhash64(*meeting, "x", "y").alias("cell")
+        return placed.select(cell, "text_id", "component", "size", "rest").repartition(tasks, "cell")
 
-    # Pairs cost far more than their bytes suggest, so Spark must not merge these partitions.
-    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    cell = [*meeting, "x", "y"]
+    ones, others = dealt(shorter, "x", "y").alias("one"), dealt(longer, "y", "x").alias("other")
+    facing = F.expr("one.cell = other.cell AND one.component != other.component AND one.size <= other.size")
+    possible = facing & (F.least("one.rest", "other.rest") >= share * F.expr("one.size + other.size"))
     return (
-        dealt(shorter, "one", "x", "y")
-        .repartition(tasks, *cell)
-        .join(dealt(longer, "other", "y", "x").repartition(tasks, *cell), cell)
-        .where("one.component != other.component AND one.size <= other.size")
-        .where(F.least("one.rest", "other.rest") >= share * F.expr("one.size + other.size"))
-        .selectExpr("least(one.text_id, other.text_id) AS text_id", "greatest(one.text_id, other.text_id) AS other_id")
-        .repartition(tasks, "text_id", "other_id")
-        .distinct()
+        ones.join(others, possible, "left_semi")
+        .withColumn("is_shorter", F.lit(True))
+        .unionByName(others.join(ones, possible, "left_semi").withColumn("is_shorter", F.lit(False)))
     )
 
 
+def _stars(cells: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """A link from each component of a cell to the smallest one that similar texts lead to in that cell.
+
+    Texts are compared where they meet, so a cell gives fewer links than it has texts, and never its pairs.
+    """
+    share = _least_overlap(min_similarity)
+
+    def cut(words: str) -> set[str]:
+        return {words[at : at + _PIECE_LENGTH] for at in range(max(1, len(words) - _PIECE_LENGTH + 1))}
+
+    def are_similar(one: set[str], other: set[str]) -> bool:
+        shared = len(one & other)
+        return shared >= min_similarity * (len(one) + len(other) - shared)
+
+    def link(cell: pa.Table) -> pa.Table:
+        names, components = np.unique(cell["component"].to_pylist(), return_inverse=True)
+        sizes, rests, is_shorter = (cell[name].to_numpy() for name in ("size", "rest", "is_shorter"))
+        pieces, centres = list(map(cut, cell["words"].to_pylist())), np.arange(len(names))
+        for one in np.flatnonzero(is_shorter):
+            apart = ~is_shorter & (centres[components] != centres[components[one]])
+            possible = np.flatnonzero(apart & (np.minimum(rests, rests[one]) >= share * (sizes + sizes[one])))
+            if similar := [other for other in possible if are_similar(pieces[one], pieces[other])]:
+                met = centres[components[[one, *similar]]]
+                centres[np.isin(centres, met)] = met.min()
+        return pa.table({"text_id": names, "other_id": names[centres]}).filter(names != names[centres])
+
+    worded = lookup(cells, texts.select("text_id", "words"), ["text_id"], "inner")
+    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return worded.repartition(tasks, "cell").groupBy("cell").applyInArrow(link, "text_id string, other_id string")
+
+
 def _group_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
     """Add ``component``, the smallest ``text_id`` that a chain of similar texts leads to."""
 
@@ -176,7 +213,7 @@ def _group_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
         return found.withColumn("component", F.coalesce("component", "text_id"))
 
     likely = connected_components(_similar(_neighbour_pairs(texts), texts, min_similarity), "text_id", "other_id")
-    missed = _similar(_contested_pairs(placed(likely), min_similarity), texts, min_similarity)
+    missed = _stars(_contested_cells(placed(likely), min_similarity), texts, min_similarity)
     return placed(connected_components(missed.union(likely), "text_id", "other_id"))
 
 
@@ -201,6 +238,7 @@ def discover_reason_groups(
         .selectExpr(
             "clean_reason",
             "attempts",
+            "words",
             "md5(clean_reason) AS text_id",
             f"IF(length(words) < {_PIECE_LENGTH}, array(words), {pieces}) AS pieces",
         )

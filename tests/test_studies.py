@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from doorstep.analysis import reasons as grouping
 from doorstep.analysis.effects import driver_hub_effects
 from doorstep.analysis.sketches import PERCENTILES
 from doorstep.operators.components import connected_components
@@ -148,6 +149,34 @@ def test_a_stock_phrase_gathers_variants_that_are_unlike_each_other(spark, data_
     assert {row.clean_reason for row in groups if row.group_texts == 601} == set(variants)
 
 
+def test_small_cells_alone_find_the_groups_of_all_pairs(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "_neighbour_pairs", lambda texts: texts.selectExpr("text_id", "text_id AS other_id"))
+    monkeypatch.setattr(grouping, "_BLOCK_TEXTS", 8)
+    random = Random(7)
+    vocabulary = ["".join(random.choices("abcđéf𠀀", k=random.randint(1, 9))) for _ in range(14)]
+    texts = {"a", "b", *(" ".join(random.sample(vocabulary, random.randint(1, 7))) for _ in range(150))}
+    pieces = {text: {f" {text} "[at : at + 5] for at in range(max(1, len(text) - 2))} for text in texts}
+    expected = {text: frozenset([text]) for text in texts}
+    for one, other in combinations(texts, 2):
+        if 2 * len(pieces[one] & pieces[other]) >= len(pieces[one] | pieces[other]):
+            merged = expected[one] | expected[other]
+            expected |= dict.fromkeys(merged, merged)
+    folder = data_dir(reason_remarks=[{"waypoint_id": n, "reason": text} for n, text in enumerate(texts)])
+    found = defaultdict(set)
+    for row in queries.discover_remark_groups(spark, folder).collect():
+        found[row.proposed_code].add(row.clean_reason)
+    assert 10 < len(found) < len(texts) - 10
+    assert set(map(frozenset, found.values())) == set(expected.values())
+
+
+def test_a_cell_of_similar_texts_gives_one_star(spark):
+    texts = spark.range(100, 300).selectExpr("string(id) AS text_id", "concat(' the gate was locked ', id) AS words")
+    cell = texts.selectExpr(
+        "0 AS cell", "text_id", "text_id AS component", "20 AS size", "20 AS rest", "text_id < '200' AS is_shorter"
+    )
+    assert unordered(grouping._stars(cell, texts, 0.5)) == [(str(n), "100") for n in range(101, 300)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_sketched_counts_are_close_to_the_true_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
