@@ -1,10 +1,12 @@
+from zlib import crc32
+
 import numpy as np
 import pytest
 
 from doorstep.llm import quality
 from doorstep.llm.boosting import Boosting, grow_forest
 from doorstep.llm.quality import STATISTICS, document_statistics, drop_low_quality, score_quality, train_quality
-from doorstep.llm.queries import quality_scores
+from doorstep.llm.queries import quality_scores, read_table
 from tests.llm.corpus import DOCS, by_id, numbered, prose, read_rows, table, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -16,6 +18,17 @@ def text_of(number):
     return text.upper().replace(" ", "!! ") if number % 2 else f"{text}."
 
 
+def walked(forest, row):
+    """The score of one row, from walking one tree after the other."""
+    margin = forest.bias
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        node = 0
+        while node < len(features):
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        margin += leaves[node - len(features)]
+    return 1 / (1 + np.exp(-margin))
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     labels = [(n, 1 - n % 2) for n in range(60)] + [(0, 1), (1, None), (None, 0), (999, 0)]
@@ -28,15 +41,7 @@ def test_trees_learn_an_interaction_and_arrays_agree_with_walking_them():
     forest = grow_forest(rows[:2000], labels[:2000], Boosting(feature_share=1))
     scores = forest.probabilities(rows[2000:])
     assert np.mean((scores >= 0.5) == labels[2000:]) > 0.97
-
-    for row, score in zip(rows[2000:2020], scores):
-        margin = forest.bias
-        for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
-            node = 0
-            while node < len(features):
-                node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
-            margin += leaves[node - len(features)]
-        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+    assert scores[:20] == pytest.approx([walked(forest, row) for row in rows[2000:2020]])
 
 
 def test_a_class_rarer_than_a_bin_is_split_off():
@@ -83,3 +88,17 @@ def test_the_query_is_right_on_held_out_labels(spark, sample_dir):
     judged = [row for row in quality_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in truth]
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in judged if truth[row.doc_id] == label]) > 0.9
+
+
+def test_the_query_equals_walking_trees_that_never_saw_held_out_labels(spark, tmp_path):
+    texts = [*map(text_of, range(90)), None, "", " \n", "🚚"]
+    held_out = [crc32(str(n).encode()) % 3 == 1 for n in range(len(texts))]
+    # Every held-out label is wrong, so learning from one would move the scores.
+    labels = [(n, n % 2 if held_out[n] else 1 - n % 2) for n in range(80)]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, LABELS, labels).write.parquet(str(tmp_path / "labels.parquet"))
+    allowed = table(spark, LABELS, [(n, label) for n, label in labels if not held_out[n]])
+    forest = train_quality(read_table(spark, str(tmp_path), "documents"), allowed)
+    scores = [walked(forest, document_statistics((text or "").encode())) for text in texts]
+    expected = [(n, held_out[n], pytest.approx(score), int(score >= 0.5)) for n, score in enumerate(scores)]
+    assert sorted(map(tuple, quality_scores(spark, str(tmp_path)).collect())) == expected
