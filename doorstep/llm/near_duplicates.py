@@ -34,7 +34,7 @@ from doorstep.llm.minhash import (
 )
 from doorstep.llm.staging import map_groups, stage
 from doorstep.llm.stars import connected_components
-from doorstep.operators.keyed import find_hot_keys, lookup
+from doorstep.operators.keyed import find_hot_keys, lookup, spread_lookup
 
 # A cell holds so many signatures, or sets of that many times ``_SHINGLES_PER_PLACE`` shingles.
 CELL_SIZE = 512
@@ -230,7 +230,15 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, with the smallest id of each of the ``near_duplicate_classes``.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text, one stays. Only rows whose id repeats have their texts compared.
     """
-    later = stage(near_duplicate_classes(docs, similarity).where("doc_id != component_id").select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    ids = near_duplicate_classes(docs, similarity).groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id != component_id) IS TRUE AS is_later"), F.count("*").alias("rows")
+    )
+    affected = stage(ids.where("is_later OR rows > 1"))
+    rows, repeated = docs.select(F.struct("*").alias("row"), "doc_id"), affected.where("NOT is_later")
+    kept = spread_lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
+    if repeated.isEmpty():
+        return kept
+    compared = spread_lookup(rows, stage(repeated.select("doc_id")), ["doc_id"], "left_semi").select("row.*")
+    return kept.union(compared.dropDuplicates(["doc_id", "text"]))
