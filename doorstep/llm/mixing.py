@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.batches import place_in_run, run_starts, scramble
 from doorstep.llm.staging import map_groups, stage
-from doorstep.operators.keyed import find_hot_keys, lookup
+from doorstep.operators.keyed import find_hot_keys, lookup, spread_lookup
 from doorstep.operators.sampling import number_rows
 
 # Expected words are whole multiples of one part in this many, so that trading them is exact.
@@ -168,12 +168,29 @@ def draw_copies(
     return rounded.select(*passed, *(column.alias(name) for name, column in added.items()))
 
 
+def _draw_by_id(rows: DataFrame, draw: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``row`` that the draw takes, with its ``copies``.
+
+    The tree sees only ids, sources and sizes, and its decisions are joined back. A row that shares
+    its id could not be found again that way, so it alone goes through the tree whole.
+    """
+    shared = stage(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    whole = rows.limit(0) if shared.isEmpty() else spread_lookup(rows, shared, ["doc_id"], "left_semi")
+    narrow = spread_lookup(rows.drop("row"), shared, ["doc_id"], "left_anti")
+    drawn = draw(stage(whole.unionByName(narrow, allowMissingColumns=True)))
+    taken = stage(drawn.where("copies > 0").select("doc_id", "copies", "row"))
+    decisions = taken.where("row IS NULL").drop("row")
+    found = spread_lookup(rows.select("doc_id", "row"), decisions, ["doc_id"], "inner")
+    return found.unionByName(taken.where("row IS NOT NULL"))
+
+
 def mix_sources(docs: DataFrame, weigh: Weigh, scale: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row as often as ``draw_copies`` takes it, sized by its words.
 
-    Copies are numbered from 1 in ``copy_no``, which replaces a column of that name.
+    Copies are numbered from 1 in ``copy_no``, which replaces a column of that name. Texts stay where
+    they are read while the decisions are few enough to broadcast, and beyond that are shuffled once.
     """
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    drawn = draw_copies(sized, weigh, scale, max_copies, seed).where("copies > 0")
+    drawn = _draw_by_id(sized, partial(draw_copies, weigh=weigh, scale=scale, max_copies=max_copies, seed=seed))
     passed = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "copy_no"]
     return drawn.select(*passed, F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
