@@ -34,12 +34,14 @@ from doorstep.llm.minhash import (
 )
 from doorstep.llm.staging import map_groups, stage
 from doorstep.llm.stars import connected_components
-from doorstep.operators.keyed import find_hot_keys, lookup, spread_lookup
+from doorstep.operators.keyed import lookup, spread_lookup
+from doorstep.runtime.session import SHUFFLE_PARTITIONS
 
 # A cell holds so many signatures, or sets of that many times ``_SHINGLES_PER_PLACE`` shingles.
 CELL_SIZE = 512
 _SHINGLES_PER_PLACE = 512
 _LANDMARKS = 8
+_MAX_SALTS = 4096
 
 
 def _link_cells(rows: pa.RecordBatch, compare: Callable[[list[bytes]], np.ndarray]) -> pa.RecordBatch:
@@ -211,17 +213,22 @@ def near_duplicate_classes(
     sketches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), sketch.alias("sketch"))
     sketches = stage(sketches.select("doc_id", "sketch.*"))
 
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    # The copies of a set are dealt over salts, so that no number of them crowds a task when they are linked.
+    salts = min(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _MAX_SALTS)
+    salt = F.pmod(F.hash("doc_id"), F.lit(salts))
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").withColumn("salt", salt)
     nodes = stage(
         linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.first("signature").alias("signature")
+            F.min("doc_id").alias("node"),
+            F.first("buckets").alias("buckets"),
+            F.first("signature").alias("signature"),
+            F.when(F.count("*") > 1, F.collect_set("salt")).alias("salts"),
         )
     )
     sets = _full_sets(docs, _candidates(nodes, similarity, cell_size), similarity)
     near = _confirmed_links(sets, similarity.percent, cell_size)
-    copies, representatives = linkable.selectExpr("doc_id AS other", "digest"), nodes.select("digest", "node")
-    hot = find_hot_keys(copies, digest=representatives)
-    equal = lookup(copies, representatives, ["digest"], "inner", hot, spread_by="other")
+    representatives = nodes.select("digest", "node", F.explode("salts").alias("salt"))
+    equal = linkable.selectExpr("doc_id AS other", "digest", "salt").join(representatives, ["digest", "salt"])
     components = connected_components(near.unionByName(equal.select("node", "other")))
     rows = sketches.selectExpr("doc_id", "doc_id AS node", "n_shingles")
     return _with_component(rows, components, "component_id").drop("node")
