@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -123,34 +124,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return records.select(*run, F.regexp_replace("value", "\r\\z", "").alias("line"))
 
 
-def _named_by_file(lines: DataFrame) -> DataFrame:
-    name = "url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B'))"
-    return lines.withColumn("file_name", F.expr(name))
-
-
-def content_digests(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """By file name, a digest of the lines of each file and their order. An empty file has none.
-
-    It sums the hashes of the lines, and other hashes weighted by line number. A block can weigh its
-    lines before it knows its first number, so large files are read in parallel and nothing is shuffled
-    but a row per block. Where blocks are cut makes no difference.
-    """
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "cast(monotonically_increasing_id() AS decimal(20)) AS place",
-        "cast(xxhash64(value) AS decimal(20)) AS plain",
-        "cast(hash(value) AS decimal(10)) AS weight",
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"),
-        F.min("place").alias("first"),
-        *(F.sum(name).alias(name) for name in ("plain", "weight")),
-        F.sum(F.col("place") * F.col("weight")).alias("weighted"),
-    )
-    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines") - F.col("first")
-    digest = F.expr("md5(concat_ws(':', sum(lines), sum(plain), sum(weighted + shift * weight)))")
-    return dict(_named_by_file(blocks.withColumn("shift", shift)).groupBy("file_name").agg(digest).collect())
+def named_by_file(rows: DataFrame, below: Folder | None = None) -> DataFrame:
+    """Shorten the URI in ``file_name`` to the file's own name, or to its path below a folder."""
+    depth = "*" if below is None else f"{{{urlsplit(below.uri).path.rstrip('/').count('/')}}}"
+    name = F.regexp_replace("file_name", f"^[^/]*(//[^/]*)?(/[^/]+){depth}/", "")
+    return rows.withColumn("file_name", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
 
 
 def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -163,16 +141,17 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     repeated = sorted(name for name, files in names.items() if files > 1)
     if repeated:
         raise ValueError(f"Different feed files have the same name: {', '.join(repeated)}")
-    return _named_by_file(read_lines(spark, paths))
+    return named_by_file(read_lines(spark, paths))
 
 
 def read_daily_files(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """The records of the files in a folder whose name ends in a day of the period.
 
-    No other file is opened.
+    No other file is opened. A day may also be a folder of part files, each with its own header. Parts
+    of different days often share a name, so they are known as ``day folder/part``.
     """
     folder = Folder(spark, path)
     names = [name for name in folder.names() if names_day_in(name, period, f"(?s:.*){DAY_NAME}")]
     if not names:
         return no_rows(spark, ddl(TABLES["feed_lines"]))
-    return _named_by_file(read_lines(spark, [literal_path(folder / name) for name in names]))
+    return named_by_file(read_lines(spark, [literal_path(folder / name) for name in names]), below=folder)

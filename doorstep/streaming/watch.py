@@ -23,7 +23,8 @@ from doorstep.plans.workspace import Workspace
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.runtime.files import Folder, literal_path
 from doorstep.runtime.scratch import scratch_scope
-from doorstep.sources.lines import content_digests, read_feed_files
+from doorstep.sources.digests import content_digests
+from doorstep.sources.lines import read_feed_files
 
 log = logging.getLogger(__name__)
 

@@ -18,7 +18,7 @@ from doorstep.queries.common import decided
 from doorstep.rules import STANDARD_REASONS
 from doorstep.sources.csv import read_csv, scan_date_range, write_csv, write_day_files
 from doorstep.sources.inputs import Inputs, scan_table
-from doorstep.sources.lines import read_feed_files, read_lines
+from doorstep.sources.lines import read_daily_files, read_feed_files, read_lines
 from tests.rows import attempt, frame, unordered, values
 
 TRICKY = 'a,"\n\r\\ #é🚚\t'
@@ -121,6 +121,21 @@ def test_a_date_range_opens_only_entries_named_for_its_days(spark, tmp_path):
     assert (nothing.dtypes, nothing.count()) == (scanned.dtypes, 0)
 
 
+def test_parts_of_one_name_in_different_day_folders_are_read_by_their_own_headers(spark, tmp_path):
+    files = {
+        "2022-12-01.csv/part-0.csv": "reason,region\nrain,HN\n",
+        "2022-12-02.csv/part-0.csv": "region,reason\nHCM,flood\n",
+        "desk a+b 2022-12-03.csv": "reason,region\nclosed,North\n",
+    }
+    folder = tmp_path / "50% of [days]"
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    cells = bind_cells(read_daily_files(spark, str(folder), Period(date(2022, 12, 1))))
+    expected = zip(files, ["rain", "flood", "closed"], ["HN", "HCM", "North"])
+    assert values(cells, "file_name", "reason", "region", by="file_name") == list(expected)
+
+
 def test_evidence_can_come_from_exported_sheets(spark, tmp_path, given):
     sheets = {
         "reviews 1.csv": "Waypoint ID,note,FinalQualified/ Unqualified2\n1.0,,Unqualified\n,,\n\n",

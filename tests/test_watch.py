@@ -8,7 +8,7 @@ import pytest
 
 from doorstep.operators.keyed import row_identity
 from doorstep.plans.ingest import ingest_files, seed_store, stored_and_rejected
-from doorstep.sources.lines import content_digests
+from doorstep.sources.digests import content_digests
 from doorstep.sources.versions import VersionedFolder
 from doorstep.streaming import watch
 from doorstep.streaming.watch import FeedWatcher
