@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from threading import Lock
 from time import time_ns
@@ -15,8 +16,11 @@ from doorstep.operators.shaping import period_label, project_columns, sort_by_ti
 from doorstep.runtime.files import Folder
 from doorstep.runtime.session import changed_settings
 from doorstep.sources.csv import read_csv, write_csv
+from doorstep.sources.digests import hold_same_records
 from doorstep.sources.versions import Version, VersionedFolder
 
+log = logging.getLogger(__name__)
+
 # Without this, a cached sort has one partition, and so one file, per shuffle partition.
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _changing_settings = Lock()
@@ -67,7 +71,8 @@ class _Place:
             raise FileExistsError(f"{self._root / self._fixed} is in the way, and was not published from here")
         with self.log.writing(base) as copy:
             write_csv(rows, self.log.root / copy)
-            self.log.publish(base, {"copy": copy}, label=label, schema=rows.schema.jsonValue(), time=time_ns())
+            parts = base.parts if self._repeats_inherited(base, copy, rows.schema) else {"copy": copy}
+            self.log.publish(base, parts, label=label, schema=rows.schema.jsonValue(), time=time_ns())
         return self._export(self.finish())
 
     def finish(self) -> Version:
@@ -87,6 +92,22 @@ class _Place:
         self._move_in(version)
         return self._export(version)
 
+    def _repeats_inherited(self, base: Version, copy: str, schema: StructType) -> bool:
+        """Whether a new copy only repeats the one that an earlier program left at the fixed path.
+
+        That one cannot be freed here but the new one can, so a rerun takes space only for what it changes.
+        """
+        if not self._root.has(self._fixed) or self.log.root.is_own(base.parts["copy"]):
+            return False
+        inherited = self._export(base)
+        if inherited.schema.simpleString() != schema.simpleString():
+            return False
+        try:
+            return hold_same_records(self.log.spark, inherited.path, self.log.root / copy)
+        except Py4JJavaError:
+            log.warning("%s could not be compared with its new copy, and is replaced", inherited.path)
+            return False
+
     def _home(self, version: Version) -> str:
         return f"{self._hidden}/{version.parts['copy']}"
 
@@ -118,7 +139,8 @@ class Exports:
     The path of an export follows from its name and label, so a dashboard can point at it. Publishing
     swaps a complete copy in, and exports with other labels, such as earlier months, stay. Wherever
     a job stops, ``find`` gives one whole export: the former or the new one. Replaced copies are freed
-    or listed as in ``VersionedFolder``, except for the last ``keep``.
+    or listed as in ``VersionedFolder``, except for the last ``keep``. The export of an earlier program
+    stays in place if the new one has the same records in the same order.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 0) -> None:

@@ -95,3 +95,61 @@ def test_the_last_publication_is_found_and_kept_copies_are_counted_per_label(spa
     for hub, label in enumerate(["2022_11", "2022_11", "2022_12", "2022_11"]):
         exports.publish("counts", label, hubs(spark, [hub]))
     assert (found(exports, "counts"), len(folders_with_rows(exports))) == ([3], 3)
+
+
+def counts(spark, files=1, hub_id="id"):
+    return spark.range(0, 60, 1, files).selectExpr(f"{hub_id} AS hub_id", "'two\\nlines' AS note")
+
+
+def test_reruns_by_later_programs_leave_one_copy_however_their_files_are_cut(spark, workspace, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    exports = workspace.exports
+    path = exports.publish("counts", "2022_11", counts(spark)).path
+    later = exports.publish("counts", "2022_12", hubs(spark, OLD)).path
+    files = sorted(Path(path).iterdir())
+    for parts in (1, 3, 7):
+        start_new_program()
+        exports.publish("counts", "2022_11", counts(spark, parts))
+    assert sorted(Path(path).iterdir()) == files
+    assert (folders_with_rows(exports), workspace.superseded()) == ({path, later}, [])
+    assert found(exports, "counts") == list(range(60))
+
+    exports.publish("counts", "2022_11", hubs(spark, NEW))
+    assert (found(exports, "counts"), len(workspace.superseded())) == (NEW, 1)
+
+
+CHANGES = {
+    "one cell": lambda spark: counts(spark, hub_id="IF(id = 0, 99, id)"),
+    "the order": lambda spark: counts(spark, hub_id="59 - id"),
+    "a column name": lambda spark: counts(spark).withColumnRenamed("note", "remark"),
+    "all rows gone": lambda spark: counts(spark).limit(0),
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_any_change_replaces_the_export_of_an_earlier_program(spark, workspace, change):
+    workspace.exports.publish("counts", None, counts(spark))
+    start_new_program()
+    rows = CHANGES[change](spark)
+    assert workspace.exports.publish("counts", None, rows).read().collect() == rows.collect()
+    assert len(workspace.superseded()) == 1
+
+
+def test_an_export_that_was_edited_by_hand_is_replaced(spark, workspace):
+    (file,) = Path(workspace.exports.publish("counts", None, counts(spark)).path).glob("part-*.csv")
+    file.write_text(file.read_text().replace("59", "95"))
+    start_new_program()
+    workspace.exports.publish("counts", None, counts(spark))
+    assert found(workspace.exports, "counts") == list(range(60))
+
+
+@pytest.mark.parametrize("method", ["write_text", "rename", "remove_own"])
+def test_a_stop_in_a_rerun_that_changes_nothing_leaves_the_export_in_place(spark, workspace, method):
+    exports = workspace.exports
+    path = exports.publish("counts", None, counts(spark)).path
+    start_new_program()
+    with killed_before(Folder, method):
+        exports.publish("counts", None, counts(spark))
+    assert found(exports, "counts") == list(range(60))
+    exports.publish("counts", None, counts(spark))
+    assert folders_with_rows(exports) == {path}
