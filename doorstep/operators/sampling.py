@@ -86,10 +86,11 @@ def cap_per_driver(
 ) -> DataFrame:
     """Add ``driver_rows`` and ``kept``, which thins a long list to a few random rows per driver.
 
-    A list below the review budget is kept whole.
+    A list below the review budget is kept whole. What is known of each driver is stored, so every
+    use of the result reads the rows only once.
     """
-    drivers = rows.groupBy("driver_id").agg(F.count("*").alias("driver_rows"))
-    if rows.count() < rules.review_budget:
+    drivers = materialize(rows.groupBy("driver_id").agg(F.count("*").alias("driver_rows")))
+    if (drivers.agg(F.sum("driver_rows")).first()[0] or 0) < rules.review_budget:
         return lookup(rows, drivers, ["driver_id"]).withColumn("kept", F.lit(True))
     order = _random_order(rows, seed, "cap")
     # Spark applies a limit on row_number in every task before the shuffle, too.
@@ -101,7 +102,7 @@ def cap_per_driver(
         .groupBy("driver_id")
         .agg(F.max("place").alias("_last_place"))
     )
-    drivers = lookup(drivers, last_places, ["driver_id"])
+    drivers = materialize(lookup(drivers, last_places, ["driver_id"]))
     marked = lookup(rows, drivers, ["driver_id"], hot=find_hot_keys(rows, driver_id=drivers))
     kept = F.coalesce(order <= F.col("_last_place"), F.lit(False))
     return marked.withColumn("kept", kept).drop("_last_place")
