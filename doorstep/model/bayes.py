@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.model.features import Feature, audit_candidates, encode_reason
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import spread_lookup
 from doorstep.runtime.frames import no_rows
 from doorstep.runtime.scratch import materialize
 from doorstep.schemas import CRITERIA, Schema, ddl
@@ -179,7 +179,7 @@ class GaussianModel:
         prior = f"{math.log(self.priors[1]) - math.log(self.priors[0])}D"
         region = f"({self.no_region}D + coalesce(_weight, 0D))"
         terms = [prior, *map(self._criterion_sql, CRITERIA), region, self._reason_sql()]
-        weighted = lookup(encoded, self.regions, ["region"])
+        weighted = spread_lookup(encoded, self.regions, ["region"])
         return weighted.withColumn("log_odds", F.expr(" + ".join(terms))).drop("_weight")
 
 

@@ -2,7 +2,8 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 steps grows with the logarithm of a component's size, not with the length of its chains, and
-no step adds links or gathers a node's neighbours in one place.
+no step adds links or gathers a node's neighbours in one place. The links of a hub are salted
+by their other end.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import HotKeys, find_hot_keys, lookup
 from doorstep.runtime.scratch import Succession
 
 
@@ -18,19 +19,26 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand every node's children to that node's lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup(links, grandparents, ["parent"])
-    return moved.selectExpr("node", "coalesce(lowest, parent) AS parent")
+    moved = lookup(links, grandparents, ["parent"], hot=hubs, spread_by="node")
+    return moved.selectExpr("node", "parent AS former", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link every node and all its other parents to its lowest parent."""
-    joined = lookup(links, _lowest_parents(links), ["node"])
+    joined = lookup(links, _lowest_parents(links), ["node"], hot=hubs, spread_by="former")
     return joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
+def alternate_stars(links: DataFrame) -> DataFrame:
+    """Stored links from a ``node`` to a smaller ``parent``, after one step of each kind."""
+    parents = _lowest_parents(links)
+    hubs = find_hot_keys(links, node=parents, parent=parents)
+    return _small_star(_large_star(links, hubs), hubs)
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has either one parent and no children, or no parent."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (member, is_child)")
@@ -50,5 +58,5 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = steps.materialize(_small_star(_large_star(links)).distinct())
+        links = steps.materialize(alternate_stars(links).distinct())
     return links.withColumnRenamed("parent", "component")

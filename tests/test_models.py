@@ -15,6 +15,7 @@ from doorstep.sources.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, connect
 from tests.rows import attempt, unordered, values
+from tests.skew import PLAIN_SHUFFLES, largest_share
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,17 @@ def test_scores_equal_those_of_mllib(inputs, attempts, vectors, workspace):
     assert values(scored, "log_odds") == pytest.approx([one - zero for zero, one in raw], rel=1e-6)
 
 
+def test_the_rows_of_one_region_are_scored_in_many_tasks(spark, inputs, attempts, workspace, configure):
+    assert train_model(attempts, inputs["reason_codes"], workspace.model)
+    model = bayes.load_model(workspace.model)
+    features = "IF(id % 9 > 0, 'HCM', NULL) AS region", "1L AS reason_code", *(f"id % 2 AS {name}" for name in CRITERIA)
+    rows = spark.range(20_000, numPartitions=32).selectExpr("id AS row_id", *features)
+    with_broadcast = values(model.score(rows), "log_odds")
+    configure(PLAIN_SHUFFLES)
+    assert largest_share(model.score(rows)) < 0.6
+    assert values(model.score(rows), "log_odds") == with_broadcast
+
+
 @pytest.mark.parametrize(
     "rows",
     [[attempt(1), attempt(2, late_attempt="1")], [attempt(1), attempt(2, result="qualified")]],
