@@ -9,12 +9,15 @@ quarantine, and a watcher that was stopped starts with what it finds in the inbo
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Event
 from time import time
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from doorstep.operators.feeds import validate_records
@@ -28,6 +31,8 @@ from doorstep.sources.lines import read_feed_files
 
 log = logging.getLogger(__name__)
 
+_Stamps = Mapping[str, tuple[int, int]]
+
 
 class _Sighting(NamedTuple):
     length: int
@@ -54,10 +59,13 @@ class FeedWatcher:
 
     def poll(self) -> list[str]:
         """Ingest every file whose content has not been seen at its path, and return their names."""
-        ingested = self._empty_inbox()
-        changed = list(self._changed_files().items())
+        ingested, listed, changed = self._empty_inbox(), self._watched.stamps(), []
+        with self._put_off_if_replaced(listed):
+            changed = list(self._changed_files(listed).items())
         for start in range(0, len(changed), self.files_per_batch):
-            self._fill_inbox(dict(changed[start : start + self.files_per_batch]))
+            files = dict(changed[start : start + self.files_per_batch])
+            with self._put_off_if_replaced({name: listed[name] for name in files}):
+                self._fill_inbox(files)
             ingested += self._empty_inbox()
         return ingested
 
@@ -72,6 +80,17 @@ class FeedWatcher:
     def _watched(self) -> Folder:
         return Folder(self.workspace.spark, self.folder)
 
+    @contextmanager
+    def _put_off_if_replaced(self, listed: _Stamps) -> Iterator[None]:
+        """Leave a failed read to the next poll if a listed file has since been overwritten or taken away."""
+        try:
+            yield
+        except (FileNotFoundError, PySparkException, Py4JJavaError):
+            replaced = sorted(name for name, _ in listed.items() - self._watched.stamps().items())
+            if not replaced:
+                raise
+            log.warning("A read is put off to the next poll, as these files changed under it: %s", ", ".join(replaced))
+
     def _paths(self, names: Mapping[str, object]) -> list[str]:
         watched = self._watched
         return [literal_path(watched / name) for name in names]
@@ -84,7 +103,7 @@ class FeedWatcher:
         by_folder = self.workspace.inbox.current().facts.get("seen", {})
         return {**by_folder, self._watched.uri: {**self._seen(), **sightings}}
 
-    def _changed_files(self) -> dict[str, _Sighting]:
+    def _changed_files(self, listed: _Stamps) -> dict[str, _Sighting]:
         seen, settled = self._seen(), 1000 * (time() - self.quiet_seconds)
 
         def is_due(name: str, length: int, modified: int) -> bool:
@@ -92,7 +111,7 @@ class FeedWatcher:
             is_trusted = self.trust_times and name in seen and seen[name][:2] == (length, modified)
             return is_feed and not is_trusted and (not self.quiet_seconds or modified <= settled)
 
-        due = {name: stamp for name, stamp in self._watched.stamps().items() if is_due(name, *stamp)}
+        due = {name: stamp for name, stamp in listed.items() if is_due(name, *stamp)}
         digests = content_digests(self.workspace.spark, self._paths(due)) if due else {}
         found = {name: _Sighting(*due[name], digests[name]) for name in sorted(digests)}
         changed = {name: now for name, now in found.items() if name not in seen or seen[name].digest != now.digest}

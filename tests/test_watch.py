@@ -5,6 +5,7 @@ from datetime import date
 from threading import Event
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from doorstep.operators.keyed import row_identity
 from doorstep.plans.ingest import ingest_files, seed_store, stored_and_rejected
@@ -126,3 +127,26 @@ def test_a_file_that_changes_while_it_is_read_waits_for_the_next_poll(folder, wo
     FeedWatcher(str(folder), workspace, files_per_batch=1).watch(0.01, until=done)
     assert reads == ["monday.csv", "sunday.csv", "monday.csv"]
     assert content(workspace) == {(WEEK_1, 2): 1, (SUNDAY, 2): 2}
+
+
+@pytest.mark.parametrize("reader", ["content_digests", "read_feed_files"])
+def test_a_watcher_outlives_an_upload_that_first_takes_the_file_away(folder, workspace, reader):
+    watcher, monday, read = FeedWatcher(str(folder), workspace), folder / "monday.csv", getattr(watch, reader)
+
+    def read_too_late(spark, paths):
+        monday.unlink()
+        return read(spark, paths)
+
+    deliver(monday, (1, WEEK_1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(watch, reader, read_too_late)
+        assert watcher.poll() == []
+    deliver(monday, (1, WEEK_1))
+    assert watcher.poll() == ["monday.csv"] and content(workspace) == {(WEEK_1, 2): 1}
+
+
+def test_a_failed_read_of_unchanged_files_stops_the_watcher(folder, workspace, monkeypatch):
+    monkeypatch.setattr(watch, "content_digests", lambda spark, paths: spark.read.text(str(folder / "elsewhere")))
+    deliver(folder / "monday.csv", (1, WEEK_1))
+    with pytest.raises(AnalysisException):
+        FeedWatcher(str(folder), workspace).poll()
