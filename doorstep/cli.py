@@ -37,7 +37,7 @@ class _Commands:
 
     @property
     def _workspace(self) -> Workspace:
-        return Workspace(self._spark, self._options.workspace)
+        return Workspace(self._spark, self._options.workspace, self._options.keep)
 
     @property
     def _inputs(self) -> Inputs:
@@ -177,6 +177,7 @@ def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     data.add_argument("--data", required=True, help="folder of input tables")
     workspace.add_argument("--workspace", required=True, help="folder of stores and exports")
+    workspace.add_argument("--keep", type=int, default=0, metavar="N", help="replaced versions that stay whole")
     read.add_argument("--from", dest="first", help="first day to read", **day)
     read.add_argument("--to", dest="last", help="last day to read", **day)
     write_back.add_argument("--write-from", help="first day to write back", **day)

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from doorstep.cli import main
 from doorstep.model.bayes import load_model, score_candidates
 from doorstep.plans.stock import take_stock
 from doorstep.plans.training import train_model
@@ -75,6 +76,17 @@ def test_later_programs_take_space_only_for_the_days_that_they_change(spark, tmp
     assert (len(copies(tmp_path, MONDAY)), len(copies(tmp_path, TUESDAY)), len(table.superseded())) == (1, 3, 2)
 
 
+def test_the_command_line_lists_all_but_the_versions_to_keep(spark, workspace, capsys):
+    written = []
+    for n in range(3):
+        start_new_program()
+        workspace.volume.replace(days(spark, (MONDAY, n)))
+        written.append(workspace.volume.root / workspace.volume.current().parts["rows"])
+    for keep in range(3):
+        main(["superseded", "--workspace", workspace.root.path, "--keep", str(keep)])
+        assert capsys.readouterr().out.splitlines() == written[: 2 - keep]
+
+
 def test_a_failed_or_refused_write_leaves_no_files(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1))
