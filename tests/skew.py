@@ -1,7 +1,12 @@
 """Measuring how evenly a join deals its rows when Spark itself does nothing against skew."""
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pytest import MonkeyPatch
+
+from doorstep.operators import keyed
 
 PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -24,3 +29,18 @@ def largest_share(rows: DataFrame) -> float:
     placed = rows.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("cells"))
     sizes = [size for _, size, _ in placed.groupBy("task").agg(F.count("*"), F.max("cells")).collect()]
     return max(sizes) / sum(sizes)
+
+
+def salt_eagerly(monkeypatch: MonkeyPatch, operator: ModuleType) -> set[str]:
+    """Let three rows make a key hot. The returned set fills with the key columns that the operator salts."""
+    monkeypatch.setattr(keyed, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(keyed, "_MIN_SAMPLED_ROWS", 3)
+    salted = set()
+
+    def record(rows: DataFrame, **tables: DataFrame) -> keyed.HotKeys:
+        if hot := keyed.find_hot_keys(rows, **tables):
+            salted.update(tables)
+        return hot
+
+    monkeypatch.setattr(operator, "find_hot_keys", record)
+    return salted
