@@ -34,7 +34,7 @@ from doorstep.llm.minhash import (
 )
 from doorstep.llm.staging import map_groups, stage
 from doorstep.llm.stars import connected_components
-from doorstep.operators.keyed import lookup, spread_lookup
+from doorstep.operators.keyed import find_hot_keys, lookup, spread_lookup
 from doorstep.runtime.session import SHUFFLE_PARTITIONS
 
 # A cell holds so many signatures, or sets of that many times ``_SHINGLES_PER_PLACE`` shingles.
@@ -60,6 +60,11 @@ def _links(rows: DataFrame, value: str, compare: Callable[[list[bytes]], np.ndar
     return map_groups(cells, "cell", partial(_link_cells, compare=compare), "node long, other long")
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored rows by a bucket, group or shingle. The rows of a crowded one are dealt out by ``node``."""
+    return lookup(rows, table, [key], how, find_hot_keys(rows, **{key: table}), spread_by="node")
+
+
 def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
     found = lookup(rows, components.withColumnRenamed("component", name), ["node"])
     return found.withColumn(name, F.coalesce(name, "node"))
@@ -69,7 +74,7 @@ def _candidates(nodes: DataFrame, similarity: Similarity, cell_size: int) -> Dat
     """(``node``, ``group``, ``centrality``) of the nodes that may have a near copy."""
     banded = nodes.select("node", F.explode("buckets").alias("cell"))
     buckets = banded.groupBy("cell").agg(F.count("*").alias("members"), F.min("node").alias("other"))
-    members = stage(lookup(banded, buckets.where("members > 1"), ["cell"], "inner"))
+    members = stage(_salted_join(banded, buckets.where("members > 1"), "cell"))
 
     # A crowded bucket is taken on trust: that can only make a candidate group larger.
     is_crowded = F.col("members") > max(2, cell_size // 4)
@@ -100,11 +105,11 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
 def _blocks(sets: DataFrame, large: DataFrame) -> DataFrame:
     """Give each group a ``cell``, or several that all hold its landmarks if it is large."""
-    dealt = lookup(sets, large, ["group"]).selectExpr(
+    dealt = _salted_join(sets, large, "group", "left").selectExpr(
         "node", "shingles", "group", "pmod(xxhash64(node), coalesce(blocks, 1)) AS block", "false AS is_landmark"
     )
     central = (
-        lookup(sets, large, ["group"], "inner")
+        _salted_join(sets, large, "group")
         .groupBy("group", "blocks", F.pmod(F.hash("node"), F.lit(_LANDMARKS)))
         .agg(F.max_by(F.struct("node", "shingles"), F.struct("centrality", "node")).alias("landmark"))
         .selectExpr("landmark.*", "group", "explode(sequence(0L, blocks - 1)) AS block", "true AS is_landmark")
@@ -127,7 +132,7 @@ def _contested_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     shingles = map_texts("shingles", lambda: unpack, "array<long>")
     listed = stage(sets.select(*owner, F.explode_outer(shingles).alias("shingle")))
     ranked = (
-        lookup(listed, listed.groupBy("shingle").count(), ["shingle"], "inner")
+        _salted_join(listed, listed.groupBy("shingle").count(), "shingle")
         .groupBy(*owner)
         .agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("rarest"))
     )
@@ -138,7 +143,7 @@ def _contested_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         F.min("size").alias("smallest"), (F.min("component") != F.max("component")).alias("is_mixed")
     )
     possible = f"(size - passed) * {100 + percent} >= (size + smallest) * {percent}"
-    return lookup(heads, mixed.where("is_mixed"), ["shingle"], "inner").where(possible).select(*owner, "shingle")
+    return _salted_join(heads, mixed.where("is_mixed"), "shingle").where(possible).select(*owner, "shingle")
 
 
 def _tiles(prefixes: DataFrame, cell_size: int) -> DataFrame:
@@ -167,7 +172,7 @@ def _tiles(prefixes: DataFrame, cell_size: int) -> DataFrame:
             f"IF(total <= {cell_size}, 0, ceil(main.places / {cell_size})) AS main_blocks",
         )
     )
-    dealt = lookup(prefixes, plans, ["shingle"], "inner").selectExpr(
+    dealt = _salted_join(prefixes, plans, "shingle").selectExpr(
         "*",
         "IF(component = main AND main_blocks > 0, stray_blocks + pmod(xxhash64(node), main_blocks),"
         " pmod(xxhash64(node), stray_blocks)) AS block",
@@ -191,7 +196,7 @@ def _confirmed_links(sets: DataFrame, percent: int, cell_size: int) -> DataFrame
     # Sets with the same centre are connected. That is all that pruning needs to know of components.
     links = stage(confirm(_blocks(sets, large)))
     centres = links.groupBy("node").agg(F.min("other").alias("component"))
-    divided = lookup(sets, large, ["group"], "left_semi")
+    divided = _salted_join(sets, large, "group", "left_semi")
     prefixes = stage(_contested_prefixes(_with_component(divided, centres, "component"), percent))
     tiled = _tiles(prefixes, cell_size).join(divided.select("node", "set_hash", "shingles"), ["node", "set_hash"])
     return links.unionByName(confirm(tiled))

@@ -3,7 +3,8 @@
 A link leads from a ``node`` to a smaller ``parent``. Both steps keep the components as they are, on
 any subset of the links. So, like a combiner, each task first alternates them on the links that it
 holds, which removes most links and most of the passes over the cluster. There the steps are
-aggregates and joins, and no node's neighbours are ever gathered in one place.
+aggregates and joins. These salt the links of a hub by their other end, so no node's neighbours are
+ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.staging import stage
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import find_hot_keys, lookup
 
 
 def _local_stars(links: pa.RecordBatch) -> pa.RecordBatch:
@@ -48,16 +49,18 @@ def _combine(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
         yield _local_stars(pa.concat_batches(held))
 
 
-def _lowest(links: DataFrame, of: str) -> DataFrame:
-    """The links with the ``lowest`` parent of one of their ends, or null if it has none."""
-    parents = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    return lookup(links, parents.withColumnRenamed("node", of), [of])
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _alternate(links: DataFrame) -> DataFrame:
-    large = _lowest(links, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
-    small = _lowest(large, "node").selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
-    return small.distinct()
+def alternate(links: DataFrame) -> DataFrame:
+    """Stored links after a large-star and a small-star step over the whole cluster."""
+    parents = _lowest_parents(links)
+    hubs = find_hot_keys(links, node=parents, parent=parents)
+    raised = lookup(links, parents.withColumnRenamed("node", "parent"), ["parent"], hot=hubs, spread_by="node")
+    large = raised.selectExpr("node", "parent AS former", "coalesce(lowest, parent) AS parent")
+    small = lookup(large, _lowest_parents(large), ["node"], hot=hubs, spread_by="former")
+    return small.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
 def _unsettled(links: DataFrame) -> int:
@@ -77,6 +80,6 @@ def connected_components(links: DataFrame, links_per_task: int = 1 << 19) -> Dat
     while True:
         tasks = links.coalesce(max(least_tasks, 1 + links.count() // links_per_task))
         combined = stage(tasks.mapInArrow(partial(_combine, limit=links_per_task), "node long, parent long"))
-        links = stage(_alternate(combined))
+        links = stage(alternate(combined).distinct())
         if not _unsettled(links):
             return links.withColumnRenamed("parent", "component")

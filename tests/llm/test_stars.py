@@ -6,6 +6,7 @@ from doorstep.llm import stars
 from doorstep.llm.staging import stage
 from doorstep.llm.stars import connected_components
 from tests.llm.corpus import table
+from tests.skew import HUBS, PLAIN_SHUFFLES, SPOKES, hub_links, largest_share
 
 
 @pytest.mark.parametrize("links_per_task", [1 << 19, 20])
@@ -35,3 +36,11 @@ def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(node, 0) for node in range(1, 401)]
     given, combined, *_ = files
     assert combined > given // 2
+
+
+@pytest.mark.parametrize("shape", HUBS)
+def test_a_step_spreads_the_links_of_a_hub_over_tasks(spark, configure, shape):
+    configure(PLAIN_SHUFFLES)
+    stepped = stars.alternate(hub_links(spark, shape))
+    assert largest_share(stepped) < 0.35
+    assert sorted(map(tuple, stepped.collect())) == [(node, 0) for node in range(1, SPOKES + 1)]
