@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.batches import portions, utf8
 from doorstep.llm.staging import group_limit, map_groups, stage
 from doorstep.llm.suffix_order import Segmenter, anchor_range, longest_previous_factors, suffix_order
-from doorstep.operators.keyed import lookup
+from doorstep.operators.keyed import find_hot_keys, lookup
 from doorstep.runtime.scratch import Succession, scratch_scope
 
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -66,12 +66,17 @@ def _with_kind(segments: DataFrame) -> DataFrame:
     return segments.withColumn("kind", F.substring(F.unhex(F.sha2("data", 256)), 1, 16))
 
 
+def _salted_join(segments: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join stored segments by core or kind. Those of a passage that many texts share are dealt out by place."""
+    return lookup(segments, table, [key], how, find_hot_keys(segments, **{key: table}), spread_by="doc_id, start")
+
+
 def _suspect_segments(texts: DataFrame, length: int) -> DataFrame:
     """The segments whose core occurs more than once, with their bytes."""
     segments = stage(texts.mapInArrow(partial(_find_segments, length=length), _SEGMENTS))
     repeated = segments.groupBy("core").count().where("count > 1").select("core")
     wanted = stage(
-        lookup(segments, repeated, ["core"], "left_semi")
+        _salted_join(segments, repeated, "core", "left_semi")
         .groupBy(*_TEXT_KEY)
         .agg(F.collect_set(F.struct(*_SEGMENT)).alias("wanted"))
     )
@@ -113,8 +118,8 @@ def _spread(segments: DataFrame, length: int, bucket_size: int) -> DataFrame:
         if crowded.isEmpty():
             break
         offsets = max(1, offsets // _SPLIT_WAYS)
-        settled.append(lookup(segments, crowded, ["core"], "left_anti"))
-        segments = stage(_split(lookup(segments, crowded, ["core"], "left_semi"), offsets, length))
+        settled.append(_salted_join(segments, crowded, "core", "left_anti"))
+        segments = stage(_split(_salted_join(segments, crowded, "core", "left_semi"), offsets, length))
     return reduce(DataFrame.unionByName, settled, segments)
 
 
@@ -163,7 +168,7 @@ def _repeated_ranges(segments: DataFrame, length: int, keep_first: bool) -> Data
     everything = F.expr("array(named_struct('start', 0L, 'end', windows + echo))")
     covered = f"named_struct('start', start + run.start, 'end', start + run.end + {length - 1})"
     return (
-        lookup(segments.drop("data"), marks, ["kind"], "inner")
+        _salted_join(segments.drop("data"), marks, "kind", "inner")
         .select(*_TEXT_KEY, "start", F.explode(F.when(is_copy, everything).otherwise(F.col("runs"))).alias("run"))
         .groupBy(*_TEXT_KEY)
         .agg(F.sort_array(F.collect_set(F.expr(covered))).alias("ranges"))

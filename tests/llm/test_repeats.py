@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from doorstep.llm import repeats
 from doorstep.llm.queries import repeated_spans
 from doorstep.llm.repeats import remove_repeats
 from doorstep.llm.suffix_order import Segmenter, longest_previous_factors
 from tests.llm.corpus import DOCS, by_id, numbered, prose, read_rows, table, with_clashes
 from tests.rows import unordered
+from tests.skew import salt_eagerly
 
 
 def brute_force(texts, length, keep_first):
@@ -64,6 +66,13 @@ def test_the_result_is_that_of_comparing_all_windows(spark, length, keep_first,
     assert removed(result) == brute_force(texts, length, keep_first)
 
 
+def test_salting_common_cores_and_kinds_changes_no_byte(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts, salted = patchwork(25, 25), salt_eagerly(monkeypatch, repeats)
+    assert removed(remove_repeats(numbered(spark, texts), 25, bucket_size=3)) == brute_force(texts, 25, True)
+    assert salted == {"core", "kind"}
+
+
 def test_one_byte_decides_and_matches_do_not_cross_documents(spark):
     shared, other = prose(1)[:400], prose(2)[:400]
     texts = [f"<{shared}>", f"[{shared}]", f"({shared[:399]})", other[:200], other[200:], other]
