@@ -69,6 +69,8 @@ class SecretRules:
 
     The allow-list suppresses entropy findings only; a known shape is always reported.
     """
+    whole_matches: bool = False
+    """Whether a span covers all of its match, such as ``token = value``, and not just the value."""
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,22 +90,29 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, widen)
 
 
-def _spans(text: Column, shape: Shape, rank: int, accept: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, shape: Shape, rank: int, accept: Callable[[Column], Column], whole: bool = False) -> Column:
     """The accepted ones of a pattern's leftmost matches. The group must end the match."""
     # Each piece runs from the end of one match to the end of the next.
     pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{shape.pattern})"), 0)
     ends = _let(F.transform(pieces, lambda piece: F.length(piece)), lambda sizes: _running(sizes, operator.add))
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
+    def matches(group: int) -> Column:
+        return F.regexp_extract_all(text, F.lit(shape.pattern), group)
+
+    def span(covered: Column, end: Column) -> Column:
+        start = end - F.length(covered)
         fields = start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(shape.kind).alias("kind")
-        return F.when((F.length(value) >= shape.min_chars) & accept(value), F.struct(*fields))
+        return F.struct(*fields)
+
+    def if_accepted(value: Column, place: Column) -> Column:
+        return F.when((F.length(value) >= shape.min_chars) & accept(value), place)
 
     def locate(values: Column) -> Column:
-        found = F.filter(F.zip_with(values, ends, span), lambda one: one.isNotNull())
+        places = F.zip_with(matches(0) if whole and shape.group else values, ends, span)
+        found = F.filter(F.zip_with(values, places, if_accepted), lambda one: one.isNotNull())
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(shape.pattern), shape.group), locate)
+    return _let(matches(shape.group), locate)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -154,7 +163,9 @@ def _looks_random(candidate: Column, rules: SecretRules) -> Column:
 def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     """An array of (``kind``, ``start``, ``end``), by start and then in the order of the rules."""
     text = F.coalesce(text, F.lit(""))
-    known = [_spans(text, shape, rank, lambda _: F.lit(True)) for rank, shape in enumerate(rules.shapes)]
+    known = [
+        _spans(text, shape, rank, lambda _: F.lit(True), rules.whole_matches) for rank, shape in enumerate(rules.shapes)
+    ]
     candidates = Shape(ENTROPY_KIND, rules.candidate)
     random = _spans(text, candidates, len(known), lambda value: _looks_random(value, rules))
     return F.transform(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.llm.queries import secret_findings
-from doorstep.llm.secret_scan import peak_entropy, redact_secrets, scan_secrets
+from doorstep.llm.secret_scan import SecretRules, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.corpus import DOCS, by_id, numbered, prose, read_rows, table, with_clashes
 from tests.rows import unordered
 
@@ -25,9 +25,9 @@ SHAPES = [
 ]
 
 
-def known_shapes(text):
+def known_shapes(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,6 +53,14 @@ def test_known_shapes_are_the_leftmost_matches_by_code_point(spark):
     assert found[-2:] == [[], [("assign", 11, 43), ("hex", 11, 43)]]
 
 
+def test_whole_matches_start_at_the_name_and_are_still_judged_by_their_value(spark):
+    texts = [*jumble(300), "password = short", f'🚚 token = "{HEX}"']
+    scanned = by_id(scan_secrets(numbered(spark, texts), SecretRules(whole_matches=True)), "secrets")
+    found = [[tuple(span) for span in all_spans if span[0] != "entropy"] for all_spans in scanned]
+    assert found == [known_shapes(text, whole=True) for text in texts]
+    assert found[-2:] == [[], [("assign", 2, 43), ("hex", 11, 43)]]
+
+
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     def entropy(window):
         return -sum(n / len(window) * log2(n / len(window)) for n in Counter(window).values())
@@ -104,7 +112,7 @@ def test_the_query_runs_without_python_or_a_shuffle(spark, sample_dir):
     result = secret_findings(spark, sample_dir)
     assert not re.search("Python|Pandas|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     expected = {
-        row["doc_id"]: sha256(",".join(":".join(map(str, span)) for span in known_shapes(row["text"])).encode())
+        row["doc_id"]: sha256(",".join(":".join(map(str, span)) for span in known_shapes(row["text"], True)).encode())
         for row in read_rows(sample_dir, "documents")
     }
     assert {row.doc_id: row.base_sha256 for row in result.collect()} == {n: h.hexdigest() for n, h in expected.items()}
