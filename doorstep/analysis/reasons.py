@@ -6,7 +6,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import fold_text
@@ -31,6 +31,11 @@ _NEIGHBOURS = 2
 
 # The texts that share a piece meet in blocks of about this many.
 _BLOCK_TEXTS = 512
+# Each piece sets one bit in these columns. A text with more than so many pieces sets too many to be told apart.
+_SKETCH = tuple(f"sketch_{n}" for n in range(4))
+_SHORT_PIECES = 160
+# Shared pieces are counted for this many different pieces at a time.
+_MATRIX_PIECES = 8192
 # Filters ask for this much less similarity, so that rounding cannot lose a pair at the threshold.
 _SLACK = 1e-9
 
@@ -109,68 +114,108 @@ def _neighbour_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
-def _heads(texts: DataFrame, similarity: float) -> DataFrame:
-    """One row for each ``piece`` that could be the rarest which a text shares with a similar one.
+def _least_overlap(min_similarity: float) -> float:
+    """The pieces that two similar texts have in common, as a share of their sizes together."""
+    return (min_similarity - _SLACK) / (1 + min_similarity - _SLACK)
+
+
+def _heads(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """A ``meeting`` for each piece that could be the rarest which a short text shares with a similar short one.
 
     ``rest`` counts that piece and the commoner ones of the text, which is the most they could share.
+    ``as_shorter`` and ``as_longer`` say which of the two the text could be.
     """
-    listed = texts.selectExpr("text_id", "component", "size(pieces) AS size", "explode(pieces) AS piece")
+    short = texts.where(F.col("size") <= _SHORT_PIECES)
+    listed = short.selectExpr("text_id", "explode(pieces) AS piece").withColumn("piece", F.xxhash64("piece"))
     counts = materialize(listed.groupBy("piece").count().where("count > 1"))
+    sketch = (
+        F.expr(f"bit_or(IF(pmod(piece >> 6, {len(_SKETCH)}) = {n}, shiftleft(1L, int(piece & 63)), 0L)) AS {name}")
+        for n, name in enumerate(_SKETCH)
+    )
     return (
         spread_lookup(listed, counts, ["piece"], "inner")
-        .groupBy("text_id", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "piece")), asc=False).alias("commonest"))
-        .selectExpr("text_id", "component", "size", "posexplode(commonest.piece) AS (place, piece)")
-        .selectExpr("text_id", "component", "size", "piece", "place + 1 AS rest")
-        .where(F.col("rest") >= similarity * F.col("size"))
+        .repartition("text_id")
+        .groupBy("text_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "piece")), asc=False).alias("commonest"), *sketch)
+        .join(short.select("text_id", "component", "size"), "text_id")
+        .selectExpr("text_id", "component", "size", *_SKETCH, "posexplode(commonest.piece) AS (rest, meeting)")
+        .withColumn("rest", F.col("rest") + 1)
+        .where(F.col("rest") >= (min_similarity - _SLACK) * F.col("size"))
+        .withColumn("as_shorter", F.col("rest") >= 2 * _least_overlap(min_similarity) * F.col("size"))
+        .withColumn("as_longer", F.lit(True))
     )
 
 
-def _least_overlap(min_similarity: float) -> float:
-    """The pieces that two similar texts have in common, as a share of their sizes together."""
-    return (min_similarity - _SLACK) / (1 + min_similarity - _SLACK)
+def _size_classes(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Like ``_heads``, for pairs with a long text: they meet once, in the size class of the longer one.
+
+    Long texts share many rare pieces by chance, and would be compared again for each of them.
+    """
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log2(size))
+
+    size = F.col("size")
+    largest_partner = size / min_similarity + 1
+    classes = F.sequence(size_class(F.greatest(size, F.lit(_SHORT_PIECES))), size_class(largest_partner))
+    return (
+        texts.where(largest_partner > F.greatest(size, F.lit(_SHORT_PIECES)))
+        .select("text_id", "component", "size", F.explode(classes).alias("meeting"))
+        .withColumns({"rest": size, "as_shorter": F.lit(True), **dict.fromkeys(_SKETCH, F.lit(0))})
+        .withColumn("as_longer", (size > _SHORT_PIECES) & (F.col("meeting") == size_class(size)))
+    )
+
+
+def _crowds(heads: DataFrame) -> DataFrame:
+    """The ``shorter`` and ``longer`` texts of each meeting that exceeds a block, and of its ``main`` component."""
+    sides = ("shorter", "longer")
+    parts = heads.groupBy("meeting", "component").agg(*(F.count_if(f"as_{side}").alias(side) for side in sides))
+    main = F.expr("max(struct(longer, shorter, component)) AS main")
+    meetings = parts.groupBy("meeting").agg(main, *(F.sum(side).alias(side) for side in sides))
+    return meetings.where(F.greatest(*sides) > _BLOCK_TEXTS)
 
 
 def _contested_cells(texts: DataFrame, min_similarity: float) -> DataFrame:
     """Cells of bounded size, in one of which any two similar texts of different ``component`` meet.
 
     The rarest piece that two similar texts share leaves enough commoner ones in both (Xiao et al.,
-    2008). The texts of a piece meet block by block, but those of its largest component skip each other.
-    A text stays in a ``cell`` only if it faces a possible partner there.
+    2008). The texts of a crowd meet block by block, but those of its largest component skip each other.
+    A text stays in a ``cell`` only if it faces a possible partner there. Each bit in which two sketches
+    differ stands for a piece that only one of the texts has, so too many rule the pair out for certain.
     """
     share = _least_overlap(min_similarity)
-    heads = materialize(_heads(texts, min_similarity - _SLACK))
-    parts = heads.groupBy("piece", "component").agg(F.count("*").alias("texts"))
-    main = F.expr("max(struct(texts, component)).component AS main")
-    mains = parts.groupBy("piece").agg(main, F.count("*").alias("n"))
-    contested = spread_lookup(heads, materialize(mains.where("n > 1").drop("n")), ["piece"], "inner")
-
-    shorter = contested.where(F.col("rest") >= 2 * share * F.col("size")).selectExpr("*", "component = main AS of_main")
-    longer = contested.selectExpr("*", "explode(IF(component = main, array(false), array(false, true))) AS of_main")
-    meeting = ["piece", "of_main"]
-    blocks = F.ceil(F.count("*") / _BLOCK_TEXTS)
-    across = shorter.groupBy(*meeting).agg(blocks.alias("x_blocks"))
-    grids = materialize(across.join(longer.groupBy(*meeting).agg(blocks.alias("y_blocks")), meeting))
+    heads = materialize(_heads(texts, min_similarity).unionByName(_size_classes(texts, min_similarity)))
+    counted = spread_lookup(heads, materialize(_crowds(heads)), ["meeting"])
+    shorter = counted.where("as_shorter").selectExpr("*", "component <=> main.component AS of_main")
+    faced = "explode(IF(component != main.component, array(false, true), array(false))) AS of_main"
+    longer = counted.where("as_longer").selectExpr("*", faced)
+    sides = {"x": "IF(of_main, main.shorter, shorter - main.shorter)", "y": "longer - IF(of_main, main.longer, 0)"}
+    grid = {f"{axis}_blocks": F.expr(f"coalesce(ceil(({n}) / {_BLOCK_TEXTS}), 1)") for axis, n in sides.items()}
 
     # Comparisons cost far more than their bytes suggest, so Spark must not merge these partitions.
     tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = spread_lookup(side, grids, meeting, "inner").selectExpr(
+        placed = side.withColumns(grid).where("x_blocks > 0 AND y_blocks > 0").selectExpr(
             "*",
             f"pmod(xxhash64(text_id), {own}_blocks) AS {own}",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}",
         )
-        cell = F.xxhash64(*meeting, "x", "y").alias("cell")
-        return placed.select(cell, "text_id", "component", "size", "rest").repartition(tasks, "cell")
+        cell = F.xxhash64("meeting", "of_main", "x", "y").alias("cell")
+        return placed.select(cell, "text_id", "component", "size", "rest", *_SKETCH).repartition(tasks, "cell")
 
     ones, others = dealt(shorter, "x", "y").alias("one"), dealt(longer, "y", "x").alias("other")
-    facing = F.expr("one.cell = other.cell AND one.component != other.component AND one.size <= other.size")
-    possible = facing & (F.least("one.rest", "other.rest") >= share * F.expr("one.size + other.size"))
+    facing = F.expr("one.cell = other.cell AND one.component != other.component")
+    in_order = F.expr("one.size < other.size OR (one.size = other.size AND one.text_id < other.text_id)")
+    together = F.expr("one.size + other.size")
+    unshared = F.expr(" + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _SKETCH))
+    close = (F.least("one.rest", "other.rest") >= share * together) & (unshared <= (1 - 2 * share) * together)
+    possible = facing & close & in_order
     return (
-        ones.join(others, possible, "left_semi")
+        ones.join(others.hint("merge"), possible, "left_semi")
         .withColumn("is_shorter", F.lit(True))
-        .unionByName(others.join(ones, possible, "left_semi").withColumn("is_shorter", F.lit(False)))
+        .unionByName(others.join(ones.hint("merge"), possible, "left_semi").withColumn("is_shorter", F.lit(False)))
+        .drop(*_SKETCH)
     )
 
 
@@ -179,30 +224,49 @@ def _stars(cells: DataFrame, texts: DataFrame, min_similarity: float) -> DataFra
 
     Texts are compared where they meet, so a cell gives fewer links than it has texts, and never its pairs.
     """
-    share = _least_overlap(min_similarity)
-
-    def cut(words: str) -> set[str]:
-        return {words[at : at + _PIECE_LENGTH] for at in range(max(1, len(words) - _PIECE_LENGTH + 1))}
 
-    def are_similar(one: set[str], other: set[str]) -> bool:
-        shared = len(one & other)
-        return shared >= min_similarity * (len(one) + len(other) - shared)
+    def cut(wordings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For every piece of these texts, the place of its text and a number that equal pieces share."""
+        padded = [words.ljust(_PIECE_LENGTH, "\0") for words in wordings]
+        letters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+        owners = np.repeat(np.arange(len(padded), dtype=np.int32), [len(words) - _PIECE_LENGTH + 1 for words in padded])
+        starts = np.arange(len(owners)) + (_PIECE_LENGTH - 1) * owners
+        pieces = letters[starts]
+        for at in range(1, _PIECE_LENGTH):
+            longer = pa.array(pieces.astype(np.int64) << 32 | letters[at:][starts])
+            pieces = longer.dictionary_encode().indices.to_numpy()
+        return owners, pieces
+
+    def overlaps(wordings: list[str], is_shorter: np.ndarray) -> np.ndarray:
+        """How many pieces each shorter text shares with each longer one."""
+        owners, pieces = cut(wordings)
+        seen = np.zeros((2, pieces.max() + 1), bool)
+        seen[is_shorter.astype(np.int8)[owners], pieces] = True
+        on_both_sides = seen.all(axis=0)
+        columns = np.where(on_both_sides, np.cumsum(on_both_sides, dtype=np.int32) - 1, -1)[pieces]
+        shared, width = np.zeros((is_shorter.sum(), (~is_shorter).sum())), on_both_sides.sum()
+        for first in range(0, width, _MATRIX_PIECES):
+            has = np.zeros((len(wordings), min(_MATRIX_PIECES, width - first)), np.float32)
+            now = (columns >= first) & (columns < first + _MATRIX_PIECES)
+            has[owners[now], columns[now] - first] = 1
+            shared += has[is_shorter] @ has[~is_shorter].T
+        return shared
 
     def link(cell: pa.Table) -> pa.Table:
         names, components = np.unique(cell["component"].to_pylist(), return_inverse=True)
-        sizes, rests, is_shorter = (cell[name].to_numpy() for name in ("size", "rest", "is_shorter"))
-        pieces, centres = list(map(cut, cell["words"].to_pylist())), np.arange(len(names))
-        for one in np.flatnonzero(is_shorter):
-            apart = ~is_shorter & (centres[components] != centres[components[one]])
-            possible = np.flatnonzero(apart & (np.minimum(rests, rests[one]) >= share * (sizes + sizes[one])))
-            if similar := [other for other in possible if are_similar(pieces[one], pieces[other])]:
-                met = centres[components[[one, *similar]]]
-                centres[np.isin(centres, met)] = met.min()
+        sizes, is_shorter = (cell[name].to_numpy() for name in ("size", "is_shorter"))
+        shared = overlaps(cell["words"].to_pylist(), is_shorter)
+        similar = shared >= min_similarity * (sizes[is_shorter, None] + sizes[~is_shorter] - shared)
+        ones, others, centres = components[is_shorter], components[~is_shorter], np.arange(len(names))
+        for one in np.flatnonzero(similar.any(axis=1)):
+            met = centres[np.append(others[similar[one]], ones[one])]
+            centres[np.isin(centres, met)] = met.min()
         return pa.table({"text_id": names, "other_id": names[centres]}).filter(names != names[centres])
 
     worded = lookup(cells, texts.select("text_id", "words"), ["text_id"], "inner")
     tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return worded.repartition(tasks, "cell").groupBy("cell").applyInArrow(link, "text_id string, other_id string")
+    kind = texts.schema["text_id"].dataType.simpleString()
+    return worded.repartition(tasks, "cell").groupBy("cell").applyInArrow(link, f"text_id {kind}, other_id {kind}")
 
 
 def _group_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -242,6 +306,7 @@ def discover_reason_groups(
             "md5(clean_reason) AS text_id",
             f"IF(length(words) < {_PIECE_LENGTH}, array(words), {pieces}) AS pieces",
         )
+        .withColumn("size", F.size("pieces"))
     )
     grouped = _group_texts(texts, min_similarity)
     members = materialize(grouped.selectExpr("clean_reason", "attempts", "component AS group_id"))

@@ -169,6 +169,45 @@ def test_small_cells_alone_find_the_groups_of_all_pairs(spark, data_dir, monkeyp
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
+def babble(random, words):
+    """A remark made up for the tests, from so few syllables that unlike remarks share many pieces."""
+    return " ".join("".join(map(random.choice, ("bgkz", "aiơ", "lmv"))) for _ in range(words))
+
+
+def pieces_of(text):
+    return {f" {text} "[at : at + 5] for at in range(max(1, len(text) - 2))}
+
+
+def test_long_texts_meet_once_and_unlike_short_ones_hardly_ever(spark):
+    random = Random(8)
+    cut = [pieces_of(babble(random, words)) for words in [200] * 20 + [15] * 300]
+    rows = [(n, n, len(pieces), sorted(pieces)) for n, pieces in enumerate(cut)]
+    texts = frame(spark, "text_id bigint, component bigint, size int, pieces array<string>", rows)
+    seats = Counter(row.text_id for row in grouping._contested_cells(texts, 0.5).collect())
+    assert max(seats[n] for n in range(20)) <= 3
+    assert sum(seats[n] for n in range(20, 320)) < 30
+
+
+def test_groups_equal_those_of_all_pairs_across_short_and_long_texts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "_neighbour_pairs", lambda texts: texts.selectExpr("text_id", "text_id AS other_id"))
+    monkeypatch.setattr(grouping, "_BLOCK_TEXTS", 16)
+    monkeypatch.setattr(grouping, "_MATRIX_PIECES", 100)
+    random = Random(9)
+    stories = [babble(random, random.randint(10, 160)) for _ in range(60)]
+    texts = {*stories, *(story[: int(len(story) * random.uniform(0.35, 0.55))].strip() for story in stories)}
+    pieces, expected = {text: pieces_of(text) for text in texts}, {text: frozenset([text]) for text in texts}
+    for one, other in combinations(texts, 2):
+        if 2 * len(pieces[one] & pieces[other]) >= len(pieces[one] | pieces[other]):
+            merged = expected[one] | expected[other]
+            expected |= dict.fromkeys(merged, merged)
+    folder = data_dir(reason_remarks=[{"waypoint_id": n, "reason": text} for n, text in enumerate(texts)])
+    found = defaultdict(set)
+    for row in queries.discover_remark_groups(spark, folder).collect():
+        found[row.proposed_code].add(row.clean_reason)
+    assert 60 < len(found) < len(texts) - 10
+    assert set(map(frozenset, found.values())) == set(expected.values())
+
+
 def test_a_cell_of_similar_texts_gives_one_star(spark):
     texts = spark.range(100, 300).selectExpr("string(id) AS text_id", "concat(' the gate was locked ', id) AS words")
     cell = texts.selectExpr(
