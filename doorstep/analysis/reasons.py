@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from random import Random
 
 import numpy as np
@@ -28,6 +29,8 @@ _MINIMA = 128
 _BANDS = 32
 _BAND_DEPTH = 12
 _NEIGHBOURS = 2
+# So many bits of each further value of a band fit into one number.
+_PATH_BITS = 64 // (_BAND_DEPTH - 2)
 
 # The texts that share a piece meet in blocks of about this many.
 _BLOCK_TEXTS = 512
@@ -77,14 +80,23 @@ def match_unknown_reasons(
     return _nearest_phrases(mentions, reason_codes, max_typos).drop("folded")
 
 
+def _pieces(words: str) -> Column:
+    """The distinct pieces of a text. One that is shorter than a piece is its own."""
+    pieces = f"array_distinct(regexp_extract_all({words}, '(?=(.{{{_PIECE_LENGTH}}})).', 1))"
+    return F.expr(f"IF(length({words}) < {_PIECE_LENGTH}, array({words}), {pieces})")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (``text_id``, ``other_id``) whose pieces overlap enough."""
-    pieces = texts.select("text_id", "pieces")
-    pairs = lookup(pairs, pieces, ["text_id"], "inner")
-    pairs = lookup(pairs, pieces.toDF("other_id", "other_pieces"), ["other_id"], "inner")
-    shared = F.size(F.array_intersect("pieces", "other_pieces"))
-    similar = pairs.where(shared >= min_similarity * F.size(F.array_union("pieces", "other_pieces")))
-    return similar.select("text_id", "other_id")
+    """The pairs (``text_id``, ``other_id``) whose pieces overlap enough.
+
+    Pieces take many times the space of their text, so they are cut only after the joins.
+    """
+    worded = texts.select("text_id", "words", "size")
+    pairs = lookup(pairs, worded, ["text_id"], "inner")
+    pairs = lookup(pairs, worded.toDF("other_id", "other_words", "other_size"), ["other_id"], "inner")
+    shared = F.size(F.array_intersect(_pieces("words"), _pieces("other_words")))
+    enough = F.exists(F.array(shared), lambda count: count >= min_similarity * (F.expr("size + other_size") - count))
+    return pairs.where(enough).select("text_id", "other_id")
 
 
 def _neighbour_pairs(texts: DataFrame) -> DataFrame:
@@ -94,22 +106,29 @@ def _neighbour_pairs(texts: DataFrame) -> DataFrame:
     A text is compared with the next few in its bucket, which agree with it longest. So the work
     stays linear and variants still meet when most texts share an opening and crowd one bucket.
     """
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, ids = batch["bucket"].to_numpy(), batch["text_id"].to_numpy()
+            for step in range(1, _NEIGHBOURS + 1):
+                at = np.flatnonzero(buckets[step:] == buckets[:-step])
+                yield pa.record_batch(list(np.sort([ids[at], ids[at + step]], axis=0)), ["text_id", "other_id"])
+
     minima = f"transform(sequence(1, {_MINIMA}), n -> array_min(transform(pieces, piece -> hash(n, piece))))"
+    step = f"shiftleft(path, {_PATH_BITS}) | (minima[n] & {(1 << _PATH_BITS) - 1})"
     random = Random(0)
     choices = F.lit([random.sample(range(_MINIMA), _BAND_DEPTH) for _ in range(_BANDS)])
-    banded = (
+    return (
         materialize(texts.selectExpr("text_id", f"{minima} AS minima"))
         .select("*", F.posexplode(choices).alias("band", "choice"))
-        .selectExpr("text_id", "band", "transform(choice, n -> minima[n]) AS path")
-        .withColumn("bucket", F.expr("xxhash64(band, path[0], path[1])"))
-    )
-    placed = number_rows(banded, ["bucket", "path", "text_id"]).select("bucket", "position", "text_id")
-    following = placed.selectExpr(
-        "bucket", f"explode(sequence(position - {_NEIGHBOURS}, position - 1)) AS position", "text_id AS next_id"
-    )
-    return (
-        placed.join(following, ["bucket", "position"])
-        .selectExpr("least(text_id, next_id) AS text_id", "greatest(text_id, next_id) AS other_id")
+        .selectExpr(
+            "hash(band, minima[choice[0]], minima[choice[1]]) AS bucket",
+            f"aggregate(slice(choice, 3, {_BAND_DEPTH}), 0L, (path, n) -> {step}) AS path",
+            "text_id",
+        )
+        .repartitionByRange("bucket", "path", "text_id")
+        .sortWithinPartitions("bucket", "path", "text_id")
+        .mapInArrow(neighbours, "text_id bigint, other_id bigint")
         .distinct()
     )
 
@@ -294,18 +313,12 @@ def discover_reason_groups(
         raise ValueError("min_similarity must be positive")
     mentions = materialize(_unknown_mentions(cleaned, reason_codes))
     words = r"concat(' ', trim(regexp_replace(folded, r'[^\p{L}\p{M}\p{N}]+', ' ')), ' ')"
-    pieces = f"array_distinct(regexp_extract_all(words, '(?=(.{{{_PIECE_LENGTH}}})).', 1))"
     texts = materialize(
         _nearest_phrases(mentions, reason_codes, MAX_TYPOS)
         .where("suggested_code IS NULL")
         .withColumn("words", F.expr(words))
-        .selectExpr(
-            "clean_reason",
-            "attempts",
-            "words",
-            "md5(clean_reason) AS text_id",
-            f"IF(length(words) < {_PIECE_LENGTH}, array(words), {pieces}) AS pieces",
-        )
+        .select("clean_reason", "attempts", "words", F.monotonically_increasing_id().alias("text_id"))
+        .withColumn("pieces", _pieces("words"))
         .withColumn("size", F.size("pieces"))
     )
     grouped = _group_texts(texts, min_similarity)

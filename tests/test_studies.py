@@ -1,5 +1,6 @@
 """The studies that SQL cannot state, held against brute force."""
 
+import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ from doorstep.operators.components import connected_components
 from doorstep.queries import studies as queries
 from doorstep.queries.statements import statement
 from tests.comparison import connect
-from tests.rows import attempt, frame, unordered
+from tests.rows import attempt, frame, plan_of, unordered
 
 
 def edit_distance(left, right):
@@ -208,6 +209,17 @@ def test_groups_equal_those_of_all_pairs_across_short_and_long_texts(spark, data
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
+def test_likely_pairs_are_found_without_shuffling_an_array(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random = Random(10)
+    remarks = [story + ending for story in (babble(random, 20) for _ in range(30)) for ending in ("", " zam")]
+    rows = [(n, f" {text} ", len(pieces_of(text)), sorted(pieces_of(text))) for n, text in enumerate(remarks)]
+    texts = frame(spark, "text_id bigint, words string, size int, pieces array<string>", rows)
+    pairs = grouping._similar(grouping._neighbour_pairs(texts), texts, 0.5)
+    assert not re.search(r"\) Exchange\nInput.*(pieces|minima)", plan_of(pairs))
+    assert sorted(unordered(pairs)) == [(n, n + 1) for n in range(0, 60, 2)]
+
+
 def test_a_cell_of_similar_texts_gives_one_star(spark):
     texts = spark.range(100, 300).selectExpr("string(id) AS text_id", "concat(' the gate was locked ', id) AS words")
     cell = texts.selectExpr(
