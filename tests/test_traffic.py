@@ -1,8 +1,29 @@
 """Wide rows are stored compactly, and shuffled only where that changes something."""
 
+import re
+from datetime import date
+
 import pyarrow.parquet as pq
+import pytest
 
+from doorstep.operators import sieve
+from doorstep.queries.common import prepared
+from doorstep.queries.statements import statement
 from doorstep.runtime.scratch import materialize
+from doorstep.sources.inputs import Inputs
+from tests.comparison import assert_matches_sql
+from tests.rows import attempt, plan_of, unordered
+
+# No stored table is small enough to be broadcast.
+TIGHT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
+
+
+def shuffled_rows(rows, column):
+    """Compute the rows, and count those that went through a shuffle together with that column."""
+    rows.collect()
+    stages = re.findall(r"\) Exchange\nInput(.*)\n.*\n\n\((\d+)\) ShuffleQueryStage", plan := plan_of(rows))
+    counts = dict(re.findall(r"ShuffleQueryStage \((\d+)\), Statistics\(.*rowCount=([^,)]+)", plan))
+    return sum(float(counts[stage]) for columns, stage in stages if re.search(column, columns))
 
 
 def test_stores_and_scratch_tables_are_compressed_with_zstd(spark, workspace):
@@ -11,3 +32,25 @@ def test_stores_and_scratch_tables_are_compressed_with_zstd(spark, workspace):
     for table in (workspace.decided.read(), workspace.suspects.replace(rows), materialize(rows)):
         footers = [pq.read_metadata(file.removeprefix("file:")) for file in table.inputFiles()]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_of_any_size_loses_no_row_and_no_wanted_key(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "_MAX_WORDS", words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key")
+    keys = spark.range(100).selectExpr("int(nullif(id, 0)) AS key")
+    maybe, others = map(unordered, sieve.sift(rows, keys))
+    assert sorted(maybe + others, key=repr) == unordered(rows)
+    assert set(others).isdisjoint(unordered(keys))
+    assert words == 1 or len(maybe) < 300
+
+
+def few_retries():
+    """Attempts at 400 parcels, of which 20 are tried again a day later."""
+    return [attempt(n, tracking_id=f"P{n % 400}", attempt_date=date(2022, 12, 1 + n // 400)) for n in range(420)]
+
+
+def test_only_retries_are_shuffled_for_their_first_date(spark, given, awkward_dir, configure):
+    configure(TIGHT_BROADCASTS)
+    assert 20 <= shuffled_rows(prepared(given(attempts=few_retries())), "shipper_name") < 60
+    assert_matches_sql(prepared(Inputs(spark, awkward_dir)), statement("prepare_attempts"), awkward_dir)
