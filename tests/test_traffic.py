@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorstep.operators import sieve
-from doorstep.queries.common import prepared
+from doorstep.queries.common import decided, prepared
 from doorstep.queries.statements import statement
 from doorstep.runtime.scratch import materialize
 from doorstep.sources.inputs import Inputs
@@ -54,3 +54,9 @@ def test_only_retries_are_shuffled_for_their_first_date(spark, given, awkward_di
     configure(TIGHT_BROADCASTS)
     assert 20 <= shuffled_rows(prepared(given(attempts=few_retries())), "shipper_name") < 60
     assert_matches_sql(prepared(Inputs(spark, awkward_dir)), statement("prepare_attempts"), awkward_dir)
+
+
+def test_only_attempts_that_evidence_changes_are_shuffled_for_their_verdict(spark, given, awkward_dir, configure):
+    configure(TIGHT_BROADCASTS)
+    assert 20 <= shuffled_rows(decided(given(attempts=few_retries())), "shipper_name") < 60
+    assert_matches_sql(decided(Inputs(spark, awkward_dir)), statement("adjudicate"), awkward_dir)
