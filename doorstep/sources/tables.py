@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 from typing import Any
 
@@ -13,10 +14,16 @@ from pyspark.sql.types import StructType
 
 from doorstep.operators.shaping import filter_date_range, union_by_name
 from doorstep.period import ALL_DATES, Period
-from doorstep.runtime.frames import no_rows
+from doorstep.runtime.frames import fits_broadcast, no_rows
 from doorstep.runtime.scratch import compactly
+from doorstep.runtime.session import splits_up_to
 from doorstep.sources.versions import Version, VersionedFolder, writes_of
 
+# Rows are not shuffled by day if their files get this many rows on average without it.
+_MIN_FILE_ROWS = 5000
+# A task then sorts all that it reads by day, so it gets no more than this.
+_MAX_SPLIT_BYTES = 48 << 20
+
 
 class NoRowsError(ValueError):
     """A table that must not be emptied was left as it was."""
@@ -120,14 +127,25 @@ class DayTable(_ParquetTable):
         version = self.published()
         return self._scan(_parts_of(version, days), self._schema(version))
 
-    def replace_days(self, rows: DataFrame) -> list[str]:
+    def fills_files(self, rows: DataFrame) -> bool:
+        """Whether the tasks that read these rows hold enough of each of their days to write it as a file."""
+        if fits_broadcast(rows):
+            return False
+        files = rows.select(F.spark_partition_id().alias("task"), self.day).groupBy("task", self.day).count()
+        with splits_up_to(rows.sparkSession, _MAX_SPLIT_BYTES):
+            return (files.agg(F.avg("count")).first()[0] or 0) >= _MIN_FILE_ROWS
+
+    def replace_days(self, rows: DataFrame, *, rebalance: bool = True) -> list[str]:
         """Replace every day that has rows here, all at once, and return these days.
 
-        Rebalancing gives a quiet day one file and splits a busy one over many tasks.
+        Rebalancing gives a quiet day one file and splits a busy one over many tasks. It shuffles
+        all rows, which ``fills_files`` may show to be needless.
         """
         base = self.current()
-        with self.writing(base) as part:
-            compactly(rows.hint("rebalance", self.day)).partitionBy(self.day).parquet(self.root / part)
+        splits = nullcontext() if rebalance else splits_up_to(rows.sparkSession, _MAX_SPLIT_BYTES)
+        with self.writing(base) as part, splits:
+            placed = rows.hint("rebalance", self.day) if rebalance else rows
+            compactly(placed).partitionBy(self.day).parquet(self.root / part)
             written = self._unless_unchanged(base, self._folders(part, self.day), rows.schema)
             self.publish(base, _parts_besides(base, written) | written, schema=rows.schema.jsonValue())
         return list(written)

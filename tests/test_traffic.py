@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorstep.operators import sieve
+from doorstep.plans.ingest import seed_store
 from doorstep.queries.common import decided, prepared
 from doorstep.queries.statements import statement
 from doorstep.runtime.scratch import materialize
+from doorstep.sources import tables
 from doorstep.sources.inputs import Inputs
 from tests.comparison import assert_matches_sql
 from tests.rows import attempt, plan_of, unordered
@@ -60,3 +62,16 @@ def test_only_attempts_that_evidence_changes_are_shuffled_for_their_verdict(spar
     configure(TIGHT_BROADCASTS)
     assert 20 <= shuffled_rows(decided(given(attempts=few_retries())), "shipper_name") < 60
     assert_matches_sql(decided(Inputs(spark, awkward_dir)), statement("adjudicate"), awkward_dir)
+
+
+@pytest.mark.parametrize(("file_rows", "files"), [(50, 4), (500, 2)])
+def test_a_store_is_seeded_without_a_shuffle_if_that_fills_its_files(
+    given, workspace, configure, monkeypatch, file_rows, files
+):
+    configure(TIGHT_BROADCASTS)
+    monkeypatch.setattr(tables, "_MIN_FILE_ROWS", file_rows)
+    attempts = materialize(given(attempts=few_retries())["attempts"].repartition(2))
+    seed_store(attempts, workspace)
+    stored = workspace.attempts.read()
+    assert len(stored.inputFiles()) == files
+    assert unordered(stored.select(*attempts.columns)) == unordered(attempts)
