@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.runtime.files import literal_path
-from doorstep.sources.lines import named_by_file
+from doorstep.sources.lines import named_by_file, physical_lines
 
 _WITHOUT_FIRST_LINE = {
     "lines": "lines - 1",
@@ -25,7 +25,7 @@ _WITHOUT_FIRST_LINE = {
 
 
 def _block_sums(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+    lines = physical_lines(spark, paths).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "cast(monotonically_increasing_id() AS decimal(20)) AS place",

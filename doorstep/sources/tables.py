@@ -16,7 +16,7 @@ from doorstep.operators.shaping import filter_date_range, union_by_name
 from doorstep.period import ALL_DATES, Period
 from doorstep.runtime.frames import fits_broadcast, no_rows
 from doorstep.runtime.scratch import compactly
-from doorstep.runtime.session import splits_up_to
+from doorstep.runtime.session import listing_in_bulk, splits_up_to
 from doorstep.sources.versions import Version, VersionedFolder, writes_of
 
 # Rows are not shuffled by day if their files get this many rows on average without it.
@@ -58,7 +58,9 @@ class _ParquetTable(VersionedFolder):
         if not by_depth:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return union_by_name([reader.parquet(*paths).selectExpr(*schema.names, *extra) for paths in by_depth.values()])
+        with listing_in_bulk(self.spark):
+            scans = [reader.parquet(*paths) for paths in by_depth.values()]
+        return union_by_name([scan.selectExpr(*schema.names, *extra) for scan in scans])
 
     def _digests(self, parts: Iterable[str], schema: StructType) -> dict[str, tuple]:
         """For each part with rows, their number and two sums of their hashes."""

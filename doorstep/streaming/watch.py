@@ -18,8 +18,8 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
+from doorstep.functions.text import sql_string, sql_strings
 from doorstep.operators.feeds import validate_records
 from doorstep.plans.ingest import Deliveries
 from doorstep.plans.workspace import Workspace
@@ -123,16 +123,17 @@ class FeedWatcher:
         with scratch_scope(self.workspace.spark):
             lines = read_feed_files(self.workspace.spark, self._paths(files))
             # The lines are in scratch space by now. Those of a file that changed meanwhile may mix two contents.
-            stamps = self._watched.stamps()
-            if steady := {name: sighting for name, sighting in files.items() if stamps.get(name) == sighting[:2]}:
-                records = validate_records(lines.where(F.col("file_name").isin(*steady)), self.rules)
+            stamp = self._watched.stamp
+            if steady := {name: sighting for name, sighting in files.items() if stamp(name) == sighting[:2]}:
+                is_steady = f"file_name IN ({', '.join(map(sql_string, steady))})"
+                records = validate_records(lines.where(is_steady), self.rules)
                 self.workspace.inbox.replace(records, files=list(steady), seen=self._seen_with(steady))
 
     def _empty_inbox(self) -> list[str]:
         spark, inbox = self.workspace.spark, self.workspace.inbox
         if names := inbox.current().facts.get("files", []):
             with scratch_scope(spark):
-                files = spark.range(1).select(F.explode(F.lit(names)).alias("file_name"))
+                files = spark.range(1).selectExpr(f"explode({sql_strings(names)}) AS file_name")
                 Deliveries.from_records(inbox.read(), files).store(self.workspace)
             self._publish_empty_inbox({})
             log.info("Ingested %s", ", ".join(names))

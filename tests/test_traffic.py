@@ -10,9 +10,11 @@ from doorstep.operators import sieve
 from doorstep.plans.ingest import seed_store
 from doorstep.queries.common import decided, prepared
 from doorstep.queries.statements import statement
+from doorstep.runtime.files import Folder
 from doorstep.runtime.scratch import materialize
 from doorstep.sources import tables
 from doorstep.sources.inputs import Inputs
+from doorstep.sources.lines import physical_lines
 from tests.comparison import assert_matches_sql
 from tests.rows import attempt, plan_of, unordered
 
@@ -75,3 +77,19 @@ def test_a_store_is_seeded_without_a_shuffle_if_that_fills_its_files(
     stored = workspace.attempts.read()
     assert len(stored.inputFiles()) == files
     assert unordered(stored.select(*attempts.columns)) == unordered(attempts)
+
+
+def test_many_files_are_listed_by_a_task_per_core_and_stamped_singly(spark, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    files = [tmp_path / f"{n}.csv" for n in range(3 * context.defaultParallelism)]
+    for file in files:
+        file.write_text("order_id\n")
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    lines = physical_lines(spark, list(map(str, files)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == len(files)
+    (job,) = tracker.getJobIdsForGroup("listing")
+    assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks == context.defaultParallelism
+    folder = Folder(spark, str(tmp_path))
+    assert (folder.stamp("0.csv"), folder.stamp("gone.csv")) == (folder.stamps()["0.csv"], None)
