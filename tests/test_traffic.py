@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorstep.operators import sieve
+from doorstep.plans.decide import decide_period
 from doorstep.plans.ingest import seed_store
 from doorstep.queries.common import decided, prepared
 from doorstep.queries.statements import statement
@@ -93,3 +94,13 @@ def test_many_files_are_listed_by_a_task_per_core_and_stamped_singly(spark, tmp_
     assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks == context.defaultParallelism
     folder = Folder(spark, str(tmp_path))
     assert (folder.stamp("0.csv"), folder.stamp("gone.csv")) == (folder.stamps()["0.csv"], None)
+
+
+def test_attempts_that_no_join_moves_are_stored_by_the_tasks_that_read_them(given, workspace, configure, monkeypatch):
+    inputs = given(attempts=few_retries())
+    expected = unordered(decided(inputs))
+    configure(TIGHT_BROADCASTS)
+    monkeypatch.setattr(tables, "_MIN_FILE_ROWS", 20)
+    stored = decide_period(materialize(inputs["attempts"].repartition(3)), inputs.evidence(), workspace.decided)
+    assert len(workspace.decided.read_days(["2022-12-01"]).inputFiles()) in (3, 4)
+    assert unordered(stored) == expected
