@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorstep.operators import sieve
+from doorstep.period import Period
 from doorstep.plans.decide import decide_period
 from doorstep.plans.ingest import seed_store
 from doorstep.queries.common import decided, prepared
@@ -104,3 +105,14 @@ def test_attempts_that_no_join_moves_are_stored_by_the_tasks_that_read_them(give
     stored = decide_period(materialize(inputs["attempts"].repartition(3)), inputs.evidence(), workspace.decided)
     assert len(workspace.decided.read_days(["2022-12-01"]).inputFiles()) in (3, 4)
     assert unordered(stored) == expected
+
+
+def test_chosen_days_are_written_back_without_a_shuffle(given, workspace, configure, monkeypatch):
+    inputs, day = given(attempts=few_retries()), date(2022, 12, 1)
+    expected = unordered(decided(inputs).where(f"attempt_date = '{day}'"))
+    configure(TIGHT_BROADCASTS)
+    monkeypatch.setattr(tables, "_MIN_FILE_ROWS", 20)
+    attempts = materialize(inputs["attempts"].repartition(3))
+    decide_period(attempts, inputs.evidence(), workspace.decided, write_back=Period(day, day))
+    assert len(workspace.decided.read().inputFiles()) > 1
+    assert unordered(workspace.decided.read()) == expected
