@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorstep.operators import sieve
+from doorstep.operators.keyed import keep_last
 from doorstep.period import Period
 from doorstep.plans.decide import decide_period
 from doorstep.plans.ingest import seed_store
@@ -116,3 +117,12 @@ def test_chosen_days_are_written_back_without_a_shuffle(given, workspace, config
     decide_period(attempts, inputs.evidence(), workspace.decided, write_back=Period(day, day))
     assert len(workspace.decided.read().inputFiles()) > 1
     assert unordered(workspace.decided.read()) == expected
+
+
+def test_only_the_versions_of_repeated_keys_are_sorted_and_shuffled(spark, configure):
+    rows = spark.range(1020).selectExpr("nullif(id % 1000, 0) AS key", "id", "string(id) AS note", "-id AS other")
+    expected = unordered(keep_last(rows, ["key"], ["id"], "versions"))
+    configure(TIGHT_BROADCASTS)
+    kept = keep_last(rows, ["key"], ["id"], "versions")
+    assert 20 <= shuffled_rows(kept, "key") < 100
+    assert unordered(kept) == expected
