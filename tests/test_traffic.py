@@ -18,6 +18,7 @@ from doorstep.runtime.scratch import materialize
 from doorstep.sources import tables
 from doorstep.sources.inputs import Inputs
 from doorstep.sources.lines import physical_lines
+from doorstep.streaming.runs import Replayed, replay, upsert_into
 from tests.comparison import assert_matches_sql
 from tests.rows import attempt, plan_of, unordered
 
@@ -126,3 +127,14 @@ def test_only_the_versions_of_repeated_keys_are_sorted_and_shuffled(spark, confi
     kept = keep_last(rows, ["key"], ["id"], "versions")
     assert 20 <= shuffled_rows(kept, "key") < 100
     assert unordered(kept) == expected
+
+
+def test_latest_rows_are_stored_as_they_lie_and_only_replaced_ones_are_shuffled_on_reading(spark, tmp_path, configure):
+    rows = spark.range(1030).selectExpr("nullif(id % 1000, 0) AS key", "id", "string(id) AS note")
+    expected, table = unordered(rows.where("id >= 30")), tables.KeyedTable(spark, str(tmp_path), ["key"])
+    replay(lambda stream: upsert_into(keep_last(stream, ["key"], ["id"]), table), Replayed(rows, ["id"]), deliveries=2)
+    assert len(table.read().inputFiles()) > 2
+    configure(TIGHT_BROADCASTS)
+    latest = table.read()
+    assert 0 < shuffled_rows(latest, "note") < 120
+    assert unordered(latest) == expected
