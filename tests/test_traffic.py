@@ -18,7 +18,7 @@ from doorstep.runtime.scratch import materialize
 from doorstep.sources import tables
 from doorstep.sources.inputs import Inputs
 from doorstep.sources.lines import physical_lines
-from doorstep.streaming.runs import Replayed, replay, upsert_into
+from doorstep.streaming.runs import Replayed, each_batch, replay, upsert_into
 from tests.comparison import assert_matches_sql
 from tests.rows import attempt, plan_of, unordered
 
@@ -138,3 +138,13 @@ def test_latest_rows_are_stored_as_they_lie_and_only_replaced_ones_are_shuffled_
     latest = table.read()
     assert 0 < shuffled_rows(latest, "note") < 120
     assert unordered(latest) == expected
+
+
+def test_a_replay_writes_its_state_without_counting_it(spark):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+
+    def note(batch):
+        seen.append(batch.sparkSession.conf.get(setting, "true"))
+
+    replay(lambda stream: each_batch(stream, note), Replayed(spark.range(3), ["id"]), deliveries=1)
+    assert seen == ["false"]
