@@ -170,9 +170,9 @@ def test_small_cells_alone_find_the_groups_of_all_pairs(spark, data_dir, monkeyp
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
-def babble(random, words):
+def babble(random, words, onsets="bgkz"):
     """A remark made up for the tests, from so few syllables that unlike remarks share many pieces."""
-    return " ".join("".join(map(random.choice, ("bgkz", "aiơ", "lmv"))) for _ in range(words))
+    return " ".join("".join(map(random.choice, (onsets, "aiơ", "lmv"))) for _ in range(words))
 
 
 def pieces_of(text):
@@ -183,7 +183,7 @@ def test_long_texts_meet_once_and_unlike_short_ones_hardly_ever(spark):
     random = Random(8)
     cut = [pieces_of(babble(random, words)) for words in [200] * 20 + [15] * 300]
     rows = [(n, n, len(pieces), sorted(pieces)) for n, pieces in enumerate(cut)]
-    texts = frame(spark, "text_id bigint, component bigint, size int, pieces array<string>", rows)
+    texts = spark.createDataFrame(rows, "text_id bigint, component bigint, size int, pieces array<string>")
     seats = Counter(row.text_id for row in grouping._contested_cells(texts, 0.5).collect())
     assert max(seats[n] for n in range(20)) <= 3
     assert sum(seats[n] for n in range(20, 320)) < 30
@@ -194,7 +194,7 @@ def test_groups_equal_those_of_all_pairs_across_short_and_long_texts(spark, data
     monkeypatch.setattr(grouping, "_BLOCK_TEXTS", 16)
     monkeypatch.setattr(grouping, "_MATRIX_PIECES", 100)
     random = Random(9)
-    stories = [babble(random, random.randint(10, 160)) for _ in range(60)]
+    stories = [babble(random, random.randint(10, 160), "bcdfghjkpqrstwxz") for _ in range(60)]
     texts = {*stories, *(story[: int(len(story) * random.uniform(0.35, 0.55))].strip() for story in stories)}
     pieces, expected = {text: pieces_of(text) for text in texts}, {text: frozenset([text]) for text in texts}
     for one, other in combinations(texts, 2):
@@ -214,7 +214,7 @@ def test_likely_pairs_are_found_without_shuffling_an_array(spark, configure):
     random = Random(10)
     remarks = [story + ending for story in (babble(random, 20) for _ in range(30)) for ending in ("", " zam")]
     rows = [(n, f" {text} ", len(pieces_of(text)), sorted(pieces_of(text))) for n, text in enumerate(remarks)]
-    texts = frame(spark, "text_id bigint, words string, size int, pieces array<string>", rows)
+    texts = spark.createDataFrame(rows, "text_id bigint, words string, size int, pieces array<string>")
     pairs = grouping._similar(grouping._neighbour_pairs(texts), texts, 0.5)
     assert not re.search(r"\) Exchange\nInput.*(pieces|minima)", plan_of(pairs))
     assert sorted(unordered(pairs)) == [(n, n + 1) for n in range(0, 60, 2)]
