@@ -5,10 +5,14 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.operators import sieve
+from doorstep.operators.cleaning import clean_attempts
 from doorstep.operators.keyed import keep_last
+from doorstep.operators.verdicts import adjudicate
 from doorstep.period import Period
+from doorstep.plans import audit
 from doorstep.plans.decide import decide_period
 from doorstep.plans.ingest import seed_store
 from doorstep.queries.common import decided, prepared
@@ -20,7 +24,7 @@ from doorstep.sources.inputs import Inputs
 from doorstep.sources.lines import physical_lines
 from doorstep.streaming.runs import Replayed, each_batch, replay, upsert_into
 from tests.comparison import assert_matches_sql
-from tests.rows import attempt, plan_of, unordered
+from tests.rows import attempt, plan_of, unordered, values
 
 # No stored table is small enough to be broadcast.
 TIGHT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -109,6 +113,50 @@ def test_attempts_that_no_join_moves_are_stored_by_the_tasks_that_read_them(give
     assert unordered(stored) == expected
 
 
+def test_attempts_get_their_flags_and_their_day_in_one_shuffle(spark, awkward_dir, configure):
+    configure(TIGHT_BROADCASTS)
+    inputs = Inputs(spark, awkward_dir)
+    verdicts = adjudicate(clean_attempts(inputs["attempts"]), inputs.evidence(), regroup_by="attempt_date")
+    assert len(re.findall(r"\) Exchange\nInput.*(shipper_name|_row#)", plan_of(verdicts))) == 1
+    assert_matches_sql(verdicts, statement("adjudicate"), awkward_dir)
+
+
+@pytest.mark.parametrize("large", [{"waypoint_id"}, {"tracking_id", "route_id"}])
+def test_decided_attempts_that_all_move_are_stored_hub_by_hub(spark, awkward_dir, workspace, monkeypatch, large):
+    monkeypatch.setattr("doorstep.operators.verdicts.fits_broadcast", lambda marks: large.isdisjoint(marks.columns))
+    inputs = Inputs(spark, awkward_dir)
+    stored = decide_period(inputs["attempts"], inputs.evidence(), workspace.decided)
+    assert_matches_sql(stored, statement("adjudicate"), awkward_dir)
+    for file in stored.inputFiles():
+        hubs = pq.ParquetFile(file.removeprefix("file:")).read(["hub_id"])["hub_id"].to_pylist()
+        assert hubs == sorted(hubs)
+
+
+def test_copies_of_one_retry_are_regrouped_on_all_tasks(given, configure):
+    retries = [attempt(2, tracking_id="P1", attempt_date=date(2022, 12, 13))] * 4000
+    inputs = given(attempts=[attempt(1), *retries])
+    configure({**TIGHT_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    verdicts = adjudicate(clean_attempts(inputs["attempts"]), inputs.evidence(), regroup_by="attempt_date")
+    dated = verdicts.groupBy(F.spark_partition_id()).agg(F.expr("count_if(first_attempt_date = '2022-12-12') AS n"))
+    per_task = values(dated, "n", by="n")
+    assert sum(per_task) == 4001 and per_task[-1] < 4000 / 3
+
+
+def test_only_sampled_suspects_are_shuffled_for_the_export(given, workspace, configure, monkeypatch):
+    route = {"driver_id": 0, "driver_name": "FRLA-An", "fail_waypoints_on_route": 9, "success_waypoints_on_route": 1}
+    inputs = given(attempts=[attempt(n, driver_id=n % 10) for n in range(400)], route_stats=[route])
+    suspects, exported = workspace.suspects.replace(inputs["attempts"]), []
+    monkeypatch.setattr(audit, "deliver_scores", lambda *_: None)
+    monkeypatch.setattr(audit, "export_sample", lambda sample, _: exported.append(sample))
+    configure(TIGHT_BROADCASTS)
+    marked = audit.draw_audit_sample(
+        suspects, inputs["reason_codes"], inputs["route_stats"], workspace.model, workspace
+    )
+    (sample,) = exported
+    assert 0 < shuffled_rows(sample, "shipper_name") < 80
+    assert values(sample, "row_id") == values(marked.where("sampled"), "row_id")
+
+
 def test_chosen_days_are_written_back_without_a_shuffle(given, workspace, configure, monkeypatch):
     inputs, day = given(attempts=few_retries()), date(2022, 12, 1)
     expected = unordered(decided(inputs).where(f"attempt_date = '{day}'"))
